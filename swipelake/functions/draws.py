@@ -43,5 +43,7 @@ class Draws:
     def uuid(self) -> Column:
         """Text shaped like a version 4 UUID."""
         digits = F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.key).cast("string")))
-        spans = ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))
-        return F.format_string("%s-%s-4%s-a%s-%s", *(F.substring(digits, *span) for span in spans))
+        versioned = F.overlay(F.overlay(digits, F.lit("4"), 13), F.lit("a"), 17)
+        for place in (9, 14, 19, 24):
+            versioned = F.overlay(versioned, F.lit("-"), place, 0)
+        return versioned

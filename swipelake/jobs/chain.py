@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipelake.lake import Lake
+from swipelake.lake import LAYERS, Lake
 from swipelake.operators.reconcile import layer_totals
 from swipelake.streaming.clean import start_cleaning
 from swipelake.streaming.gold import GOLD_JOBS
@@ -66,6 +66,4 @@ def follow(lake: Lake, messages: DataFrame) -> None:
 
 def totals(lake: Lake) -> DataFrame:
     """Rows, payments and amounts of all six stored layers."""
-    layers = {"bronze": lake.bronze, "silver": lake.silver, "quarantine": lake.quarantine}
-    layers |= {name: lake.gold(name) for name in GOLD_JOBS}
-    return layer_totals({name: table.read() for name, table in layers.items()})
+    return layer_totals({name: lake.layer(name).read() for name in LAYERS})

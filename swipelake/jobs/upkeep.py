@@ -1,7 +1,9 @@
 """Batch jobs that rebuild, extend, repair and tidy stored tables. Each is safe to run again."""
 
 import math
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from swipelake.operators import cleaning
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, validate
 from swipelake.operators.keyed import first_unseen
 from swipelake.operators.metrics import daily_totals
+from swipelake.operators.skew import lookup
 from swipelake.schemas import ARRIVAL, DATE, LONG, PAYMENT, TEXT, TIME, TOTALS, columns
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
@@ -67,13 +70,25 @@ def by_day_table(spark: SparkSession, path: str, schema: StructType) -> BatchTab
 def compact(source: Table, target: BatchTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the rows of `source` into `target`, which may be the same table, in large files.
 
-    Each task gets an equal range of broker time, so a busy day is shared by many tasks and a time
-    filter can skip most files. Readers see the old rows until the new ones are complete.
+    Each day gets as many files of about `file_bytes` as it needs, each written by its own task and
+    sorted by time. Readers see the old rows until the new ones are complete.
     """
-    files = max(1, math.ceil(source.size() / file_bytes))
     rows = source.read().withColumn("payment_date", utc_date("kafka_timestamp"))
+    rows_by_day = dict(rows.groupBy("payment_date").count().collect())
+    row_bytes = source.size() / max(sum(rows_by_day.values()), 1)
+    files = [math.ceil(count * row_bytes / file_bytes) for count in rows_by_day.values()]
+    *first_files, total = accumulate(files, initial=0)
+    layout = pa.table(
+        {
+            "payment_date": pa.array(rows_by_day, pa.date32()),
+            "_files": pa.array(files, pa.int32()),
+            "_first_file": pa.array(first_files, pa.int32()),
+        }
+    )
+    placed = lookup(rows, source.spark.createDataFrame(layout), "payment_date")
+    file = F.col("_first_file") + F.pmod(F.hash(*ARRIVAL), F.col("_files"))
     target.replace(
-        rows.repartitionByRange(files, *ARRIVAL).sortWithinPartitions("payment_date", *ARRIVAL)
+        placed.repartitionById(max(total, 1), file).sortWithinPartitions("payment_date", *ARRIVAL)
     )
 
 

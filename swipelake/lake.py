@@ -15,6 +15,7 @@ GOLD_SCHEMAS = {
     "velocity_alerts": schemas.VELOCITY_ALERTS,
     "daily_summary": schemas.DAILY_SUMMARY,
 }
+LAYERS = ("bronze", "silver", "quarantine", *GOLD_SCHEMAS)
 
 # For each cleaned batch and log partition, the last offset that both outputs have committed.
 PROGRESS = schemas.columns(kafka_partition=schemas.INT, last_offset=schemas.LONG)
@@ -61,3 +62,7 @@ class Lake:
 
     def gold(self, name: str) -> Table:
         return self.sink_table(name, GOLD_SCHEMAS[name])
+
+    def layer(self, name: str) -> Table:
+        """Any of `LAYERS`."""
+        return self.gold(name) if name in GOLD_SCHEMAS else getattr(self, name)

@@ -75,13 +75,10 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
     """The ids that were delivered with differing content, and the fields that differ."""
     # Few ids are resent at all. Finding those from narrow columns spares most of the wide work.
     resent = bronze.groupBy("transaction_id").agg(several_positions().alias("resent"))
-    versions = (
-        bronze.select("transaction_id", *CONTENT, *POSITION)
-        .distinct()
-        .join(resent.where("resent"), "transaction_id")
-        .groupBy("transaction_id", *CONTENT)
-        .count()
-    )
+    deliveries = bronze.select("transaction_id", *CONTENT, *POSITION).distinct()
+    hot = HotKeys.find(bronze.dropna(subset="transaction_id"), "transaction_id")
+    suspects = hot.join(deliveries, resent.where("resent"), "inner")
+    versions = suspects.groupBy("transaction_id", *CONTENT).count()
 
     def varies(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)
@@ -99,19 +96,16 @@ def redelivery_delays(
     bronze: DataFrame, horizons_minutes: Sequence[int] = (1, 10, 60, 1440)
 ) -> DataFrame:
     """How many resends a stream would catch if it remembered each id for a given time."""
-    valid = bronze.where(is_valid()).select("transaction_id", F.struct(*ARRIVAL).alias("arrival"))
-    firsts = (
-        valid.groupBy("transaction_id")
-        .agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
-        .where(F.col("first") != F.col("last"))
-        .drop("last")
+    valid = bronze.where(is_valid()).select("transaction_id", *ARRIVAL)
+    firsts = valid.groupBy("transaction_id").agg(
+        F.min("kafka_timestamp").alias("first_at"), several_positions().alias("resent")
     )
-    copies = HotKeys.find(valid, "transaction_id").join(valid, firsts, "inner")
-    resends = copies.where(F.col("arrival") != F.col("first")).distinct()
+    hot = HotKeys.find(valid, "transaction_id")
+    deliveries = hot.join(valid.distinct(), firsts.where("resent"), "inner")
 
-    delay = seconds_between("first.kafka_timestamp", "arrival.kafka_timestamp")
-    per_id = resends.groupBy("transaction_id").agg(
-        F.count("*").alias("resends"),
+    delay = seconds_between("first_at", "kafka_timestamp")
+    per_id = deliveries.groupBy("transaction_id").agg(
+        (F.count("*") - 1).alias("resends"),
         F.array(*(F.count_if(delay > 60 * limit) for limit in horizons_minutes)).alias("escaped"),
     )
 

@@ -1,11 +1,21 @@
-"""What Bronze says about the log itself: lost offsets, load, lag and ordering."""
+"""What the stored rows say about the log itself: lost offsets, load, lag and ordering."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import HOUR, floor_div, floored, seconds_between
+from swipelake.functions.clock import (
+    HOUR,
+    floor_div,
+    floored,
+    period_number,
+    seconds_between,
+    shifted,
+)
 from swipelake.functions.measures import sum_or_zero
 from swipelake.operators.messages import OFFSET_BLOCK
+from swipelake.operators.metrics import METRIC_WINDOW
 from swipelake.operators.ordered import over_earlier
 from swipelake.operators.skew import HotKeys
 from swipelake.schemas import POSITION
@@ -85,3 +95,40 @@ def card_order_audit(bronze: DataFrame) -> DataFrame:
     )
     kept = (F.col("partition_count") == 1) & (F.col("out_of_order") == 0)
     return cards.withColumn("order_kept", kept)
+
+
+def watermark_losses(
+    payments: DataFrame, delays_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 2880)
+) -> DataFrame:
+    """What the five-minute Gold windows would lose to lateness under each watermark delay.
+
+    Payments with the same `ingested_at` are one batch. A payment is lost if its window ends at
+    least the delay before the greatest broker time of all earlier batches.
+    """
+    window_end = shifted(floored("kafka_timestamp", METRIC_WINDOW), METRIC_WINDOW)
+    arrivals = payments.groupBy("ingested_at", window_end.alias("window_end")).agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("amount"),
+        F.max("kafka_timestamp").alias("newest"),
+    )
+    # Within a batch the older windows come first, and those cannot close a newer one.
+    arrivals = over_earlier(
+        arrivals,
+        [],
+        ["ingested_at", "window_end"],
+        period_number("ingested_at", HOUR),
+        seen_until=(F.max, F.col("newest")),
+    )
+
+    def outcome(minutes: int) -> Column:
+        is_lost = seconds_between("window_end", "seen_until") >= 60 * minutes
+        lost = sum_or_zero(F.when(is_lost, F.col("payments")))
+        return F.struct(
+            F.lit(minutes).alias("delay_minutes"),
+            lost.alias("lost_payments"),
+            sum_or_zero(F.when(is_lost, F.col("amount"))).alias("lost_amount"),
+            F.try_divide(lost, F.sum("payments")).alias("lost_share"),
+        )
+
+    outcomes = F.array(*map(outcome, delays_minutes))
+    return arrivals.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))

@@ -1,56 +1,16 @@
 """The network of cards and merchants: rings of linked cards, and the spread of risk."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.operators.components import connected_components
 from swipelake.operators.disputes import fraud_cards
 from swipelake.operators.skew import HotKeys, lookup
 from swipelake.operators.velocity import DEFAULT_RULE, VelocityRule, alerted_payments
 from swipelake.sources.scratch import stored, temporary_folder
 
 _HOPS_PER_JOB = 10
-
-
-def connected_components(edges: DataFrame, workspace: str) -> DataFrame:
-    """`(node, component)` for each node of the undirected `edges`, given as `(node, other)`.
-
-    The graph is contracted until no edge is left: every node merges into the first of itself and
-    its neighbours, in an order that is shuffled anew each time. The expected number of passes is
-    logarithmic even for one long chain, and each pass works on a smaller graph. Every pass is
-    written to the folder `workspace`, from which the result is read.
-    """
-    merges = []
-    for number in count():
-        ends = F.array(
-            F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-        )
-        own, other = (F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("id")) for end in ("node", "other"))
-        leaders = edges.select(F.inline(ends)).groupBy("node").agg(F.least(own, F.min(other))["id"].alias("component"))
-        merges.append(stored(leaders, workspace))
-        edges = stored(_contract(edges, merges[-1]), workspace)
-        if edges.isEmpty():
-            break
-
-    components = merges.pop()
-    while merges:
-        later = components.toDF("component", "final")
-        components = lookup(merges.pop(), later, "component").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-        components = stored(components, workspace)
-    return components
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges that are left between different leaders."""
-    edges = lookup(edges, leaders.toDF("node", "first"), "node")
-    edges = lookup(edges, leaders.toDF("other", "second"), "other")
-    between = edges.where(F.col("first") != F.col("second"))
-    return between.select(
-        F.least("first", "second").alias("node"), F.greatest("first", "second").alias("other")
-    ).distinct()
+_RISKS = ("risk", "next_risk")
 
 
 def fraud_rings(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) -> DataFrame:
@@ -60,7 +20,7 @@ def fraud_rings(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) -> DataF
         links = stored(bursts.select("card_id", "merchant_id").distinct(), workspace)
         # Each merchant is represented by its lowest card, which leaves a graph of cards alone.
         anchors = links.groupBy("merchant_id").agg(F.min("card_id").alias("node"))
-        edges = lookup(links, anchors, "merchant_id").select("node", F.col("card_id").alias("other"))
+        edges = lookup(links, anchors, "merchant_id").select("node", "card_id").toDF("node", "other")
         components = connected_components(stored(edges.distinct(), workspace), workspace)
 
         rings = (
@@ -83,6 +43,7 @@ def propagate_risk(
 
     Cards hear only from merchants and merchants only from cards. So instead of sending risk both
     ways in each step, one hop carries two consecutive steps one way, which halves the joins.
+    After n hops, one side holds its `risk` at step n and its `next_risk` at step n + 1.
     """
     if steps < 1:
         raise ValueError("risk needs at least one step to spread")
@@ -93,28 +54,28 @@ def propagate_risk(
         restart = (1 - damping) * base
         hot = {side: HotKeys.find(edges, side) for side in edges.columns}
 
+        def scatter(side: str, nodes: DataFrame) -> DataFrame:
+            """Put an equal share of each node's risk on each of its edges."""
+            shares = [(damping * F.col(name) / F.col("degree")).alias(name) for name in _RISKS]
+            return hot[side].join(edges, nodes.select(side, *shares), "inner")
+
         def gather(side: str, shares: DataFrame, seed_risk: float) -> DataFrame:
-            """Sum the `shares` that came over each edge, and add what fraud cards get anew."""
-            shares = shares.select(side, "risk", "next_risk", F.lit(1).alias("neighbours"))
+            """Sum the shares on each node's edges, and add what the fraud cards get anew."""
+            inflow = shares.select(side, *_RISKS, F.lit(1).alias("degree"))
             if side == "card_id":
-                shares = shares.union(seeds.select(side, F.lit(seed_risk), F.lit(restart), F.lit(0)))
-            return shares.groupBy(side).agg(*(F.sum(n).alias(n) for n in shares.columns[1:]))
-
-        sender, receiver = "card_id", "merchant_id"
-        silence = edges.withColumns({"risk": F.lit(0.0), "next_risk": F.lit(0.0)})
-        nodes = gather(sender, silence, base)
-        for hop in range(1, steps + 1):
-            if hop == steps or hop % _HOPS_PER_JOB == 0:
+                inflow = inflow.union(seeds.select(side, *map(F.lit, (seed_risk, restart, 0))))
+            return inflow.groupBy(side).agg(*(F.sum(n).alias(n) for n in (*_RISKS, "degree")))
+
+        def report(side: str, nodes: DataFrame, risk: str) -> DataFrame:
+            named = nodes.select(F.lit(side.removesuffix("_id")), side, risk)
+            return named.toDF("node_type", "node_id", "risk")
+
+        here, there = "card_id", "merchant_id"
+        nodes = gather(here, edges.withColumns(dict.fromkeys(_RISKS, F.lit(0.0))), base)
+        for hop in range(1, steps):
+            nodes = gather(there, scatter(here, nodes), restart)
+            here, there = there, here
+            if hop % _HOPS_PER_JOB == 0 or hop == steps - 1:
                 nodes = stored(nodes, workspace)
-            shares = nodes.select(
-                sender,
-                *((damping * F.col(n) / F.col("neighbours")).alias(n) for n in ("risk", "next_risk")),
-            )
-            senders, nodes = nodes, gather(receiver, hot[sender].join(edges, shares, "inner"), restart)
-            sender, receiver = receiver, sender
-
-        def final(rows: DataFrame, side: str, risk: str) -> DataFrame:
-            return rows.select(F.lit(side.removesuffix("_id")), side, risk)
-
-        both = final(nodes, sender, "risk").union(final(senders, receiver, "next_risk"))
-        return stored(both.toDF("node_type", "node_id", "risk"))
+        others = gather(there, scatter(here, nodes), restart)
+        return stored(report(here, nodes, "next_risk").union(report(there, others, "risk")))

@@ -96,8 +96,13 @@ def _variable_bytes(column: T.StructField) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join a `dimension` with one row per key: broadcast if it is small enough, else salted."""
-    if fits_broadcast(dimension):
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", fits: bool | None = None
+) -> DataFrame:
+    """Join a `dimension` with one row per key: broadcast if it is small enough, else salted.
+
+    Pass `fits` where `fits_broadcast` has already measured rows of the dimension's size.
+    """
+    if fits_broadcast(dimension) if fits is None else fits:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return HotKeys.find(facts, *keys).join(facts, dimension, how)

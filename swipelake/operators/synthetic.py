@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import DAY, format_iso, instant, micros
@@ -31,8 +31,8 @@ def generate_payments(
     fields = {
         "schema_version": F.lit(1),
         "transaction_id": draws.uuid(),
-        "card_id": F.format_string("card_%05d", draws.between("card", 1, cards)),
-        "merchant_id": F.format_string("m_%04d", draws.between("merchant", 1, merchants)),
+        "card_id": _numbered("card_", draws.between("card", 1, cards), digits=5),
+        "merchant_id": _numbered("m_", draws.between("merchant", 1, merchants), digits=4),
         "amount": draws.between("amount", 100 * MIN_AMOUNT, 100 * MAX_AMOUNT) / 100,
         "currency": F.lit(CURRENCY),
         "channel": draws.one_of("channel", CHANNELS),
@@ -41,3 +41,9 @@ def generate_payments(
         "event_time": format_iso(F.timestamp_micros(F.unix_micros(instant(start)) + elapsed)),
     }
     return spark.range(count).withColumns(fields).drop("id")
+
+
+def _numbered(prefix: str, number: Column, digits: int) -> Column:
+    """`prefix` and `number`, padded with zeros to at least `digits`."""
+    text = number.cast("string")
+    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), digits - F.length(text)), text)

@@ -222,3 +222,24 @@ FROM (
 )
 GROUP BY card_id
 """
+
+
+def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what Gold would lose to lateness under each watermark delay, to choose one."""
+    return log_health.watermark_losses(load(spark, data_dir, "silver_payments"))
+
+
+WATERMARK_DELAY_SWEEP_SQL = f"""
+WITH arrivals AS (
+    SELECT amount, {sql.floored("kafka_timestamp", 300)} + INTERVAL 5 MINUTE AS window_end,
+        max(kafka_timestamp) OVER (
+            ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS seen_until
+    FROM silver_payments
+)
+SELECT delay_minutes, count(amount) AS lost_payments, coalesce(sum(amount), 0) AS lost_amount,
+    lost_payments / nullif((SELECT count(*) FROM arrivals), 0) AS lost_share
+FROM (SELECT unnest([1, 10, 60, 360, 1440, 2880]) AS delay_minutes)
+LEFT JOIN arrivals ON window_end + to_minutes(delay_minutes) <= seen_until
+GROUP BY delay_minutes
+"""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.jobs import upkeep
 from swipelake.lake import Lake
@@ -12,7 +11,7 @@ from swipelake.schemas import BRONZE, DEAD_LETTER, ENRICHED, EVENT, ORIGIN, PAYM
 from swipelake.sources.datasets import load, table_path
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Batch, BatchTable, Table
-from swipelake.streaming.clean import start_bounded_dedup, start_cleaning, start_quarantine
+from swipelake.streaming import clean
 from swipelake.streaming.replay import in_order, replay
 
 _CHARGE = ("transaction_id", "card_id", "merchant_id", "amount")
@@ -23,7 +22,7 @@ def silver_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean Bronze as a stream, and return Silver: each transaction's first valid delivery."""
     lake = Lake(spark, new_folder(spark, "lake"))
     bronze = in_order(load(spark, data_dir, "bronze_deliveries"))
-    replay(start_cleaning, bronze, silver=lake.silver, quarantine=lake.quarantine)
+    replay(clean.start_cleaning, bronze, silver=lake.silver, quarantine=lake.quarantine)
     return lake.silver.read()
 
 
@@ -34,7 +33,7 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every invalid delivery to Quarantine, with the first rule that it breaks."""
     quarantine = Lake(spark, new_folder(spark, "lake")).quarantine
     bronze = in_order(load(spark, data_dir, "bronze_deliveries"), "ingested_at")
-    replay(start_quarantine, bronze, table=quarantine)
+    replay(clean.start_quarantine, bronze, table=quarantine)
     return quarantine.read()
 
 
@@ -45,12 +44,13 @@ def silver_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log straight into a Silver table that also holds each payment's merchant."""
     lake = Lake(spark, new_folder(spark, "lake"))
     silver = lake.batch_table("silver", ENRICHED)
-    merchants = load(spark, data_dir, "merchants")
-
-    def start(messages: DataFrame, **run) -> StreamingQuery:
-        return start_cleaning(to_bronze(messages), silver, lake.quarantine, merchants=merchants, **run)
-
-    replay(start, in_order(load(spark, data_dir, "payment_messages")))
+    replay(
+        clean.start_enriched_cleaning,
+        in_order(load(spark, data_dir, "payment_messages")),
+        merchants=load(spark, data_dir, "merchants"),
+        silver=silver,
+        quarantine=lake.quarantine,
+    )
     return silver.read().select(
         *_CHARGE, "kafka_timestamp", "is_late", "merchant_name", "category", "merchant_known"
     )
@@ -67,7 +67,7 @@ def dedup_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resends with ten minutes of memory, and count how often each id was passed on."""
     passed = Table(spark, new_folder(spark, "passed"), BRONZE)
     bronze = in_order(load(spark, data_dir, "bronze_deliveries"), at_least=3)
-    replay(start_bounded_dedup, bronze, table=passed)
+    replay(clean.start_bounded_dedup, bronze, table=passed)
     return passed.read().groupBy("transaction_id").agg(F.count("*").alias("times_emitted"))
 
 

@@ -18,17 +18,24 @@ from swipelake.sources.tables import Table
 DEFAULT_PARTITIONS = 3
 
 
-class FolderLog(Table):
+class FolderLog:
     """A log in files, for archives, replays and load tests."""
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS):
-        super().__init__(spark, path, MESSAGE)
+        self.table = Table(spark, path, MESSAGE)
         self.partitions = partitions
 
+    def read(self) -> DataFrame:
+        return self.table.read_existing()
+
+    def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        return self.table.stream(checkpoint, options)
+
     def publish(self, outgoing: DataFrame) -> None:
         """Append `outgoing`. Each partition's offsets go on from where they ended."""
-        earlier = self.read() if self.exists() else None
-        assign_positions(outgoing, self.partitions, earlier).write.mode("append").parquet(self.path)
+        earlier = self.read() if self.table.exists() else None
+        positioned = assign_positions(outgoing, self.partitions, earlier)
+        positioned.write.mode("append").parquet(self.table.path)
 
 
 @dataclass(frozen=True)

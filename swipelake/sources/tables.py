@@ -62,6 +62,12 @@ class Table:
             return _empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_existing(self) -> DataFrame:
+        """Like `read`, for an input, where a mistyped path must not pass for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self.read()
+
     def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows and all that are added later, for the query that owns `checkpoint`."""
         if not self.exists():

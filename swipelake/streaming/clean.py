@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
-from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, validate
+from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, to_bronze, validate
 from swipelake.operators.keyed import first_unseen
 from swipelake.operators.merchants import enrich
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
@@ -50,6 +50,19 @@ def start_cleaning(
     return start_batches(validate(bronze, rules), store, checkpoint, trigger)
 
 
+def start_enriched_cleaning(
+    messages: DataFrame,
+    merchants: DataFrame,
+    silver: BatchTable,
+    quarantine: BatchTable,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+) -> StreamingQuery:
+    """Parse, clean and enrich the log in one job, into a Silver of `schemas.ENRICHED`."""
+    bronze = to_bronze(messages)
+    return start_cleaning(bronze, silver, quarantine, checkpoint, trigger, merchants=merchants)
+
+
 def start_quarantine(
     bronze: DataFrame,
     table: BatchTable,

@@ -22,6 +22,8 @@ from swipelake.sources.tables import Table
 from swipelake.streaming.runner import DRAIN, await_all
 
 SLICE = "slice"
+# Small enough that a slice which few tasks wrote is still read by every core.
+_ROWS_PER_FILE = 50_000
 
 # On a local disk, Hadoop checksums files anyway, and its default rename starts a subprocess.
 _LOCAL_CHECKPOINTS = {
@@ -77,7 +79,8 @@ class Replay:
         self._files = Files(self.spark, folder)
         self._folders = [f"{folder}/feed-{number}" for number in range(len(feeds))]
         for feed, path in zip(feeds, self._folders, strict=True):
-            feed.write.partitionBy(SLICE).parquet(f"{path}/waiting")
+            writer = feed.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy(SLICE).parquet(f"{path}/waiting")
             arrived = Table(self.spark, f"{path}/arrived", feed.drop(SLICE).schema)
             self.streams.append(arrived.stream(self.checkpoint, {"recursiveFileLookup": "true"}))
         names = self._files.names(f"{folder}/feed-*/waiting/{SLICE}=*")

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from swipelake.cli.common import (
@@ -63,18 +64,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     await_all(start(open_lake(spark, args), args.table, **pace(args)))
 
 
-@commands.add(
-    source_option,
-    lake_options,
-    option("--once", action="store_true", help="catch up, reconcile and stop"),
-    exact_option,
-)
+@commands.add(source_option, lake_options, pace_options, exact_option)
 def run(spark: SparkSession, args: Namespace) -> bool | None:
-    """Run the whole chain from the log to Gold."""
+    """Run the whole chain from the log to Gold. With --once, reconcile at the end."""
     lake = open_lake(spark, args)
     messages = open_log(spark, args.source).stream(lake.checkpoint("bronze"))
     if not args.once:
-        return chain.follow(lake, messages)
+        return chain.follow(lake, messages, **pace(args))
     chain.catch_up(lake, messages)
     chain.totals(lake).show()
     return announce(run_gate(lake, args.exact))
@@ -144,4 +140,5 @@ def score(spark: SparkSession, args: Namespace) -> None:
     lake = open_lake(spark, args)
     checkpoint = lake.checkpoint("fraud_scores")
     bronze, table = lake.bronze.stream(checkpoint), lake.batch_table("fraud_scores", SCORE)
-    await_all(start_scoring(bronze, args.model, table, checkpoint, **pace(args)))
+    model = PipelineModel.load(args.model)
+    await_all(start_scoring(bronze, model, table, checkpoint, **pace(args)))

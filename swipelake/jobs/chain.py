@@ -54,12 +54,16 @@ def catch_up_gold(lake: Lake, names: Iterable[str]) -> None:
         await_all(*queries)
 
 
-def follow(lake: Lake, messages: DataFrame) -> None:
-    """Run the continuous stages until one fails. The daily summary is left to the close."""
+def follow(lake: Lake, messages: DataFrame, trigger: Trigger | None = None) -> None:
+    """Run the continuous stages until one fails. The daily summary is left to the close.
+
+    Each stage keeps its own pace, unless `trigger` sets one for all.
+    """
     with running() as queries:
-        queries.append(ingest(lake, messages))
-        queries.append(clean(lake))
-        queries.extend(publish(lake, name) for name in ("merchant_metrics", "velocity_alerts"))
+        queries.append(ingest(lake, messages, trigger or NONSTOP))
+        queries.append(clean(lake, trigger or NONSTOP))
+        for name in ("merchant_metrics", "velocity_alerts"):
+            queries.append(publish(lake, name, trigger))
         log.info("following the log into %s", lake.root)
         await_all(*queries)
 

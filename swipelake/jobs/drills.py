@@ -16,12 +16,14 @@ from swipelake.operators.faults import DEFAULT_RATES, FAULTS, FaultRates, inject
 from swipelake.operators.messages import payload_id
 from swipelake.sources.ledger import append_ledger, read_ledger
 from swipelake.sources.message_log import FolderLog, MessageLog
-from swipelake.sources.scratch import stored
+from swipelake.sources.scratch import QUICK_PARQUET, stored
 from swipelake.sources.tables import Batch, BatchTable
 from swipelake.streaming.clean import start_cleaning
 from swipelake.streaming.replay import in_order, replaying
 from swipelake.streaming.runner import DRAIN, await_all, running
 
+_LAYER_ROWS = ("bronze_rows", "silver_rows", "quarantine_rows")
+
 
 class PlannedCrash(RuntimeError):
     """The failure that the crash drill causes."""
@@ -62,8 +64,8 @@ def crash_drill(messages: DataFrame, lake: Lake, batches: int = 3, crash_in: int
             if number == crash_in:
                 crash_cleaning(lake)
             await_all(chain.clean(lake, DRAIN))
-    bronze, silver, quarantine = read_layers(lake)
-    return reconcile.copies_by_position(messages, bronze=bronze, silver=silver, quarantine=quarantine)
+    layers = {name: lake.layer(name).read() for name in ("bronze", "silver", "quarantine")}
+    return reconcile.copies_by_position(messages, **layers)
 
 
 def running_drill(messages: DataFrame, lake: Lake, checks: int = 3) -> DataFrame:
@@ -121,24 +123,28 @@ def fault_drill(
     """Send `payments` with faults, clean the messages, and count where each fault's rows went."""
     log = FolderLog(lake.spark, lake.path("log"))
     send_with_faults(payments, log, lake.path("ledger"), rates, seed)
-    to_bronze(log.read()).write.parquet(lake.bronze.path)
+    to_bronze(log.read()).write.options(**QUICK_PARQUET).parquet(lake.bronze.path)
     store_cleaned(lake.bronze.read(), lake.silver, lake.quarantine)
     verdict = run_gate(lake)
 
-    fault = F.coalesce("event_type", F.lit("clean"))
-    traced = (
-        payments.select("transaction_id")
-        .join(read_ledger(lake.spark, lake.path("ledger")), "transaction_id", "left")
-        .join(reconcile.fates(*read_layers(lake)), "transaction_id", "left")
-        .withColumn("fault", fault)
+    ledger = read_ledger(lake.spark, lake.path("ledger"))
+    layers = dict(zip(_LAYER_ROWS, read_layers(lake), strict=True))
+    sightings = reconcile.stack(
+        ledger.select("transaction_id", F.col("event_type").alias("fault")),
+        *(
+            rows.select("transaction_id", F.lit(1).alias(figure))
+            for figure, rows in {"payments": payments, **layers}.items()
+        ),
+    )
+    figures = ("payments", *_LAYER_ROWS)
+    traced = sightings.groupBy("transaction_id").agg(
+        F.coalesce(F.max("fault"), F.lit("clean")).alias("fault"),
+        *(F.count(figure).alias(figure) for figure in figures),
     )
     every_fault = lake.spark.range(1).select(F.explode(F.lit(list(FAULTS))).alias("fault"))
     return (
         reconcile.stack(traced, every_fault)
         .groupBy("fault")
-        .agg(
-            F.count("transaction_id").alias("payments"),
-            *(sum_or_zero(n).alias(n) for n in ("bronze_rows", "silver_rows", "quarantine_rows")),
-            F.lit(verdict.passed).alias("gate_passed"),
-        )
+        .agg(*(sum_or_zero(figure).alias(figure) for figure in figures))
+        .withColumn("gate_passed", F.lit(verdict.passed))
     )

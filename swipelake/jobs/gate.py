@@ -13,8 +13,8 @@ log = logging.getLogger(__name__)
 
 
 def read_layers(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bronze, Silver and Quarantine."""
-    return lake.bronze.read(), lake.silver.read(), lake.quarantine.read()
+    """Bronze, Silver and Quarantine. Bronze must exist, or a mistyped lake would balance."""
+    return lake.bronze.read_existing(), lake.silver.read(), lake.quarantine.read()
 
 
 def run_gate(lake: Lake, exact: bool = False) -> Row:

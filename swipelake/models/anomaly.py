@@ -1,8 +1,9 @@
 """How far each payment departs from its own card's habits. No labels are needed.
 
-A payment is compared with the card's other payments, so it never vouches for itself. Each of four
-signs is measured in nats, roughly the logarithm of how much less likely this payment is than an
-ordinary one on that card, and the score is their sum. A card without history surprises nobody.
+Habits are counted in outings, an outing being one day of a card in one country. A burst of fifty
+payments is thus one outing among many, and cannot pass itself off as the card's normal life. Each
+of four signs is measured in nats, roughly the logarithm of how much less likely the payment is
+than an ordinary one on that card, and the score is their sum. A new card surprises nobody.
 """
 
 from datetime import timedelta
@@ -11,38 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import DAY, period_number
-from swipelake.functions.measures import sum_or_zero
 from swipelake.functions.payload import is_finite
 from swipelake.operators.skew import HotKeys
 
 _DAY_PART = timedelta(hours=4)
-# Every card is taken to have made this many payments whose log amounts have a variance of 1.
-_PRIOR_PAYMENTS = 3
+# Every card is taken to have had this many outings whose log amounts have a variance of 1.
+_PRIOR_OUTINGS = 3
+# Amounts follow Student's t with few degrees of freedom, so one large purchase is no sensation.
+_FREEDOM = 4
+# Trying a new merchant is far more common than a new country or time of day.
+_MERCHANT_WEIGHT = 0.25
 
 
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """One row per payment, with the four signs, their sum and the strongest of them."""
-    country = F.upper("country")
-    log_amount = F.log("amount")
-    traits = payments.select(
-        "transaction_id",
-        "card_id",
-        "merchant_id",
-        F.when(is_finite(log_amount), log_amount).alias("log_amount"),
-        F.pmod(period_number("kafka_timestamp", _DAY_PART), DAY // _DAY_PART).alias("day_part"),
-        # Anything but two letters is one unknown country, which bounds the size of a profile.
-        F.when(country.rlike(r"\A[A-Z]{2}\z"), country).otherwise("").alias("country"),
-    )
-    visits = traits.groupBy("card_id", "merchant_id").agg(F.count("*").alias("visits"))
-    compared = HotKeys.find(traits, "card_id", "merchant_id").join(traits, visits)
-    compared = HotKeys.find(traits, "card_id").join(compared, _card_habits(traits))
+    traits = _traits(payments)
+    visits = traits.groupBy("card_id", "merchant_id").agg(F.count_distinct("day").alias("visits"))
+    compared = HotKeys.find(traits, "card_id", "merchant_id").join(traits.drop("day"), visits)
+    compared = HotKeys.find(traits, "card_id").join(compared.drop("merchant_id"), _habits(traits))
 
     signs = {
         "amount": _amount_surprise(),
         "hour": _rarity(F.col("by_day_part")[F.col("day_part")]),
         "country": _rarity(F.col("by_country")[F.col("country")]),
-        # Trying a new merchant is far more common than a new country or time of day.
-        "merchant": _rarity(F.col("visits")) / 4,
+        "merchant": _MERCHANT_WEIGHT * _rarity(F.col("visits")),
     }
     scored = compared.select(
         "transaction_id",
@@ -58,37 +51,53 @@ def anomaly_scores(payments: DataFrame) -> DataFrame:
     )
 
 
-def _card_habits(traits: DataFrame) -> DataFrame:
+def _traits(payments: DataFrame) -> DataFrame:
+    country = F.upper("country")
+    log_amount = F.log("amount")
+    return payments.select(
+        "transaction_id",
+        "card_id",
+        "merchant_id",
+        F.when(is_finite(log_amount), log_amount).alias("log_amount"),
+        period_number("kafka_timestamp", DAY).alias("day"),
+        F.pmod(period_number("kafka_timestamp", _DAY_PART), DAY // _DAY_PART).alias("day_part"),
+        # Anything but two letters is one unknown country, which bounds the size of a profile.
+        F.when(country.rlike(r"\A[A-Z]{2}\z"), country).otherwise("").alias("country"),
+    )
+
+
+def _habits(traits: DataFrame) -> DataFrame:
+    """Per card: its outings in all, by country and by part of the day, and their usual amount."""
     parts = [f"part_{number}" for number in range(DAY // _DAY_PART)]
     log_amount = F.col("log_amount")
-    per_country = traits.groupBy("card_id", "country").agg(
-        F.count("*").alias("payments"),
-        F.count(log_amount).alias("amounts"),
-        sum_or_zero(log_amount).alias("log_sum"),
-        sum_or_zero(log_amount**2).alias("log_squares"),
-        *(F.count_if(F.col("day_part") == number).alias(part) for number, part in enumerate(parts)),
+    outings = traits.groupBy("card_id", "country", "day").agg(
+        F.avg(log_amount).alias("level"),
+        F.avg(log_amount * log_amount).alias("square"),
+        *(F.max((F.col("day_part") == n).cast("int")).alias(name) for n, name in enumerate(parts)),
+    )
+    sums = ["level", "square", *parts]
+    countries = outings.groupBy("card_id", "country").agg(
+        F.count("*").alias("outings"),
+        F.count("level").alias("priced"),
+        *(F.sum(name).alias(name) for name in sums),
     )
-    return per_country.groupBy("card_id").agg(
-        *(F.sum(name).alias(name) for name in ("payments", "amounts", "log_sum", "log_squares")),
+    priced = F.sum("priced")
+    mean = F.try_divide(F.sum("level"), priced)
+    scatter = F.greatest(F.sum("square") - priced * mean * mean, F.lit(0.0))
+    return countries.groupBy("card_id").agg(
+        F.sum("outings").alias("outings"),
+        mean.alias("mean"),
+        ((scatter + _PRIOR_OUTINGS) / (priced + _PRIOR_OUTINGS)).alias("variance"),
         F.array(*map(F.sum, parts)).alias("by_day_part"),
-        F.map_from_entries(F.collect_list(F.struct("country", "payments"))).alias("by_country"),
+        F.map_from_entries(F.collect_list(F.struct("country", "outings"))).alias("by_country"),
     )
 
 
 def _rarity(alike: Column) -> Column:
-    """The surprise of a value that `alike` of the card's payments have, this one included.
-
-    That is the share among the other payments with one added to both sides, so it stays finite.
-    """
-    return F.log(F.col("payments") / alike)
+    """The surprise of a value that `alike` of the card's outings have, this one included."""
+    return F.log(F.col("outings") / alike)
 
 
 def _amount_surprise() -> Column:
-    """The distance from the card's other log amounts, under a heavy-tailed Student's t."""
-    own = F.col("log_amount")
-    others = F.col("amounts") - 1
-    mean = F.try_divide(F.col("log_sum") - own, others)
-    scatter = F.greatest(F.col("log_squares") - own**2 - others * mean**2, F.lit(0.0))
-    variance = (scatter + _PRIOR_PAYMENTS) / (others + _PRIOR_PAYMENTS)
-    freedom = 4
-    return F.zeroifnull((freedom + 1) / 2 * F.log1p((own - mean) ** 2 / (freedom * variance)))
+    distance = (F.col("log_amount") - F.col("mean")) ** 2 / F.col("variance")
+    return F.zeroifnull((_FREEDOM + 1) / 2 * F.log1p(distance / _FREEDOM))

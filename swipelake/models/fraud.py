@@ -2,26 +2,28 @@
 
 Bands let a linear model see that both tiny and huge amounts are suspect, and give nulls, NaN and
 unseen values a place. They also make training cheap at any size. Payments with the same traits
-are counted in one pass, and the optimizer then iterates over these weighted counts, which has the
-same solution as iterating over every payment.
+are counted in one pass, and a few Newton steps then run over these weighted counts, which has the
+same solution as running over every payment.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import instant
+from swipelake.functions.clock import instant, seconds_between
 from swipelake.operators.disputes import with_claims
+from swipelake.operators.skew import HotKeys
 from swipelake.operators.velocity import trailing_velocity
 from swipelake.sources.scratch import stored, temporary_folder
 
 MODEL_INPUTS = ("amount", "channel", "country", "status", "kafka_timestamp")
+# The most bands that get a weight. A rarer or unseen band leaves the score as it is.
+MAX_BANDS = 1_000
 
 
 def _doublings(value: str, low: int, high: int) -> str:
@@ -32,39 +34,56 @@ def _doublings(value: str, low: int, high: int) -> str:
 # Traits are SQL, so that a saved model carries its own definition of them.
 OWN_TRAITS = {
     "amount_band": _doublings("amount", 2, 17),
+    "ticket": f"concat_ws('/', channel, {_doublings('cbrt(amount)', 0, 5)})",
     "place": "concat_ws('/', channel, country)",
     "outcome": "concat_ws('/', channel, status)",
     "time_of_day": "pmod(unix_seconds(kafka_timestamp), 86400) div 10800",
 }
-VELOCITY_TRAITS = {
+# These read the columns of `with_history`.
+HISTORY_TRAITS = {
     "burst": "least(count_5m, 6)",
     "busy_day": _doublings("count_24h", 0, 5),
     "pause": _doublings("sqrt(seconds_since_previous + 1)", -1, 8),
+    "new_country": (
+        f"concat(isnull(seconds_since_previous), {_doublings('cbrt(seconds_in_country)', 0, 6)})"
+    ),
 }
 
 
+def with_history(payments: DataFrame) -> DataFrame:
+    """Add the card's `trailing_velocity`, and the seconds since it first paid in that country.
+
+    No figure of a payment depends on a later one.
+    """
+    placed = payments.withColumn("_country", F.coalesce(F.upper("country"), F.lit("")))
+    keys = ("card_id", "_country")
+    arrivals = placed.groupBy(*keys).agg(F.min("kafka_timestamp").alias("_arrived_at"))
+    history = HotKeys.find(placed, *keys).join(trailing_velocity(placed), arrivals)
+    stay = seconds_between("_arrived_at", "kafka_timestamp")
+    return history.withColumn("seconds_in_country", stay).drop("_country", "_arrived_at")
+
+
 def train(labelled: DataFrame, traits: Mapping[str, str] = OWN_TRAITS) -> PipelineModel:
     """Fit the probability of column `is_fraud`."""
-    names = [f"trait_{name}" for name in traits]
-    selected = ", ".join(f"string({sql}) AS trait_{name}" for name, sql in traits.items())
-    banding = SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__")
-    hashing = FeatureHasher(inputCols=names, outputCol="features", numFeatures=2**12)
-    regression = LogisticRegression(
-        weightCol="count", regParam=1e-4, standardization=False, maxIter=60, tol=1e-5
+    bands = ", ".join(f"concat('{name}=', {sql})" for name, sql in traits.items())
+    banding = SQLTransformer(statement=f"SELECT *, array({bands}) AS bands FROM __THIS__")
+    encoding = CountVectorizer(inputCol="bands", outputCol="features", vocabSize=MAX_BANDS)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", predictionCol="score", regParam=1e-3, tol=1e-3
     )
 
     label = F.col("is_fraud").cast("double").alias("label")
     with temporary_folder(labelled.sparkSession, "training") as workspace:
-        cases = stored(banding.transform(labelled).groupBy(*names, label).count(), workspace)
+        cases = stored(banding.transform(labelled).groupBy("bands", label).count(), workspace)
         if cases.isEmpty():
             raise ValueError("there are no payments to learn from")
-        return PipelineModel([banding, hashing, regression.fit(hashing.transform(cases))])
+        fitted = Pipeline(stages=[encoding, regression]).fit(cases)
+    return PipelineModel([banding, *fitted.stages])
 
 
 def with_score(payments: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `score`, the estimated probability of fraud."""
-    fraud_probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(payments).select(*payments.columns, fraud_probability.alias("score"))
+    return model.transform(payments).select(*payments.columns, "score")
 
 
 def backtest(payments: DataFrame, disputes: DataFrame, cutoff: datetime) -> DataFrame:
@@ -72,8 +91,8 @@ def backtest(payments: DataFrame, disputes: DataFrame, cutoff: datetime) -> Data
 
     A payment's traits look only backwards, and claims on scored payments reach only the label.
     """
-    history = trailing_velocity(payments.select("transaction_id", "card_id", *MODEL_INPUTS))
+    history = with_history(payments.select("transaction_id", "card_id", *MODEL_INPUTS))
     labelled = stored(with_claims(history.drop("card_id", "amount_24h"), disputes))
     is_past = F.col("kafka_timestamp") < instant(cutoff)
-    model = train(labelled.where(is_past), OWN_TRAITS | VELOCITY_TRAITS)
+    model = train(labelled.where(is_past), OWN_TRAITS | HISTORY_TRAITS)
     return with_score(labelled.where(~is_past), model).select("transaction_id", "is_fraud", "score")

@@ -24,7 +24,9 @@ def merchant_traits(payments: DataFrame) -> DataFrame:
     )
 
 
-def segment_merchants(payments: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def segment_merchants(
+    payments: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """`merchant_traits` with a `segment` number.
 
     Volume and ticket size are compared by their logarithms, and all four traits are standardised.
@@ -34,14 +36,20 @@ def segment_merchants(payments: DataFrame, segments: int = 5, seed: int = DEFAUL
     axes = [F.log("payments"), F.log("mean_amount"), F.col("approval_rate"), F.col("online_share")]
     axes = [F.when(is_finite(axis), axis) for axis in axes]
     moments = [F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]
-    size, *scales = merchants.agg(F.count("*"), *moments).collect()[0]
-    if size < 2:
-        return merchants.withColumn("segment", F.lit(0))
+    scales = merchants.agg(*moments).collect()[0]
+    point = F.array(
+        *(
+            F.zeroifnull((axis - mean) / spread) if spread and spread > _NO_SPREAD else F.lit(0.0)
+            for axis, (mean, spread) in zip(axes, scales, strict=True)
+        )
+    )
 
-    point = [
-        F.zeroifnull((axis - mean) / spread) if spread and spread > _NO_SPREAD else F.lit(0.0)
-        for axis, (mean, spread) in zip(axes, scales, strict=True)
-    ]
-    points = merchants.withColumn("features", array_to_vector(F.array(*point)))
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
+    # Spark's k-means fails unless its seeding finds as many distinct points as it needs centres.
+    centres = merchants.select(point).distinct().limit(segments).count()
+    if centres < 2:
+        return merchants.withColumn("segment", F.lit(0))
+    clustering = KMeans(
+        k=centres, initSteps=centres, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment"
+    )
+    points = merchants.withColumn("features", array_to_vector(point))
     return clustering.fit(points).transform(points).drop("features")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import sum_or_zero
+from swipelake.operators.skew import HotKeys
 
 CLAIM_PERIOD = timedelta(days=14)
 MATCHED_PAYMENT = ("transaction_id", "card_id", "merchant_id", "amount", "kafka_timestamp")
@@ -46,22 +47,22 @@ def dispute_rates(payments: DataFrame, disputes: DataFrame, merchants: DataFrame
 
 
 def match_claims(
-    payments: DataFrame, claims: DataFrame, period: timedelta = CLAIM_PERIOD, spread: int = 1
+    payments: DataFrame,
+    claims: DataFrame,
+    period: timedelta = CLAIM_PERIOD,
+    flooded: HotKeys | None = None,
 ) -> DataFrame:
     """Each claim with its payment, if it was reported within `period` of it.
 
-    On two watermarked streams, the time bound lets Spark forget payments after `period`. Where
-    one payment may draw a flood of claims, `spread` shares them among that many tasks, at the
-    price of as many copies of every payment.
+    On two watermarked streams, the time bound lets Spark forget payments after `period`. The
+    claims on a `flooded` transaction id are shared among several tasks.
     """
-    payments = payments.select(*MATCHED_PAYMENT)
-    keys = ["transaction_id"]
-    if spread > 1:
-        payments = payments.withColumn("share", F.explode(F.lit(list(range(spread)))))
-        claims = claims.withColumn("share", F.pmod(F.hash("dispute_id"), spread))
-        keys.append("share")
+    flooded = flooded or HotKeys(["transaction_id"], {})
     paid_at = F.col("kafka_timestamp")
     # In seconds, since an interval of days would follow the session zone's daylight saving.
     deadline = paid_at + F.make_interval(secs=F.lit(period.total_seconds()))
-    matches = claims.join(payments, keys).where(F.col("reported_at").between(paid_at, deadline))
-    return matches.select("dispute_id", *MATCHED_PAYMENT, "reported_at", "reason")
+    return (
+        flooded.join(claims, payments.select(*MATCHED_PAYMENT), "inner")
+        .where(F.col("reported_at").between(paid_at, deadline))
+        .select("dispute_id", *MATCHED_PAYMENT, "reported_at", "reason")
+    )

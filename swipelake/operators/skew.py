@@ -18,6 +18,8 @@ _HASH = "_key_hash"
 # Only the busiest keys are listed, so any other holds at most 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 50_000
 MAX_WAYS = 50_000
+# How many sampled rows it takes to call a key hot.
+_EVIDENCE = 40
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Count the rows of each key, reading the key columns only."""
+        """Estimate the rows of each key from a sample of the key columns."""
         fair_share = HOT_KEY_ROWS.of(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > fair_share)
-        busiest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(keys, {key: min(math.ceil(n / fair_share), MAX_WAYS) for key, n in busiest})
+        fraction = min(1.0, _EVIDENCE / fair_share)
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        shares = (F.count("*") / (fraction * fair_share)).alias("shares")
+        hot = sample.groupBy(F.xxhash64(*keys)).agg(shares).where(F.col("shares") > 1)
+        busiest = hot.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS).collect()
+        return cls(keys, {key: min(math.ceil(n), MAX_WAYS) for key, n in busiest})
 
     def __bool__(self) -> bool:
         return bool(self.ways_by_hash)
@@ -63,7 +68,10 @@ class HotKeys:
         return self.mark(rows).withColumn(SALT, F.explode(salts)).drop(WAYS)
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
-        """A salted left or inner join with a `dimension` that has one row per key."""
+        """A salted left or inner join with a `dimension` that has one row per key.
+
+        Two streams can be joined too, as long as the list stays the same for their checkpoint.
+        """
         if not self:
             return facts.join(dimension, list(self.keys), how)
         return self.salt(facts).join(self.replicate(dimension), [*self.keys, SALT], how).drop(SALT)

@@ -16,7 +16,7 @@ def card_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's payments into sessions, and publish each once it has ended."""
     table = Table(spark, new_folder(spark, "sessions"), cards.SESSION)
     payments = load(spark, data_dir, "silver_payments").select(*_ACTIVITY)
-    replay(cards.start_sessions, in_order(payments), table=table)
+    replay(cards.start_sessions, in_order(payments, stateful=True), table=table)
     return table.read()
 
 
@@ -42,7 +42,8 @@ def card_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = load(spark, data_dir, "silver_payments").select(
         *_ACTIVITY, "transaction_id", "merchant_id", "country", "ingested_at"
     )
-    replay(cards.start_profiles, in_order(payments, "ingested_at", at_least=3), table=table)
+    history = in_order(payments, "ingested_at", at_least=3, stateful=True)
+    replay(cards.start_profiles, history, lasting_state=True, table=table)
     return table.read()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import disputes, networks, patterns, velocity
-from swipelake.operators.skew import lookup
+from swipelake.operators.skew import HotKeys, lookup
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
@@ -156,12 +156,15 @@ def dispute_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match claims to payments within fourteen days, as two streams that advance together."""
     matches = Table(spark, new_folder(spark, "matches"), CLAIM_MATCH)
     payments = load(spark, data_dir, "silver_payments").select(*disputes.MATCHED_PAYMENT)
-    cuts = cut_points(payments, "kafka_timestamp")
+    claims = load(spark, data_dir, "disputes")
+    cuts = cut_points(payments, "kafka_timestamp", stateful=True)
     replay(
         start_claim_matching,
         sliced(payments, "kafka_timestamp", cuts),
-        sliced(load(spark, data_dir, "disputes"), "reported_at", cuts),
+        sliced(claims, "reported_at", cuts),
+        lasting_state=True,
         table=matches,
+        flooded=HotKeys.find(claims.dropna(subset="transaction_id"), "transaction_id"),
     )
     return matches.read()
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.functions.clock import DAY, period_number
 from swipelake.jobs.upkeep import RunningSummary
-from swipelake.lake import Lake
 from swipelake.operators import cleaning, metrics, velocity
 from swipelake.plans import sql
+from swipelake.schemas import DAILY_SUMMARY, MERCHANT_METRICS, VELOCITY_ALERTS
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Batch, Table
 from swipelake.streaming import gold
 from swipelake.streaming.monitors import DELIVERY_COUNT, start_delivery_counts
-from swipelake.streaming.replay import SLICE, in_order, replay
+from swipelake.streaming.replay import SLICE, in_order, replay, replay_in_runs
 
 
 def merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,16 +48,17 @@ def merchant_metrics_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 MERCHANT_METRICS_FROM_LOG_SQL = f"SELECT * FROM {sql.merchant_metrics(sql.silver(sql.PARSED))}"
 
 
-def _streamed(spark: SparkSession, data_dir: str, name: str, *needed: str) -> DataFrame:
-    table = Lake(spark, new_folder(spark, "lake")).gold(name)
+def _history(spark: SparkSession, data_dir: str, *needed: str, stateful: bool) -> DataFrame:
     payments = load(spark, data_dir, "silver_payments").select("kafka_timestamp", *needed)
-    replay(gold.GOLD_JOBS[name], in_order(payments), table=table)
-    return table.read()
+    return in_order(payments, stateful=stateful)
 
 
 def merchant_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver into the merchant metrics, publishing each window once it has closed."""
-    return _streamed(spark, data_dir, "merchant_metrics", "merchant_id", "amount", "status")
+    table = Table(spark, new_folder(spark, "merchant-metrics"), MERCHANT_METRICS)
+    history = _history(spark, data_dir, "merchant_id", "amount", "status", stateful=True)
+    replay(gold.start_merchant_metrics, history, table=table)
+    return table.read()
 
 
 MERCHANT_METRICS_STREAM_SQL = f"SELECT * FROM {sql.gold('merchant_metrics')}"
@@ -65,7 +66,10 @@ MERCHANT_METRICS_STREAM_SQL = f"SELECT * FROM {sql.gold('merchant_metrics')}"
 
 def velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver into velocity alerts, publishing each once its window has closed."""
-    return _streamed(spark, data_dir, "velocity_alerts", "card_id")
+    table = Table(spark, new_folder(spark, "velocity-alerts"), VELOCITY_ALERTS)
+    history = _history(spark, data_dir, "card_id", stateful=True)
+    replay(gold.start_velocity_alerts, history, table=table)
+    return table.read()
 
 
 VELOCITY_ALERTS_STREAM_SQL = f"SELECT * FROM {sql.gold('velocity_alerts')}"
@@ -73,7 +77,10 @@ VELOCITY_ALERTS_STREAM_SQL = f"SELECT * FROM {sql.gold('velocity_alerts')}"
 
 def daily_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise finished days in successive runs, each of which takes only new Silver rows."""
-    return _streamed(spark, data_dir, "daily_summary", "country", "channel", "amount", "status")
+    table = Table(spark, new_folder(spark, "daily-summary"), DAILY_SUMMARY)
+    history = _history(spark, data_dir, "country", "channel", "amount", "status", stateful=False)
+    replay_in_runs(gold.start_daily_summary, history, table=table)
+    return table.read()
 
 
 DAILY_SUMMARY_STREAM_SQL = f"SELECT * FROM {sql.gold('daily_summary')}"
@@ -121,7 +128,7 @@ def late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     days = load(spark, data_dir, "bronze_deliveries").select(
         "merchant_id", "kafka_timestamp", period_number("ingested_at", DAY).alias(SLICE)
     )
-    replay(start_delivery_counts, days, table=table)
+    replay_in_runs(start_delivery_counts, days, table=table)
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.models import anomaly, forecast, fraud, segments
@@ -30,8 +31,9 @@ def fraud_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     fraud.train(with_claims(payments, load(spark, data_dir, "disputes"))).save(f"{folder}/model")
 
     scores = BatchTable(spark, f"{folder}/scores", SCORE)
-    bronze = load(spark, data_dir, "bronze_deliveries").drop("raw_json")
-    replay(start_scoring, in_order(bronze), model_path=f"{folder}/model", table=scores)
+    bronze = load(spark, data_dir, "bronze_deliveries").drop("raw_json", "event_time")
+    model = PipelineModel.load(f"{folder}/model")
+    replay(start_scoring, in_order(bronze), model=model, table=scores)
     return scores.read()
 
 

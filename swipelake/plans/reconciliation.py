@@ -112,7 +112,9 @@ FROM gate, gold, (VALUES
 def log_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log through every layer, log the gate's verdict, and total the six tables."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    with replaying(in_order(load(spark, data_dir, "payment_messages"))) as history:
+    with replaying(in_order(load(spark, data_dir, "payment_messages"), stateful=True)) as history:
+        history.deliver()
+        chain.catch_up(lake, *history.streams)
         while history.deliver():
             chain.catch_up(lake, *history.streams)
     run_gate(lake)

@@ -66,7 +66,7 @@ FROM {sql.silver(sql.PARSED)} LEFT JOIN merchants USING (merchant_id)
 def dedup_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resends with ten minutes of memory, and count how often each id was passed on."""
     passed = Table(spark, new_folder(spark, "passed"), BRONZE)
-    bronze = in_order(load(spark, data_dir, "bronze_deliveries"), at_least=3)
+    bronze = in_order(load(spark, data_dir, "bronze_deliveries"), at_least=3, stateful=True)
     replay(clean.start_bounded_dedup, bronze, table=passed)
     return passed.read().groupBy("transaction_id").agg(F.count("*").alias("times_emitted"))
 
@@ -147,5 +147,5 @@ FROM {sql.quarantine()}
 def cleaned_lake(spark: SparkSession, bronze_path: str) -> Lake:
     """A scratch lake over an existing Bronze table, with Silver and Quarantine stored."""
     lake = Lake(spark, new_folder(spark, "lake"), {"bronze": bronze_path})
-    upkeep.store_cleaned(lake.bronze.read(), lake.silver, lake.quarantine)
+    upkeep.store_cleaned(lake.bronze.read_existing(), lake.silver, lake.quarantine)
     return lake

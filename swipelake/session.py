@@ -3,15 +3,13 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import RLock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -20,11 +18,8 @@ PREFERRED = {
     # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    **ROCKSDB_STATE,
 }
 
-_OVERRIDE_LOCK = RLock()
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -41,17 +36,23 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.swipelake.broadcastBytes", 64 * 2**20)
 # A key with more rows than this is hot, and its rows are spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.swipelake.hotKeyRows", 2_000)
-# How many rows each core takes per batch when history is replayed as a stream.
-REPLAY_ROWS_PER_CORE = Setting("spark.swipelake.replayRowsPerCore", 250_000)
+# How many rows' worth of streaming state a replay lets each core hold in its heap.
+STATE_ROWS_PER_CORE = Setting("spark.swipelake.stateRowsPerCore", 250_000)
+# How many rows each core takes per batch when history is replayed through a job without state.
+BATCH_ROWS_PER_CORE = Setting("spark.swipelake.batchRowsPerCore", 4_000_000)
 
 
 def build_session(app_name: str = "swipelake") -> SparkSession:
-    """The active session, or a new one with the preferred settings where the user gave none."""
+    """The active session, or a new one with the preferred settings where the user gave none.
+
+    Live streams keep their state in RocksDB, since nothing bounds their batches in advance.
+    """
     spark = SparkSession.getActiveSession()
     if spark is None:
-        spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+        builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False)
+        spark = builder.getOrCreate()
         submitted = SparkConf()
-        for key, value in PREFERRED.items():
+        for key, value in (PREFERRED | ROCKSDB_STATE).items():
             if not submitted.contains(key):
                 spark.conf.set(key, value)
     return spark
@@ -59,16 +60,18 @@ def build_session(app_name: str = "swipelake") -> SparkSession:
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block. A stream started there keeps them for its whole life."""
-    with _OVERRIDE_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    """Apply `settings` inside the block. A stream started there keeps them for its whole life.
+
+    They apply to the whole session, so jobs in parallel threads should each have their own.
+    """
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

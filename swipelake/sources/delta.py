@@ -15,14 +15,17 @@ class DeltaTable(Table):
     def exists(self) -> bool:
         return self.files.count(f"{self.path}/_delta_log/*.json") > 0
 
+    def create(self) -> None:
+        if not self.exists():
+            self._writer(self.read()).mode("ignore").save(self.path)
+
     def read(self) -> DataFrame:
         if not self.exists():
             return super().read()
         return self.spark.read.format(self.format).load(self.path).select(*self.schema.names)
 
     def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        if not self.exists():
-            self._writer(self.read()).mode("ignore").save(self.path)
+        self._require()
         reader = self.spark.readStream.format(self.format).option("skipChangeCommits", True)
         return reader.options(**options or {}).load(self.path).select(*self.schema.names)
 

@@ -8,8 +8,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipelake.session import overriding
 from swipelake.sources.files import Files
 
+# For files that are read once or twice. Dictionaries would double the time to write them, and
+# small row groups let every core share the files that a few tasks wrote.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(8 * 2**20)}
+_QUICK_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only local mode may do without one."""
@@ -18,12 +24,13 @@ def scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_root()
+    return _local_root().name
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="swipelake-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="swipelake-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,14 +51,15 @@ def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{within or scratch_root(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors during the block. What is lost with one is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    with overriding(rows.sparkSession, _QUICK_CACHE):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()

@@ -52,6 +52,10 @@ class Table:
     def exists(self) -> bool:
         return self.files.exists(self.path)
 
+    def create(self) -> None:
+        """Make the table's folder, so that a stream can follow it before it has any rows."""
+        self.files.make(self.path)
+
     def size(self) -> int:
         """Bytes on disk."""
         return self.files.size(self.path) if self.exists() else 0
@@ -64,14 +68,12 @@ class Table:
 
     def read_existing(self) -> DataFrame:
         """Like `read`, for an input, where a mistyped path must not pass for an empty table."""
-        if not self.exists():
-            raise FileNotFoundError(self.path)
+        self._require()
         return self.read()
 
     def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows and all that are added later, for the query that owns `checkpoint`."""
-        if not self.exists():
-            self.files.make(self.path)
+        self._require()
         # The file source refuses the path of a single file, but not a pattern that matches it.
         parent, slash, name = self.path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else self.path
@@ -82,6 +84,10 @@ class Table:
         writer = rows.select(*self.schema.names).writeStream
         return writer.format(self.format).option("path", self.path)
 
+    def _require(self) -> None:
+        if not self.files.exists(self.path):
+            raise FileNotFoundError(self.path)
+
 
 class BatchTable(Table):
     """A table that takes whole batches, each at most once, and never shows half of one.
@@ -126,16 +132,17 @@ class BatchTable(Table):
         Later rewrites are skipped, so compaction sends no row downstream twice. To that end the
         first generation is noted in `checkpoint`.
         """
+        self._require()
         notes = Files(self.spark, checkpoint)
         first = _number_in(notes.last_name(f"{checkpoint}/first-generation=*"))
         if not first:
             first = max(self._generation(), 1)
             notes.make(f"{checkpoint}/first-generation={first}")
-        self.files.make(self.path)
         schema = columns(self.schema, generation=LONG, batch=TEXT)
         rows = self.spark.readStream.schema(schema).options(**options or {}).parquet(self.path)
-        appended_later = (F.col("generation") > first) & (F.col("batch") != _REWRITE)
-        return rows.where((F.col("generation") == first) | appended_later).select(*self.schema.names)
+        generation = F.col("generation")
+        appended_later = (generation > first) & (F.col("batch") != _REWRITE)
+        return rows.where((generation == first) | appended_later).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add `rows`, unless `batch` was added before."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.operators.disputes import CLAIM_PERIOD, match_claims
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
+from swipelake.operators.skew import HotKeys
 from swipelake.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from swipelake.sources.tables import Table
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending
@@ -31,13 +32,14 @@ def start_claim_matching(
     trigger: Trigger = NONSTOP,
     period: timedelta = CLAIM_PERIOD,
     delay: timedelta = WATERMARK_DELAY,
-    spread: int = 1,
+    flooded: HotKeys | None = None,
 ) -> StreamingQuery:
     """Append each distinct claim that names a payment of the last `period`, with that payment.
 
-    Either stream may be out of order by `delay`. For `spread`, see `match_claims`.
+    Either stream may be out of order by `delay`. For `flooded`, see `match_claims`; it must not
+    change while `checkpoint` is in use.
     """
     named = watermarked(disputes.dropna(subset="transaction_id"), "reported_at", delay)
     claims = named.dropDuplicates(["dispute_id", "reported_at"])
-    matches = match_claims(watermarked(payments, delay=delay), claims, period, spread)
+    matches = match_claims(watermarked(payments, delay=delay), claims, period, flooded)
     return start_appending(matches, table, checkpoint, trigger)

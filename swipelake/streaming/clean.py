@@ -47,6 +47,7 @@ def start_cleaning(
                 last_offset = F.max("kafka_offset").alias("last_offset")
                 progress.append(validated.groupBy("kafka_partition").agg(last_offset), batch)
 
+    silver.create()
     return start_batches(validate(bronze, rules), store, checkpoint, trigger)
 
 

@@ -2,8 +2,7 @@
 
 A table's files are in no useful order, so a watermarked job that read them a few at a time would
 drop most rows as late, and one that read them all at once would hold all of history in its state.
-A replay cuts the rows into ordered slices and lets the job drain one slice per run, restarting it
-from its checkpoint each time.
+A replay cuts the rows into ordered slices and lets them arrive one batch at a time.
 """
 
 import math
@@ -15,15 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.schemas import TIME
-from swipelake.session import REPLAY_ROWS_PER_CORE, overriding
+from swipelake.session import (
+    BATCH_ROWS_PER_CORE,
+    ROCKSDB_STATE,
+    STATE_ROWS_PER_CORE,
+    overriding,
+)
 from swipelake.sources.files import Files
-from swipelake.sources.scratch import scratch_root, temporary_folder
+from swipelake.sources.scratch import QUICK_PARQUET, scratch_root, temporary_folder
 from swipelake.sources.tables import Table
-from swipelake.streaming.runner import DRAIN, await_all
+from swipelake.streaming.runner import DRAIN, NONSTOP, await_all, running
 
 SLICE = "slice"
-# Small enough that a slice which few tasks wrote is still read by every core.
-_ROWS_PER_FILE = 50_000
 
 # On a local disk, Hadoop checksums files anyway, and its default rename starts a subprocess.
 _LOCAL_CHECKPOINTS = {
@@ -33,13 +35,20 @@ _LOCAL_CHECKPOINTS = {
         "FileSystemBasedCheckpointFileManager"
     ),
 }
+# The heap holds this many slices of state with room to spare.
+_SLICES_IN_HEAP = 4
 
+Start = Callable[..., StreamingQuery]
 
-def cut_points(rows: DataFrame, by: str, at_least: int = 2) -> list[int]:
-    """Where to cut column `by` for `at_least` even slices, each small enough for one batch."""
+
+def cut_points(rows: DataFrame, by: str, at_least: int = 2, stateful: bool = False) -> list[int]:
+    """Where to cut column `by` for `at_least` even slices, each small enough for one batch.
+
+    A `stateful` job, one that keeps some state for most of its rows, gets smaller slices.
+    """
     spark = rows.sparkSession
-    capacity = REPLAY_ROWS_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
-    slices = max(at_least, math.ceil(rows.count() / capacity))
+    per_core = (STATE_ROWS_PER_CORE if stateful else BATCH_ROWS_PER_CORE).of(spark)
+    slices = max(at_least, math.ceil(rows.count() / per_core / _cores(spark)))
     shares = [number / slices for number in range(1, slices)]
     if not shares:
         return []
@@ -54,21 +63,27 @@ def sliced(rows: DataFrame, by: str, cuts: Sequence[int]) -> DataFrame:
     def search(low: int, high: int) -> Column:
         if low == high:
             return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(value <= cuts[middle], search(low, middle)).otherwise(search(middle + 1, high))
+        half = (low + high) // 2
+        return F.when(value <= cuts[half], search(low, half)).otherwise(search(half + 1, high))
 
     return rows.withColumn(SLICE, search(0, len(cuts)))
 
 
-def in_order(rows: DataFrame, by: str = "kafka_timestamp", at_least: int = 2) -> DataFrame:
-    """`rows`, sliced for a replay in order of `by`."""
-    return sliced(rows, by, cut_points(rows, by, at_least))
+def in_order(
+    rows: DataFrame, by: str = "kafka_timestamp", at_least: int = 2, stateful: bool = False
+) -> DataFrame:
+    """`rows`, sliced for a replay in order of `by`; see `cut_points`."""
+    return sliced(rows, by, cut_points(rows, by, at_least, stateful))
 
 
 def _as_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if rows.schema[name].dataType == TIME else F.col(name)
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 class Replay:
     """Sliced `feeds` in a working `folder`, and a stream for each that sees delivered slices."""
 
@@ -79,9 +94,9 @@ class Replay:
         self._files = Files(self.spark, folder)
         self._folders = [f"{folder}/feed-{number}" for number in range(len(feeds))]
         for feed, path in zip(feeds, self._folders, strict=True):
-            writer = feed.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-            writer.partitionBy(SLICE).parquet(f"{path}/waiting")
+            feed.write.options(**QUICK_PARQUET).partitionBy(SLICE).parquet(f"{path}/waiting")
             arrived = Table(self.spark, f"{path}/arrived", feed.drop(SLICE).schema)
+            arrived.create()
             self.streams.append(arrived.stream(self.checkpoint, {"recursiveFileLookup": "true"}))
         names = self._files.names(f"{folder}/feed-*/waiting/{SLICE}=*")
         self.waiting = sorted({int(name.partition("=")[2]) for name in names})
@@ -96,6 +111,21 @@ class Replay:
                 self._files.rename(source, f"{path}/arrived/{number}")
         return True
 
+    def drain(self, start: Start, **arguments) -> None:
+        """Run a `start_*` job over the slices that have arrived, and let it stop."""
+        await_all(start(*self.streams, checkpoint=self.checkpoint, trigger=DRAIN, **arguments))
+
+    def follow(self, start: Start, **arguments) -> None:
+        """Keep a `start_*` job running while all remaining slices arrive, one per batch."""
+        if not self.deliver():
+            return
+        with running() as queries:
+            query = start(*self.streams, checkpoint=self.checkpoint, trigger=NONSTOP, **arguments)
+            queries.append(query)
+            query.processAllAvailable()
+            while self.deliver():
+                query.processAllAvailable()
+
 
 def short_lived_streams(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for streams whose checkpoints lie in scratch space and are not kept.
@@ -106,7 +136,7 @@ def short_lived_streams(spark: SparkSession) -> AbstractContextManager[None]:
     width = "spark.sql.shuffle.partitions"
     adaptive_width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     settings = {
-        width: str(spark.sparkContext.defaultParallelism),
+        width: str(_cores(spark)),
         adaptive_width: spark.conf.get(adaptive_width, None) or spark.conf.get(width),
     }
     if Files(spark, scratch_root(spark)).is_local():
@@ -115,19 +145,33 @@ def short_lived_streams(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def replaying(*feeds: DataFrame) -> Iterator[Replay]:
-    """A replay to drive by hand. Its slices and its checkpoint are removed afterwards."""
+def replaying(*feeds: DataFrame, lasting_state: bool = False) -> Iterator[Replay]:
+    """A replay to drive by hand. Its slices and its checkpoint are removed afterwards.
+
+    `lasting_state` is state that piles up from slice to slice. A long history keeps it on disk.
+    """
     spark = feeds[0].sparkSession
     with temporary_folder(spark, "replay") as folder:
         history = Replay(folder, feeds)
-        with short_lived_streams(spark):
+        on_disk = lasting_state and len(history.waiting) > _SLICES_IN_HEAP
+        with short_lived_streams(spark), overriding(spark, ROCKSDB_STATE if on_disk else {}):
             yield history
 
 
-def replay(start: Callable[..., StreamingQuery], *feeds: DataFrame, **arguments) -> None:
-    """Run a `start_*` job once per slice. It gets a stream for each feed, and `arguments`."""
+def replay(start: Start, *feeds: DataFrame, lasting_state: bool = False, **arguments) -> None:
+    """Run a `start_*` job over sliced `feeds`. It gets a stream for each, and `arguments`.
+
+    The job is stopped after the first slice, so a job that cannot resume from its checkpoint
+    fails at once. It then runs on to the end.
+    """
+    with replaying(*feeds, lasting_state=lasting_state) as history:
+        if history.deliver():
+            history.drain(start, **arguments)
+        history.follow(start, **arguments)
+
+
+def replay_in_runs(start: Start, *feeds: DataFrame, **arguments) -> None:
+    """Like `replay`, for a scheduled job: every slice is a run of its own."""
     with replaying(*feeds) as history:
         while history.deliver():
-            await_all(
-                start(*history.streams, checkpoint=history.checkpoint, trigger=DRAIN, **arguments)
-            )
+            history.drain(start, **arguments)

@@ -29,6 +29,7 @@ def start_appending(
     rows: DataFrame, table: Table, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Append the stream `rows` to `table`, exactly once across restarts."""
+    table.create()
     return table.sink(rows).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

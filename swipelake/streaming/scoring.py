@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.functions.rules import is_valid
-from swipelake.models.fraud import with_score
+from swipelake.models.fraud import MODEL_INPUTS, with_score
 from swipelake.operators.cleaning import PAYMENT_KEY
 from swipelake.operators.keyed import first_unseen
-from swipelake.schemas import ARRIVAL, DOUBLE, TEXT, columns
+from swipelake.schemas import ARRIVAL, DOUBLE, POSITION, TEXT, columns
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable
 from swipelake.streaming.runner import NONSTOP, Trigger, start_batches
@@ -17,14 +17,18 @@ SCORE = columns(transaction_id=TEXT, card_id=TEXT, score=DOUBLE)
 
 
 def start_scoring(
-    bronze: DataFrame, model_path: str, table: BatchTable, checkpoint: str, trigger: Trigger = NONSTOP
+    bronze: DataFrame,
+    model: PipelineModel,
+    table: BatchTable,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
 ) -> StreamingQuery:
-    """Score each transaction once, from its first valid delivery, with the saved model."""
-    model = PipelineModel.load(model_path)
+    """Score each transaction once, from its first valid delivery, with a `fraud.train`ed model."""
 
     def score(valid: DataFrame, batch: Batch) -> None:
         with cached(valid):
             new = first_unseen(valid, table.read(), PAYMENT_KEY, ARRIVAL)
             table.append(with_score(new, model), batch)
 
-    return start_batches(bronze.where(is_valid()).drop("raw_json"), score, checkpoint, trigger)
+    valid = bronze.where(is_valid()).select(*PAYMENT_KEY, "card_id", *MODEL_INPUTS, *POSITION)
+    return start_batches(valid, score, checkpoint, trigger)

@@ -32,6 +32,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
+def query_rows(statement: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from swipelake.lake import Lake
 from swipelake.session import BROADCAST_BYTES, HOT_KEY_ROWS, overriding
+from swipelake.sources.datasets import load
 from tests import awkward
 
 
@@ -32,6 +33,11 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sample_payments(spark, sample_dir):
+    return load(spark, sample_dir, "silver_payments")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())

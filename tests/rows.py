@@ -1,7 +1,9 @@
 """Hand-built rows. All payments and payloads in the tests are made up."""
 
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -117,5 +119,15 @@ class Feed:
         assert self.run().recentProgress[0].batchId == last
 
 
+def data_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def state_rows(query: StreamingQuery) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)

@@ -67,7 +67,9 @@ def generate(spark: SparkSession, args: Namespace) -> None:
     """Send made-up payments with injected faults to a log."""
     span = timedelta(hours=args.hours)
     start = args.start or datetime.now(UTC) - span
-    events = generate_payments(spark, args.count, args.seed, args.cards, args.merchants, start, span)
+    events = generate_payments(
+        spark, args.count, args.seed, args.cards, args.merchants, start, span
+    )
     send_with_faults(
         events.withColumn("kafka_timestamp", parse_iso(F.col("event_time"))),
         open_log(spark, args.target, args.partitions),

@@ -45,7 +45,9 @@ def merge_backlog(bronze: DataFrame, silver: BatchTable, batch: Batch | None = N
     silver.append(new_payments(bronze, silver.read()), batch)
 
 
-def replay_quarantine(silver: BatchTable, quarantine: BatchTable, batch: Batch | None = None) -> None:
+def replay_quarantine(
+    silver: BatchTable, quarantine: BatchTable, batch: Batch | None = None
+) -> None:
     """Move the rows that `cleaning.repair` can mend out of Quarantine, and new ones into Silver.
 
     Silver is written first. After a crash in between, a second run only finishes Quarantine.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import event_delay, floor_div, seconds_between, utc_date
@@ -168,7 +168,8 @@ def column_profile(bronze: DataFrame) -> DataFrame:
         )
 
     cells = bronze.select(
-        utc_date("kafka_timestamp").alias("payment_date"), F.inline(F.array(*map(cell, EVENT.names)))
+        utc_date("kafka_timestamp").alias("payment_date"),
+        F.inline(F.array(*map(cell, EVENT.names))),
     )
     is_null = F.col("text").isNull() & F.col("number").isNull()
     return (
@@ -184,6 +185,25 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
+def misspelled_ids(payments: DataFrame) -> DataFrame:
+    """Card and merchant ids that differ from a busier id only by case or by spaces at the ends.
+
+    Ids compare exactly everywhere else, so such a spelling splits a card's velocity and misses
+    the merchant list. Of equally busy spellings, the lowest is taken for the usual one.
+    """
+    ids = payments.select(F.col("card_id").alias("card"), F.col("merchant_id").alias("merchant"))
+    spellings = (
+        ids.unpivot([], ids.columns, "id_kind", "spelling")
+        .groupBy("id_kind", "spelling")
+        .agg(F.count("*").alias("payments"))
+    )
+    busiest_first = Window.partitionBy("id_kind", F.lower(F.trim("spelling"))).orderBy(
+        F.desc("payments"), "spelling"
+    )
+    usual = {f"usual_{n}": F.first(n).over(busiest_first) for n in ("spelling", "payments")}
+    return spellings.withColumns(usual).where(F.col("spelling") != F.col("usual_spelling"))
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level key and kind of value that senders use, and when it was seen."""
     kinds = field_kinds(F.col("kafka_value").cast("string"))

@@ -5,10 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.functions.clock import shifted
 from swipelake.functions.measures import sum_or_zero
-from swipelake.operators.skew import HotKeys
+from swipelake.operators.skew import HotKeys, lookup
+from swipelake.sources.scratch import stored
 
 CLAIM_PERIOD = timedelta(days=14)
+EXPOSURE_PERIOD = timedelta(days=7)
 MATCHED_PAYMENT = ("transaction_id", "card_id", "merchant_id", "amount", "kafka_timestamp")
 
 
@@ -23,10 +26,44 @@ def with_claims(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     )
 
 
+def fraud_payments(payments: DataFrame, disputes: DataFrame) -> DataFrame:
+    """The payments that any claim reports as fraud."""
+    frauds = disputes.where(F.col("reason") == "fraud").select("transaction_id").distinct()
+    return payments.join(frauds, "transaction_id")
+
+
 def fraud_cards(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     """The distinct cards that have a payment reported as fraud."""
-    frauds = disputes.where(F.col("reason") == "fraud").select("transaction_id").distinct()
-    return payments.join(frauds, "transaction_id").select("card_id").distinct()
+    return fraud_payments(payments, disputes).select("card_id").distinct()
+
+
+def compromise_points(
+    payments: DataFrame, disputes: DataFrame, within: timedelta = EXPOSURE_PERIOD
+) -> DataFrame:
+    """Per merchant: how many of its cards met their first fraud `within` a while of a visit.
+
+    Card details that leak at one merchant are abused at others, so the leak shows as more such
+    cards than the rate over all merchants explains. `z_score` measures that excess in standard
+    deviations; it is null if no card or every card was hit.
+    """
+    frauds = fraud_payments(payments, disputes)
+    first_frauds = frauds.groupBy("card_id").agg(F.min("kafka_timestamp").alias("fraud_at"))
+    visits = payments.select("card_id", "merchant_id", "kafka_timestamp")
+    time = F.col("kafka_timestamp")
+    led_up = (time < F.col("fraud_at")) & (F.col("fraud_at") <= shifted(time, within))
+    merchants = stored(
+        lookup(visits, stored(first_frauds), "card_id")
+        .groupBy("merchant_id", "card_id")
+        .agg(F.bool_or(led_up).alias("hit"))
+        .groupBy("merchant_id")
+        .agg(F.count("*").alias("cards"), F.count_if("hit").alias("defrauded_cards"))
+    )
+    overall = merchants.agg(F.try_divide(F.sum("defrauded_cards"), F.sum("cards"))).scalar()
+    expected, cards = F.col("expected_cards"), F.col("cards")
+    spread = F.sqrt(expected * (1 - expected / cards))
+    return merchants.withColumn("expected_cards", cards * overall).withColumn(
+        "z_score", F.try_divide(F.col("defrauded_cards") - expected, spread)
+    )
 
 
 def dispute_rates(payments: DataFrame, disputes: DataFrame, merchants: DataFrame) -> DataFrame:

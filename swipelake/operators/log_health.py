@@ -1,10 +1,12 @@
-"""What the stored rows say about the log itself: lost offsets, load, lag and ordering."""
+"""What the stored rows say about the log itself: lost offsets, load, order and lateness."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipelake.functions.bits import WORD_BITS, one_bit, set_bits
 from swipelake.functions.clock import (
     HOUR,
     floor_div,
@@ -13,14 +15,13 @@ from swipelake.functions.clock import (
     seconds_between,
     shifted,
 )
-from swipelake.functions.measures import sum_or_zero
+from swipelake.functions.measures import payment_totals, published_measures, sum_or_zero
 from swipelake.operators.messages import OFFSET_BLOCK
-from swipelake.operators.metrics import METRIC_WINDOW
+from swipelake.operators.metrics import METRIC_WINDOW, WATERMARK_DELAY
 from swipelake.operators.ordered import over_earlier
-from swipelake.operators.skew import HotKeys
+from swipelake.operators.skew import HotKeys, lookup
 from swipelake.schemas import POSITION
-
-_WORD_BITS = 64
+from swipelake.sources.scratch import stored
 
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
@@ -30,16 +31,12 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     Only the runs of set bits are then put in order.
     """
     offset = F.col("kafka_offset")
-    bit = F.pmod(offset, _WORD_BITS)
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-    words = bronze.groupBy("kafka_partition", (offset - bit).alias("base")).agg(
-        F.bit_or(flag).alias("present")
-    )
+    base = (offset - F.pmod(offset, WORD_BITS)).alias("base")
+    words = bronze.groupBy("kafka_partition", base).agg(F.bit_or(one_bit(offset)).alias("present"))
 
     def run_edges(neighbours: Column) -> Column:
         edges = F.col("present").bitwiseAND(F.bitwise_not(neighbours))
-        bits = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda n: F.getbit(edges, n) == 1)
-        return F.transform(bits, lambda n: F.col("base") + n)
+        return F.transform(set_bits(edges), lambda bit: F.col("base") + bit)
 
     ends = F.arrays_zip(
         run_edges(F.shiftleft("present", 1)), run_edges(F.shiftrightunsigned("present", 1))
@@ -48,7 +45,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
         words.select("kafka_partition", F.inline(ends).alias("first", "last")),
         ["kafka_partition"],
         ["first"],
-        floor_div(F.col("first"), _WORD_BITS * OFFSET_BLOCK),
+        floor_div(F.col("first"), WORD_BITS * OFFSET_BLOCK),
         reached=(F.max, F.col("last")),
     )
     gaps = runs.select(
@@ -97,38 +94,58 @@ def card_order_audit(bronze: DataFrame) -> DataFrame:
     return cards.withColumn("order_kept", kept)
 
 
-def watermark_losses(
-    payments: DataFrame, delays_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 2880)
-) -> DataFrame:
-    """What the five-minute Gold windows would lose to lateness under each watermark delay.
+def _with_lateness(payments: DataFrame) -> DataFrame:
+    """Add each payment's five-minute `window_end`, and the `late_seconds` since that window ended.
 
-    Payments with the same `ingested_at` are one batch. A payment is lost if its window ends at
-    least the delay before the greatest broker time of all earlier batches.
+    Payments with the same `ingested_at` are one batch, and a stream's clock is the greatest broker
+    time of all earlier batches. So `late_seconds` is null in the first batch.
     """
     window_end = shifted(floored("kafka_timestamp", METRIC_WINDOW), METRIC_WINDOW)
-    arrivals = payments.groupBy("ingested_at", window_end.alias("window_end")).agg(
-        F.count("*").alias("payments"),
-        F.sum("amount").alias("amount"),
-        F.max("kafka_timestamp").alias("newest"),
-    )
-    # Within a batch the older windows come first, and those cannot close a newer one.
-    arrivals = over_earlier(
-        arrivals,
+    batches = over_earlier(
+        payments.groupBy("ingested_at").agg(F.max("kafka_timestamp").alias("newest")),
         [],
-        ["ingested_at", "window_end"],
+        ["ingested_at"],
         period_number("ingested_at", HOUR),
         seen_until=(F.max, F.col("newest")),
     )
+    timed = lookup(payments, stored(batches.drop("newest")), "ingested_at")
+    return timed.withColumn("window_end", window_end).withColumn(
+        "late_seconds", seconds_between("window_end", "seen_until")
+    )
+
+
+def watermark_losses(
+    payments: DataFrame, delays_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 2880)
+) -> DataFrame:
+    """What the five-minute Gold windows would lose to lateness under each watermark delay."""
 
     def outcome(minutes: int) -> Column:
-        is_lost = seconds_between("window_end", "seen_until") >= 60 * minutes
-        lost = sum_or_zero(F.when(is_lost, F.col("payments")))
+        is_lost = F.col("late_seconds") >= 60 * minutes
         return F.struct(
             F.lit(minutes).alias("delay_minutes"),
-            lost.alias("lost_payments"),
+            F.count_if(is_lost).alias("lost_payments"),
             sum_or_zero(F.when(is_lost, F.col("amount"))).alias("lost_amount"),
-            F.try_divide(lost, F.sum("payments")).alias("lost_share"),
+            F.try_divide(F.count_if(is_lost), F.count("*")).alias("lost_share"),
         )
 
+    timed = _with_lateness(payments.select("ingested_at", "kafka_timestamp", "amount"))
     outcomes = F.array(*map(outcome, delays_minutes))
-    return arrivals.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+    return timed.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
+
+def late_corrections(payments: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """The merchant metrics that a stream published short or never, with their true figures."""
+    needed = payments.select("ingested_at", "kafka_timestamp", "merchant_id", "amount", "status")
+    is_lost = F.col("late_seconds") >= delay.total_seconds()
+    windows = (
+        _with_lateness(needed)
+        .groupBy("window_end", "merchant_id")
+        .agg(*payment_totals(), F.count_if(is_lost).alias("missed_count"))
+    )
+    return windows.where(F.col("missed_count") > 0).select(
+        shifted("window_end", -METRIC_WINDOW).alias("window_start"),
+        "window_end",
+        "merchant_id",
+        *published_measures(),
+        "missed_count",
+    )

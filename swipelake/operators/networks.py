@@ -20,7 +20,7 @@ def fraud_rings(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) -> DataF
         links = stored(bursts.select("card_id", "merchant_id").distinct(), workspace)
         # Each merchant is represented by its lowest card, which leaves a graph of cards alone.
         anchors = links.groupBy("merchant_id").agg(F.min("card_id").alias("node"))
-        edges = lookup(links, anchors, "merchant_id").select("node", "card_id").toDF("node", "other")
+        edges = lookup(links, anchors, "merchant_id").selectExpr("node", "card_id AS other")
         components = connected_components(stored(edges.distinct(), workspace), workspace)
 
         rings = (

@@ -151,8 +151,8 @@ def by_key(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .when(expected == actual, "equal")
         .otherwise("different")
     )
-    both = side(to_silver(bronze), "expected").join(side(silver, "actual"), "transaction_id", "full")
-    return both.select(
+    cleaned = side(to_silver(bronze), "expected")
+    return cleaned.join(side(silver, "actual"), "transaction_id", "full").select(
         "transaction_id",
         verdict.alias("verdict"),
         expected["amount"].alias("bronze_amount"),

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipelake.functions.bits import one_bit
 from swipelake.functions.clock import utc_date
 from swipelake.schemas import BINARY, DATE, LONG, TEXT, columns
 
@@ -78,7 +79,9 @@ def amount_quantiles(
     return merchants.select("merchant_id", "payments", *quantiles)
 
 
-def fold_heavy(summary: DataFrame, payments: DataFrame, counters: int = HEAVY_COUNTERS) -> DataFrame:
+def fold_heavy(
+    summary: DataFrame, payments: DataFrame, counters: int = HEAVY_COUNTERS
+) -> DataFrame:
     """Add `payments` to a Misra-Gries `summary` of at most `counters` merchants.
 
     The batch is counted exactly, on the cluster. If that fills every counter, all are lowered by
@@ -115,11 +118,7 @@ def _id_hashes(rows: DataFrame, block_count: int) -> DataFrame:
 def _id_bits() -> dict[str, Column]:
     """For each word of a block, the one bit that an id's `hash` sets in it."""
     rehash = F.xxhash64("hash")
-    one = F.lit(1).cast("long")
-    return {
-        word: F.call_function("shiftleft", one, F.shiftright(rehash, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_FILTER_WORDS)
-    }
+    return {word: one_bit(F.shiftright(rehash, 6 * n)) for n, word in enumerate(_FILTER_WORDS)}
 
 
 def build_id_filter(payments: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ def approval_drops(
     # Cross-multiplied as decimals: exact, and safe from overflow at any volume.
     wide = "decimal(18, 0)"
     halved = (2 * approved).cast(wide) * baseline_count < baseline_approved.cast(wide) * count
-    return windows.where((F.least(count, F.zeroifnull(baseline_count)) >= min_payments) & halved).select(
+    enough = (count >= min_payments) & (baseline_count >= min_payments)
+    return windows.where(enough & halved).select(
         "window_start",
         "merchant_id",
         count,
@@ -146,7 +147,8 @@ def approval_drops(
 def restate_by_event_time(payments: DataFrame) -> DataFrame:
     """Daily totals by broker time and by business time, and the payments that change day."""
     moves = payments.groupBy(
-        utc_date("kafka_timestamp").alias("broker_day"), utc_date(business_time()).alias("event_day")
+        utc_date("kafka_timestamp").alias("broker_day"),
+        utc_date(business_time()).alias("event_day"),
     ).agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
     days = F.explode(F.array_distinct(F.array("broker_day", "event_day")))
     by_broker = F.col("payment_date") == F.col("broker_day")

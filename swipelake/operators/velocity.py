@@ -26,8 +26,10 @@ class VelocityRule:
     slide: timedelta = timedelta(minutes=1)
 
     def __post_init__(self):
-        if self.min_count < 1 or not timedelta(0) < self.slide <= self.size or self.size % self.slide:
-            raise ValueError("min_count must be positive, and size a multiple of slide")
+        if self.min_count < 1:
+            raise ValueError("min_count must be positive")
+        if not timedelta(0) < self.slide <= self.size or self.size % self.slide:
+            raise ValueError("size must be a whole number of slides")
 
     def steps(self, start: str, end: str) -> Column:
         """The numbers of the slides from time `start` up to but excluding `end`."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import summaries
+from swipelake.operators import revenue, summaries
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import stored
@@ -62,7 +62,8 @@ SELECT payment_date,
     payments / sum(payments) OVER (PARTITION BY payment_date) AS share_of_day,
     coalesce((
         SELECT payments FROM days AS earlier
-        WHERE earlier.merchant_id = days.merchant_id AND earlier.payment_date + 1 = days.payment_date
+        WHERE earlier.merchant_id = days.merchant_id
+            AND earlier.payment_date + 1 = days.payment_date
     ), 0) AS previous_day_count
 FROM days QUALIFY place <= 10
 """
@@ -112,3 +113,50 @@ SELECT payment_date, count(*) FILTER (broker_day = payment_date) AS broker_count
 FROM dates JOIN dated ON payment_date IN (broker_day, event_day)
 GROUP BY ALL
 """
+
+
+def merchant_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw up each merchant's daily statement of sales, chargebacks and running balance."""
+    payments = load(spark, data_dir, "silver_payments")
+    return revenue.settlement(payments, load(spark, data_dir, "disputes"))
+
+
+MERCHANT_SETTLEMENT_SQL = f"""
+WITH sales AS (SELECT * FROM silver_payments WHERE status = 'APPROVED'), entries AS (
+    SELECT merchant_id, kafka_timestamp AS booked_at, amount AS sale, NULL AS chargeback FROM sales
+    UNION ALL
+    SELECT merchant_id, min(reported_at), NULL, amount
+    FROM sales JOIN disputes USING (transaction_id)
+    WHERE reported_at BETWEEN kafka_timestamp AND kafka_timestamp + to_hours(14 * 24)
+    GROUP BY transaction_id, merchant_id, amount
+)
+SELECT *, round(sum(sales_amount - chargeback_amount) OVER (
+    PARTITION BY merchant_id ORDER BY settlement_date
+), 2) AS balance
+FROM (
+    SELECT merchant_id, {sql.utc_date("booked_at")} AS settlement_date, count(sale) AS sales,
+        coalesce(sum(sale), 0) AS sales_amount, count(chargeback) AS chargebacks,
+        coalesce(sum(chargeback), 0) AS chargeback_amount
+    FROM entries GROUP BY ALL
+)
+"""
+
+
+def decline_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of each merchant's declines turn into an approval within ten minutes."""
+    return revenue.decline_recovery(load(spark, data_dir, "silver_payments"))
+
+
+DECLINE_RECOVERY_SQL = """
+SELECT merchant_id, count(*) AS declines, count(*) FILTER (made_good) AS recovered,
+    recovered / declines AS recovery_rate,
+    coalesce(sum(amount) FILTER (NOT made_good), 0) AS lost_amount
+FROM (
+    SELECT *, count(*) FILTER (status = 'APPROVED') OVER (
+        PARTITION BY card_id, merchant_id ORDER BY epoch_us(kafka_timestamp)
+        RANGE BETWEEN CURRENT ROW AND 600000000 FOLLOWING
+    ) > 0 AS made_good
+    FROM silver_payments
+)
+WHERE status = 'DECLINED' GROUP BY merchant_id
+"""

@@ -152,6 +152,30 @@ GROUP BY merchant_id, category
 """
 
 
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score merchants by how many of their cards met their first fraud within a week of a visit."""
+    payments = load(spark, data_dir, "silver_payments")
+    return disputes.compromise_points(payments, load(spark, data_dir, "disputes"))
+
+
+COMPROMISED_MERCHANTS_SQL = """
+WITH first_frauds AS (
+    SELECT card_id, min(kafka_timestamp) AS fraud_at
+    FROM silver_payments JOIN disputes USING (transaction_id) WHERE reason = 'fraud' GROUP BY ALL
+), counts AS (
+    SELECT merchant_id, count(DISTINCT card_id) AS cards,
+        count(DISTINCT card_id) FILTER (
+            kafka_timestamp < fraud_at AND fraud_at <= kafka_timestamp + to_hours(7 * 24)
+        ) AS defrauded_cards
+    FROM silver_payments LEFT JOIN first_frauds USING (card_id) GROUP BY ALL
+)
+SELECT *, cards * (sum(defrauded_cards) OVER () / sum(cards) OVER ()) AS expected_cards,
+    (defrauded_cards - expected_cards)
+        / nullif(sqrt(expected_cards * (1 - expected_cards / cards)), 0) AS z_score
+FROM counts
+"""
+
+
 def dispute_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match claims to payments within fourteen days, as two streams that advance together."""
     matches = Table(spark, new_folder(spark, "matches"), CLAIM_MATCH)
@@ -190,7 +214,8 @@ neighbours AS (
 ), reachable (card_id, reached) AS (
     SELECT card_id, card_id FROM links
     UNION
-    SELECT reachable.card_id, neighbour FROM reachable JOIN neighbours ON reached = neighbours.card_id
+    SELECT reachable.card_id, neighbour
+    FROM reachable JOIN neighbours ON reached = neighbours.card_id
 ), members AS (SELECT card_id, min(reached) AS ring_id FROM reachable GROUP BY card_id),
 rings AS (
     SELECT ring_id, count(DISTINCT card_id) AS ring_cards,

@@ -229,17 +229,47 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.watermark_losses(load(spark, data_dir, "silver_payments"))
 
 
-WATERMARK_DELAY_SWEEP_SQL = f"""
-WITH arrivals AS (
-    SELECT amount, {sql.floored("kafka_timestamp", 300)} + INTERVAL 5 MINUTE AS window_end,
+_ARRIVALS_SQL = f"""(
+    SELECT *, {sql.floored("kafka_timestamp", 300)} + INTERVAL 5 MINUTE AS window_end,
         max(kafka_timestamp) OVER (
             ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS seen_until
     FROM silver_payments
-)
+)"""
+WATERMARK_DELAY_SWEEP_SQL = f"""
 SELECT delay_minutes, count(amount) AS lost_payments, coalesce(sum(amount), 0) AS lost_amount,
-    lost_payments / nullif((SELECT count(*) FROM arrivals), 0) AS lost_share
+    lost_payments / nullif((SELECT count(*) FROM silver_payments), 0) AS lost_share
 FROM (SELECT unnest([1, 10, 60, 360, 1440, 2880]) AS delay_minutes)
-LEFT JOIN arrivals ON window_end + to_minutes(delay_minutes) <= seen_until
+LEFT JOIN {_ARRIVALS_SQL} ON window_end + to_minutes(delay_minutes) <= seen_until
 GROUP BY delay_minutes
 """
+
+
+def merchant_metrics_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the merchant windows that late payments have made wrong, with their true figures."""
+    return log_health.late_corrections(load(spark, data_dir, "silver_payments"))
+
+
+MERCHANT_METRICS_CORRECTIONS_SQL = f"""
+SELECT window_end - INTERVAL 5 MINUTE AS window_start, window_end, merchant_id, {sql.MEASURES},
+    count(*) FILTER (window_end + INTERVAL 10 MINUTE <= seen_until) AS missed_count
+FROM {_ARRIVALS_SQL} GROUP BY window_end, merchant_id HAVING missed_count > 0
+"""
+
+
+def misspelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find card and merchant ids that are a busier id in another case or with padding."""
+    return audits.misspelled_ids(load(spark, data_dir, "silver_payments"))
+
+
+MISSPELLED_IDS_SQL = """
+SELECT id_kind, spelling, count(*) AS payments, first(spelling) OVER alike AS usual_spelling,
+    first(count(*)) OVER alike AS usual_payments
+FROM (
+    SELECT 'card' AS id_kind, card_id AS spelling FROM silver_payments
+    UNION ALL SELECT 'merchant', merchant_id FROM silver_payments
+)
+GROUP BY id_kind, spelling
+WINDOW alike AS (PARTITION BY id_kind, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""

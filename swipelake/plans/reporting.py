@@ -64,7 +64,9 @@ def card_timeline(spark: SparkSession, data_dir: str, card_id: str = WATCHED_CAR
 
 
 CARD_TIMELINE_SQL = _head_sql(
-    f"(FROM silver_payments SELECT transaction_id, kafka_timestamp WHERE card_id = '{WATCHED_CARD}')",
+    f"""(
+        SELECT transaction_id, kafka_timestamp FROM silver_payments WHERE card_id = '{WATCHED_CARD}'
+    )""",
     "kafka_timestamp, transaction_id",
     30,
 )

@@ -9,7 +9,9 @@ from swipelake.schemas import DOUBLE, LONG, TEXT, TIME, WINDOW, columns
 from swipelake.sources.tables import Batch, CarryTable, Table
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending, start_batches
 
-REJECT_RATE = columns(hour_start=TIME, deliveries=LONG, rejected=LONG, late=LONG, reject_rate=DOUBLE)
+REJECT_RATE = columns(
+    hour_start=TIME, deliveries=LONG, rejected=LONG, late=LONG, reject_rate=DOUBLE
+)
 DELIVERY_COUNT = columns(WINDOW, merchant_id=TEXT, delivery_count=LONG)
 
 

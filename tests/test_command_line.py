@@ -108,8 +108,9 @@ def test_batch_jobs_and_side_streams(spark, sample_dir, tmp_path):
         return table_path(sample_dir, name)
 
     lake, model = Lake(spark, str(tmp_path / "lake")), tmp_path / "model"
+    log = given("payment_messages")
     commands = [
-        ("rebuild", "--source", given("payment_messages")),
+        ("rebuild", "--source", log),
         ("merge", "--backlog", given("bronze_deliveries")),
         ("repair",),
         ("train", "--disputes", given("disputes"), "--model", model),
@@ -117,7 +118,7 @@ def test_batch_jobs_and_side_streams(spark, sample_dir, tmp_path):
         ("match-claims", "--once", "--disputes", given("disputes")),
         ("sync-merchants", "--once", "--updates", given("merchant_updates")),
         ("compact", "merchants"),
-        ("enrich", "--once", "--source", given("payment_messages"), "--merchants", given("merchants")),
+        ("enrich", "--once", "--source", log, "--merchants", given("merchants")),
     ]
     assert [run(*command, "--lake", lake.root) for command in commands] == [0] * len(commands)
     for table in ("silver", "fraud_scores", "merchants", "enriched/silver"):

@@ -45,7 +45,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     def rank_key(amount):
         return (1, 0) if math.isnan(amount) else (0, amount)
 
-    amounts = dict(query_rows("SELECT merchant_id, list(amount) FROM silver_payments GROUP BY 1", data_dir))
+    by_merchant = "SELECT merchant_id, list(amount) FROM silver_payments GROUP BY ALL"
+    amounts = dict(query_rows(by_merchant, data_dir))
     for row in records(estimates.approx_amount_quantiles(spark, data_dir)):
         ranked = sorted(map(rank_key, amounts.pop(row["merchant_id"])))
         assert row["payments"] == len(ranked)
@@ -90,7 +91,8 @@ def test_the_id_filter_takes_about_two_bytes_per_id(spark, tmp_path):
 
 
 def test_bounded_dedup_passes_each_id_and_catches_quick_resends(spark, data_dir):
-    passed = dict(values(silver.dedup_bounded_stream(spark, data_dir), "transaction_id", "times_emitted"))
+    emitted = silver.dedup_bounded_stream(spark, data_dir)
+    passed = dict(values(emitted, "transaction_id", "times_emitted"))
     limits = f"""
         SELECT transaction_id, if(
             max(kafka_timestamp) < min(kafka_timestamp) + INTERVAL 10 MINUTE,

@@ -78,7 +78,8 @@ def test_the_gate_is_skipped_when_the_summary_fails(lake):
 
 def test_the_quality_report_shows_payments_that_came_too_late_for_gold(lake):
     for offset, time in enumerate([at(days=2), at()]):
-        deliver(lake, {"transaction_id": str(offset), "kafka_offset": offset, "kafka_timestamp": time})
+        origin = {"kafka_offset": offset, "kafka_timestamp": time}
+        deliver(lake, {"transaction_id": str(offset), **origin})
         await_all(chain.clean(lake, DRAIN))
         chain.catch_up_gold(lake, ["merchant_metrics", "daily_summary"])
     assert values(check_quality(lake).where("NOT passed"), "check_name", "expected", "actual") == [

@@ -39,8 +39,10 @@ def test_a_score_sees_neither_later_payments_nor_later_claims(spark, awkward_dir
     learned_from = disputes.join(payments.where(time < TRAINING_END), "transaction_id", "semi")
     earlier = payments.where(time < TRAINING_END + timedelta(days=6))
 
-    whole = as_pandas(fraud.backtest(payments, disputes, TRAINING_END)).set_index("transaction_id")
-    blind = as_pandas(fraud.backtest(earlier, learned_from, TRAINING_END)).set_index("transaction_id")
+    whole, blind = (
+        as_pandas(fraud.backtest(*inputs, TRAINING_END)).set_index("transaction_id")
+        for inputs in ((payments, disputes), (earlier, learned_from))
+    )
     assert whole.score.between(0, 1).all()
     assert 0 < len(blind) < len(whole)
     assert np.allclose(blind.score, whole.score[blind.index])
@@ -70,7 +72,8 @@ def test_a_saved_model_scores_a_stream_as_it_scores_a_batch(spark, sample_paymen
     feed.run(bronze.where("kafka_offset = 0"))
     feed.run(bronze)
     feed.repeat_last_batch()
-    assert values(table.read(), *SCORE.names) == values(fraud.with_score(bronze, model), *SCORE.names)
+    in_batch = fraud.with_score(bronze, model)
+    assert values(table.read(), *SCORE.names) == values(in_batch, *SCORE.names)
     assert table.read().where("score BETWEEN 0 AND 1").count() == 3
 
 

@@ -11,7 +11,17 @@ from swipelake.sources.tables import BatchTable, CarryTable, Table
 from swipelake.streaming import cards, claims, clean, gold, ingest, merchants, monitors
 from swipelake.streaming.replay import in_order, replay
 from swipelake.streaming.runner import DRAIN, await_all, running, start_appending, start_batches
-from tests.rows import Feed, at, data_files, deliveries, frame, messages, payload, state_rows, values
+from tests.rows import (
+    Feed,
+    at,
+    data_files,
+    deliveries,
+    frame,
+    messages,
+    payload,
+    state_rows,
+    values,
+)
 
 
 @pytest.fixture
@@ -36,7 +46,7 @@ def test_cleaning_keeps_the_stored_row_and_takes_a_batch_once(spark, tmp_path, l
     feed = Feed(clean.start_cleaning, tmp_path, silver=lake.silver, quarantine=lake.quarantine)
     feed.run(deliveries(spark, {"transaction_id": "a"}, {"transaction_id": "b", "amount": 0.0}))
     feed.repeat_last_batch()
-    resends = [sent(minutes, transaction_id=t, amount=7.0) for minutes, t in ((-9, "a"), (9e4, "b"))]
+    resends = [sent(-9, transaction_id="a", amount=7.0), sent(9e4, transaction_id="b", amount=7.0)]
     feed.run(deliveries(spark, *resends))
     assert values(lake.silver.read(), "transaction_id", "amount") == [("a", 10.0), ("b", 7.0)]
     assert values(lake.quarantine.read(), "rejection_reason") == ["non_positive_amount"]
@@ -110,7 +120,8 @@ def test_bounded_dedup_forgets_an_id_after_ten_minutes(spark, tmp_path, out):
     table = Table(spark, out, schemas.BRONZE)
     feed = Feed(clean.start_bounded_dedup, tmp_path, table=table)
     for minutes in ({"a": 0, "b": 1}, {"a": 9.9}, {"c": 60}, {"a": 61}):
-        query = feed.run(deliveries(spark, *(sent(t, transaction_id=i) for i, t in minutes.items())))
+        arrivals = [sent(minute, transaction_id=name) for name, minute in minutes.items()]
+        query = feed.run(deliveries(spark, *arrivals))
     assert values(table.read(), "transaction_id") == ["a", "a", "b", "c"]
     assert {operator.numRowsTotal for operator in query.lastProgress.stateOperators} == {2}
 

@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def test_generated_payments_are_valid_and_evenly_drawn(spark):
     }
     for name, shares in domains.items():
         assert_shares(Counter(row[name] for row in rows), shares, len(rows))
-    places = [(channel, country) for channel in synthetic.CHANNELS for country in synthetic.COUNTRIES]
+    places = list(product(synthetic.CHANNELS, synthetic.COUNTRIES))
     assert_shares(Counter((r["channel"], r["country"]) for r in rows), evenly(places), len(rows))
 
 
@@ -115,7 +116,8 @@ def test_offsets_go_on_from_an_earlier_publication(spark, tmp_path):
 def test_duplicates_are_equal_copies_thirty_seconds_later(spark, sample_dir, sample_payments):
     delivered = traffic.inject_duplicates(spark, sample_dir)
     sent = sample_payments.select(*EVENT.names, F.col("kafka_timestamp").alias("sent_at"))
-    copies = delivered.where("copy_no = 1").withColumn("sent_at", F.expr("sent_at - INTERVAL 30 SECOND"))
+    first_sent_at = F.expr("sent_at - INTERVAL 30 SECOND")
+    copies = delivered.where("copy_no = 1").withColumn("sent_at", first_sent_at)
     assert same_rows(delivered.where("copy_no = 0").drop("copy_no"), sent)
     assert copies.drop("copy_no").exceptAll(sent).isEmpty()
     assert_shares({"copies": copies.count()}, {"copies": 0.05}, sent.count())

@@ -81,7 +81,7 @@ def test_compaction_keeps_every_row_and_lays_it_out_by_day(spark, fragments, tmp
     file_counts = []
     for source, file_bytes in ((fragments, 20_000), (by_day, upkeep.TARGET_FILE_BYTES)):
         upkeep.compact(source, by_day, file_bytes)
-        assert values(by_day.read(), *PAYMENT.names[:2]) == values(source.read(), *PAYMENT.names[:2])
+        assert by_day.read().count() == fragments.read().count()
         assert fragments.read().exceptAll(by_day.read().drop("payment_date")).isEmpty()
         file_counts.append(set(values(upkeep.describe_days(by_day), "file_count")))
     assert min(file_counts[0]) > 1

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from swipelake.operators.metrics import daily_summary, merchant_metrics
 from swipelake.operators.velocity import VelocityRule, velocity_alerts, velocity_episodes
+from swipelake.schemas import MEASURES
 from tests.rows import at, deliveries, values
 
 
@@ -17,8 +18,7 @@ def paid_at(spark, *times):
 def test_every_status_counts_and_only_approvals_approve(spark):
     statuses = {"APPROVED": 100.0, "DECLINED": 50.0, "approved": 5.0, None: 20.0}
     payments = deliveries(spark, *({"status": s, "amount": a} for s, a in statuses.items()))
-    figures = values(merchant_metrics(payments), "transaction_count", "total_amount", "approval_rate")
-    assert figures == [(4, 175.0, 0.25)]
+    assert values(merchant_metrics(payments), *MEASURES.names) == [(4, 175.0, 0.25)]
 
 
 def test_days_are_utc_and_exclude_their_end(spark):

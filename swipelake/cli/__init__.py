@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from swipelake.cli import batch, checks, streams
 from swipelake.session import build_session
+from swipelake.streaming.progress import logging_progress
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -22,5 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("swipelake").setLevel(logging.INFO)
-    passed = args.run(build_session(f"swipelake {args.command}"), args)
+    spark = build_session(f"swipelake {args.command}")
+    with logging_progress(spark):
+        passed = args.run(spark, args)
     return 1 if passed is False else 0

@@ -83,7 +83,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace Silver and Quarantine from the whole log."""
     lake = open_lake(spark, args)
-    upkeep.rebuild(open_log(spark, args.source).read(), lake.silver, lake.quarantine)
+    upkeep.rebuild(open_log(spark, args.source).read(), lake)
 
 
 @commands.add(option("--backlog", required=True, metavar="PATH", help="Bronze rows"), lake_options)
@@ -103,7 +103,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Mend quarantined rows that have only formatting faults, and move them to Silver."""
     lake = open_lake(spark, args)
-    upkeep.replay_quarantine(lake.silver, lake.quarantine)
+    upkeep.replay_quarantine(lake)
 
 
 @commands.add(lake_options)

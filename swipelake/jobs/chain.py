@@ -4,7 +4,7 @@ Every stage reads the table that the stage before it stored, and has its own che
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -23,11 +23,9 @@ def ingest(lake: Lake, messages: DataFrame, trigger: Trigger = NONSTOP) -> Strea
     return start_ingestion(messages, lake.bronze, lake.checkpoint("bronze"), trigger)
 
 
-def clean(
-    lake: Lake, trigger: Trigger = NONSTOP, options: Mapping[str, str] | None = None
-) -> StreamingQuery:
+def clean(lake: Lake, trigger: Trigger = NONSTOP) -> StreamingQuery:
     checkpoint = lake.checkpoint("silver")
-    bronze = lake.bronze.stream(checkpoint, options)
+    bronze = lake.bronze.stream(checkpoint)
     return start_cleaning(
         bronze, lake.silver, lake.quarantine, checkpoint, trigger, progress=lake.progress
     )

@@ -104,16 +104,18 @@ def send_with_faults(
 
 def account_for_sent(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per payment: its fault, and how many messages and ledger lines were written for it."""
-    sent = messages.select(payload_id().alias("transaction_id"), F.lit(True).alias("is_message"))
-    return (
-        reconcile.stack(sent, ledger)
-        .groupBy("transaction_id")
-        .agg(
-            F.coalesce(F.max("event_type"), F.lit("clean")).alias("fault"),
-            F.max("detail").alias("detail"),
-            F.count("is_message").alias("message_count"),
-            F.count("event_type").alias("ledger_lines"),
-        )
+    sent = messages.groupBy(payload_id().alias("transaction_id")).count()
+    logged = ledger.groupBy("transaction_id").agg(
+        F.max("event_type").alias("fault"),
+        F.max("detail").alias("detail"),
+        F.count("*").alias("lines"),
+    )
+    return sent.join(logged, "transaction_id", "full").select(
+        "transaction_id",
+        F.coalesce("fault", F.lit("clean")).alias("fault"),
+        "detail",
+        F.zeroifnull("count").alias("message_count"),
+        F.zeroifnull("lines").alias("ledger_lines"),
     )
 
 
@@ -124,13 +126,15 @@ def fault_drill(
     log = FolderLog(lake.spark, lake.path("log"))
     send_with_faults(payments, log, lake.path("ledger"), rates, seed)
     to_bronze(log.read()).write.options(**QUICK_PARQUET).parquet(lake.bronze.path)
-    store_cleaned(lake.bronze.read(), lake.silver, lake.quarantine)
+    store_cleaned(lake.bronze.read(), lake)
     verdict = run_gate(lake)
 
     ledger = read_ledger(lake.spark, lake.path("ledger"))
     layers = dict(zip(_LAYER_ROWS, read_layers(lake), strict=True))
+    # Faults go by their place in the list, because Spark must sort to take a maximum of text.
+    faults = F.lit(list(FAULTS))
     sightings = reconcile.stack(
-        ledger.select("transaction_id", F.col("event_type").alias("fault")),
+        ledger.select("transaction_id", F.array_position(faults, ledger.event_type).alias("place")),
         *(
             rows.select("transaction_id", F.lit(1).alias(figure))
             for figure, rows in {"payments": payments, **layers}.items()
@@ -138,10 +142,10 @@ def fault_drill(
     )
     figures = ("payments", *_LAYER_ROWS)
     traced = sightings.groupBy("transaction_id").agg(
-        F.coalesce(F.max("fault"), F.lit("clean")).alias("fault"),
+        F.coalesce(F.element_at(faults, F.max("place").cast("int")), F.lit("clean")).alias("fault"),
         *(F.count(figure).alias(figure) for figure in figures),
     )
-    every_fault = lake.spark.range(1).select(F.explode(F.lit(list(FAULTS))).alias("fault"))
+    every_fault = lake.spark.range(1).select(F.explode(faults).alias("fault"))
     return (
         reconcile.stack(traced, every_fault)
         .groupBy("fault")

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from swipelake.lake import Lake
 from swipelake.operators import reconcile
+from swipelake.operators.cleaning import with_repairs
 from swipelake.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
 
 def read_layers(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bronze, Silver and Quarantine. Bronze must exist, or a mistyped lake would balance."""
-    return lake.bronze.read_existing(), lake.silver.read(), lake.quarantine.read()
+    """Bronze as repaired, Silver and Quarantine. Bronze must exist, or a typo would balance."""
+    bronze = lake.bronze.read_existing()
+    if lake.repairs.exists():
+        bronze = with_repairs(bronze, lake.repairs.read())
+    return bronze, lake.silver.read(), lake.quarantine.read()
 
 
 def run_gate(lake: Lake, exact: bool = False) -> Row:

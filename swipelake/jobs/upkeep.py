@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from swipelake.functions.clock import utc_date
 from swipelake.functions.measures import published_measures
+from swipelake.lake import Lake
 from swipelake.operators import cleaning
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, validate
 from swipelake.operators.keyed import first_unseen
 from swipelake.operators.metrics import daily_totals
 from swipelake.operators.skew import lookup
-from swipelake.schemas import ARRIVAL, DATE, LONG, PAYMENT, TEXT, TIME, TOTALS, columns
+from swipelake.schemas import ARRIVAL, DATE, LONG, PAYMENT, POSITION, TEXT, TIME, TOTALS, columns
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
 from swipelake.sources.upserts import KeyedTable
@@ -23,16 +24,18 @@ from swipelake.sources.upserts import KeyedTable
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def store_cleaned(bronze: DataFrame, silver: BatchTable, quarantine: BatchTable) -> None:
-    """Replace Silver and Quarantine with the cleaned form of all of `bronze`."""
-    silver.replace(cleaning.to_silver(bronze))
-    quarantine.replace(cleaning.to_quarantine(bronze))
+def store_cleaned(bronze: DataFrame, lake: Lake) -> None:
+    """Replace Silver and Quarantine with the cleaned form of all of `bronze`, undoing repairs."""
+    lake.silver.replace(cleaning.to_silver(bronze))
+    lake.quarantine.replace(cleaning.to_quarantine(bronze))
+    if lake.repairs.exists():
+        lake.repairs.replace(lake.repairs.read().limit(0))
 
 
-def rebuild(messages: DataFrame, silver: BatchTable, quarantine: BatchTable) -> None:
+def rebuild(messages: DataFrame, lake: Lake) -> None:
     """Replace Silver and Quarantine from the raw message history, parsing it once."""
     with cached(cleaning.to_bronze(messages)) as bronze:
-        store_cleaned(bronze, silver, quarantine)
+        store_cleaned(bronze, lake)
 
 
 def new_payments(bronze: DataFrame, known: DataFrame) -> DataFrame:
@@ -45,16 +48,17 @@ def merge_backlog(bronze: DataFrame, silver: BatchTable, batch: Batch | None = N
     silver.append(new_payments(bronze, silver.read()), batch)
 
 
-def replay_quarantine(
-    silver: BatchTable, quarantine: BatchTable, batch: Batch | None = None
-) -> None:
+def replay_quarantine(lake: Lake, batch: Batch | None = None) -> None:
     """Move the rows that `cleaning.repair` can mend out of Quarantine, and new ones into Silver.
 
-    Silver is written first. After a crash in between, a second run only finishes Quarantine.
+    Bronze stays as it was delivered, so the mended values are recorded for the gates. Quarantine
+    is written last. After a crash before that, a second run only finishes the work.
     """
-    with cached(cleaning.repair(quarantine.read())) as repaired:
-        merge_backlog(accepted(repaired), silver, batch)
-        quarantine.replace(rejected(repaired))
+    with cached(cleaning.repair(lake.quarantine.read())) as repaired:
+        mended = accepted(repaired)
+        lake.repairs.append(first_unseen(mended, lake.repairs.read(), POSITION, ARRIVAL))
+        merge_backlog(mended, lake.silver, batch)
+        lake.quarantine.replace(rejected(repaired))
 
 
 def publish_dead_letters(quarantine: DataFrame, dead_letters: BatchTable) -> None:

@@ -19,6 +19,13 @@ LAYERS = ("bronze", "silver", "quarantine", *GOLD_SCHEMAS)
 
 # For each cleaned batch and log partition, the last offset that both outputs have committed.
 PROGRESS = schemas.columns(kafka_partition=schemas.INT, last_offset=schemas.LONG)
+# The deliveries that were taken out of Quarantine, with the values that made them valid.
+REPAIR = schemas.columns(
+    kafka_partition=schemas.INT,
+    kafka_offset=schemas.LONG,
+    amount=schemas.DOUBLE,
+    currency=schemas.TEXT,
+)
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,10 @@ class Lake:
     def progress(self) -> BatchTable | DeltaTable:
         return self.batch_table("progress", PROGRESS)
 
+    @property
+    def repairs(self) -> BatchTable | DeltaTable:
+        return self.batch_table("repairs", REPAIR)
+
     def gold(self, name: str) -> Table:
         return self.sink_table(name, GOLD_SCHEMAS[name])
 

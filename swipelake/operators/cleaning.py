@@ -16,6 +16,7 @@ from swipelake.functions.rules import (
     is_valid,
 )
 from swipelake.operators.keyed import first_per_key
+from swipelake.operators.skew import lookup
 from swipelake.schemas import ARRIVAL, BRONZE, EVENT, ORIGIN, POSITION
 
 PAYMENT_KEY = ("transaction_id",)
@@ -93,6 +94,15 @@ def repair(quarantine: DataFrame) -> DataFrame:
     return mended.withColumns({**kept, "rejection_reason": first_broken()}).drop("_before")
 
 
+def with_repairs(bronze: DataFrame, repairs: DataFrame) -> DataFrame:
+    """`bronze` with the values of `repairs`, which has one row per log position, put in."""
+    fields = [name for name in repairs.columns if name not in POSITION]
+    mended = F.col("_mended")
+    joined = lookup(bronze, repairs.select(*POSITION, F.struct(*fields).alias("_mended")), *POSITION)
+    values = {name: F.when(mended.isNull(), F.col(name)).otherwise(mended[name]) for name in fields}
+    return joined.withColumns(values).select(*bronze.columns)
+
+
 def dead_letters(quarantine: DataFrame) -> DataFrame:
     """Rejected payloads as messages for their senders, with reason and origin."""
     return quarantine.select(

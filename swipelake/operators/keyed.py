@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.operators.skew import fits_broadcast
+from swipelake.operators import bloom
+from swipelake.operators.skew import fixed_row_bytes, measure
+from swipelake.session import BROADCAST_BYTES
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,16 +23,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def first_unseen(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """The first incoming row of each key that `stored` lacks. Keys must not be null.
+    """The first incoming row of each key that `stored` lacks. Keys must not be null."""
+    known = likely_matches(stored.select(*keys), incoming.select(*keys))
+    firsts = first_per_key(incoming, keys, order)
+    return firsts.join(known, list(keys), "left_anti").select(*incoming.columns)
+
 
-    Only the key columns of `stored` are read. For a batch whose keys fit a broadcast, they are
-    scanned in place and never shuffled.
+def likely_matches(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Narrow `known` down as it is scanned, keeping at least every key that is `wanted`.
+
+    A table's history dwarfs any one batch, so it is the side that must not be shuffled. A small
+    batch is broadcast to it, and one up to twenty times larger still fits as a Bloom filter. Only
+    a bulk load is left to meet all of history in a shuffle.
     """
-    keys = list(keys)
-    known = stored.select(*keys)
-    wanted = incoming.select(*keys)
-    if fits_broadcast(wanted):
+    keys = wanted.columns
+    limit = BROADCAST_BYTES.of(wanted.sparkSession)
+    size = measure(wanted)
+    if size.bytes < limit:
         # The matches are a subset of `wanted`, so they fit as well.
-        known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
-    firsts = first_per_key(incoming, keys, order)
-    return firsts.join(known, keys, "left_anti").select(*incoming.columns)
+        return F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi"))
+    block_count = bloom.blocks_for(size.rows)
+    if block_count * fixed_row_bytes(bloom.FILTER) < limit:
+        blocks = F.broadcast(bloom.build(wanted.distinct(), block_count))
+        return bloom.probe(known, keys, blocks, block_count).where("maybe_held").select(*keys)
+    return known

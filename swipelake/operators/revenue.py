@@ -23,9 +23,9 @@ def settlement(
     claim that is reported within `period` of it.
     """
     sales = payments.where(is_approved())
-    flooded = HotKeys.find(disputes.dropna(subset="transaction_id"), "transaction_id")
+    claims = disputes.dropna(subset="transaction_id")
     charged_back = (
-        match_claims(sales, disputes, period, flooded)
+        match_claims(sales, claims.distinct(), period, HotKeys.find(claims, "transaction_id"))
         .groupBy("transaction_id", "merchant_id", "amount")
         .agg(utc_date(F.min("reported_at")).alias("settlement_date"))
         .select("merchant_id", "settlement_date", F.col("amount").alias("chargeback"))

@@ -1,15 +1,12 @@
 """Summaries of bounded size that answer for far more rows than they hold."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.bits import one_bit
 from swipelake.functions.clock import utc_date
+from swipelake.operators import bloom
 from swipelake.schemas import BINARY, DATE, LONG, TEXT, columns
 
 CARD_SKETCH = columns(payment_date=DATE, country=TEXT, payments=LONG, cards=BINARY)
@@ -19,11 +16,6 @@ _REGISTER_BITS = 15
 HEAVY_SUMMARY = columns(merchant_id=TEXT, estimated_count=LONG, total_rows=LONG)
 HEAVY_COUNTERS = 2_500
 
-_FILTER_WORDS = [f"word_{n}" for n in range(8)]
-ID_FILTER = columns(block=LONG, block_count=LONG, **dict.fromkeys(_FILTER_WORDS, LONG))
-# 32 ids in 512 bits: two bytes per id, and about one false alarm in a thousand.
-_IDS_PER_BLOCK = 32
-
 
 def card_sketches(payments: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the cards per UTC date and country."""
@@ -110,37 +102,14 @@ def heavy_merchants(
     return summary.where(F.col("estimated_count") >= (share - 1 / counters) * F.col("total_rows"))
 
 
-def _id_hashes(rows: DataFrame, block_count: int) -> DataFrame:
-    hashed = rows.withColumn("hash", F.xxhash64("transaction_id"))
-    return hashed.withColumn("block", F.pmod("hash", F.lit(block_count)))
-
-
-def _id_bits() -> dict[str, Column]:
-    """For each word of a block, the one bit that an id's `hash` sets in it."""
-    rehash = F.xxhash64("hash")
-    return {word: one_bit(F.shiftright(rehash, 6 * n)) for n, word in enumerate(_FILTER_WORDS)}
-
-
 def build_id_filter(payments: DataFrame) -> DataFrame:
-    """A split-block Bloom filter of the transaction ids, as a table with one row per block.
-
-    Being a table, it is built and probed by the cluster and never has to fit on one machine.
-    """
-    block_count = max(1, math.ceil(payments.count() / _IDS_PER_BLOCK))
-    # One task seldom sees a block twice, so it is cheaper to shuffle hashes than partial blocks.
-    hashes = _id_hashes(payments, block_count).select("block", "hash").repartition("block")
-    return hashes.groupBy("block").agg(
-        F.lit(block_count).cast("long").alias("block_count"),
-        *(F.bit_or(bit).alias(word) for word, bit in _id_bits().items()),
-    )
+    """A Bloom filter of the transaction ids, as rows of `bloom.FILTER`."""
+    return bloom.build(payments.select("transaction_id"), bloom.blocks_for(payments.count()))
 
 
 def probe_id_filter(id_filter: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each distinct id of `deliveries`, with `maybe_stored`, which is false only for new ids."""
     any_block = id_filter.select("block_count").first()
     ids = deliveries.select("transaction_id").dropna().distinct()
-    probes = _id_hashes(ids, any_block.block_count if any_block else 1)
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _id_bits().items()))
-    return probes.join(id_filter, "block", "left").select(
-        "transaction_id", all_set.eqNullSafe(True).alias("maybe_stored")
-    )
+    probed = bloom.probe(ids, ids.columns, id_filter, any_block.block_count if any_block else 1)
+    return probed.withColumnRenamed("maybe_held", "maybe_stored")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ MAX_HOT_KEYS = 50_000
 MAX_WAYS = 50_000
 # How many sampled rows it takes to call a key hot.
 _EVIDENCE = 40
+_EXACT = (T.StringType, T.BinaryType, T.IntegralType, T.BooleanType, T.TimestampType, T.DateType)
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,13 @@ class HotKeys:
         return self._match(rows, "left_anti")
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Add column `SALT`, which scatters a hot key's rows by their content."""
-        salt = F.pmod(F.hash(*rows.columns), F.coalesce(WAYS, F.lit(1)))
+        """Add column `SALT`, which scatters a hot key's rows by their content.
+
+        A task that is run again must send each row the same way. So floating-point columns play
+        no part: the last digits of a sum depend on the order in which it was added up.
+        """
+        exact = [column.name for column in rows.schema if isinstance(column.dataType, _EXACT)]
+        salt = F.pmod(F.hash(*exact), F.coalesce(WAYS, F.lit(1)))
         return self.mark(rows).withColumn(SALT, salt).drop(WAYS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -87,12 +94,23 @@ class HotKeys:
         return rows.withColumn(_HASH, F.xxhash64(*self.keys)).join(hot, _HASH, how).drop(_HASH)
 
 
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def measure(rows: DataFrame) -> Size:
+    """What `rows` would take in a join's hash table. File sizes would understate them."""
+    size = sum(map(_variable_bytes, rows.schema), F.lit(fixed_row_bytes(rows.schema)))
+    return Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).collect()[0])
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows` against the broadcast limit. File sizes would understate them."""
-    limit = BROADCAST_BYTES.of(rows.sparkSession)
-    fixed_bytes = 32 + 8 * len(rows.columns)
-    size = sum((_variable_bytes(column) for column in rows.schema), F.lit(fixed_bytes))
-    return (rows.agg(F.sum(size)).collect()[0][0] or 0) < limit
+    return measure(rows).bytes < BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def fixed_row_bytes(schema: T.StructType) -> int:
+    return 32 + 8 * len(schema)
 
 
 def _variable_bytes(column: T.StructField) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import sketches
+from swipelake.operators import bloom, sketches
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import BatchTable, CarryTable
@@ -32,6 +32,6 @@ def heavy_merchants_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seen_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen Bronze's ids against a stored Bloom filter of all of Silver's."""
-    table = BatchTable(spark, new_folder(spark, "id-filter"), sketches.ID_FILTER)
+    table = BatchTable(spark, new_folder(spark, "id-filter"), bloom.FILTER)
     table.replace(sketches.build_id_filter(load(spark, data_dir, "silver_payments")))
     return sketches.probe_id_filter(table.read(), load(spark, data_dir, "bronze_deliveries"))

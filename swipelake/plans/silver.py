@@ -74,7 +74,7 @@ def dedup_bounded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and Quarantine from the raw log in one batch run, and return Silver."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    upkeep.rebuild(load(spark, data_dir, "payment_messages"), lake.silver, lake.quarantine)
+    upkeep.rebuild(load(spark, data_dir, "payment_messages"), lake)
     return lake.silver.read().select(*EVENT.names, *ORIGIN.names, "is_late")
 
 
@@ -106,7 +106,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair quarantined rows with formatting faults, and return the payments that Silver gains."""
     lake = cleaned_lake(spark, table_path(data_dir, "bronze_deliveries"))
     recovery = Batch("recovery")
-    upkeep.replay_quarantine(lake.silver, lake.quarantine, recovery)
+    upkeep.replay_quarantine(lake, recovery)
     recovered = lake.silver.read_labelled().where(F.col("batch") == recovery.label)
     return recovered.select(*_CHARGE, "currency", *POSITION)
 
@@ -147,5 +147,5 @@ FROM {sql.quarantine()}
 def cleaned_lake(spark: SparkSession, bronze_path: str) -> Lake:
     """A scratch lake over an existing Bronze table, with Silver and Quarantine stored."""
     lake = Lake(spark, new_folder(spark, "lake"), {"bronze": bronze_path})
-    upkeep.store_cleaned(lake.bronze.read_existing(), lake.silver, lake.quarantine)
+    upkeep.store_cleaned(lake.bronze.read_existing(), lake)
     return lake

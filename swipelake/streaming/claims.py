@@ -10,6 +10,7 @@ from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
 from swipelake.operators.skew import HotKeys
 from swipelake.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from swipelake.sources.tables import Table
+from swipelake.streaming.repeats import drop_repeats
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending
 
 CLAIM_MATCH = columns(
@@ -40,6 +41,6 @@ def start_claim_matching(
     change while `checkpoint` is in use.
     """
     named = watermarked(disputes.dropna(subset="transaction_id"), "reported_at", delay)
-    claims = named.dropDuplicates(["dispute_id", "reported_at"])
+    claims = drop_repeats(named, "dispute_id")
     matches = match_claims(watermarked(payments, delay=delay), claims, period, flooded)
     return start_appending(matches, table, checkpoint, trigger)

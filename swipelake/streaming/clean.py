@@ -12,13 +12,12 @@ from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, to_bro
 from swipelake.operators.keyed import first_unseen
 from swipelake.operators.merchants import enrich
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
-from swipelake.schemas import ARRIVAL, POSITION
+from swipelake.schemas import ARRIVAL
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
+from swipelake.streaming.repeats import drop_repeats
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending, start_batches
 
-_RESEND_SHARES = 256
-
 
 def start_cleaning(
     bronze: DataFrame,
@@ -101,11 +100,4 @@ def start_bounded_dedup(
     of order, measure by `ingested_at`.
     """
     valid = watermarked(bronze.where(is_valid()), time, memory)
-    # A flood of resends of one id is thinned by many tasks before one task sees what is left.
-    thinned = (
-        valid.withColumn("share", F.pmod(F.hash(*POSITION), _RESEND_SHARES))
-        .dropDuplicatesWithinWatermark([*PAYMENT_KEY, "share"])
-        .drop("share")
-    )
-    passed = thinned.dropDuplicatesWithinWatermark(list(PAYMENT_KEY))
-    return start_appending(passed, table, checkpoint, trigger)
+    return start_appending(drop_repeats(valid, *PAYMENT_KEY), table, checkpoint, trigger)

@@ -7,7 +7,7 @@ from swipelake.operators.cleaning import to_bronze
 from swipelake.operators.messages import decode
 from swipelake.schemas import ORIGIN, TEXT, columns
 from swipelake.sources.tables import Table
-from swipelake.streaming.runner import NONSTOP, Trigger, start_appending
+from swipelake.streaming.runner import NONSTOP, Trigger, start, start_appending
 
 DECODED = columns(columns(kafka_key=TEXT, kafka_value=TEXT), ORIGIN)
 
@@ -31,4 +31,4 @@ def start_preview(
 ) -> StreamingQuery:
     """Print the first messages of each batch in full, to see that the log can be read."""
     writer = decode(messages).writeStream.format("console").option("truncate", False)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return start(writer, checkpoint, trigger)

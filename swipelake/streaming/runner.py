@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipelake.functions.clock import interval
 from swipelake.sources.tables import Batch, Table
@@ -25,12 +25,18 @@ NONSTOP = every(timedelta(0))
 DRAIN: Trigger = {"availableNow": True}
 
 
+def start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start or resume a stream. It is named after its checkpoint, which no other may share."""
+    named = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    return named.trigger(**trigger).start()
+
+
 def start_appending(
     rows: DataFrame, table: Table, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Append the stream `rows` to `table`, exactly once across restarts."""
     table.create()
-    return table.sink(rows).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return start(table.sink(rows), checkpoint, trigger)
 
 
 def start_batches(
@@ -46,13 +52,10 @@ def start_batches(
     with the checkpoint, so a fresh start is never mistaken for a repeat.
     """
     query_id: Future[str] = Future()
-    query = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(batch, Batch(query_id.result(), number)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
+    writer = rows.writeStream.outputMode(mode).foreachBatch(
+        lambda batch, number: handle(batch, Batch(query_id.result(), number))
     )
+    query = start(writer, checkpoint, trigger)
     query_id.set_result(query.id)
     return query
 

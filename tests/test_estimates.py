@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from swipelake.operators import sketches
+from swipelake.operators import bloom, sketches
 from swipelake.plans import estimates, silver, sql
 from swipelake.sources.datasets import load
 from swipelake.sources.tables import BatchTable
@@ -84,7 +84,7 @@ def test_the_id_filter_takes_about_two_bytes_per_id(spark, tmp_path):
     def ids(start):
         return spark.range(start, start + 100_000).selectExpr("md5(string(id)) AS transaction_id")
 
-    table = BatchTable(spark, str(tmp_path / "filter"), sketches.ID_FILTER)
+    table = BatchTable(spark, str(tmp_path / "filter"), bloom.FILTER)
     table.replace(sketches.build_id_filter(ids(0)))
     assert table.size() < 3 * 100_000
     assert sketches.probe_id_filter(table.read(), ids(100_000)).where("maybe_stored").count() < 500

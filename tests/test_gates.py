@@ -5,7 +5,7 @@ import pytest
 from swipelake.jobs import chain
 from swipelake.jobs.close import close_day
 from swipelake.jobs.gate import check_committed, check_quality, committed_frontier, run_gate
-from swipelake.jobs.upkeep import store_cleaned
+from swipelake.jobs.upkeep import replay_quarantine, store_cleaned
 from swipelake.lake import Lake
 from swipelake.operators import reconcile
 from swipelake.operators.cleaning import to_quarantine, to_silver
@@ -54,6 +54,21 @@ def test_only_the_exact_gate_sees_errors_that_cancel(spark, stored, passes_by_co
     assert verdicts(bronze, silver, to_quarantine(bronze)) == (passes_by_count, False)
 
 
+def test_the_gates_follow_a_repair_and_its_undoing(lake, either_plan):
+    misspelled = {"currency": " inr"}
+    deliver(lake, A | misspelled, B, B | misspelled, INVALID | misspelled)
+    store_cleaned(lake.bronze.read(), lake)
+    for _ in range(2):
+        replay_quarantine(lake)
+    verdict = run_gate(lake, exact=True)
+    assert (verdict.actual_silver, verdict.actual_quarantine, verdict.passed) == (2, 1, True)
+    assert check_quality(lake).where("NOT passed").isEmpty()
+
+    store_cleaned(lake.bronze.read(), lake)
+    verdict = run_gate(lake, exact=True)
+    assert (verdict.actual_silver, verdict.actual_quarantine, verdict.passed) == (1, 3, True)
+
+
 def test_a_lake_without_bronze_does_not_pass(lake):
     with pytest.raises(FileNotFoundError):
         run_gate(lake)
@@ -61,7 +76,7 @@ def test_a_lake_without_bronze_does_not_pass(lake):
 
 def test_a_failed_gate_leaves_the_summary_and_a_second_close_adds_nothing(lake):
     deliver(lake, A, B | {"kafka_timestamp": at(days=1, minutes=10)})
-    store_cleaned(lake.bronze.read(), lake.silver, lake.quarantine)
+    store_cleaned(lake.bronze.read(), lake)
     deliver(lake, {"transaction_id": "not cleaned"})
     for _ in range(2):
         close = close_day(lake)

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.operators.keyed import first_per_key, first_unseen
+from swipelake.operators.keyed import first_per_key, first_unseen, likely_matches
 from swipelake.operators.messages import assign_positions, encode
 from swipelake.operators.patterns import country_hops
-from swipelake.operators.skew import HotKeys, fits_broadcast, lookup
+from swipelake.operators.skew import SALT, HotKeys, fits_broadcast, lookup
 from swipelake.operators.velocity import trailing_velocity
 from swipelake.plans.catalog import QUERIES
 from swipelake.session import BROADCAST_BYTES, overriding
@@ -94,6 +94,24 @@ def test_a_small_batch_never_shuffles_the_stored_keys(spark):
         assert values(new, "id") == list(range(1_000, 1_005))
 
 
+def test_a_larger_batch_screens_the_stored_keys_before_the_shuffle(spark):
+    flood = spark.range(5_000).select(F.lit(7).cast("long").alias("id"))
+    incoming = spark.range(195_000, 205_000).union(flood)
+    settings = {BROADCAST_BYTES.key: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, settings):
+        assert not fits_broadcast(incoming)
+        assert 5_001 <= likely_matches(spark.range(200_000), incoming).count() < 5_500
+        new = first_unseen(incoming, spark.range(200_000), ["id"], ["id"])
+        assert values(new, "id") == list(range(200_000, 205_000))
+
+
+def test_rounding_noise_does_not_move_a_salted_row(skewed):
+    hot = HotKeys.find(skewed, "card_id")
+    noisy = skewed.withColumn("amount", F.col("amount") + 1e-15)
+    first, again = (hot.salt(rows).select("transaction_id", SALT) for rows in (skewed, noisy))
+    assert first.exceptAll(again).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -9,6 +9,7 @@ from swipelake.operators.sketches import HEAVY_SUMMARY
 from swipelake.session import STATE_PROVIDER, STATE_ROWS_PER_CORE, overriding
 from swipelake.sources.tables import BatchTable, CarryTable, Table
 from swipelake.streaming import cards, claims, clean, gold, ingest, merchants, monitors
+from swipelake.streaming.progress import log_batch
 from swipelake.streaming.replay import in_order, replay
 from swipelake.streaming.runner import DRAIN, await_all, running, start_appending, start_batches
 from tests.rows import (
@@ -84,6 +85,14 @@ def test_a_window_is_published_once_and_then_forgotten(spark, tmp_path, lake):
     assert state_rows(query) == 2
 
 
+def test_a_dropped_row_is_reported(spark, tmp_path, lake, caplog):
+    feed = Feed(gold.start_merchant_metrics, tmp_path, table=lake.gold("merchant_metrics"))
+    for minutes, warnings in ((60, 0), (1, 1)):
+        for progress in feed.run(deliveries(spark, sent(minutes))).recentProgress:
+            log_batch(progress)
+        assert caplog.text.count("dropped 1 updates") == warnings
+
+
 def test_an_alert_adds_up_payments_from_several_runs(spark, tmp_path, lake):
     table = lake.gold("velocity_alerts")
     feed = Feed(gold.start_velocity_alerts, tmp_path, table=table)

@@ -14,10 +14,10 @@ from tests.rows import at, data_files, deliveries, messages, payload, values
 
 
 def test_a_rebuild_replaces_both_tables(spark, lake):
-    upkeep.store_cleaned(deliveries(spark, {}, {"amount": 0.0}), lake.silver, lake.quarantine)
+    upkeep.store_cleaned(deliveries(spark, {}, {"amount": 0.0}), lake)
     log = messages(spark, payload(amount=1), payload(amount=2), "made-up junk")
     for _ in range(2):
-        upkeep.rebuild(log, lake.silver, lake.quarantine)
+        upkeep.rebuild(log, lake)
         assert values(lake.silver.read(), "transaction_id", "amount") == [("t", 1.0)]
         assert values(lake.quarantine.read(), "rejection_reason") == ["missing_card_id"]
 
@@ -40,9 +40,9 @@ def test_a_second_repair_inserts_nothing(spark, lake):
         {"transaction_id": "mended", "currency": "inr", "amount": 3.0},
         {"transaction_id": "hopeless", "currency": "XXX"},
     )
-    upkeep.store_cleaned(bronze, lake.silver, lake.quarantine)
+    upkeep.store_cleaned(bronze, lake)
     for _ in range(2):
-        upkeep.replay_quarantine(lake.silver, lake.quarantine)
+        upkeep.replay_quarantine(lake)
         assert values(lake.silver.read(), "amount") == [2.0, 3.0]
         assert values(lake.quarantine.read(), "rejection_reason") == ["invalid_currency"]
 

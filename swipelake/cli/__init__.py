@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from swipelake.cli import batch, checks, streams
+from swipelake.cli import analyses, batch, checks, streams
 from swipelake.session import build_session
 from swipelake.streaming.progress import logging_progress
 
@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="swipelake", description="Ingest, clean, summarise and check card payments on Spark."
     )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (streams, checks, batch):
+    for group in (streams, checks, analyses, batch):
         group.commands.install(subparsers)
     return parser
 

@@ -14,36 +14,33 @@ from swipelake.cli.common import (
     open_lake,
     option,
     output_options,
+    since_option,
     source_option,
 )
 from swipelake.functions.clock import parse_iso
 from swipelake.functions.draws import DEFAULT_SEED
 from swipelake.jobs import upkeep
 from swipelake.jobs.drills import send_with_faults
+from swipelake.jobs.restate import correct
 from swipelake.models import fraud
 from swipelake.operators.disputes import with_claims
 from swipelake.operators.faults import DEFAULT_RATES, FaultRates
-from swipelake.operators.metrics import daily_summary, merchant_metrics
+from swipelake.operators.gold_tables import GOLD_TABLES
 from swipelake.operators.synthetic import generate_payments
-from swipelake.operators.velocity import velocity_alerts
 from swipelake.plans.catalog import QUERIES
 from swipelake.schemas import BRONZE, DEAD_LETTER, DISPUTE
 from swipelake.sources.message_log import DEFAULT_PARTITIONS, open_log
 from swipelake.sources.tables import Table
 from swipelake.streaming.cards import profile_table
-from swipelake.streaming.gold import live_metrics_table
+from swipelake.streaming.gold import early_alerts_table, live_metrics_table
 from swipelake.streaming.merchants import merchant_table
 
 commands = Commands()
 
-BACKFILLS = {
-    "merchant_metrics": merchant_metrics,
-    "velocity_alerts": velocity_alerts,
-    "daily_summary": daily_summary,
-}
 KEYED_TABLES = {
     "merchants": merchant_table,
     "card_profiles": profile_table,
+    "early_alerts": early_alerts_table,
     "live_metrics": live_metrics_table,
 }
 
@@ -82,8 +79,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 @commands.add(source_option, lake_options)
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace Silver and Quarantine from the whole log."""
-    lake = open_lake(spark, args)
-    upkeep.rebuild(open_log(spark, args.source).read(), lake)
+    upkeep.rebuild(open_log(spark, args.source).read(), open_lake(spark, args))
 
 
 @commands.add(option("--backlog", required=True, metavar="PATH", help="Bronze rows"), lake_options)
@@ -93,17 +89,24 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     upkeep.merge_backlog(backlog, open_lake(spark, args).silver)
 
 
-@commands.add(option("table", choices=BACKFILLS), lake_options, output_options)
+@commands.add(option("table", choices=GOLD_TABLES), lake_options, output_options)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute a Gold table over all of Silver, late rows and open windows included."""
-    emit(BACKFILLS[args.table](open_lake(spark, args).silver.read_existing()), args)
+    emit(GOLD_TABLES[args.table].compute(open_lake(spark, args).silver.read_existing()), args)
+
+
+@commands.add(since_option, lake_options)
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Correct the Gold tables for payments that came after their window had closed."""
+    lake = open_lake(spark, args)
+    for name in GOLD_TABLES:
+        correct(lake.silver.read_existing(), lake, name, args.since)
 
 
 @commands.add(lake_options)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Mend quarantined rows that have only formatting faults, and move them to Silver."""
-    lake = open_lake(spark, args)
-    upkeep.replay_quarantine(lake)
+    upkeep.replay_quarantine(open_lake(spark, args))
 
 
 @commands.add(lake_options)

@@ -1,7 +1,6 @@
 """Commands that check a lake or show what is in it."""
 
 from argparse import Namespace
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -14,31 +13,21 @@ from swipelake.cli.common import (
     open_lake,
     option,
     output_options,
+    since_option,
+    source_option,
 )
 from swipelake.jobs import gate
 from swipelake.jobs.close import close_day
 from swipelake.jobs.followers import FOLLOWERS, read_follower
-from swipelake.lake import LAYERS
-from swipelake.operators import audits, log_health, reports
-from swipelake.operators.reconcile import fates, layer_counts, score_ledger
+from swipelake.jobs.restate import read_restated
+from swipelake.lake import GOLD_SCHEMAS, LAYERS
+from swipelake.operators import reports
+from swipelake.operators.reconcile import against_log, fates, layer_counts, score_ledger
 from swipelake.sources.ledger import read_ledger
+from swipelake.sources.message_log import open_log
 
 commands = Commands()
 
-BRONZE_AUDITS = {
-    "totals": audits.audit_totals,
-    "findings": audits.audit_findings,
-    "duplicates": audits.duplicate_keys,
-    "conflicts": audits.conflicting_duplicates,
-    "resends": audits.redelivery_delays,
-    "funnel": audits.cleaning_funnel,
-    "rejections": audits.rejection_breakdown,
-    "columns": audits.column_profile,
-    "gaps": log_health.offset_gaps,
-    "partitions": log_health.partition_health,
-    "ordering": log_health.card_order_audit,
-}
-
 
 @commands.add(lake_options, exact_option)
 def close(spark: SparkSession, args: Namespace) -> bool:
@@ -63,6 +52,13 @@ def reconcile(spark: SparkSession, args: Namespace) -> bool:
     return announce(gate.run_gate(lake, args.exact))
 
 
+@commands.add(source_option, lake_options)
+def reconcile_log(spark: SparkSession, args: Namespace) -> bool:
+    """Check that Bronze holds every message of the log once and unchanged."""
+    bronze = open_lake(spark, args).bronze.read_existing()
+    return announce(gate.verdict_of(against_log(open_log(spark, args.source).read(), bronze)))
+
+
 @commands.add(lake_options)
 def quality(spark: SparkSession, args: Namespace) -> bool:
     """Compare counts across all layers, Gold included."""
@@ -82,19 +78,16 @@ def report(spark: SparkSession, args: Namespace) -> None:
     lake = open_lake(spark, args)
     if args.table in FOLLOWERS:
         emit(read_follower(lake, args.table), args)
-    else:
-        emit(reports.layer_report(lake.layer(args.table).read_existing(), args.table), args)
-
-
-@commands.add(option("topic", choices=BRONZE_AUDITS), lake_options, output_options)
-def audit(spark: SparkSession, args: Namespace) -> None:
-    """Audit Bronze."""
-    emit(BRONZE_AUDITS[args.topic](open_lake(spark, args).bronze.read_existing()), args)
+        return
+    rows = lake.layer(args.table).read_existing()
+    if args.table in GOLD_SCHEMAS:
+        rows = read_restated(lake, args.table)
+    emit(reports.layer_report(rows, args.table), args)
 
 
 @commands.add(
     option("--card", help="show this card's first payments instead"),
-    option("--since", type=datetime.fromisoformat, help="an ISO-8601 time, in UTC if without zone"),
+    since_option,
     lake_options,
     output_options,
 )

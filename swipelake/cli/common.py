@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -45,6 +45,9 @@ def option(*flags: str, **settings) -> Options:
 source_option = option(
     "--source", required=True, metavar="LOG", help="a log folder, or kafka://host:port/topic"
 )
+since_option = option(
+    "--since", type=datetime.fromisoformat, help="an ISO-8601 time, in UTC if without zone"
+)
 exact_option = option(
     "--exact", action="store_true", help="reconcile by id and log position instead of by count"
 )

@@ -44,6 +44,7 @@ FOLLOWERS = {
     "live_metrics": Follower(
         "silver", gold.start_live_metrics, gold.live_metrics_table, gold.read_live_metrics
     ),
+    "early_alerts": Follower("silver", gold.start_early_alerts, gold.early_alerts_table),
     "card_sessions": Follower("silver", cards.start_sessions, partial(Table, schema=cards.SESSION)),
     "card_profiles": Follower("silver", cards.start_profiles, cards.profile_table),
     "card_testing": Follower(

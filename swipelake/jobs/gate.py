@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from swipelake.jobs.restate import read_restated
 from swipelake.lake import Lake
 from swipelake.operators import reconcile
 from swipelake.operators.cleaning import with_repairs
@@ -51,6 +52,6 @@ def check_committed(lake: Lake, frontier: DataFrame) -> DataFrame:
 
 
 def check_quality(lake: Lake) -> DataFrame:
-    """Compare the counts of all layers, Gold included."""
-    gold = [lake.gold(name).read() for name in ("merchant_metrics", "daily_summary")]
+    """Compare the counts of all layers, Gold and its corrections included."""
+    gold = [read_restated(lake, name) for name in ("merchant_metrics", "daily_summary")]
     return reconcile.quality_report(*read_layers(lake), *gold)

@@ -74,6 +74,10 @@ class Lake:
     def gold(self, name: str) -> Table:
         return self.sink_table(name, GOLD_SCHEMAS[name])
 
+    def corrections(self, name: str) -> BatchTable | DeltaTable:
+        """Rows that supersede those of Gold table `name`; see `jobs.restate`."""
+        return self.batch_table(f"corrections/{name}", GOLD_SCHEMAS[name])
+
     def layer(self, name: str) -> Table:
         """Any of `LAYERS`."""
         return self.gold(name) if name in GOLD_SCHEMAS else getattr(self, name)

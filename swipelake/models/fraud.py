@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.clock import instant, seconds_between
 from swipelake.operators.disputes import with_claims
 from swipelake.operators.skew import HotKeys
-from swipelake.operators.velocity import trailing_velocity
+from swipelake.operators.trailing import trailing_velocity
 from swipelake.sources.scratch import stored, temporary_folder
 
 MODEL_INPUTS = ("amount", "channel", "country", "status", "kafka_timestamp")

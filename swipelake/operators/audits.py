@@ -1,18 +1,12 @@
-"""Audits of what senders deliver: faults, resends, lateness and drift."""
+"""Audits of Bronze: its duplicates and defects, and what the cleaning would make of them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import event_delay, floor_div, seconds_between, utc_date
-from swipelake.functions.measures import several_positions, sum_or_zero
-from swipelake.functions.payload import field_kinds
-from swipelake.functions.rules import CURRENCY, LATE_AFTER_SECONDS, is_valid
+from swipelake.functions.measures import sum_or_zero
+from swipelake.functions.rules import CURRENCY, is_valid
 from swipelake.operators.cleaning import to_quarantine
-from swipelake.operators.ordered import over_earlier
-from swipelake.operators.skew import HotKeys
-from swipelake.schemas import ARRIVAL, EVENT, POSITION, TEXT
+from swipelake.schemas import POSITION
 
 # Unlike validation rules, these are independent: a row counts under each one that it meets.
 FINDINGS = {
@@ -21,8 +15,6 @@ FINDINGS = {
     "bad_currency": f"currency <> '{CURRENCY}'",
     "unparsed": "transaction_id IS NULL",
 }
-CONTENT = sorted(set(EVENT.names) - {"transaction_id"})
-_DELAY_BLOCK_SECONDS = 2**16
 
 
 def audit_totals(bronze: DataFrame) -> DataFrame:
@@ -69,149 +61,3 @@ def cleaning_funnel(bronze: DataFrame) -> DataFrame:
 def rejection_breakdown(bronze: DataFrame) -> DataFrame:
     rejects = to_quarantine(bronze)
     return rejects.groupBy("rejection_reason").agg(F.count("*").alias("rejected_rows"))
-
-
-def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
-    """The ids that were delivered with differing content, and the fields that differ."""
-    # Few ids are resent at all. Finding those from narrow columns spares most of the wide work.
-    resent = bronze.groupBy("transaction_id").agg(several_positions().alias("resent"))
-    deliveries = bronze.select("transaction_id", *CONTENT, *POSITION).distinct()
-    hot = HotKeys.find(bronze.dropna(subset="transaction_id"), "transaction_id")
-    suspects = hot.join(deliveries, resent.where("resent"), "inner")
-    versions = suspects.groupBy("transaction_id", *CONTENT).count()
-
-    def varies(name: str) -> Column:
-        sometimes_null = F.count(name).between(1, F.count("*") - 1)
-        return F.when(sometimes_null | (F.min(name) != F.max(name)), name)
-
-    per_id = versions.groupBy("transaction_id").agg(
-        F.sum("count").alias("deliveries"),
-        F.count("*").alias("versions"),
-        F.concat_ws(",", *map(varies, CONTENT)).alias("differing_fields"),
-    )
-    return per_id.where(F.col("versions") > 1)
-
-
-def redelivery_delays(
-    bronze: DataFrame, horizons_minutes: Sequence[int] = (1, 10, 60, 1440)
-) -> DataFrame:
-    """How many resends a stream would catch if it remembered each id for a given time."""
-    valid = bronze.where(is_valid()).select("transaction_id", *ARRIVAL)
-    firsts = valid.groupBy("transaction_id").agg(
-        F.min("kafka_timestamp").alias("first_at"), several_positions().alias("resent")
-    )
-    hot = HotKeys.find(valid, "transaction_id")
-    deliveries = hot.join(valid.distinct(), firsts.where("resent"), "inner")
-
-    delay = seconds_between("first_at", "kafka_timestamp")
-    per_id = deliveries.groupBy("transaction_id").agg(
-        (F.count("*") - 1).alias("resends"),
-        F.array(*(F.count_if(delay > 60 * limit) for limit in horizons_minutes)).alias("escaped"),
-    )
-
-    def outcome(place: int, horizon: int) -> Column:
-        escaped = F.col("escaped")[place]
-        return F.struct(
-            F.lit(horizon).alias("horizon_minutes"),
-            sum_or_zero(F.col("resends") - escaped).alias("caught"),
-            sum_or_zero(escaped).alias("escaped"),
-            F.count_if(escaped > 0).alias("escaped_ids"),
-        )
-
-    outcomes = F.array(*(outcome(place, limit) for place, limit in enumerate(horizons_minutes)))
-    return per_id.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-
-
-def delay_histogram(payments: DataFrame) -> DataFrame:
-    """The `count` of payments per channel and whole second of `delay`, null where unknown."""
-    return payments.groupBy("channel", event_delay().alias("delay")).count()
-
-
-def lateness_profile(histogram: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Late and early payments per channel, with exact percentiles, from a `delay_histogram`."""
-    delay, count = F.col("delay"), F.col("count")
-    known = F.when(delay.isNotNull(), count)
-    block = floor_div(F.zeroifnull(delay), _DELAY_BLOCK_SECONDS)
-    ranked = over_earlier(histogram, ["channel"], [delay], block, below=(F.sum, known))
-
-    # The channel may be null, and a struct of it still joins.
-    ranked = ranked.withColumn("group", F.struct("channel"))
-    sizes = histogram.groupBy(F.struct("channel").alias("group")).agg(F.sum(known).alias("known"))
-
-    def percentile(percent: int) -> Column:
-        reached = 100 * (F.zeroifnull("below") + count) >= percent * F.col("known")
-        return F.min(F.when(reached, delay)).alias(f"p{percent}_seconds")
-
-    return (
-        ranked.join(sizes, "group")
-        .groupBy("channel")
-        .agg(
-            F.sum(count).alias("payments"),
-            sum_or_zero(F.when(delay.isNull(), count)).alias("unknown_count"),
-            sum_or_zero(F.when(delay > LATE_AFTER_SECONDS, count)).alias("late_count"),
-            sum_or_zero(F.when(delay < 0, count)).alias("early_count"),
-            *map(percentile, percents),
-            F.max(delay).alias("max_seconds"),
-        )
-    )
-
-
-def column_profile(bronze: DataFrame) -> DataFrame:
-    """Nulls, empty texts and exact distinct values of every event field, per UTC date."""
-
-    def cell(name: str) -> Column:
-        is_text = EVENT[name].dataType == TEXT
-        return F.struct(
-            F.lit(name).alias("field_name"),
-            (F.col(name) if is_text else F.lit(None)).cast("string").alias("text"),
-            (F.lit(None) if is_text else F.col(name)).cast("double").alias("number"),
-        )
-
-    cells = bronze.select(
-        utc_date("kafka_timestamp").alias("payment_date"),
-        F.inline(F.array(*map(cell, EVENT.names))),
-    )
-    is_null = F.col("text").isNull() & F.col("number").isNull()
-    return (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("payment_date", "field_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            sum_or_zero(F.when(is_null, F.col("count"))).alias("null_count"),
-            sum_or_zero(F.when(F.col("text") == "", F.col("count"))).alias("empty_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-        )
-    )
-
-
-def misspelled_ids(payments: DataFrame) -> DataFrame:
-    """Card and merchant ids that differ from a busier id only by case or by spaces at the ends.
-
-    Ids compare exactly everywhere else, so such a spelling splits a card's velocity and misses
-    the merchant list. Of equally busy spellings, the lowest is taken for the usual one.
-    """
-    ids = payments.select(F.col("card_id").alias("card"), F.col("merchant_id").alias("merchant"))
-    spellings = (
-        ids.unpivot([], ids.columns, "id_kind", "spelling")
-        .groupBy("id_kind", "spelling")
-        .agg(F.count("*").alias("payments"))
-    )
-    busiest_first = Window.partitionBy("id_kind", F.lower(F.trim("spelling"))).orderBy(
-        F.desc("payments"), "spelling"
-    )
-    usual = {f"usual_{n}": F.first(n).over(busiest_first) for n in ("spelling", "payments")}
-    return spellings.withColumns(usual).where(F.col("spelling") != F.col("usual_spelling"))
-
-
-def schema_drift(messages: DataFrame) -> DataFrame:
-    """Every top-level key and kind of value that senders use, and when it was seen."""
-    kinds = field_kinds(F.col("kafka_value").cast("string"))
-    # A plain `inline` would make Spark parse once more, only to filter out empty results early.
-    fields = messages.select("kafka_timestamp", F.inline_outer(kinds)).dropna(subset="field_name")
-    return fields.groupBy("field_name", "json_kind").agg(
-        F.col("field_name").isin(EVENT.names).alias("declared"),
-        F.count("*").alias("message_count"),
-        F.min("kafka_timestamp").alias("first_seen"),
-        F.max("kafka_timestamp").alias("last_seen"),
-    )

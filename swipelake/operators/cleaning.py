@@ -97,10 +97,10 @@ def repair(quarantine: DataFrame) -> DataFrame:
 def with_repairs(bronze: DataFrame, repairs: DataFrame) -> DataFrame:
     """`bronze` with the values of `repairs`, which has one row per log position, put in."""
     fields = [name for name in repairs.columns if name not in POSITION]
+    patches = repairs.select(*POSITION, F.struct(*fields).alias("_mended"))
     mended = F.col("_mended")
-    joined = lookup(bronze, repairs.select(*POSITION, F.struct(*fields).alias("_mended")), *POSITION)
     values = {name: F.when(mended.isNull(), F.col(name)).otherwise(mended[name]) for name in fields}
-    return joined.withColumns(values).select(*bronze.columns)
+    return lookup(bronze, patches, *POSITION).withColumns(values).select(*bronze.columns)
 
 
 def dead_letters(quarantine: DataFrame) -> DataFrame:

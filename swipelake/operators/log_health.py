@@ -1,28 +1,21 @@
-"""What the stored rows say about the log itself: lost offsets, load, order and lateness."""
+"""What the stored rows say about the log itself: lost offsets, load, order and stalls."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.bits import WORD_BITS, one_bit, set_bits
-from swipelake.functions.clock import (
-    HOUR,
-    floor_div,
-    floored,
-    period_number,
-    seconds_between,
-    shifted,
-)
-from swipelake.functions.measures import payment_totals, published_measures, sum_or_zero
+from swipelake.functions.clock import HOUR, floor_div, floored, period_number, seconds_between
+from swipelake.functions.measures import sum_or_zero
 from swipelake.operators.messages import OFFSET_BLOCK
-from swipelake.operators.metrics import METRIC_WINDOW, WATERMARK_DELAY
 from swipelake.operators.ordered import over_earlier
 from swipelake.operators.skew import HotKeys, lookup
 from swipelake.schemas import POSITION
 from swipelake.sources.scratch import stored
 
+STALL_AFTER = timedelta(minutes=15)
+
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """The runs of offsets that are missing between present ones, per log partition.
@@ -94,58 +87,38 @@ def card_order_audit(bronze: DataFrame) -> DataFrame:
     return cards.withColumn("order_kept", kept)
 
 
-def _with_lateness(payments: DataFrame) -> DataFrame:
-    """Add each payment's five-minute `window_end`, and the `late_seconds` since that window ended.
+def ingestion_batches(rows: DataFrame) -> DataFrame:
+    """One row per `ingested_at`, with what went before it; both are null for the first.
 
-    Payments with the same `ingested_at` are one batch, and a stream's clock is the greatest broker
-    time of all earlier batches. So `late_seconds` is null in the first batch.
+    `previous_at` is the last earlier batch, and `seen_until` the greatest broker time until then.
     """
-    window_end = shifted(floored("kafka_timestamp", METRIC_WINDOW), METRIC_WINDOW)
-    batches = over_earlier(
-        payments.groupBy("ingested_at").agg(F.max("kafka_timestamp").alias("newest")),
+    return over_earlier(
+        rows.groupBy("ingested_at").agg(F.max("kafka_timestamp").alias("seen_until")),
         [],
         ["ingested_at"],
         period_number("ingested_at", HOUR),
-        seen_until=(F.max, F.col("newest")),
-    )
-    timed = lookup(payments, stored(batches.drop("newest")), "ingested_at")
-    return timed.withColumn("window_end", window_end).withColumn(
-        "late_seconds", seconds_between("window_end", "seen_until")
+        previous_at=(F.max, F.col("ingested_at")),
+        seen_until=(F.max, F.col("seen_until")),
     )
 
 
-def watermark_losses(
-    payments: DataFrame, delays_minutes: Sequence[int] = (1, 10, 60, 360, 1440, 2880)
-) -> DataFrame:
-    """What the five-minute Gold windows would lose to lateness under each watermark delay."""
+def ingestion_stalls(bronze: DataFrame, patience: timedelta = STALL_AFTER) -> DataFrame:
+    """The pauses in ingestion during which a message waited for at least `patience`.
 
-    def outcome(minutes: int) -> Column:
-        is_lost = F.col("late_seconds") >= 60 * minutes
-        return F.struct(
-            F.lit(minutes).alias("delay_minutes"),
-            F.count_if(is_lost).alias("lost_payments"),
-            sum_or_zero(F.when(is_lost, F.col("amount"))).alias("lost_amount"),
-            F.try_divide(F.count_if(is_lost), F.count("*")).alias("lost_share"),
+    Only messages that reached the broker during the pause count. So a quiet night is no stall,
+    and neither is a straggler that carries an old broker time.
+    """
+    limit = patience.total_seconds()
+    batches = ingestion_batches(bronze).select("ingested_at", "previous_at")
+    pauses = stored(batches.where(seconds_between("previous_at", "ingested_at") >= limit))
+    arrivals = bronze.select(*POSITION, "kafka_timestamp", "ingested_at")
+    return (
+        lookup(arrivals, pauses, "ingested_at", how="inner")
+        .where(F.col("kafka_timestamp") > F.col("previous_at"))
+        .groupBy(F.col("previous_at").alias("stalled_at"), F.col("ingested_at").alias("resumed_at"))
+        .agg(
+            F.count_distinct(*POSITION).alias("waiting_deliveries"),
+            F.max(seconds_between("kafka_timestamp", "ingested_at")).alias("longest_wait_seconds"),
         )
-
-    timed = _with_lateness(payments.select("ingested_at", "kafka_timestamp", "amount"))
-    outcomes = F.array(*map(outcome, delays_minutes))
-    return timed.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-
-
-def late_corrections(payments: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """The merchant metrics that a stream published short or never, with their true figures."""
-    needed = payments.select("ingested_at", "kafka_timestamp", "merchant_id", "amount", "status")
-    is_lost = F.col("late_seconds") >= delay.total_seconds()
-    windows = (
-        _with_lateness(needed)
-        .groupBy("window_end", "merchant_id")
-        .agg(*payment_totals(), F.count_if(is_lost).alias("missed_count"))
-    )
-    return windows.where(F.col("missed_count") > 0).select(
-        shifted("window_end", -METRIC_WINDOW).alias("window_start"),
-        "window_end",
-        "merchant_id",
-        *published_measures(),
-        "missed_count",
+        .where(F.col("longest_wait_seconds") >= limit)
     )

@@ -132,6 +132,35 @@ def by_ownership(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) ->
     )
 
 
+def against_log(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The ingestion gate: each message is in Bronze once, with its payload and time unchanged.
+
+    The other gates take Bronze on trust. Positions that only Bronze has are no fault, since a log
+    lets old messages expire.
+    """
+
+    def side(rows: DataFrame, payload: str, in_log: bool) -> DataFrame:
+        digest = F.xxhash64(F.col(payload).cast("binary"), "kafka_timestamp")
+        return rows.select(*POSITION, digest.alias("digest"), F.lit(in_log).alias("in_log"))
+
+    positions = (
+        stack(side(messages, "kafka_value", True), side(bronze, "raw_json", False))
+        .groupBy(*POSITION)
+        .agg(
+            F.bool_or("in_log").alias("sent"),
+            F.count_if(~F.col("in_log")).alias("copies"),
+            (F.min("digest") != F.max("digest")).alias("altered"),
+        )
+    )
+    return positions.agg(
+        F.count_if("sent").alias("messages"),
+        sum_or_zero("copies").alias("bronze_rows"),
+        F.count_if(F.col("copies") == 0).alias("missing"),
+        F.count_if(F.col("copies") > 1).alias("repeated"),
+        F.count_if("altered").alias("altered"),
+    ).withColumn("passed", F.col("missing") + F.col("repeated") + F.col("altered") == 0)
+
+
 def up_to(rows: DataFrame, frontier: DataFrame) -> DataFrame:
     """The rows at or below the `last_offset` that `frontier` gives for their partition."""
     bounded = lookup(rows, frontier, "kafka_partition", how="inner")

@@ -15,6 +15,7 @@ from swipelake.functions.measures import (
 )
 from swipelake.operators.metrics import merchant_totals
 from swipelake.schemas import TOTALS
+from swipelake.sources.scratch import stored
 
 GRAINS = {"hour": HOUR, "day": DAY}
 SUBTOTAL_FLAGS = {"payment_date": "by_date", "country": "by_country", "channel": "by_channel"}
@@ -75,15 +76,13 @@ def subtotals(payments: DataFrame) -> DataFrame:
     )
 
 
-def merchant_days(payments: DataFrame) -> DataFrame:
-    """Count and amount per UTC date and merchant."""
-    return payments.groupBy(utc_date("kafka_timestamp").alias("payment_date"), "merchant_id").agg(
-        F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")
+def top_merchants(payments: DataFrame, places: int = 10) -> DataFrame:
+    """The busiest merchants of each UTC date, with their share and previous day's count."""
+    days = stored(
+        payments.groupBy(utc_date("kafka_timestamp").alias("payment_date"), "merchant_id").agg(
+            F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")
+        )
     )
-
-
-def top_merchants(days: DataFrame, places: int = 10) -> DataFrame:
-    """The busiest of each date's `merchant_days`, with their share and previous day's count."""
     count = F.col("transaction_count")
     # The rank limit is applied before the shuffle too, so no task receives a whole day.
     ranking = Window.partitionBy("payment_date").orderBy(count.desc(), "merchant_id")

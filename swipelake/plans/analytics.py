@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelake.operators import revenue, summaries
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
-from swipelake.sources.scratch import stored
 
 
 def merchant_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +45,7 @@ GROUP BY CUBE (payment_date, country, channel) HAVING count(*) > 0
 
 def top_merchants_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each day's ten busiest merchants, with their share and their count the day before."""
-    days = summaries.merchant_days(load(spark, data_dir, "silver_payments"))
-    return summaries.top_merchants(stored(days))
+    return summaries.top_merchants(load(spark, data_dir, "silver_payments"))
 
 
 TOP_MERCHANTS_DAILY_SQL = f"""

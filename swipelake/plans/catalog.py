@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from swipelake.plans import (
     analytics,
     card_streams,
+    duplicates,
     estimates,
     fraud,
     gold,
     ingestion,
+    late_data,
     learning,
     merchant_data,
     quality,
@@ -19,6 +21,7 @@ from swipelake.plans import (
     reporting,
     silver,
     traffic,
+    transport,
 )
 
 _MODULES = (
@@ -27,6 +30,9 @@ _MODULES = (
     gold,
     reconciliation,
     quality,
+    duplicates,
+    late_data,
+    transport,
     reporting,
     analytics,
     merchant_data,

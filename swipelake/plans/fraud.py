@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import disputes, networks, patterns, velocity
+from swipelake.operators import backtests, disputes, networks, patterns, trailing, velocity
 from swipelake.operators.skew import HotKeys, lookup
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
@@ -67,7 +67,7 @@ def trailing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every payment its card's exact activity over the last five minutes and day."""
     payments = load(spark, data_dir, "silver_payments")
     needed = payments.select("transaction_id", "card_id", "amount", "kafka_timestamp")
-    return velocity.trailing_velocity(needed).drop("amount", "kafka_timestamp")
+    return trailing.trailing_velocity(needed).drop("amount", "kafka_timestamp")
 
 
 TRAILING_VELOCITY_SQL = """
@@ -85,7 +85,7 @@ WINDOW card AS (PARTITION BY card_id ORDER BY micros)
 def velocity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the thresholds 3 to 10 against reported fraud."""
     payments = load(spark, data_dir, "silver_payments")
-    return velocity.threshold_sweep(payments, load(spark, data_dir, "disputes"))
+    return backtests.threshold_sweep(payments, load(spark, data_dir, "disputes"))
 
 
 VELOCITY_THRESHOLD_SWEEP_SQL = f"""
@@ -102,6 +102,32 @@ GROUP BY min_count
 """
 
 
+def card_block_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the fraud that blocking alerted cards would stop against the honest sales it costs."""
+    payments = load(spark, data_dir, "silver_payments")
+    return backtests.card_blocks(payments, load(spark, data_dir, "disputes"))
+
+
+CARD_BLOCK_BACKTEST_SQL = f"""
+WITH sales AS (
+    SELECT amount, {sql.seconds_between("alerted_at", "kafka_timestamp")} AS elapsed,
+        (transaction_id IN (SELECT transaction_id FROM disputes WHERE reason = 'fraud')) IS TRUE
+            AS fraud
+    FROM silver_payments
+    JOIN (SELECT card_id, min(window_end) AS alerted_at FROM {sql.velocity_alerts()} GROUP BY ALL)
+        USING (card_id)
+    WHERE status = 'APPROVED'
+)
+SELECT reaction_minutes, count(*) FILTER (fraud) AS fraud_stopped,
+    coalesce(sum(amount) FILTER (fraud), 0) AS fraud_amount,
+    count(*) FILTER (NOT fraud) AS honest_refused,
+    coalesce(sum(amount) FILTER (NOT fraud), 0) AS honest_amount
+FROM (SELECT unnest([0, 10, 60, 360]) AS reaction_minutes)
+LEFT JOIN sales ON elapsed >= 60 * reaction_minutes AND elapsed < 60 * reaction_minutes + 86400
+GROUP BY ALL
+"""
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find retries that got a new id, and so charged a card twice within a minute."""
     return patterns.double_charges(load(spark, data_dir, "silver_payments"))

@@ -75,6 +75,17 @@ def velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 VELOCITY_ALERTS_STREAM_SQL = f"SELECT * FROM {sql.gold('velocity_alerts')}"
 
 
+def velocity_early_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise each velocity alert with the fifth payment, without waiting for its window to close."""
+    table = gold.early_alerts_table(spark, new_folder(spark, "early-alerts"))
+    history = _history(spark, data_dir, "card_id", stateful=True)
+    replay(gold.start_early_alerts, history, table=table)
+    return table.read()
+
+
+VELOCITY_EARLY_ALERTS_STREAM_SQL = VELOCITY_ALERTS_SQL
+
+
 def daily_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise finished days in successive runs, each of which takes only new Silver rows."""
     table = Table(spark, new_folder(spark, "daily-summary"), DAILY_SUMMARY)

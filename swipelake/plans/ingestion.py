@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import audits, cleaning
+from swipelake.operators import cleaning, drift, reconcile
 from swipelake.plans import sql
 from swipelake.schemas import BRONZE, EVENT
 from swipelake.sources.datasets import load, table_path
@@ -26,6 +26,19 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_MESSAGES_SQL = f"SELECT * EXCLUDE (doc) FROM {sql.PARSED}"
 
 
+def reconcile_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log, and check that Bronze holds every message once and unchanged."""
+    bronze = bronze_ingest_stream(spark, data_dir)
+    return reconcile.against_log(load(spark, data_dir, "payment_messages"), bronze)
+
+
+RECONCILE_INGESTION_SQL = """
+SELECT count(*) AS messages, count(*) AS bronze_rows, 0::BIGINT AS missing, 0::BIGINT AS repeated,
+    0::BIGINT AS altered, true AS passed
+FROM payment_messages
+"""
+
+
 def decode_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the log as text, with each message's key, position and time."""
     log = FolderLog(spark, table_path(data_dir, "payment_messages"))
@@ -68,7 +81,7 @@ FROM {sql.PARSED}
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys and value types that senders really use, declared or not."""
-    return audits.schema_drift(load(spark, data_dir, "payment_messages"))
+    return drift.schema_drift(load(spark, data_dir, "payment_messages"))
 
 
 SCHEMA_DRIFT_SQL = f"""

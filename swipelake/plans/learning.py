@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.models import anomaly, forecast, fraud, segments
+from swipelake.operators.backtests import score_cutoffs
 from swipelake.operators.disputes import with_claims
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
@@ -24,6 +25,13 @@ def fraud_score_model(
     return fraud.backtest(payments, load(spark, data_dir, "disputes"), cutoff)
 
 
+def fraud_score_cutoffs(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
+) -> DataFrame:
+    """Show the review load, precision and recall of the fraud score on held-out payments."""
+    return score_cutoffs(fraud_score_model(spark, data_dir, cutoff))
+
+
 def fraud_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fraud model on Silver, then score the stream of Bronze with it."""
     folder = new_folder(spark, "scoring")

@@ -1,12 +1,12 @@
-"""Queries that audit deliveries and the log."""
+"""Queries that audit what senders deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import audits, log_health
+from swipelake.operators import audits, drift
 from swipelake.plans import sql
 from swipelake.schemas import EVENT
 from swipelake.sources.datasets import load
-from swipelake.sources.scratch import new_folder, stored
+from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Table
 from swipelake.streaming.monitors import REJECT_RATE, start_reject_rates
 from swipelake.streaming.replay import in_order, replay
@@ -100,65 +100,9 @@ GROUP BY hour_start
 """
 
 
-def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids resent with other content, which the insert-only merge ignores."""
-    return audits.conflicting_duplicates(load(spark, data_dir, "bronze_deliveries"))
-
-
-_VARYING_SQL = (f"CASE WHEN count(DISTINCT [{n}]) > 1 THEN '{n}' END" for n in audits.CONTENT)
-CONFLICTING_DUPLICATES_SQL = f"""
-SELECT transaction_id, count(DISTINCT (kafka_partition, kafka_offset)) AS deliveries,
-    count(DISTINCT ({", ".join(audits.CONTENT)})) AS versions,
-    concat_ws(',', {", ".join(_VARYING_SQL)}) AS differing_fields
-FROM bronze_deliveries WHERE transaction_id IS NOT NULL
-GROUP BY transaction_id HAVING versions > 1
-"""
-
-
-def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late resends come, to choose how long a stream must remember ids."""
-    return audits.redelivery_delays(load(spark, data_dir, "bronze_deliveries"))
-
-
-REDELIVERY_DELAYS_SQL = f"""
-WITH resends AS (
-    SELECT transaction_id,
-        {sql.seconds_between("min(kafka_timestamp) OVER copies", "kafka_timestamp")} AS delay
-    FROM (SELECT DISTINCT * FROM bronze_deliveries WHERE {sql.VALID})
-    WINDOW copies AS (PARTITION BY transaction_id ORDER BY {sql.ARRIVAL})
-    QUALIFY row_number() OVER copies > 1
-)
-SELECT horizon_minutes, count(*) FILTER (delay <= 60 * horizon_minutes) AS caught,
-    count(*) FILTER (delay > 60 * horizon_minutes) AS escaped,
-    count(DISTINCT transaction_id) FILTER (delay > 60 * horizon_minutes) AS escaped_ids
-FROM (VALUES (1), (10), (60), (1440)) AS horizons (horizon_minutes) LEFT JOIN resends ON true
-GROUP BY ALL
-"""
-
-
-def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per channel how far event time trails broker time, with exact percentiles."""
-    histogram = audits.delay_histogram(load(spark, data_dir, "silver_payments"))
-    return audits.lateness_profile(stored(histogram))
-
-
-LATENESS_PROFILE_SQL = f"""
-SELECT * EXCLUDE (delays), delays[(50 * len(delays) + 99) // 100] AS p50_seconds,
-    delays[(95 * len(delays) + 99) // 100] AS p95_seconds,
-    delays[(99 * len(delays) + 99) // 100] AS p99_seconds, delays[-1] AS max_seconds
-FROM (
-    SELECT channel, count(*) AS payments, count(*) - count(delay) AS unknown_count,
-        count(*) FILTER (delay > 120) AS late_count, count(*) FILTER (delay < 0) AS early_count,
-        list(delay ORDER BY delay) FILTER (delay IS NOT NULL) AS delays
-    FROM (SELECT channel, {sql.DELAY} AS delay FROM silver_payments)
-    GROUP BY channel
-)
-"""
-
-
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every event field by day, to spot a sender going wrong."""
-    return audits.column_profile(load(spark, data_dir, "bronze_deliveries"))
+    return drift.column_profile(load(spark, data_dir, "bronze_deliveries"))
 
 
 BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -173,93 +117,9 @@ BRONZE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of log offsets that Bronze lacks."""
-    return log_health.offset_gaps(load(spark, data_dir, "bronze_deliveries"))
-
-
-OFFSET_GAPS_SQL = """
-SELECT kafka_partition,
-    lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1 first_missing,
-    kafka_offset - 1 AS last_missing, kafka_offset - first_missing AS missing_count
-FROM bronze_deliveries QUALIFY missing_count > 0
-"""
-
-
-def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report hourly load, skew and ingestion lag for each log partition."""
-    return log_health.partition_health(load(spark, data_dir, "bronze_deliveries"))
-
-
-PARTITION_HEALTH_SQL = f"""
-SELECT hour_start, kafka_partition, count(*) AS deliveries,
-    coalesce(sum(strlen(raw_json)), 0)::BIGINT AS payload_bytes,
-    count(*) / sum(count(*)) OVER (PARTITION BY hour_start) AS share_of_hour,
-    avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
-FROM (
-    SELECT DISTINCT *, {sql.floored("ingested_at", 3600)} AS hour_start,
-        {sql.seconds_between("kafka_timestamp", "ingested_at")} AS lag
-    FROM bronze_deliveries
-)
-GROUP BY hour_start, kafka_partition
-"""
-
-
-def card_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each card's messages stay in one partition and in time order."""
-    return log_health.card_order_audit(load(spark, data_dir, "bronze_deliveries"))
-
-
-CARD_ORDER_AUDIT_SQL = """
-SELECT card_id, count(*) AS deliveries, count(DISTINCT kafka_partition) AS partition_count,
-    count(*) FILTER (kafka_timestamp < latest) AS out_of_order,
-    partition_count = 1 AND out_of_order = 0 AS order_kept
-FROM (
-    SELECT *, max(kafka_timestamp) OVER (
-        PARTITION BY card_id, kafka_partition ORDER BY kafka_offset
-    ) AS latest
-    FROM (SELECT DISTINCT * FROM bronze_deliveries WHERE card_id IS NOT NULL)
-)
-GROUP BY card_id
-"""
-
-
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what Gold would lose to lateness under each watermark delay, to choose one."""
-    return log_health.watermark_losses(load(spark, data_dir, "silver_payments"))
-
-
-_ARRIVALS_SQL = f"""(
-    SELECT *, {sql.floored("kafka_timestamp", 300)} + INTERVAL 5 MINUTE AS window_end,
-        max(kafka_timestamp) OVER (
-            ORDER BY epoch_us(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS seen_until
-    FROM silver_payments
-)"""
-WATERMARK_DELAY_SWEEP_SQL = f"""
-SELECT delay_minutes, count(amount) AS lost_payments, coalesce(sum(amount), 0) AS lost_amount,
-    lost_payments / nullif((SELECT count(*) FROM silver_payments), 0) AS lost_share
-FROM (SELECT unnest([1, 10, 60, 360, 1440, 2880]) AS delay_minutes)
-LEFT JOIN {_ARRIVALS_SQL} ON window_end + to_minutes(delay_minutes) <= seen_until
-GROUP BY delay_minutes
-"""
-
-
-def merchant_metrics_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the merchant windows that late payments have made wrong, with their true figures."""
-    return log_health.late_corrections(load(spark, data_dir, "silver_payments"))
-
-
-MERCHANT_METRICS_CORRECTIONS_SQL = f"""
-SELECT window_end - INTERVAL 5 MINUTE AS window_start, window_end, merchant_id, {sql.MEASURES},
-    count(*) FILTER (window_end + INTERVAL 10 MINUTE <= seen_until) AS missed_count
-FROM {_ARRIVALS_SQL} GROUP BY window_end, merchant_id HAVING missed_count > 0
-"""
-
-
 def misspelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find card and merchant ids that are a busier id in another case or with padding."""
-    return audits.misspelled_ids(load(spark, data_dir, "silver_payments"))
+    return drift.misspelled_ids(load(spark, data_dir, "silver_payments"))
 
 
 MISSPELLED_IDS_SQL = """
@@ -273,3 +133,41 @@ GROUP BY id_kind, spelling
 WINDOW alike AS (PARTITION BY id_kind, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
 QUALIFY spelling <> usual_spelling
 """
+
+
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each new day's mix of amounts, channels and countries is from Silver's."""
+    bronze = load(spark, data_dir, "bronze_deliveries")
+    return drift.traffic_drift(bronze, load(spark, data_dir, "silver_payments"))
+
+
+_CELLS_SQL = """
+    unnest(['channel', 'country', 'status', 'schema_version', 'amount']) AS field_name,
+    unnest(list_transform([channel, country, status, schema_version::VARCHAR, CASE
+        WHEN amount < 10 THEN 'under 10' WHEN amount < 100 THEN 'under 100'
+        WHEN amount < 1000 THEN 'under 1000' WHEN amount < 10000 THEN 'under 10000'
+        WHEN amount < 100000 THEN 'under 100000' ELSE 'from 100000'
+    END], lambda text: coalesce(text, '(missing)'))) AS content
+"""
+TRAFFIC_DRIFT_SQL = f"""
+WITH usual AS (
+    SELECT field_name, content, count(*) / (SELECT count(*) FROM silver_payments) AS usual_share
+    FROM (SELECT {_CELLS_SQL} FROM silver_payments) GROUP BY field_name, content
+), recent AS (
+    SELECT payment_date, field_name, content, count(*) AS n,
+        n / sum(n) OVER (PARTITION BY payment_date, field_name) AS day_share
+    FROM (
+        SELECT {sql.utc_date()} AS payment_date, {_CELLS_SQL}
+        FROM bronze_deliveries WHERE {sql.VALID}
+    )
+    GROUP BY payment_date, field_name, content
+)
+SELECT payment_date, field_name, sum(n)::BIGINT AS deliveries, sum(greatest(gain, 0)) AS shift,
+    last(content ORDER BY gain, content) AS rising_value,
+    coalesce(sum(n) FILTER (usual_share IS NULL), 0)::BIGINT AS unseen_count
+FROM (
+    SELECT *, day_share - coalesce(usual_share, 0) AS gain
+    FROM recent LEFT JOIN usual USING (field_name, content)
+)
+GROUP BY ALL
+"""

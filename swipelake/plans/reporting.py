@@ -3,9 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from swipelake.operators import metrics, reports, velocity
+from swipelake.operators import reports
+from swipelake.operators.gold_tables import GOLD_TABLES
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import stored
@@ -84,16 +84,14 @@ REPORT_BRONZE_HEAD_SQL = _report_sql(
 )
 
 
-def _closed(windows: DataFrame, end: str, payments: DataFrame) -> DataFrame:
-    """The Gold table that a stream over `payments` would have stored by now."""
-    return stored(windows.where(F.col(end) <= metrics.closing_time(payments)))
+def _gold_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = GOLD_TABLES[name].closed(load(spark, data_dir, "silver_payments"))
+    return reports.layer_report(stored(table), name)
 
 
 def report_merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size of the merchant metrics table and its first thirty rows."""
-    payments = load(spark, data_dir, "silver_payments")
-    table = _closed(metrics.merchant_metrics(payments), "window_end", payments)
-    return reports.layer_report(table, "merchant_metrics")
+    return _gold_report(spark, data_dir, "merchant_metrics")
 
 
 REPORT_MERCHANT_METRICS_SQL = _report_sql(
@@ -103,9 +101,7 @@ REPORT_MERCHANT_METRICS_SQL = _report_sql(
 
 def report_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size of the velocity alert table and its first fifty rows."""
-    payments = load(spark, data_dir, "silver_payments")
-    table = _closed(velocity.velocity_alerts(payments), "window_end", payments)
-    return reports.layer_report(table, "velocity_alerts")
+    return _gold_report(spark, data_dir, "velocity_alerts")
 
 
 REPORT_VELOCITY_ALERTS_SQL = _report_sql(sql.gold("velocity_alerts"), "window_start, card_id", 50)
@@ -113,9 +109,7 @@ REPORT_VELOCITY_ALERTS_SQL = _report_sql(sql.gold("velocity_alerts"), "window_st
 
 def report_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size of the daily summary table and its first fifty rows."""
-    payments = load(spark, data_dir, "silver_payments")
-    table = _closed(metrics.daily_summary(payments), "day_end", payments)
-    return reports.layer_report(table, "daily_summary")
+    return _gold_report(spark, data_dir, "daily_summary")
 
 
 REPORT_DAILY_SUMMARY_SQL = _report_sql(

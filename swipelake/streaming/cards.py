@@ -16,7 +16,13 @@ from swipelake.session import overriding
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, CarryTable, Table
 from swipelake.sources.upserts import KeyedTable
-from swipelake.streaming.runner import NONSTOP, Trigger, start_appending, start_batches
+from swipelake.streaming.runner import (
+    NONSTOP,
+    Trigger,
+    start_appending,
+    start_batches,
+    start_upserting,
+)
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION = columns(
@@ -94,12 +100,7 @@ def start_profiles(
         latest["merchant_id"].alias("last_merchant_id"),
         latest["country"].alias("last_country"),
     )
-
-    def publish(changed: DataFrame, _: Batch) -> None:
-        # These are whole totals, so a repeat is harmless; skipping it would leave state unsaved.
-        table.upsert(changed)
-
-    return start_batches(profiles, publish, checkpoint, trigger, mode="update")
+    return start_upserting(profiles, table, checkpoint, trigger)
 
 
 def recent_payments_table(spark: SparkSession, checkpoint: str) -> CarryTable:

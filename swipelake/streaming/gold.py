@@ -2,7 +2,7 @@
 
 The three windowed jobs append each window once, ten minutes of broker time after it ends, and
 then forget it. A payment whose window has closed is left out; `reconcile.quality_report` shows
-how many were.
+how many were, and `jobs.restate` corrects for them.
 """
 
 from datetime import timedelta
@@ -20,10 +20,18 @@ from swipelake.operators.metrics import (
     watermarked,
 )
 from swipelake.operators.velocity import DEFAULT_RULE, VelocityRule, velocity_alerts
-from swipelake.schemas import DATE, TEXT, TOTALS, WINDOW, columns
+from swipelake.schemas import DATE, TEXT, TOTALS, VELOCITY_ALERTS, WINDOW, columns
 from swipelake.sources.tables import Batch, Table
 from swipelake.sources.upserts import KeyedTable
-from swipelake.streaming.runner import DRAIN, Trigger, every, start_appending, start_batches
+from swipelake.streaming.runner import (
+    DRAIN,
+    NONSTOP,
+    Trigger,
+    every,
+    start_appending,
+    start_batches,
+    start_upserting,
+)
 
 METRICS_TRIGGER = every(timedelta(seconds=30))
 ALERTS_TRIGGER = every(timedelta(seconds=60))
@@ -63,6 +71,24 @@ GOLD_JOBS = {
 }
 
 
+def early_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, VELOCITY_ALERTS, ["window_start", "card_id"])
+
+
+def start_early_alerts(
+    payments: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    rule: VelocityRule = DEFAULT_RULE,
+) -> StreamingQuery:
+    """The velocity alerts, each raised by the very batch that breaks `rule`.
+
+    That is ten to fifteen minutes before its window closes. Until then its count may still rise.
+    """
+    return start_upserting(velocity_alerts(watermarked(payments), rule), table, checkpoint, trigger)
+
+
 def live_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = columns(_LIVE_KEY, TOTALS)
     return KeyedTable(spark, path, schema, _LIVE_KEY.names, partition_by="window_date")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipelake.functions.clock import interval
 from swipelake.sources.tables import Batch, Table
+from swipelake.sources.upserts import KeyedTable
 
 # The keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, str | bool]
@@ -60,6 +61,18 @@ def start_batches(
     return query
 
 
+def start_upserting(
+    totals: DataFrame, table: KeyedTable, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Keep `table` equal to the streaming aggregate `totals`, writing only rows that change."""
+
+    def publish(changed: DataFrame, _: Batch) -> None:
+        # These are whole totals, so a repeat is harmless; skipping it would leave state unsaved.
+        table.upsert(changed)
+
+    return start_batches(totals, publish, checkpoint, trigger, mode="update")
+
+
 @contextmanager
 def running() -> Iterator[list[StreamingQuery]]:
     """A list for the streams that the block starts. They are stopped however the block ends."""

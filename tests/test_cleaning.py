@@ -3,7 +3,7 @@
 import math
 
 from swipelake.functions.rules import DEFAULT_RULES, Rule
-from swipelake.operators import audits, cleaning
+from swipelake.operators import cleaning, drift
 from swipelake.schemas import EVENT
 from tests.rows import INFINITY, NAN, at, deliveries, event, messages, payload, records, values
 
@@ -142,7 +142,7 @@ def test_drift_tells_quoted_values_from_real_ones(spark):
         '{"a": "true", "b": false, "c": "[1]", "q\\"": [1]}',
         *JUNK,
     )
-    assert values(audits.schema_drift(log), "field_name", "json_kind", "message_count") == [
+    assert values(drift.schema_drift(log), "field_name", "json_kind", "message_count") == [
         ("a", "number", 1),
         ("a", "string", 1),
         ("b", "boolean", 1),

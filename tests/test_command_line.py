@@ -1,15 +1,18 @@
 """The commands, run in turn on one lake of made-up traffic."""
 
+import inspect
 import time
 from datetime import timedelta
 from threading import Thread
 
 import pytest
+from pyspark.sql import DataFrame
 
 from swipelake.cli import main
+from swipelake.cli.analyses import ANALYSES, AUDITS
 from swipelake.jobs import chain
 from swipelake.jobs.followers import FOLLOWERS, read_follower
-from swipelake.lake import Lake
+from swipelake.lake import GOLD_SCHEMAS, Lake
 from swipelake.sources.datasets import load, table_path
 from swipelake.sources.message_log import FolderLog
 from swipelake.streaming.replay import short_lived_streams
@@ -56,6 +59,32 @@ def test_the_gates_pass_and_then_notice_uncleaned_rows(spark, folder, tmp_path,
     assert run("reconcile", "--running", *behind) == 0
 
 
+def test_bronze_is_checked_against_its_own_log_only(folder, sample_dir):
+    logs = (folder / "log", table_path(sample_dir, "payment_messages"))
+    codes = [run("reconcile-log", "--source", log, "--lake", folder / "lake") for log in logs]
+    assert codes == [0, 1]
+
+
+def test_gold_without_late_payments_needs_no_corrections(spark, folder):
+    assert run("restate", "--since", "2026-10-01", "--lake", folder / "lake") == 0
+    lake = Lake(spark, str(folder / "lake"))
+    assert all(lake.corrections(name).read().isEmpty() for name in GOLD_SCHEMAS)
+
+
+def test_an_analysis_asks_for_the_tables_that_it_needs(folder, sample_dir, capsys):
+    command = ("analyse", "settlement", "--lake", folder / "lake")
+    with pytest.raises(SystemExit, match="--disputes"):
+        run(*command)
+    assert run(*command, "--disputes", table_path(sample_dir, "disputes")) == 0
+    assert "m_00" in capsys.readouterr().out
+
+
+def test_every_topic_names_the_tables_of_its_operator():
+    for operator, *tables in (AUDITS | ANALYSES).values():
+        parameters = inspect.signature(operator).parameters.values()
+        assert len(tables) == sum(parameter.annotation is DataFrame for parameter in parameters)
+
+
 def test_injected_faults_are_found_in_the_stored_layers(spark, folder, tmp_path):
     output = tmp_path / "score"
     run("faults", "--ledger", folder / "ledger", "--lake", folder / "lake", "--output", output)
@@ -78,6 +107,8 @@ def test_followers_publish_from_the_lake(spark, folder, name):
         (["counts"], "late_rows"),
         (["report", "velocity_alerts"], "card_0000"),
         (["audit", "rejections"], "non_positive_amount"),
+        (["audit", "outcomes"], "kept"),
+        (["analyse", "episodes"], "card_0000"),
         (["cards", "--since", "2026-10-02"], "card_00003"),
         (["cards", "--card", "card_00001"], "|30 "),
         (["backfill", "daily_summary"], "ECOM"),

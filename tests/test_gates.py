@@ -8,12 +8,12 @@ from swipelake.jobs.gate import check_committed, check_quality, committed_fronti
 from swipelake.jobs.upkeep import replay_quarantine, store_cleaned
 from swipelake.lake import Lake
 from swipelake.operators import reconcile
-from swipelake.operators.cleaning import to_quarantine, to_silver
+from swipelake.operators.cleaning import to_bronze, to_quarantine, to_silver
 from swipelake.plans.reconciliation import reconcile_while_running
 from swipelake.sources.datasets import load
 from swipelake.streaming.replay import short_lived_streams
 from swipelake.streaming.runner import DRAIN, await_all
-from tests.rows import at, deliveries, records, values
+from tests.rows import at, deliveries, messages, records, values
 
 A, B = {"transaction_id": "a"}, {"transaction_id": "b"}
 INVALID = {"amount": 0.0}
@@ -54,6 +54,14 @@ def test_only_the_exact_gate_sees_errors_that_cancel(spark, stored, passes_by_co
     assert verdicts(bronze, silver, to_quarantine(bronze)) == (passes_by_count, False)
 
 
+def test_the_ingestion_gate_finds_lost_repeated_and_altered_messages(spark):
+    log = messages(spark, None, "lost", "repeated", "altered", "", first_offset=1)
+    stored = to_bronze(messages(spark, "expired", None, "lost", "repeated", "other", None))
+    damaged = stored.where("kafka_offset <> 2").union(stored.where("kafka_offset = 3"))
+    assert tuple(reconcile.against_log(log, damaged).first()) == (5, 6, 1, 1, 2, False)
+    assert reconcile.against_log(log.where("kafka_offset < 4"), stored).first().passed
+
+
 def test_the_gates_follow_a_repair_and_its_undoing(lake, either_plan):
     misspelled = {"currency": " inr"}
     deliver(lake, A | misspelled, B, B | misspelled, INVALID | misspelled)

@@ -20,6 +20,8 @@ WITH_EMPTY_INPUT = [
     "redelivery_delays",
     "velocity_threshold_sweep",
     "watermark_delay_sweep",
+    "card_block_backtest",
+    "reconcile_ingestion",
     "reconcile_counts",
     "quality_report",
     "log_to_gold",

@@ -7,7 +7,7 @@ from swipelake.operators.keyed import first_per_key, first_unseen, likely_matche
 from swipelake.operators.messages import assign_positions, encode
 from swipelake.operators.patterns import country_hops
 from swipelake.operators.skew import SALT, HotKeys, fits_broadcast, lookup
-from swipelake.operators.velocity import trailing_velocity
+from swipelake.operators.trailing import trailing_velocity
 from swipelake.plans.catalog import QUERIES
 from swipelake.session import BROADCAST_BYTES, overriding
 from tests.rows import physical_plan, values

@@ -103,6 +103,15 @@ def test_an_alert_adds_up_payments_from_several_runs(spark, tmp_path, lake):
     assert state_rows(query) == 5
 
 
+def test_an_early_alert_comes_with_the_fifth_payment_and_then_rises(spark, tmp_path, out):
+    table = gold.early_alerts_table(spark, out)
+    feed = Feed(gold.start_early_alerts, tmp_path, table=table)
+    for minutes, counts in (([0, 0, 2, 4], []), ([4], [5]), ([2, 60], [6])):
+        query = feed.run(deliveries(spark, *map(sent, minutes)))
+        assert values(table.read(), "txn_count_in_window") == counts
+    assert state_rows(query) == 5
+
+
 def test_an_open_day_waits_for_a_later_run(spark, tmp_path, lake):
     table = lake.gold("daily_summary")
     feed = Feed(gold.start_daily_summary, tmp_path, table=table)

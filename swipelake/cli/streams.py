@@ -1,6 +1,7 @@
 """Commands that run streams. Each resumes from its checkpoint in the lake."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -28,7 +29,12 @@ from swipelake.streaming.claims import CLAIM_MATCH, start_claim_matching
 from swipelake.streaming.clean import start_enriched_cleaning
 from swipelake.streaming.gold import GOLD_JOBS
 from swipelake.streaming.ingest import start_preview
-from swipelake.streaming.merchants import apply_updates, merchant_table, start_merchant_sync
+from swipelake.streaming.merchants import (
+    apply_updates,
+    current_merchants,
+    merchant_table,
+    start_merchant_sync,
+)
 from swipelake.streaming.runner import await_all
 from swipelake.streaming.scoring import SCORE, start_scoring
 
@@ -78,17 +84,24 @@ def run(spark: SparkSession, args: Namespace) -> bool | None:
 
 @commands.add(
     source_option,
-    option("--merchants", required=True, metavar="PATH", help="the merchant list"),
+    option("--merchants", metavar="PATH", help="a merchant list; default: the synced one"),
     lake_options,
     pace_options,
 )
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Clean the log straight into a Silver table with merchant data, under LAKE/enriched."""
     lake = open_lake(spark, args)
+    synced = merchant_table(spark, lake.path("merchants"))
+    if args.merchants:
+        merchants = Table(spark, args.merchants, MERCHANT).read_existing
+    elif synced.exists():
+        merchants = partial(current_merchants, synced)
+    else:
+        raise SystemExit("give --merchants, or run sync-merchants first")
     checkpoint = lake.checkpoint("enriched")
     query = start_enriched_cleaning(
         open_log(spark, args.source).stream(checkpoint),
-        Table(spark, args.merchants, MERCHANT).read_existing(),
+        merchants,
         lake.batch_table("enriched/silver", ENRICHED),
         lake.batch_table("enriched/quarantine", CLEANED),
         checkpoint,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.clock import interval, period_number, period_start
 from swipelake.operators.metrics import window_bounds
+from swipelake.operators.skew import lookup
+from swipelake.sources.scratch import stored
 
 _WINDOWS_PER_BLOCK = 10
 
@@ -78,18 +80,14 @@ def _block_counts(payments: DataFrame, rule: VelocityRule) -> DataFrame:
 
 
 def alerted_payments(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) -> DataFrame:
-    """The payments inside an alert of their card, with `alert_count` and `first_window_start`.
-
-    Alerts are unrolled to the slides that they cover, which turns a range join on the card into
-    an equality join that also spreads a hot card over time.
-    """
+    """The payments inside an alert of their card, with `alert_count` and `first_window_start`."""
     covered = (
         velocity_alerts(payments, rule)
         .withColumn("step", F.explode(rule.steps("window_start", "window_end")))
         .groupBy("card_id", "step")
         .agg(F.count("*").alias("alert_count"), F.min("window_start").alias("first_window_start"))
     )
-    return payments.withColumn("step", rule.step()).join(covered, ["card_id", "step"]).drop("step")
+    return _payments_in(covered, payments, rule)
 
 
 def velocity_episodes(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) -> DataFrame:
@@ -109,11 +107,18 @@ def velocity_episodes(payments: DataFrame, rule: VelocityRule = DEFAULT_RULE) ->
         )
     )
     covered = episodes.withColumn("step", F.explode(rule.steps("episode_start", "episode_end")))
-    per_step = payments.groupBy("card_id", rule.step().alias("step")).agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount")
-    )
     return (
-        per_step.join(covered, ["card_id", "step"])
+        _payments_in(covered, payments.select("card_id", "amount", "kafka_timestamp"), rule)
         .groupBy(*episodes.columns)
-        .agg(F.sum("payments").alias("payment_count"), F.sum("amount").alias("total_amount"))
+        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_amount"))
     )
+
+
+def _payments_in(covered: DataFrame, payments: DataFrame, rule: VelocityRule) -> DataFrame:
+    """Join payments to spans of time that were unrolled to one row per card and `step`.
+
+    That turns a range join on the card into an equality join, which also spreads a hot card over
+    time. Bursts are rare, so the payments seldom have to be shuffled for it.
+    """
+    stepped = payments.withColumn("step", rule.step())
+    return lookup(stepped, stored(covered), "card_id", "step", how="inner").drop("step")

@@ -7,7 +7,7 @@ from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import BatchTable, Table
 from swipelake.streaming import cards
-from swipelake.streaming.replay import in_order, replay
+from swipelake.streaming.replay import in_order, replay, state_sized_for
 
 _ACTIVITY = ("card_id", "amount", "status", "kafka_timestamp")
 
@@ -43,7 +43,8 @@ def card_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         *_ACTIVITY, "transaction_id", "merchant_id", "country", "ingested_at"
     )
     history = in_order(payments, "ingested_at", at_least=3, stateful=True)
-    replay(cards.start_profiles, history, lasting_state=True, table=table)
+    with state_sized_for(payments):
+        replay(cards.start_profiles, history, table=table)
     return table.read()
 
 

@@ -9,7 +9,7 @@ from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Table
 from swipelake.streaming.claims import CLAIM_MATCH, start_claim_matching
-from swipelake.streaming.replay import cut_points, replay, sliced
+from swipelake.streaming.replay import cut_points, replay, sliced, state_sized_for
 
 _ALERTED_SQL = f"""(
     SELECT payment.*, window_start
@@ -208,14 +208,10 @@ def dispute_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = load(spark, data_dir, "silver_payments").select(*disputes.MATCHED_PAYMENT)
     claims = load(spark, data_dir, "disputes")
     cuts = cut_points(payments, "kafka_timestamp", stateful=True)
-    replay(
-        start_claim_matching,
-        sliced(payments, "kafka_timestamp", cuts),
-        sliced(claims, "reported_at", cuts),
-        lasting_state=True,
-        table=matches,
-        flooded=HotKeys.find(claims.dropna(subset="transaction_id"), "transaction_id"),
-    )
+    feeds = (sliced(payments, "kafka_timestamp", cuts), sliced(claims, "reported_at", cuts))
+    flooded = HotKeys.find(claims.dropna(subset="transaction_id"), "transaction_id")
+    with state_sized_for(payments):
+        replay(start_claim_matching, *feeds, table=matches, flooded=flooded)
     return matches.read()
 
 

@@ -12,7 +12,7 @@ from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Batch, Table
 from swipelake.streaming import gold
 from swipelake.streaming.monitors import DELIVERY_COUNT, start_delivery_counts
-from swipelake.streaming.replay import SLICE, in_order, replay, replay_in_runs
+from swipelake.streaming.replay import SLICE, in_order, replay, replay_in_runs, state_sized_for
 
 
 def merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,8 @@ def late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     days = load(spark, data_dir, "bronze_deliveries").select(
         "merchant_id", "kafka_timestamp", period_number("ingested_at", DAY).alias(SLICE)
     )
-    replay_in_runs(start_delivery_counts, days, table=table)
+    with state_sized_for(days):
+        replay_in_runs(start_delivery_counts, days, table=table)
     return table.read()
 
 

@@ -9,6 +9,7 @@ from swipelake.jobs.gate import check_quality, read_layers, run_gate
 from swipelake.lake import Lake
 from swipelake.operators import reconcile
 from swipelake.operators.cleaning import to_bronze
+from swipelake.operators.gold_tables import GOLD_TABLES
 from swipelake.plans import sql
 from swipelake.plans.silver import cleaned_lake
 from swipelake.sources.datasets import load, table_path
@@ -82,8 +83,8 @@ FROM {sql.gold("daily_summary", sql.silver())}
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the layers from Bronze, compare their counts and flag each mismatch."""
     lake = cleaned_lake(spark, table_path(data_dir, "bronze_deliveries"))
-    with short_lived_streams(spark):
-        chain.catch_up_gold(lake, ["merchant_metrics", "daily_summary"])
+    for name in ("merchant_metrics", "daily_summary"):
+        GOLD_TABLES[name].closed(lake.silver.read()).write.parquet(lake.gold(name).path)
     return check_quality(lake)
 
 

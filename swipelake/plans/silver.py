@@ -47,7 +47,7 @@ def silver_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         clean.start_enriched_cleaning,
         in_order(load(spark, data_dir, "payment_messages")),
-        merchants=load(spark, data_dir, "merchants"),
+        merchants=lambda: load(spark, data_dir, "merchants"),
         silver=silver,
         quarantine=lake.quarantine,
     )

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE = {
     STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -58,6 +59,20 @@ def build_session(app_name: str = "swipelake") -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def planned_cores(spark: SparkSession) -> int:
+    """How many tasks will run at once.
+
+    A cluster that allocates executors on demand has few at first, so there the shuffle width
+    also tells how large it is meant to get.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_WIDTH)))
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` inside the block. A stream started there keeps them for its whole life.

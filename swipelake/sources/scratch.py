@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.session import overriding
+from swipelake.session import is_local, overriding
 from swipelake.sources.files import Files
 
 # For files that are read once or twice. Dictionaries would double the time to write them, and
@@ -22,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _local_root().name
 

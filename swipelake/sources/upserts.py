@@ -33,13 +33,16 @@ class KeyedTable:
         self.keys = list(keys)
         self.revisions = BatchTable(spark, path, columns(schema, revision=LONG), partition_by)
 
+    def exists(self) -> bool:
+        return self.revisions.exists()
+
     def read(self) -> DataFrame:
         return self._newest(self.revisions.read())
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows for the keys of `rows`. Other partitions are not read."""
         stored = self.revisions.read()
-        if not self.revisions.exists():
+        if not self.exists():
             return self._newest(stored)
         if partition := self.revisions.partition_by:
             touched = [value for (value,) in rows.select(partition).distinct().collect()]

@@ -1,6 +1,6 @@
 """Cleaning Bronze into Silver and Quarantine as it grows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,21 +26,21 @@ def start_cleaning(
     checkpoint: str,
     trigger: Trigger = NONSTOP,
     rules: Sequence[Rule] = DEFAULT_RULES,
-    merchants: DataFrame | None = None,
+    merchants: Callable[[], DataFrame] | None = None,
     progress: BatchTable | None = None,
 ) -> StreamingQuery:
     """Store each transaction's first valid delivery in Silver, and invalid ones in Quarantine.
 
     One query feeds both tables, so Bronze is read once and the job ends when either write fails.
     Each table takes a batch only once, so a restart between the writes repeats nothing. With
-    `merchants`, Silver rows are enriched. With `progress`, the offsets that both tables have
-    committed are recorded for reconciliation.
+    `merchants`, which reads the list anew for each batch, Silver rows are enriched. With
+    `progress`, the offsets that both tables have committed are recorded for reconciliation.
     """
 
     def store(validated: DataFrame, batch: Batch) -> None:
         with cached(validated):
             new = first_unseen(accepted(validated), silver.read(), PAYMENT_KEY, ARRIVAL)
-            silver.append(new if merchants is None else enrich(new, merchants), batch)
+            silver.append(new if merchants is None else enrich(new, merchants()), batch)
             _append_rejects(validated, quarantine, batch)
             if progress is not None:
                 last_offset = F.max("kafka_offset").alias("last_offset")
@@ -52,7 +52,7 @@ def start_cleaning(
 
 def start_enriched_cleaning(
     messages: DataFrame,
-    merchants: DataFrame,
+    merchants: Callable[[], DataFrame],
     silver: BatchTable,
     quarantine: BatchTable,
     checkpoint: str,

@@ -17,8 +17,10 @@ from swipelake.schemas import TIME
 from swipelake.session import (
     BATCH_ROWS_PER_CORE,
     ROCKSDB_STATE,
+    SHUFFLE_WIDTH,
     STATE_ROWS_PER_CORE,
     overriding,
+    planned_cores,
 )
 from swipelake.sources.files import Files
 from swipelake.sources.scratch import QUICK_PARQUET, scratch_root, temporary_folder
@@ -48,7 +50,7 @@ def cut_points(rows: DataFrame, by: str, at_least: int = 2, stateful: bool = Fal
     """
     spark = rows.sparkSession
     per_core = (STATE_ROWS_PER_CORE if stateful else BATCH_ROWS_PER_CORE).of(spark)
-    slices = max(at_least, math.ceil(rows.count() / per_core / _cores(spark)))
+    slices = max(at_least, math.ceil(rows.count() / per_core / planned_cores(spark)))
     shares = [number / slices for number in range(1, slices)]
     if not shares:
         return []
@@ -80,10 +82,6 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if rows.schema[name].dataType == TIME else F.col(name)
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 class Replay:
     """Sliced `feeds` in a working `folder`, and a stream for each that sees delivered slices."""
 
@@ -133,38 +131,43 @@ def short_lived_streams(spark: SparkSession) -> AbstractContextManager[None]:
     Their state need not be ready for future growth, so it gets one partition per core. Other
     shuffles keep the session's width.
     """
-    width = "spark.sql.shuffle.partitions"
     adaptive_width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     settings = {
-        width: str(_cores(spark)),
-        adaptive_width: spark.conf.get(adaptive_width, None) or spark.conf.get(width),
+        SHUFFLE_WIDTH: str(planned_cores(spark)),
+        adaptive_width: spark.conf.get(adaptive_width, None) or spark.conf.get(SHUFFLE_WIDTH),
     }
     if Files(spark, scratch_root(spark)).is_local():
         settings |= _LOCAL_CHECKPOINTS
     return overriding(spark, settings)
 
 
-@contextmanager
-def replaying(*feeds: DataFrame, lasting_state: bool = False) -> Iterator[Replay]:
-    """A replay to drive by hand. Its slices and its checkpoint are removed afterwards.
+def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Keep the state of streams on disk during the block, unless all of `rows` fit in the heap.
 
-    `lasting_state` is state that piles up from slice to slice. A long history keeps it on disk.
+    This is for state that slicing does not bound: it piles up, or the slices are not ours to size.
     """
+    spark = rows.sparkSession
+    heap_rows = _SLICES_IN_HEAP * STATE_ROWS_PER_CORE.of(spark) * planned_cores(spark)
+    return overriding(spark, ROCKSDB_STATE if rows.count() > heap_rows else {})
+
+
+@contextmanager
+def replaying(*feeds: DataFrame) -> Iterator[Replay]:
+    """A replay to drive by hand. Its slices and its checkpoint are removed afterwards."""
     spark = feeds[0].sparkSession
     with temporary_folder(spark, "replay") as folder:
         history = Replay(folder, feeds)
-        on_disk = lasting_state and len(history.waiting) > _SLICES_IN_HEAP
-        with short_lived_streams(spark), overriding(spark, ROCKSDB_STATE if on_disk else {}):
+        with short_lived_streams(spark):
             yield history
 
 
-def replay(start: Start, *feeds: DataFrame, lasting_state: bool = False, **arguments) -> None:
+def replay(start: Start, *feeds: DataFrame, **arguments) -> None:
     """Run a `start_*` job over sliced `feeds`. It gets a stream for each, and `arguments`.
 
     The job is stopped after the first slice, so a job that cannot resume from its checkpoint
     fails at once. It then runs on to the end.
     """
-    with replaying(*feeds, lasting_state=lasting_state) as history:
+    with replaying(*feeds) as history:
         if history.deliver():
             history.drain(start, **arguments)
         history.follow(start, **arguments)

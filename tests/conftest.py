@@ -11,9 +11,12 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, whose clocks jump on 4 October 2026, to show that neither matters."""
+    """A session far from UTC, whose clocks jump on 4 October 2026, to show that neither matters.
+
+    As on a cluster, a task that fails gets another attempt.
+    """
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")

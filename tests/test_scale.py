@@ -1,5 +1,7 @@
 """What keeps the jobs fit for large data: split hot keys, checked broadcasts, narrow scans."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from swipelake.operators.patterns import country_hops
 from swipelake.operators.skew import SALT, HotKeys, fits_broadcast, lookup
 from swipelake.operators.trailing import trailing_velocity
 from swipelake.plans.catalog import QUERIES
-from swipelake.session import BROADCAST_BYTES, overriding
+from swipelake.session import BROADCAST_BYTES, SHUFFLE_WIDTH, overriding, planned_cores
 from tests.rows import physical_plan, values
 
 ROWS = 90_000
@@ -73,6 +75,13 @@ def test_one_log_partition_is_numbered_by_many_tasks(skewed):
     assert values(log, "kafka_offset") == list(range(ROWS))
 
 
+@pytest.mark.parametrize(("master", "cores"), [("local[2]", 2), ("yarn", 4_000)])
+def test_a_cluster_that_has_yet_to_grow_is_planned_at_its_full_width(master, cores):
+    context = SimpleNamespace(master=master, defaultParallelism=2)
+    session = SimpleNamespace(conf={SHUFFLE_WIDTH: "4000"}, sparkContext=context)
+    assert planned_cores(session) == cores
+
+
 def test_copies_are_thinned_before_the_shuffle(skewed):
     plan = physical_plan(first_per_key(skewed, ["card_id"], ["kafka_timestamp"]))
     assert "row_number(), 1, Partial" in plan

@@ -1,5 +1,7 @@
 """Streams across stops, repeated batches and late rows."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from swipelake.session import STATE_PROVIDER, STATE_ROWS_PER_CORE, overriding
 from swipelake.sources.tables import BatchTable, CarryTable, Table
 from swipelake.streaming import cards, claims, clean, gold, ingest, merchants, monitors
 from swipelake.streaming.progress import log_batch
-from swipelake.streaming.replay import in_order, replay
+from swipelake.streaming.replay import in_order, replay, state_sized_for
 from swipelake.streaming.runner import DRAIN, await_all, running, start_appending, start_batches
 from tests.rows import (
     Feed,
@@ -61,6 +63,20 @@ def test_cleaning_ends_when_either_output_fails(spark, tmp_path, lake, broken):
         Feed(clean.start_cleaning, tmp_path, **tables).run(deliveries(spark, {}, {"amount": 0.0}))
 
 
+def test_enrichment_follows_the_merchant_list_as_it_changes(spark, tmp_path, lake, out):
+    listed = merchants.merchant_table(spark, out)
+    silver = lake.batch_table("enriched", schemas.ENRICHED)
+    tables = {"silver": silver, "quarantine": lake.quarantine}
+    current = partial(merchants.current_merchants, listed)
+    feed = Feed(clean.start_enriched_cleaning, tmp_path, merchants=current, **tables)
+    for number, category in enumerate(["old", "new"]):
+        update = {"update_id": number, "merchant_id": "shop", "changed_at": at()}
+        update |= {"change_type": "upsert", "category": category}
+        merchants.apply_updates(listed, frame(spark, schemas.MERCHANT_UPDATE, [update]))
+        feed.run(messages(spark, payload(transaction_id=str(number)), first_offset=number))
+    assert values(silver.read(), "transaction_id", "category") == [("0", "old"), ("1", "new")]
+
+
 def test_a_batch_without_rejects_writes_nothing(spark, tmp_path, lake):
     feed = Feed(clean.start_quarantine, tmp_path, table=lake.quarantine)
     feed.run(deliveries(spark, {}))
@@ -256,7 +272,8 @@ def test_a_long_replay_keeps_lasting_state_on_disk(spark, out):
     table = cards.profile_table(spark, out)
     with overriding(spark, {STATE_ROWS_PER_CORE.key: "1"}):
         history = in_order(deliveries(spark, *map(sent, range(20))), stateful=True)
-    replay(start, history, lasting_state=True, table=table)
+        with state_sized_for(history):
+            replay(start, history, table=table)
     assert providers == {"RocksDBStateStoreProvider"}
     assert values(table.read(), "payment_count") == [20]
 

@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def test_a_failed_write_shows_nothing(spark, table, write):
     assert data_files(table.path) == before
 
 
+def test_a_task_that_dies_halfway_and_is_retried_leaves_no_extra_rows(spark, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost for the test")
+
+    table.append(spark.range(100, numPartitions=2).mapInArrow(die_once, NUMBERS))
+    assert values(table.read(), "id") == list(range(100))
+
+
 def test_files_left_by_a_killed_writer_are_ignored(spark, table):
     table.append(spark.range(2))
     spark.range(5).write.parquet(f"{table.path}/_staging-killed")

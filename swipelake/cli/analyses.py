@@ -66,6 +66,7 @@ ANALYSES = {
     "card-blocks": (backtests.card_blocks, "silver", "disputes"),
     "leaks": (disputes.compromise_points, "silver", "disputes"),
     "dispute-rates": (disputes.dispute_rates, "silver", "disputes", "merchants"),
+    "claim-delays": (disputes.claim_delays, "silver", "disputes"),
     "settlement": (revenue.settlement, "silver", "disputes"),
     "decline-recovery": (revenue.decline_recovery, "silver"),
     "subtotals": (summaries.subtotals, "silver"),

@@ -141,8 +141,9 @@ def fault_drill(
         ),
     )
     figures = ("payments", *_LAYER_ROWS)
+    place = F.coalesce(F.max("place").cast("int"), F.lit(FAULTS.index("clean") + 1))
     traced = sightings.groupBy("transaction_id").agg(
-        F.coalesce(F.element_at(faults, F.max("place").cast("int")), F.lit("clean")).alias("fault"),
+        F.element_at(faults, place).alias("fault"),
         *(F.count(figure).alias(figure) for figure in figures),
     )
     every_fault = lake.spark.range(1).select(F.explode(faults).alias("fault"))

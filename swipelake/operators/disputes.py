@@ -1,13 +1,15 @@
 """Cardholders' claims, set against the payments that they name."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import shifted
+from swipelake.functions.clock import DAY, seconds_between, shifted
 from swipelake.functions.measures import sum_or_zero
 from swipelake.operators.skew import HotKeys, lookup
+from swipelake.operators.sweeps import sweep
 from swipelake.sources.scratch import stored
 
 CLAIM_PERIOD = timedelta(days=14)
@@ -83,6 +85,43 @@ def dispute_rates(payments: DataFrame, disputes: DataFrame, merchants: DataFrame
     return listed.select("merchant_id", "category", *counts.columns[1:])
 
 
+def claim_delays(
+    payments: DataFrame, disputes: DataFrame, periods_days: Sequence[int] = (1, 3, 7, 14, 30, 60)
+) -> DataFrame:
+    """How many disputed payments each claim period would cover, going by their first claim.
+
+    A claim that seems to precede its payment is covered by no period, and is not counted.
+    """
+    claims = disputes.dropna(subset="transaction_id").select("transaction_id", "reported_at")
+    sales = payments.select("transaction_id", "amount", "kafka_timestamp")
+    delay = seconds_between("kafka_timestamp", "reported_at") / DAY.total_seconds()
+    disputed = (
+        HotKeys.find(claims, "transaction_id")
+        .join(claims.distinct(), sales, "inner")
+        .where(delay >= 0)
+        .groupBy("transaction_id", "amount")
+        .agg(F.min(delay).alias("days"))
+    )
+
+    def figures(period: int) -> dict[str, Column]:
+        covered = F.col("days") <= period
+        return {
+            "covered": F.count_if(covered),
+            "missed": F.count_if(~covered),
+            "missed_amount": sum_or_zero(F.when(~covered, F.col("amount"))),
+        }
+
+    return sweep(disputed, "period_days", periods_days, figures)
+
+
+def _in_claim_period(period: timedelta) -> Column:
+    """Whether a claim was reported within `period` of its payment, both ends included."""
+    paid_at = F.col("kafka_timestamp")
+    # In seconds, since an interval of days would follow the session zone's daylight saving.
+    deadline = paid_at + F.make_interval(secs=F.lit(period.total_seconds()))
+    return F.col("reported_at").between(paid_at, deadline)
+
+
 def match_claims(
     payments: DataFrame,
     claims: DataFrame,
@@ -95,11 +134,8 @@ def match_claims(
     claims on a `flooded` transaction id are shared among several tasks.
     """
     flooded = flooded or HotKeys(["transaction_id"], {})
-    paid_at = F.col("kafka_timestamp")
-    # In seconds, since an interval of days would follow the session zone's daylight saving.
-    deadline = paid_at + F.make_interval(secs=F.lit(period.total_seconds()))
     return (
         flooded.join(claims, payments.select(*MATCHED_PAYMENT), "inner")
-        .where(F.col("reported_at").between(paid_at, deadline))
+        .where(_in_claim_period(period))
         .select("dispute_id", *MATCHED_PAYMENT, "reported_at", "reason")
     )

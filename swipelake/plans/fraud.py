@@ -202,6 +202,26 @@ FROM counts
 """
 
 
+def claim_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late claims come, to choose how long the matching must remember payments."""
+    payments = load(spark, data_dir, "silver_payments")
+    return disputes.claim_delays(payments, load(spark, data_dir, "disputes"))
+
+
+CLAIM_DELAYS_SQL = f"""
+WITH disputed AS (
+    SELECT amount, min({sql.seconds_between("kafka_timestamp", "reported_at")}) / 86400 AS waited
+    FROM silver_payments JOIN disputes USING (transaction_id)
+    WHERE reported_at >= kafka_timestamp GROUP BY transaction_id, amount
+)
+SELECT period_days, count(*) FILTER (waited <= period_days) AS covered,
+    count(*) FILTER (waited > period_days) AS missed,
+    coalesce(sum(amount) FILTER (waited > period_days), 0) AS missed_amount
+FROM (SELECT unnest([1, 3, 7, 14, 30, 60]) AS period_days) LEFT JOIN disputed ON true
+GROUP BY ALL
+"""
+
+
 def dispute_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match claims to payments within fourteen days, as two streams that advance together."""
     matches = Table(spark, new_folder(spark, "matches"), CLAIM_MATCH)

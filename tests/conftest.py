@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", 2_000)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,8 +1,10 @@
 """The commands, run in turn on one lake of made-up traffic."""
 
 import inspect
+import re
 import time
 from datetime import timedelta
+from pathlib import Path
 from threading import Thread
 
 import pytest
@@ -13,6 +15,7 @@ from swipelake.cli.analyses import ANALYSES, AUDITS
 from swipelake.jobs import chain
 from swipelake.jobs.followers import FOLLOWERS, read_follower
 from swipelake.lake import GOLD_SCHEMAS, Lake
+from swipelake.plans.catalog import QUERIES
 from swipelake.sources.datasets import load, table_path
 from swipelake.sources.message_log import FolderLog
 from swipelake.streaming.replay import short_lived_streams
@@ -20,6 +23,7 @@ from swipelake.streaming.runner import every
 from tests.rows import deliveries, values
 
 PAYMENTS = 3_000
+QUERY_GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 def run(*words) -> int:
@@ -178,3 +182,8 @@ def test_the_live_chain_takes_up_new_messages(spark, tmp_path):
         for query in spark.streams.active:
             query.stop()
         live.join()
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|.*\|.*\|$", QUERY_GUIDE.read_text(), re.MULTILINE)
+    assert listed == list(QUERIES)

@@ -28,7 +28,9 @@ def lateness_profile(payments: DataFrame, percents: Sequence[int] = (50, 95, 99)
     delay, count = F.col("delay"), F.col("count")
     known = F.when(delay.isNotNull(), count)
     block = floor_div(F.zeroifnull(delay), _DELAY_BLOCK_SECONDS)
-    ranked = over_earlier(histogram, ["channel"], [delay], block, below=(F.sum, known))
+    ranked = over_earlier(
+        histogram, ["channel"], [delay], block, bounded=True, below=(F.sum, known)
+    )
 
     # The channel may be null, and a struct of it still joins.
     ranked = ranked.withColumn("group", F.struct("channel"))

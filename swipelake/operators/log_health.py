@@ -39,6 +39,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
         ["kafka_partition"],
         ["first"],
         floor_div(F.col("first"), WORD_BITS * OFFSET_BLOCK),
+        bounded=True,
         reached=(F.max, F.col("last")),
     )
     gaps = runs.select(
@@ -76,6 +77,7 @@ def card_order_audit(bronze: DataFrame) -> DataFrame:
         HotKeys.find(rows, "card_id", "kafka_partition"),
         ["kafka_offset"],
         floor_div(F.col("kafka_offset"), OFFSET_BLOCK),
+        bounded=True,
         latest=(F.max, F.col("kafka_timestamp")),
     )
     cards = deliveries.groupBy("card_id").agg(
@@ -97,6 +99,7 @@ def ingestion_batches(rows: DataFrame) -> DataFrame:
         [],
         ["ingested_at"],
         period_number("ingested_at", HOUR),
+        bounded=True,
         previous_at=(F.max, F.col("ingested_at")),
         seen_until=(F.max, F.col("seen_until")),
     )

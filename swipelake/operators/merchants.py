@@ -62,6 +62,7 @@ def merchant_history(merchants: DataFrame, updates: DataFrame) -> DataFrame:
         hot,
         [F.asc_nulls_first("changed_at")],
         _block("changed_at"),
+        bounded=True,
         previous=(F.max, F.struct("changed_at", "state")),
     )
     turns = with_previous.where(~F.col("state").eqNullSafe(F.col("previous.state")))
@@ -70,6 +71,7 @@ def merchant_history(merchants: DataFrame, updates: DataFrame) -> DataFrame:
         hot,
         [F.desc_nulls_last("changed_at")],
         -_block("changed_at"),
+        bounded=True,
         valid_to=(F.min, F.col("changed_at")),
     )
     return periods.where(F.col("state").isNotNull()).select(

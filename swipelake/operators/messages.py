@@ -83,6 +83,7 @@ def key_sequences(log: DataFrame) -> DataFrame:
         HotKeys.find(messages, "message_key"),
         ["log_offset", "log_partition"],
         floor_div(F.col("log_offset"), OFFSET_BLOCK),
+        bounded=True,
         key_sequence=(F.sum, F.lit(1)),
     )
     return counted.withColumn("key_sequence", F.coalesce("key_sequence", F.lit(0)) + 1)

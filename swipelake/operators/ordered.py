@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import MINUTE, period_number, shifted
-from swipelake.operators.skew import WAYS, HotKeys
+from swipelake.operators.skew import WAYS, HotKeys, content_hash
+from swipelake.session import planned_cores
+from swipelake.sources.scratch import stored
 
 _BLOCK = "_block"
+_PART = "_part"
 _CARRIED = "_carried"
+_PARTS_PER_CORE = 2
 
 PAYMENT_ORDER = ("kafka_timestamp", "transaction_id")
 
@@ -25,6 +29,7 @@ def over_earlier(
     keys: Sequence[str] | HotKeys,
     order: Sequence[Column | str],
     block: Column,
+    bounded: bool = False,
     **aggregates: tuple[Callable[[str], Column], Column],
 ) -> DataFrame:
     """Give each row aggregates over all rows of its key that come before it in `order`.
@@ -35,7 +40,8 @@ def over_earlier(
     A key's rows are cut into blocks by `block`, a non-null number that never falls along `order`.
     Each block is scanned on its own, starting from one carried row that sums up the blocks
     before it; only these summaries meet in one task. If `keys` is a `HotKeys`, ordinary keys are
-    left in one piece and need no summaries.
+    left in one piece and need no summaries. Crowded blocks are looked for and cut further, unless
+    their size is `bounded`, as that of a range of distinct offsets is.
     """
     rows = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
 
@@ -48,22 +54,22 @@ def over_earlier(
         hot, keys = keys, keys.keys
         if not hot:
             return rows.withColumns(running(keys, *order))
-        cut = hot.only(rows).withColumn(_BLOCK, block)
-        rows = hot.mark(rows).withColumn(_BLOCK, F.when(F.col(WAYS).isNotNull(), block)).drop(WAYS)
-    else:
-        cut = rows = rows.withColumn(_BLOCK, block)
+        rows, block = hot.mark(rows), F.when(F.col(WAYS).isNotNull(), block)
+    rows = rows.withColumn(_BLOCK, block).drop(WAYS)
+    rows = _uncut(rows) if bounded else _cut_crowded(rows, keys, order)
 
     carried = (
-        cut.groupBy(*keys, _BLOCK)
+        rows.dropna(how="all", subset=[_BLOCK, _PART])
+        .groupBy(*keys, _BLOCK, _PART)
         .agg(*(function(name).alias(name) for name, (function, _) in aggregates.items()))
-        .withColumns({**running(keys, _BLOCK), _CARRIED: F.lit(True)})
+        .withColumns({**running(keys, _BLOCK, _PART), _CARRIED: F.lit(True)})
     )
     return (
         rows.withColumn(_CARRIED, F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumns(running([*keys, _BLOCK], F.desc(_CARRIED), *order))
+        .withColumns(running([*keys, _BLOCK, _PART], F.desc(_CARRIED), *order))
         .where(~F.col(_CARRIED))
-        .drop(_BLOCK, _CARRIED)
+        .drop(_BLOCK, _PART, _CARRIED)
     )
 
 
@@ -73,25 +79,63 @@ def with_recent(
     within: timedelta,
     value: Column,
     names: Sequence[str],
+    workspace: str | None = None,
 ) -> DataFrame:
     """Add the `value` of each payment's direct predecessors, nearest first, as columns `names`.
 
     A predecessor more than `within` earlier gives null. So time can be cut into blocks that are
     handled apart, in a single shuffle: the payments near a block's end are also lent to the next.
+    Where a crowded block is cut into parts, each lends its last few payments likewise. The parts
+    are kept in scratch space, or in the folder `workspace`, which must outlive the result.
     """
     time = F.col("kafka_timestamp")
     block_length = 4 * within
     own_block = period_number(time, block_length)
     blocks = F.sequence(own_block, period_number(shifted(time, within), block_length))
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*PAYMENT_ORDER)
+    rows = payments.withColumn(_BLOCK, F.explode(blocks))
+    rows = _cut_crowded(rows, keys, PAYMENT_ORDER, workspace)
+
+    part, depth = F.col(_PART), len(names)
+    together = Window.partitionBy(*keys, _BLOCK, _PART)
+    tails = (
+        rows.where(part.isNotNull())
+        .withColumn("_age", F.row_number().over(together.orderBy(*map(F.desc, PAYMENT_ORDER))))
+        .where(F.col("_age") <= depth)
+        .withColumn(_PART, F.explode(F.sequence(part + 1, part + depth)))
+    )
 
     def predecessor(steps: int) -> Column:
-        in_reach = F.lag(time, steps).over(in_block) >= shifted(time, -within)
-        return F.when(in_reach, F.lag(value, steps).over(in_block))
+        in_order = together.orderBy(*PAYMENT_ORDER)
+        in_reach = F.lag(time, steps).over(in_order) >= shifted(time, -within)
+        return F.when(in_reach, F.lag(value, steps).over(in_order))
 
     return (
-        payments.withColumn(_BLOCK, F.explode(blocks))
+        rows.unionByName(tails, allowMissingColumns=True)
         .withColumns({name: predecessor(steps) for steps, name in enumerate(names, start=1)})
-        .where(F.col(_BLOCK) == own_block)
-        .drop(_BLOCK)
+        .where((F.col(_BLOCK) == own_block) & F.col("_age").isNull())
+        .drop(_BLOCK, _PART, "_age")
     )
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PART, F.lit(None).cast("int"))
+
+
+def _cut_crowded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    workspace: str | None = None,
+) -> DataFrame:
+    """Add `_PART`: consecutive ranges of `order` in a block that would hold up the job, else null.
+
+    No block of time is short enough for a flood at one instant. Spark finds the ranges by
+    sampling, so they are stored, or two readings of the rows could disagree about them.
+    """
+    parts = _PARTS_PER_CORE * planned_cores(rows.sparkSession)
+    crowded = HotKeys.find(rows, *keys, _BLOCK, min_share=1 / parts)
+    if not crowded:
+        return _uncut(rows)
+    ranges = crowded.only(rows).repartitionByRange(parts, *keys, _BLOCK, *order, content_hash(rows))
+    cut = stored(ranges.withColumn(_PART, F.spark_partition_id()), workspace)
+    return _uncut(crowded.without(rows)).unionByName(cut)

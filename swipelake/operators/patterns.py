@@ -53,11 +53,14 @@ def country_hops(payments: DataFrame, within: timedelta = HOUR) -> DataFrame:
 
 
 def card_testing(
-    payments: DataFrame, declines: int = TESTING_DECLINES, within: timedelta = TESTING_SPAN
+    payments: DataFrame,
+    declines: int = TESTING_DECLINES,
+    within: timedelta = TESTING_SPAN,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Approvals straight after `declines` declines in `within`, with `first_decline_at` added."""
     names = [f"_declined_{steps}" for steps in range(1, declines)] + ["first_decline_at"]
     declined_at = F.when(is_declined(), F.col("kafka_timestamp"))
-    runs = with_recent(payments, ["card_id"], within, declined_at, names)
+    runs = with_recent(payments, ["card_id"], within, declined_at, names, workspace)
     all_declined = reduce(and_, (F.col(name).isNotNull() for name in names))
     return runs.where(is_approved() & all_declined).drop(*names[:-1])

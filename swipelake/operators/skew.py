@@ -36,19 +36,30 @@ class HotKeys:
     ways_by_hash: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Estimate the rows of each key from a sample of the key columns."""
+    def find(cls, rows: DataFrame, *keys: str, min_share: float = 0) -> "HotKeys":
+        """Estimate the rows of each key from a sample of the key columns.
+
+        With `min_share`, a key is hot only if it also holds that share of all rows.
+        """
         fair_share = HOT_KEY_ROWS.of(rows.sparkSession)
         fraction = min(1.0, _EVIDENCE / fair_share)
         sample = rows.select(*keys).sample(fraction, seed=0)
-        shares = (F.count("*") / (fraction * fair_share)).alias("shares")
-        hot = sample.groupBy(F.xxhash64(*keys)).agg(shares).where(F.col("shares") > 1)
-        busiest = hot.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS).collect()
+        ways = (F.count("*") / (fraction * fair_share)).alias("ways")
+        sizes = sample.groupBy(F.xxhash64(*keys)).agg(ways)
+        hot = sizes.where(F.col("ways") > 1)
+        if min_share:
+            hot = hot.where(F.col("ways") > min_share * sizes.agg(F.sum("ways")).scalar())
+        busiest = hot.orderBy(F.desc("ways")).limit(MAX_HOT_KEYS).collect()
         return cls(keys, {key: min(math.ceil(n), MAX_WAYS) for key, n in busiest})
 
     def __bool__(self) -> bool:
         return bool(self.ways_by_hash)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the list had room for every hot key."""
+        return len(self.ways_by_hash) < MAX_HOT_KEYS
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add column `WAYS`, which is null for ordinary keys."""
         return self._match(rows, "left") if self else rows.withColumn(WAYS, F.lit(None).cast("int"))
@@ -60,13 +71,8 @@ class HotKeys:
         return self._match(rows, "left_anti")
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Add column `SALT`, which scatters a hot key's rows by their content.
-
-        A task that is run again must send each row the same way. So floating-point columns play
-        no part: the last digits of a sum depend on the order in which it was added up.
-        """
-        exact = [column.name for column in rows.schema if isinstance(column.dataType, _EXACT)]
-        salt = F.pmod(F.hash(*exact), F.coalesce(WAYS, F.lit(1)))
+        """Add column `SALT`, which scatters a hot key's rows by their content."""
+        salt = F.pmod(content_hash(rows), F.coalesce(WAYS, F.lit(1)))
         return self.mark(rows).withColumn(SALT, salt).drop(WAYS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -94,6 +100,14 @@ class HotKeys:
         return rows.withColumn(_HASH, F.xxhash64(*self.keys)).join(hot, _HASH, how).drop(_HASH)
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash for scattering `rows` that is the same when a lost task is run again.
+
+    Floating-point columns play no part: the last digits of a sum depend on the order of its terms.
+    """
+    return F.hash(*(column.name for column in rows.schema if isinstance(column.dataType, _EXACT)))
+
+
 class Size(NamedTuple):
     rows: int
     bytes: int

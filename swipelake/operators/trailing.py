@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import DAY, SECOND, micros, period_number
+from swipelake.functions.clock import DAY, SECOND, floor_div, micros
 from swipelake.operators.skew import HotKeys
 
 _SHORT_SPAN = timedelta(minutes=5)
@@ -18,8 +18,10 @@ def trailing_velocity(payments: DataFrame) -> DataFrame:
     """
     hot = HotKeys.find(payments, "card_id")
     timed = payments.withColumn("_time", F.unix_micros("kafka_timestamp"))
-    if hot:
-        trailing = _trail_whole(hot.without(timed)).unionByName(_trail_in_blocks(hot.only(timed)))
+    if not hot.is_complete:
+        trailing = _trail_hot(timed)
+    elif hot:
+        trailing = _trail_whole(hot.without(timed)).unionByName(_trail_hot(hot.only(timed)))
     else:
         trailing = _trail_whole(timed)
     gap = (F.col("_time") - F.col("_previous")) / micros(SECOND)
@@ -40,55 +42,67 @@ def _trail_whole(timed: DataFrame) -> DataFrame:
     )
 
 
-def _trail_in_blocks(timed: DataFrame) -> DataFrame:
+def _trail_hot(timed: DataFrame) -> DataFrame:
+    """Simultaneous payments get equal figures, so these are worked out once for each instant."""
+    instant = ("card_id", "_time")
+    totals = timed.groupBy(*instant).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    return HotKeys.find(timed, *instant).join(timed, _trail_in_blocks(totals))
+
+
+def _trail_in_blocks(instants: DataFrame) -> DataFrame:
     """The same figures in linear time, with each five minutes of a card handled on its own.
 
-    A payment's last day is the head of its own block, the whole blocks before that, and the tail
+    An instant's last day is the head of its own block, the whole blocks before that, and the tail
     of the block one day earlier. Its last five minutes are that head and the tail of the previous
     block. So each block gets one row that sums up the whole blocks, and borrows the rows of the
     two blocks whose tails it needs. Nothing is subtracted, which keeps sums accurate and lets a
     NaN expire.
     """
     blocks_per_day = DAY // _SHORT_SPAN
-    own = timed.withColumns(
+    own = instants.withColumns(
         {
-            "_block": period_number("kafka_timestamp", _SHORT_SPAN),
-            "_place": F.pmod("_time", micros(_SHORT_SPAN)),
-            "_count": F.lit(1),
-            "_own": F.lit(True),
+            "block": floor_div(F.col("_time"), micros(_SHORT_SPAN)),
+            "place": F.pmod("_time", micros(_SHORT_SPAN)),
+            "own": F.lit(True),
         }
     )
 
-    by_block = Window.partitionBy("card_id").orderBy("_block")
+    by_block = Window.partitionBy("card_id").orderBy("block")
     whole_blocks = by_block.rangeBetween(1 - blocks_per_day, -1)
-    summaries = own.groupBy("card_id", "_block").agg(
-        F.lit(-1).alias("_place"),
-        F.sum(F.count("*")).over(whole_blocks).alias("_count"),
+    summaries = own.groupBy("card_id", "block").agg(
+        F.lit(-1).alias("place"),
+        F.sum(F.sum("n")).over(whole_blocks).alias("n"),
         F.sum(F.sum("amount")).over(whole_blocks).alias("amount"),
         F.lag(F.max("_time")).over(by_block).alias("_time"),
     )
-    borrowed = own.withColumn("_age", F.explode(F.lit([1, blocks_per_day]))).select(
+    age = F.col("age")
+    borrowed = own.withColumn("age", F.explode(F.lit([1, blocks_per_day]))).select(
         "card_id",
-        (F.col("_block") + F.col("_age")).alias("_block"),
-        "_place",
-        "_age",
-        F.when(F.col("_age") > 1, F.col("amount")).alias("_old_amount"),
+        (F.col("block") + age).alias("block"),
+        "place",
+        F.when(age == 1, F.col("n")).alias("recent_n"),
+        F.when(age > 1, F.col("n")).alias("old_n"),
+        F.when(age > 1, F.col("amount")).alias("old_amount"),
     )
 
-    block = Window.partitionBy("card_id", "_block")
-    head = block.orderBy("_place").rangeBetween(Window.unboundedPreceding, 0)
-    before = block.orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
-    tail = block.orderBy(F.desc("_place")).rangeBetween(Window.unboundedPreceding, -1)
+    block = Window.partitionBy("card_id", "block")
+    head = block.orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    before = block.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    tail = block.orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+
+    def span_sum(of_head: Column | str, of_tail: str) -> Column:
+        return F.sum(of_head).over(head) + F.zeroifnull(F.sum(of_tail).over(tail))
+
     figures = {
-        "count_5m": F.count("_own").over(head) + F.count_if(F.col("_age") == 1).over(tail),
-        "count_24h": F.sum("_count").over(head) + F.count_if(F.col("_age") > 1).over(tail),
-        "amount_24h": F.sum("amount").over(head) + F.zeroifnull(F.sum("_old_amount").over(tail)),
+        "count_5m": span_sum(F.when(F.col("own"), F.col("n")), "recent_n"),
+        "count_24h": span_sum("n", "old_n"),
+        "amount_24h": span_sum("amount", "old_amount"),
         "_previous": F.max("_time").over(before),
     }
     return (
         own.unionByName(summaries, allowMissingColumns=True)
         .unionByName(borrowed, allowMissingColumns=True)
         .withColumns(figures)
-        .where("_own")
-        .select(*timed.columns, *figures)
+        .where("own")
+        .select("card_id", "_time", *figures)
     )

@@ -121,11 +121,11 @@ def start_card_testing(
     newest_first = Window.partitionBy("card_id").orderBy(*map(F.desc, PAYMENT_ORDER))
 
     def detect(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived):
+        with cached(arrived), recent.files.temporary(f"{checkpoint}/work-") as workspace:
             known = arrived.withColumn("is_new", F.lit(True)).unionByName(
                 recent.read(), allowMissingColumns=True
             )
-            table.append(card_testing(known).where("is_new"), batch)
+            table.append(card_testing(known, workspace=workspace).where("is_new"), batch)
             horizon = closing_time(known, TESTING_SPAN + WATERMARK_DELAY)
             tails = (
                 known.where(F.col("kafka_timestamp") >= horizon)

@@ -44,6 +44,15 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def flooded_tables() -> dict[str, list[dict]]:
+    """Like `tables`, with a third of the payments on one card and merchant at a single instant."""
+    contents = tables()
+    instant = EVENINGS[2] + timedelta(minutes=10)
+    for payment in contents["silver_payments"][::3]:
+        payment |= {"card_id": CARDS[0], "merchant_id": MERCHANTS[0], "kafka_timestamp": instant}
+    return contents
+
+
 def write_folder(folder: Path, contents: dict[str, list[dict]]) -> str:
     for name, schema in TABLES.items():
         pq.write_table(arrow_table(schema, contents.get(name, [])), table_path(str(folder), name))

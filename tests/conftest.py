@@ -48,6 +48,11 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def flooded_dir(tmp_path_factory):
+    return awkward.write_folder(tmp_path_factory.mktemp("flooded"), awkward.flooded_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), {})

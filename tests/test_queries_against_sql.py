@@ -28,6 +28,15 @@ WITH_EMPTY_INPUT = [
     "fraud_rings",
     "fraud_risk_propagation",
 ]
+# The queries that work through a key's payments in time order.
+IN_TIME_ORDER = [
+    "trailing_velocity",
+    "double_charges",
+    "country_hops",
+    "decline_recovery",
+    "merchant_enrich_as_of",
+    "card_testing_stream",
+]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -40,6 +49,11 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
 
 
+@pytest.mark.parametrize("name", IN_TIME_ORDER)
+def test_query_matches_its_sql_in_a_flood(spark, flooded_dir, cluster_plans, name):
+    assert_matches_sql(QUERIES[name](spark, flooded_dir), STATEMENTS[name], flooded_dir)
+
+
 def test_ingestion_keeps_every_message(spark, data_dir):
     bronze = ingestion.bronze_ingest_stream(spark, data_dir)
     assert bronze.where("ingested_at IS NULL").isEmpty()

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from swipelake.operators.keyed import first_per_key, first_unseen, likely_matches
-from swipelake.operators.messages import assign_positions, encode
-from swipelake.operators.patterns import country_hops
+from swipelake.operators.messages import assign_positions, encode, payload_id
+from swipelake.operators.patterns import country_hops, double_charges
 from swipelake.operators.skew import SALT, HotKeys, fits_broadcast, lookup
 from swipelake.operators.trailing import trailing_velocity
 from swipelake.plans.catalog import QUERIES
+from swipelake.plans.fraud import TRAILING_VELOCITY_SQL
 from swipelake.session import BROADCAST_BYTES, SHUFFLE_WIDTH, overriding, planned_cores
+from tests.comparing import assert_matches_sql
 from tests.rows import physical_plan, values
 
 ROWS = 90_000
@@ -60,6 +62,20 @@ def test_a_lookup_spreads_a_hot_key(skewed):
     assert max(sizes) < ROWS / 6
 
 
+def in_one_instant(payments):
+    time = F.when(F.col("card_id") == "hot", F.timestamp_seconds(F.lit(0)))
+    return payments.withColumn("kafka_timestamp", F.coalesce(time, "kafka_timestamp"))
+
+
+def test_ordered_work_spreads_a_flood_at_one_instant(skewed):
+    flooded = in_one_instant(skewed).withColumn("merchant_id", F.lit("shop"))
+    assert max(rows_per_task(trailing_velocity(flooded), "count_24h")) < ROWS / 6
+    assert max(rows_per_task(country_hops(flooded), "gap_seconds")) < ROWS / 6
+    repeats = rows_per_task(double_charges(flooded.withColumn("status", F.lit("APPROVED"))))
+    assert sum(repeats) == ROWS // 3 - 1
+    assert max(repeats) < ROWS / 6
+
+
 def test_ordered_work_spreads_a_hot_key(skewed):
     assert max(rows_per_task(trailing_velocity(skewed), "count_24h")) < ROWS / 10
     hops = rows_per_task(country_hops(skewed), "gap_seconds")
@@ -67,6 +83,14 @@ def test_ordered_work_spreads_a_hot_key(skewed):
     assert max(hops) < sum(hops) / 8
 
 
+def test_more_hot_cards_than_the_list_holds_give_the_same_figures(
+    spark, awkward_dir, cluster_plans, monkeypatch
+):
+    monkeypatch.setattr("swipelake.operators.skew.MAX_HOT_KEYS", 2)
+    figures = QUERIES["trailing_velocity"](spark, awkward_dir)
+    assert_matches_sql(figures, TRAILING_VELOCITY_SQL, awkward_dir)
+
+
 def test_one_log_partition_is_numbered_by_many_tasks(skewed):
     blank = dict.fromkeys(["schema_version", "merchant_id", "currency", "status", "event_time"])
     outgoing = encode(skewed.withColumns({name: F.lit("") for name in blank}))
@@ -74,6 +98,11 @@ def test_one_log_partition_is_numbered_by_many_tasks(skewed):
     assert max(rows_per_task(log, "kafka_offset")) < ROWS / 10
     assert values(log, "kafka_offset") == list(range(ROWS))
 
+    at_once = assign_positions(outgoing.withColumn("sent_at", F.timestamp_seconds(F.lit(0))), 1)
+    assert max(rows_per_task(at_once, "kafka_offset")) < ROWS / 2
+    numbered = values(at_once.withColumn("id", payload_id()), "kafka_offset", "id")
+    assert numbered == list(enumerate(sorted(map(str, range(ROWS)))))
+
 
 @pytest.mark.parametrize(("master", "cores"), [("local[2]", 2), ("yarn", 4_000)])
 def test_a_cluster_that_has_yet_to_grow_is_planned_at_its_full_width(master, cores):

@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from swipelake.schemas import LONG, TEXT, columns
+from swipelake.schemas import LONG, MESSAGE, TEXT, columns
 from swipelake.sources.files import Files
 from swipelake.sources.message_log import FolderLog, KafkaLog, open_log
 from swipelake.sources.scratch import scratch_root, stored, temporary_folder
@@ -153,3 +154,23 @@ def test_an_address_names_a_topic_or_a_folder(spark):
     topic = open_log(spark, "kafka://one:9092,two:9092/payments?maxOffsetsPerTrigger=10")
     assert topic == KafkaLog(spark, "one:9092,two:9092", "payments", {"maxOffsetsPerTrigger": "10"})
     assert isinstance(open_log(spark, "/archive/payments"), FolderLog)
+
+
+def test_a_topic_is_followed_from_its_start_as_messages(spark):
+    # Stands in for the connector, and gives one made-up record in its shape.
+    record = spark.sql(
+        "SELECT x'6b' AS key, x'7b7d' AS value, 'payments' AS topic, 2 AS partition,"
+        " 9L AS offset, timestamp_seconds(0) AS timestamp, 0 AS timestampType"
+    )
+    reader = Mock(**{"load.return_value": record})
+    reader.format.return_value = reader.options.return_value = reader
+    log = open_log(SimpleNamespace(readStream=reader), "kafka://one:9092/payments")
+
+    messages = log.stream("unused")
+    assert messages.schema.simpleString() == MESSAGE.simpleString()
+    assert values(messages, "kafka_value", "kafka_partition", "kafka_offset") == [(b"{}", 2, 9)]
+    assert {k: v for call in reader.options.call_args_list for k, v in call.kwargs.items()} == {
+        "subscribe": "payments",
+        "startingOffsets": "earliest",
+        "kafka.bootstrap.servers": "one:9092",
+    }

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from swipelake.functions.clock import MINUTE
 from swipelake.lake import LAYERS, Lake
+from swipelake.operators.metrics import WATERMARK_DELAY
 from swipelake.streaming.runner import DRAIN, Trigger, every
 
 Options = Callable[[ArgumentParser], object]
@@ -57,6 +59,13 @@ def lake_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("lake")
     group.add_argument("--lake", required=True, metavar="PATH", help="holds tables and checkpoints")
     group.add_argument("--delta", action="store_true", help="keep the layers in Delta Lake")
+    group.add_argument(
+        "--delay",
+        type=float,
+        default=WATERMARK_DELAY / MINUTE,
+        metavar="MINUTES",
+        help="how long Gold waits for late payments; give every command the same",
+    )
     for name in _MOVABLE:
         flag = "--" + name.replace("_", "-")
         group.add_argument(flag, metavar="PATH", help=f"use this in place of LAKE/{name}")
@@ -64,7 +73,7 @@ def lake_options(parser: ArgumentParser) -> None:
 
 def open_lake(spark: SparkSession, args: Namespace) -> Lake:
     locations = {name: path for name in _MOVABLE if (path := getattr(args, name))}
-    return Lake(spark, args.lake, locations, args.delta)
+    return Lake(spark, args.lake, locations, args.delta, args.delay * MINUTE)
 
 
 def pace_options(parser: ArgumentParser) -> None:

@@ -35,7 +35,8 @@ def publish(lake: Lake, name: str, trigger: Trigger | None = None) -> StreamingQ
     """Start the job for Gold table `name`, at its own pace unless `trigger` sets another."""
     checkpoint = lake.checkpoint(name)
     pace = {"trigger": trigger} if trigger else {}
-    return GOLD_JOBS[name](lake.silver.stream(checkpoint), lake.gold(name), checkpoint, **pace)
+    payments = lake.silver.stream(checkpoint)
+    return GOLD_JOBS[name](payments, lake.gold(name), checkpoint, delay=lake.delay, **pace)
 
 
 def catch_up(lake: Lake, messages: DataFrame) -> None:

@@ -54,4 +54,4 @@ def check_committed(lake: Lake, frontier: DataFrame) -> DataFrame:
 def check_quality(lake: Lake) -> DataFrame:
     """Compare the counts of all layers, Gold and its corrections included."""
     gold = [read_restated(lake, name) for name in ("merchant_metrics", "daily_summary")]
-    return reconcile.quality_report(*read_layers(lake), *gold)
+    return reconcile.quality_report(*read_layers(lake), *gold, lake.delay)

@@ -23,7 +23,7 @@ def correct(payments: DataFrame, lake: Lake, name: str, since: datetime | None =
     skipped. A second run adds nothing.
     """
     table = GOLD_TABLES[name]
-    truth = table.closed(reports.since(payments, since) if since else payments)
+    truth = table.closed(reports.since(payments, since) if since else payments, lake.delay)
     published = read_restated(lake, name)
     if since:
         in_scope = F.col(table.start) >= instant(since)

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from swipelake import schemas
+from swipelake.operators.metrics import WATERMARK_DELAY
 from swipelake.sources.delta import DeltaTable
 from swipelake.sources.tables import BatchTable, Table
 
@@ -30,12 +32,16 @@ REPAIR = schemas.columns(
 
 @dataclass(frozen=True)
 class Lake:
-    """Everything lies in `<root>/<name>`, unless `locations` names another place for it."""
+    """Everything lies in `<root>/<name>`, unless `locations` names another place for it.
+
+    Gold waits for `delay` of broker time before it closes a window.
+    """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     delta: bool = False
+    delay: timedelta = WATERMARK_DELAY
 
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}")

@@ -2,11 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.operators.metrics import closing_time, daily_summary, merchant_metrics
+from swipelake.operators.metrics import (
+    DAILY_GROUPS,
+    WATERMARK_DELAY,
+    closing_time,
+    daily_summary,
+    merchant_metrics,
+)
 from swipelake.operators.velocity import velocity_alerts
 
 
@@ -24,13 +31,13 @@ class GoldTable:
     def keys(self) -> tuple[str, ...]:
         return (self.start, *self.groups)
 
-    def closed(self, payments: DataFrame) -> DataFrame:
+    def closed(self, payments: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
         """The rows that a stream would have published by now, had no payment come too late."""
-        return self.compute(payments).where(F.col(self.end) <= closing_time(payments))
+        return self.compute(payments).where(F.col(self.end) <= closing_time(payments, delay))
 
 
 GOLD_TABLES = {
     "merchant_metrics": GoldTable(merchant_metrics, ("merchant_id",)),
     "velocity_alerts": GoldTable(velocity_alerts, ("card_id",), count="txn_count_in_window"),
-    "daily_summary": GoldTable(daily_summary, ("country", "channel"), "day_start", "day_end"),
+    "daily_summary": GoldTable(daily_summary, DAILY_GROUPS, "day_start", "day_end"),
 }

@@ -1,5 +1,6 @@
 """Windowed payment totals. Each aggregate works on a table and on a watermarked stream alike."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from swipelake.functions.rules import is_late, is_valid
 
 METRIC_WINDOW = timedelta(minutes=5)
 WATERMARK_DELAY = timedelta(minutes=10)
+DAILY_GROUPS = ("country", "channel")
 
 
 def watermarked(
@@ -45,17 +47,21 @@ def merchant_metrics(
     return totals.select("window_start", "window_end", "merchant_id", *published_measures())
 
 
-def daily_totals(payments: DataFrame, time: str = "kafka_timestamp") -> DataFrame:
-    """Totals per UTC day, country and channel, in a form that can be added up further."""
+def daily_totals(
+    payments: DataFrame, by: Sequence[str] = DAILY_GROUPS, time: str = "kafka_timestamp"
+) -> DataFrame:
+    """Totals per UTC day and value of `by`, in a form that can be added up further."""
     day = F.window(time, interval(DAY))
-    totals = payments.groupBy(day, "country", "channel").agg(*payment_totals())
+    totals = payments.groupBy(day, *by).agg(*payment_totals())
     return totals.select(*window_bounds("day"), *totals.columns[1:])
 
 
-def daily_summary(payments: DataFrame, time: str = "kafka_timestamp") -> DataFrame:
-    """Count, amount and approval rate per UTC day, country and channel."""
-    totals = daily_totals(payments, time)
-    return totals.select("day_start", "day_end", "country", "channel", *published_measures())
+def daily_summary(
+    payments: DataFrame, by: Sequence[str] = DAILY_GROUPS, time: str = "kafka_timestamp"
+) -> DataFrame:
+    """Count, amount and approval rate per UTC day and value of `by`."""
+    totals = daily_totals(payments, by, time)
+    return totals.select("day_start", "day_end", *by, *published_measures())
 
 
 def merchant_deliveries(bronze: DataFrame, size: timedelta = METRIC_WINDOW) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks that the layers agree with each other and with the sender's fault ledger."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from swipelake.functions.clock import DAY, floored, shifted
 from swipelake.functions.measures import several_positions, sum_or_zero
 from swipelake.functions.rules import is_valid
 from swipelake.operators.cleaning import to_silver, validate
-from swipelake.operators.metrics import METRIC_WINDOW, closing_time
+from swipelake.operators.metrics import METRIC_WINDOW, WATERMARK_DELAY, closing_time
 from swipelake.operators.skew import lookup
 from swipelake.schemas import ARRIVAL, EVENT, POSITION
 
@@ -195,12 +196,13 @@ def quality_report(
     quarantine: DataFrame,
     merchant_metrics: DataFrame,
     daily_summary: DataFrame,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> DataFrame:
     """Six checks across all layers, as `(check_name, expected, actual, passed)`.
 
     Gold is compared on closed windows only, so a shortfall means rows that came too late for it.
     """
-    timed = silver.select("kafka_timestamp", closing_time(silver).alias("closed_until"))
+    timed = silver.select("kafka_timestamp", closing_time(silver, delay).alias("closed_until"))
     closed = {
         name: shifted(floored("kafka_timestamp", size), size) <= F.col("closed_until")
         for name, size in {"in_closed_windows": METRIC_WINDOW, "in_closed_days": DAY}.items()

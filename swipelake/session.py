@@ -44,21 +44,26 @@ BATCH_ROWS_PER_CORE = Setting("spark.swipelake.batchRowsPerCore", 4_000_000)
 
 
 def build_session(app_name: str = "swipelake") -> SparkSession:
-    """The active session, or a new one with the preferred settings where the user gave none.
-
-    Live streams keep their state in RocksDB, since nothing bounds their batches in advance.
-    """
+    """The active session, or a new one with `job_defaults` where the user gave no setting."""
     spark = SparkSession.getActiveSession()
     if spark is None:
         builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False)
         spark = builder.getOrCreate()
         submitted = SparkConf()
-        for key, value in (PREFERRED | ROCKSDB_STATE).items():
+        for key, value in job_defaults(spark).items():
             if not submitted.contains(key):
                 spark.conf.set(key, value)
     return spark
 
 
+def job_defaults(spark: SparkSession) -> dict[str, str]:
+    """Live streams keep their state in RocksDB, since nothing bounds their batches in advance.
+
+    Every batch commits a store for each shuffle partition, and Spark's 200 would swamp one machine.
+    """
+    return PREFERRED | ROCKSDB_STATE | {SHUFFLE_WIDTH: str(planned_cores(spark))}
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 

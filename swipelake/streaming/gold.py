@@ -1,8 +1,8 @@
 """Publishing Gold tables from the stream of Silver payments.
 
-The three windowed jobs append each window once, ten minutes of broker time after it ends, and
-then forget it. A payment whose window has closed is left out; `reconcile.quality_report` shows
-how many were, and `jobs.restate` corrects for them.
+The three windowed jobs append each window once, a `delay` of broker time after it ends, and then
+forget it. A payment whose window has closed is left out; `reconcile.quality_report` shows how many
+were, and `jobs.restate` corrects for them.
 """
 
 from datetime import timedelta
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipelake.functions.clock import business_time, utc_date
 from swipelake.functions.measures import published_measures
 from swipelake.operators.metrics import (
+    WATERMARK_DELAY,
     daily_summary,
     merchant_metrics,
     merchant_totals,
@@ -40,10 +41,15 @@ _LIVE_KEY = columns(WINDOW, merchant_id=TEXT, window_date=DATE)
 
 
 def start_merchant_metrics(
-    payments: DataFrame, table: Table, checkpoint: str, trigger: Trigger = METRICS_TRIGGER
+    payments: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: Trigger = METRICS_TRIGGER,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Each merchant's count, amount and approval rate for every five minutes."""
-    return start_appending(merchant_metrics(watermarked(payments)), table, checkpoint, trigger)
+    metrics = merchant_metrics(watermarked(payments, delay=delay))
+    return start_appending(metrics, table, checkpoint, trigger)
 
 
 def start_velocity_alerts(
@@ -51,17 +57,24 @@ def start_velocity_alerts(
     table: Table,
     checkpoint: str,
     trigger: Trigger = ALERTS_TRIGGER,
+    delay: timedelta = WATERMARK_DELAY,
     rule: VelocityRule = DEFAULT_RULE,
 ) -> StreamingQuery:
     """An alert for each card and sliding window that breaks `rule`."""
-    return start_appending(velocity_alerts(watermarked(payments), rule), table, checkpoint, trigger)
+    alerts = velocity_alerts(watermarked(payments, delay=delay), rule)
+    return start_appending(alerts, table, checkpoint, trigger)
 
 
 def start_daily_summary(
-    payments: DataFrame, table: Table, checkpoint: str, trigger: Trigger = DRAIN
+    payments: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: Trigger = DRAIN,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Each finished day by country and channel. Open days wait in the checkpoint."""
-    return start_appending(daily_summary(watermarked(payments)), table, checkpoint, trigger)
+    days = daily_summary(watermarked(payments, delay=delay))
+    return start_appending(days, table, checkpoint, trigger)
 
 
 GOLD_JOBS = {

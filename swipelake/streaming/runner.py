@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipelake.functions.clock import interval
+from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, Table
 from swipelake.sources.upserts import KeyedTable
 
@@ -67,8 +68,11 @@ def start_upserting(
     """Keep `table` equal to the streaming aggregate `totals`, writing only rows that change."""
 
     def publish(changed: DataFrame, _: Batch) -> None:
-        # These are whole totals, so a repeat is harmless; skipping it would leave state unsaved.
-        table.upsert(changed)
+        # State is saved only if the batch is read to its end, so not even a repeat is skipped.
+        # It does no harm, as these are whole totals.
+        with cached(changed):
+            if changed.count():
+                table.upsert(changed)
 
     return start_batches(totals, publish, checkpoint, trigger, mode="update")
 

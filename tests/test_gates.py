@@ -1,5 +1,8 @@
 """The gates on sound and on damaged layers, and the nightly close."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 
 from swipelake.jobs import chain
@@ -99,12 +102,27 @@ def test_the_gate_is_skipped_when_the_summary_fails(lake):
     assert isinstance(close.error, FileNotFoundError)
 
 
-def test_the_quality_report_shows_payments_that_came_too_late_for_gold(lake):
+def publish_with_a_straggler(lake):
     for offset, time in enumerate([at(days=2), at()]):
         origin = {"kafka_offset": offset, "kafka_timestamp": time}
         deliver(lake, {"transaction_id": str(offset), **origin})
         await_all(chain.clean(lake, DRAIN))
         chain.catch_up_gold(lake, ["merchant_metrics", "daily_summary"])
+
+
+def test_a_lake_that_waits_longer_loses_no_straggler(lake):
+    patient = replace(lake, delay=timedelta(days=2))
+    publish_with_a_straggler(patient)
+    assert check_quality(patient).where("NOT passed").isEmpty()
+
+    deliver(patient, {"kafka_offset": 2, "kafka_timestamp": at(days=3)})
+    await_all(chain.clean(patient, DRAIN))
+    assert close_day(patient).succeeded
+    assert values(patient.gold("daily_summary").read(), "day_start") == [at()]
+
+
+def test_the_quality_report_shows_payments_that_came_too_late_for_gold(lake):
+    publish_with_a_straggler(lake)
     assert values(check_quality(lake).where("NOT passed"), "check_name", "expected", "actual") == [
         ("daily_summary_total", 1, 0),
         ("merchant_metrics_total", 1, 0),

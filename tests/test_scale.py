@@ -12,7 +12,13 @@ from swipelake.operators.skew import SALT, HotKeys, fits_broadcast, lookup
 from swipelake.operators.trailing import trailing_velocity
 from swipelake.plans.catalog import QUERIES
 from swipelake.plans.fraud import TRAILING_VELOCITY_SQL
-from swipelake.session import BROADCAST_BYTES, SHUFFLE_WIDTH, overriding, planned_cores
+from swipelake.session import (
+    BROADCAST_BYTES,
+    SHUFFLE_WIDTH,
+    job_defaults,
+    overriding,
+    planned_cores,
+)
 from tests.comparing import assert_matches_sql
 from tests.rows import physical_plan, values
 
@@ -108,7 +114,7 @@ def test_one_log_partition_is_numbered_by_many_tasks(skewed):
 def test_a_cluster_that_has_yet_to_grow_is_planned_at_its_full_width(master, cores):
     context = SimpleNamespace(master=master, defaultParallelism=2)
     session = SimpleNamespace(conf={SHUFFLE_WIDTH: "4000"}, sparkContext=context)
-    assert planned_cores(session) == cores
+    assert planned_cores(session) == int(job_defaults(session)[SHUFFLE_WIDTH]) == cores
 
 
 def test_copies_are_thinned_before_the_shuffle(skewed):

@@ -125,6 +125,7 @@ def test_an_early_alert_comes_with_the_fifth_payment_and_then_rises(spark, tmp_p
     for minutes, counts in (([0, 0, 2, 4], []), ([4], [5]), ([2, 60], [6])):
         query = feed.run(deliveries(spark, *map(sent, minutes)))
         assert values(table.read(), "txn_count_in_window") == counts
+        assert bool(data_files(out)) == bool(counts)
     assert state_rows(query) == 5
 
 

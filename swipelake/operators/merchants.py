@@ -85,16 +85,11 @@ def enrich_as_of(payments: DataFrame, merchants: DataFrame, updates: DataFrame)
     Payments and changes are merged into one timeline per merchant, so a merchant with many of
     both costs their sum, where a range join would cost their product.
     """
-    changes = (
-        as_updates(merchants)
-        .unionByName(updates.select(*MERCHANT_UPDATE.names))
-        .withColumn("state", F.when(~is_delete(), F.struct(*ATTRIBUTES)))
-        .select(
-            "merchant_id",
-            F.col("changed_at").alias("kafka_timestamp"),
-            F.struct("changed_at", "update_id", "state").alias("_change"),
-            F.lit(False).alias("_is_payment"),
-        )
+    changes = _states(merchants, updates).select(
+        "merchant_id",
+        F.col("changed_at").alias("kafka_timestamp"),
+        F.struct("changed_at", "state").alias("_change"),
+        F.lit(False).alias("_is_payment"),
     )
     timeline = payments.withColumn("_is_payment", F.lit(True)).unionByName(
         changes, allowMissingColumns=True

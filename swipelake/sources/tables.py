@@ -144,13 +144,15 @@ class BatchTable(Table):
         appended_later = (generation > first) & (F.col("batch") != _REWRITE)
         return rows.where((generation == first) | appended_later).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add `rows`, unless `batch` was added before."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, keep_empty: bool = True) -> None:
+        """Add `rows`, unless `batch` was added before, or is empty and not to be kept."""
         batch = batch or Batch()
         if self.holds(batch):
             return
         with self.files.temporary(f"{self.path}/_staging-") as staging:
             self._write(rows, staging)
+            if not keep_empty and self.spark.read.schema(self.schema).parquet(staging).isEmpty():
+                return
             generation = max(self._generation(), 1)
             self.files.rename(staging, f"{self._folder(generation)}/batch={batch.label}")
 

@@ -56,7 +56,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows`, which must have distinct keys, current. A repeated `batch` is skipped."""
         revision = F.lit(self.revisions.batch_count()).cast("long")
-        self.revisions.append(rows.withColumn("revision", revision), batch)
+        self.revisions.append(rows.withColumn("revision", revision), batch, keep_empty=False)
 
     def accumulate(self, deltas: DataFrame, batch: Batch) -> None:
         """Add `deltas` to the stored figures of their keys, once for `batch`."""

@@ -25,7 +25,8 @@ def trailing_velocity(payments: DataFrame) -> DataFrame:
     else:
         trailing = _trail_whole(timed)
     gap = (F.col("_time") - F.col("_previous")) / micros(SECOND)
-    return trailing.withColumn("seconds_since_previous", gap).drop("_time", "_previous")
+    figures = ("count_5m", "count_24h", "amount_24h", gap.alias("seconds_since_previous"))
+    return trailing.select(*payments.columns, *figures)
 
 
 def _trail_whole(timed: DataFrame) -> DataFrame:

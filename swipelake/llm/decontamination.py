@@ -15,8 +15,9 @@ from swipelake.sources.scratch import stored
 WINDOW_WORDS = 10
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# All of ASCII but its letters and digits.
-_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks single characters up in a bitmap, which is
+# many times faster than its test of ranges.
+_BREAKS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_BREAKS}]+"
 # First words are hashed into so many slots, which bounds their broadcast at a few megabytes.
 _OPENING_SLOTS = 2**17

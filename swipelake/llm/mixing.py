@@ -20,12 +20,12 @@ from swipelake.llm.columns import let
 from swipelake.llm.frames import literal_table, unused_name, workspace
 from swipelake.llm.hashing import permute
 from swipelake.operators.ordered import over_earlier
+from swipelake.session import SHUFFLE_WIDTH
 from swipelake.sources.scratch import stored
 
 _SPACE = r"\x20\x09-\x0D"
 _WORD = f"[^{_SPACE}]+"
-# A source is laid out in 2 ** _RANGE_BITS ranges of its order at once, however large it is.
-_RANGE_BITS = 16
+_RANGES_PER_TASK = 4
 # What tells the rows of a layout apart, repeated documents included.
 _PLACE = ["row_key", "start"]
 _SLOTS = "shard long, slot long, stream long, epoch long, block long, words long"
@@ -164,16 +164,19 @@ def _row_key(seed: int) -> Column:
 
 
 def _laid_out(documents: DataFrame, seed: int) -> DataFrame:
+    """Each source is summed up in enough ranges of its order to keep all tasks busy on its own."""
+    spark = documents.sparkSession
+    range_bits = (_RANGES_PER_TASK * int(spark.conf.get(SHUFFLE_WIDTH))).bit_length()
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
     sized = documents.select(
         "doc_id", "source", _stream(), _row_key(seed).alias("row_key"), size.alias("size")
     )
-    with workspace(documents.sparkSession, "mixing") as folder:
+    with workspace(spark, "mixing") as folder:
         laid_out = over_earlier(
             stored(sized, folder),
             ["stream"],
             ["row_key"],
-            block=F.shiftright("row_key.rank", 64 - _RANGE_BITS),
+            block=F.shiftright("row_key.rank", 64 - range_bits),
             bounded=True,
             start=(F.sum, F.col("size")),
         )

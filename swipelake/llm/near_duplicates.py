@@ -118,7 +118,7 @@ class _Search:
         """Link components by comparing each `seeker` with all other nodes of its `home`."""
         signed = stored(neighbours.join(self.nodes.drop("digest"), "node"), self.folder)
         verified = batched(self.scheme.verify, _MEMBERS)(F.col("members"))
-        likely = _gathered(_tiled(signed)).select("home", "tile", F.inline(verified))
+        likely = _gathered(_tiled(signed)).select("tile", F.inline(verified))
         likely = stored(likely, self.folder)
         wanted = broadcast_if_small(likely.select("node").distinct())
         with_texts = likely.join(self.texts.join(wanted, "node", "left_semi"), "node")
@@ -173,8 +173,10 @@ def _tiled(neighbours: DataFrame) -> DataFrame:
     own_row = F.when(seeker, F.sequence(row_start, row_end)).otherwise(F.array())
     return (
         neighbours.join(grids, "home")
-        .withColumn("tile", F.explode(F.array_union(own_column, own_row)))
-        .withColumn("seeker", seeker & F.col("tile").between(row_start, row_end))
+        .withColumn("cell", F.explode(F.array_union(own_column, own_row)))
+        .withColumn("seeker", seeker & F.col("cell").between(row_start, row_end))
+        # As two keys, they would let Spark leave all tiles of a home in the task of this join.
+        .withColumn("tile", F.struct("home", "cell"))
     )
 
 
@@ -182,4 +184,4 @@ def _gathered(tiled: DataFrame, *more: str) -> DataFrame:
     """One row for each tile, with its distinct `members`, seekers first."""
     member = F.struct("seeker", "node", "component", "signature", *more)
     members = F.sort_array(F.collect_set(member), asc=False)
-    return tiled.groupBy("home", "tile").agg(members.alias("members"))
+    return tiled.groupBy("tile").agg(members.alias("members"))

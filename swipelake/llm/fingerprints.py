@@ -30,15 +30,19 @@ def fingerprint(text: Column | str, size: int = FINGERPRINT_SIZE) -> Column:
 
     It depends on nothing but the text. A null or empty text gets an empty array.
     """
+    return fingerprints(text, size=size)[0]
 
-    def lowest_hashes(value: str) -> np.ndarray:
-        found = phrases(value)
-        hashes = np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found)).view(np.int32)
-        hashes.sort()
-        is_new = np.diff(hashes.astype(np.int64), prepend=-(2**32)) > 0
-        return hashes[is_new][:size].copy()
 
-    return batched(lowest_hashes, "array<int>")(readable(text))
+def fingerprints(*texts: Column | str, size: int = FINGERPRINT_SIZE) -> Column:
+    """The `fingerprint` of each of `texts`. A text that the row before had too is parsed once."""
+    recent: dict[str, np.ndarray] = {}
+
+    def lowest_hashes(row: list[str]) -> list[np.ndarray]:
+        nonlocal recent
+        recent = {text: recent[text] if text in recent else _lowest(text, size) for text in row}
+        return [recent[text] for text in row]
+
+    return batched(lowest_hashes, "array<array<int>>")(F.array(*map(readable, texts)))
 
 
 def likeness(first: Column | str, second: Column | str, size: int = FINGERPRINT_SIZE) -> Column:
@@ -54,3 +58,10 @@ def likeness(first: Column | str, second: Column | str, size: int = FINGERPRINT_
         return F.when(drawn == 0, 1.0).otherwise(F.array_size(shared) / drawn)
 
     return let(F.slice(F.sort_array(F.array_union(first, second)), 1, size), share_in_both)
+
+
+def _lowest(text: str, size: int) -> np.ndarray:
+    found = phrases(text)
+    hashes = np.sort(np.fromiter(map(xxh32_intdigest, found), np.uint32, len(found)).view(np.int32))
+    is_new = np.diff(hashes.astype(np.int64), prepend=-(2**32)) > 0
+    return hashes[is_new][:size].copy()

@@ -22,8 +22,9 @@ from swipelake.operators.trailing import trailing_velocity
 from swipelake.sources.scratch import stored, temporary_folder
 
 MODEL_INPUTS = ("amount", "channel", "country", "status", "kafka_timestamp")
-# The most bands that get a weight. A rarer or unseen band leaves the score as it is.
-MAX_BANDS = 1_000
+# Bands are hashed into so many slots, and every slot that is used gets a weight. Spark's Newton
+# solver takes at most 4,096 features.
+BAND_SLOTS = 4_000
 
 
 def _doublings(value: str, low: int, high: int) -> str:
@@ -65,9 +66,10 @@ def with_history(payments: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame, traits: Mapping[str, str] = OWN_TRAITS) -> PipelineModel:
     """Fit the probability of column `is_fraud`."""
-    bands = ", ".join(f"concat('{name}=', {sql})" for name, sql in traits.items())
+    slots = (f"string(pmod(hash('{name}', {sql}), {BAND_SLOTS}))" for name, sql in traits.items())
+    bands = ", ".join(slots)
     banding = SQLTransformer(statement=f"SELECT *, array({bands}) AS bands FROM __THIS__")
-    encoding = CountVectorizer(inputCol="bands", outputCol="features", vocabSize=MAX_BANDS)
+    encoding = CountVectorizer(inputCol="bands", outputCol="features", vocabSize=BAND_SLOTS)
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="count", predictionCol="score", regParam=1e-3, tol=1e-3
     )

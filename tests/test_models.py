@@ -135,3 +135,13 @@ def test_anomalies_point_to_fraud_without_labels(spark, sample_dir):
     scores = learning.card_anomaly_scores(spark, sample_dir)
     scored = as_pandas(with_claims(scores, load(spark, sample_dir, "disputes")))
     assert area_under_curve(scored.anomaly_score, scored.is_fraud) > 0.75
+
+
+def test_the_busiest_band_moves_the_score_among_over_a_thousand(spark):
+    is_fraud = F.col("id") >= 12_000
+    country = F.when(is_fraud, "busiest").otherwise((F.col("id") % 1_200).cast("string"))
+    alike = {"amount": 10.0, "channel": "POS", "status": "APPROVED", "kafka_timestamp": at()}
+    payments = spark.range(62_000).select(country.alias("country"), is_fraud.alias("is_fraud"))
+    payments = payments.withColumns({name: F.lit(value) for name, value in alike.items()})
+    scored = fraud.with_score(payments.distinct(), fraud.train(payments))
+    assert values(scored.where("score > 0.5"), "country") == ["busiest"]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from swipelake.cli import analyses, batch, checks, streams
 from swipelake.session import build_session
+from swipelake.sources.scratch import confined_scratch
 from swipelake.streaming.progress import logging_progress
 
 
@@ -24,6 +25,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("swipelake").setLevel(logging.INFO)
     spark = build_session(f"swipelake {args.command}")
-    with logging_progress(spark):
+    with logging_progress(spark), confined_scratch(spark):
         passed = args.run(spark, args)
     return 1 if passed is False else 0

@@ -1,5 +1,6 @@
 """Commands that run an audit or an analysis over a lake."""
 
+import inspect
 from argparse import Namespace
 from collections.abc import Callable
 
@@ -24,13 +25,18 @@ from swipelake.operators import (
     trailing,
     velocity,
 )
-from swipelake.schemas import DISPUTE, MERCHANT, MERCHANT_UPDATE, PAYMENT
+from swipelake.schemas import DISPUTE, DISPUTE_OUTCOME, MERCHANT, MERCHANT_UPDATE, PAYMENT
 from swipelake.sources.tables import Table
 
 commands = Commands()
 
 # The tables that lie outside a lake. Each is named by an option.
-OUTSIDE_TABLES = {"disputes": DISPUTE, "merchants": MERCHANT, "updates": MERCHANT_UPDATE}
+OUTSIDE_TABLES = {
+    "disputes": DISPUTE,
+    "outcomes": DISPUTE_OUTCOME,
+    "merchants": MERCHANT,
+    "updates": MERCHANT_UPDATE,
+}
 
 # Each topic is an operator, followed by the tables that it takes.
 AUDITS = {
@@ -67,7 +73,7 @@ ANALYSES = {
     "leaks": (disputes.compromise_points, "silver", "disputes"),
     "dispute-rates": (disputes.dispute_rates, "silver", "disputes", "merchants"),
     "claim-delays": (disputes.claim_delays, "silver", "disputes"),
-    "settlement": (revenue.settlement, "silver", "disputes"),
+    "settlement": (revenue.settlement, "silver", "disputes", "outcomes"),
     "decline-recovery": (revenue.decline_recovery, "silver"),
     "subtotals": (summaries.subtotals, "silver"),
     "categories": (summaries.category_rollup, "silver", "merchants"),
@@ -101,7 +107,9 @@ def analyse(spark: SparkSession, args: Namespace) -> None:
 def _run_topic(
     spark: SparkSession, args: Namespace, operator: Callable[..., DataFrame], *tables: str
 ) -> None:
-    emit(operator(*(_read(spark, args, name) for name in tables)), args)
+    validates = "rules" in inspect.signature(operator).parameters
+    settings = {"rules": open_lake(spark, args).rules} if validates else {}
+    emit(operator(*(_read(spark, args, name) for name in tables), **settings), args)
 
 
 def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:

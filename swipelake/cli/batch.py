@@ -21,6 +21,7 @@ from swipelake.functions.clock import parse_iso
 from swipelake.functions.draws import DEFAULT_SEED
 from swipelake.jobs import upkeep
 from swipelake.jobs.drills import send_with_faults
+from swipelake.jobs.followers import follower_table
 from swipelake.jobs.restate import correct
 from swipelake.models import fraud
 from swipelake.operators.disputes import with_claims
@@ -31,18 +32,11 @@ from swipelake.plans.catalog import QUERIES
 from swipelake.schemas import BRONZE, DEAD_LETTER, DISPUTE
 from swipelake.sources.message_log import DEFAULT_PARTITIONS, open_log
 from swipelake.sources.tables import Table
-from swipelake.streaming.cards import profile_table
-from swipelake.streaming.gold import early_alerts_table, live_metrics_table
 from swipelake.streaming.merchants import merchant_table
 
 commands = Commands()
 
-KEYED_TABLES = {
-    "merchants": merchant_table,
-    "card_profiles": profile_table,
-    "early_alerts": early_alerts_table,
-    "live_metrics": live_metrics_table,
-}
+KEYED_FOLLOWERS = ("card_profiles", "early_alerts", "live_metrics")
 
 
 def traffic_options(parser: ArgumentParser) -> None:
@@ -82,11 +76,17 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     upkeep.rebuild(open_log(spark, args.source).read(), open_lake(spark, args))
 
 
+@commands.add(lake_options)
+def reclean(spark: SparkSession, args: Namespace) -> None:
+    """Replace Silver and Quarantine from all of Bronze, as after a change of rules."""
+    upkeep.reclean(open_lake(spark, args))
+
+
 @commands.add(option("--backlog", required=True, metavar="PATH", help="Bronze rows"), lake_options)
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Insert the payments of a backlog that Silver has never seen."""
-    backlog = Table(spark, args.backlog, BRONZE).read_existing()
-    upkeep.merge_backlog(backlog, open_lake(spark, args).silver)
+    lake, backlog = open_lake(spark, args), Table(spark, args.backlog, BRONZE).read_existing()
+    upkeep.merge_backlog(backlog, lake.silver, rules=lake.rules)
 
 
 @commands.add(option("table", choices=GOLD_TABLES), lake_options, output_options)
@@ -97,7 +97,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(since_option, lake_options)
 def restate(spark: SparkSession, args: Namespace) -> None:
-    """Correct the Gold tables for payments that came after their window had closed."""
+    """Correct the Gold tables for late payments and for what a rebuild has changed."""
     lake = open_lake(spark, args)
     for name in GOLD_TABLES:
         correct(lake.silver.read_existing(), lake, name, args.since)
@@ -118,7 +118,7 @@ def dead_letters(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    option("table", choices=["silver", "quarantine", *KEYED_TABLES]),
+    option("table", choices=["silver", "quarantine", "merchants", *KEYED_FOLLOWERS]),
     option("--by-day", metavar="PATH", help="write a layer to this table, by day, not in place"),
     option("--file-mb", type=float, default=upkeep.TARGET_FILE_BYTES / 2**20),
     lake_options,
@@ -126,9 +126,10 @@ def dead_letters(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files as large ones. Its own stream must be stopped."""
     lake = open_lake(spark, args)
-    if args.table in KEYED_TABLES:
-        KEYED_TABLES[args.table](spark, lake.path(args.table)).compact()
-        return
+    if args.table == "merchants":
+        return merchant_table(spark, lake.path("merchants")).compact()
+    if args.table in KEYED_FOLLOWERS:
+        return follower_table(lake, args.table).compact()
     source = lake.layer(args.table)
     target = upkeep.by_day_table(spark, args.by_day, source.schema) if args.by_day else source
     upkeep.compact(source, target, int(args.file_mb * 2**20))

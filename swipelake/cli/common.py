@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from swipelake.functions.clock import MINUTE
+from swipelake.functions.rules import CURRENCY, payment_rules, strict_rules
 from swipelake.lake import LAYERS, Lake
 from swipelake.operators.metrics import WATERMARK_DELAY
+from swipelake.session import STATE_ROWS_PER_CORE, planned_cores
 from swipelake.streaming.runner import DRAIN, Trigger, every
 
 Options = Callable[[ArgumentParser], object]
@@ -56,7 +58,7 @@ exact_option = option(
 
 
 def lake_options(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("lake")
+    group = parser.add_argument_group("lake", "Give every command of a lake the same.")
     group.add_argument("--lake", required=True, metavar="PATH", help="holds tables and checkpoints")
     group.add_argument("--delta", action="store_true", help="keep the layers in Delta Lake")
     group.add_argument(
@@ -64,7 +66,16 @@ def lake_options(parser: ArgumentParser) -> None:
         type=float,
         default=WATERMARK_DELAY / MINUTE,
         metavar="MINUTES",
-        help="how long Gold waits for late payments; give every command the same",
+        help="how long streams wait for late payments",
+    )
+    group.add_argument("--currencies", default=CURRENCY, metavar="A,B", help="default: %(default)s")
+    group.add_argument("--require-currency", action="store_true", help="reject rows without one")
+    group.add_argument("--strict", action="store_true", help="validate by the strict rules")
+    group.add_argument(
+        "--batch-rows",
+        type=int,
+        metavar="N",
+        help="about how much of a backlog a stream takes at once; 0: all; default: by the cores",
     )
     for name in _MOVABLE:
         flag = "--" + name.replace("_", "-")
@@ -73,7 +84,12 @@ def lake_options(parser: ArgumentParser) -> None:
 
 def open_lake(spark: SparkSession, args: Namespace) -> Lake:
     locations = {name: path for name in _MOVABLE if (path := getattr(args, name))}
-    return Lake(spark, args.lake, locations, args.delta, args.delay * MINUTE)
+    allowed = args.currencies.split(",")
+    rules = strict_rules(allowed) if args.strict else payment_rules(allowed, args.require_currency)
+    batch_rows = args.batch_rows
+    if batch_rows is None:
+        batch_rows = STATE_ROWS_PER_CORE.of(spark) * planned_cores(spark)
+    return Lake(spark, args.lake, locations, args.delta, args.delay * MINUTE, rules, batch_rows)
 
 
 def pace_options(parser: ArgumentParser) -> None:

@@ -25,7 +25,7 @@ from swipelake.schemas import CLEANED, DISPUTE, ENRICHED, MERCHANT, MERCHANT_UPD
 from swipelake.sources.message_log import open_log
 from swipelake.sources.scratch import temporary_folder
 from swipelake.sources.tables import Batch, Table
-from swipelake.streaming.claims import CLAIM_MATCH, start_claim_matching
+from swipelake.streaming.claims import CLAIM_MATCH, flooded_ids, start_claim_matching
 from swipelake.streaming.clean import start_enriched_cleaning
 from swipelake.streaming.gold import GOLD_JOBS
 from swipelake.streaming.ingest import start_preview
@@ -53,7 +53,7 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Append every message of the log to Bronze."""
     lake = open_lake(spark, args)
-    messages = open_log(spark, args.source).stream(lake.checkpoint("bronze"))
+    messages = open_log(spark, args.source).stream(lake.checkpoint("bronze"), lake.batch_limit)
     await_all(chain.ingest(lake, messages, **pace(args)))
 
 
@@ -74,7 +74,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> bool | None:
     """Run the whole chain from the log to Gold. With --once, reconcile at the end."""
     lake = open_lake(spark, args)
-    messages = open_log(spark, args.source).stream(lake.checkpoint("bronze"))
+    messages = open_log(spark, args.source).stream(lake.checkpoint("bronze"), lake.batch_limit)
     if not args.once:
         return chain.follow(lake, messages, **pace(args))
     chain.catch_up(lake, messages)
@@ -105,6 +105,8 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
         lake.batch_table("enriched/silver", ENRICHED),
         lake.batch_table("enriched/quarantine", CLEANED),
         checkpoint,
+        rules=lake.rules,
+        batch_rows=lake.batch_rows,
         **pace(args),
     )
     await_all(query)
@@ -124,7 +126,7 @@ def sync_merchants(spark: SparkSession, args: Namespace) -> None:
         listed = Table(spark, args.merchants, MERCHANT).read_existing()
         apply_updates(table, as_updates(listed), Batch("list"))
     checkpoint = lake.checkpoint("merchants")
-    updates = Table(spark, args.updates, MERCHANT_UPDATE).stream(checkpoint)
+    updates = Table(spark, args.updates, MERCHANT_UPDATE).stream(checkpoint, lake.batch_limit)
     await_all(start_merchant_sync(updates, table, checkpoint, **pace(args)))
 
 
@@ -136,11 +138,12 @@ def sync_merchants(spark: SparkSession, args: Namespace) -> None:
 def match_claims(spark: SparkSession, args: Namespace) -> None:
     """Match cardholders' claims to Silver payments, into LAKE/claim_matches."""
     lake = open_lake(spark, args)
-    checkpoint = lake.checkpoint("claim_matches")
-    payments = lake.silver.stream(checkpoint)
-    disputes = Table(spark, args.disputes, DISPUTE).stream(checkpoint)
-    table = lake.sink_table("claim_matches", CLAIM_MATCH)
-    await_all(start_claim_matching(payments, disputes, table, checkpoint, **pace(args)))
+    name = lake.follower("claim_matches")
+    checkpoint, table = lake.checkpoint(name), lake.sink_table(name, CLAIM_MATCH)
+    disputes = Table(spark, args.disputes, DISPUTE)
+    feeds = lake.silver.stream(checkpoint, lake.batch_limit), disputes.stream(checkpoint)
+    settings = {"delay": lake.delay, "flooded": flooded_ids(disputes.read(), checkpoint)}
+    await_all(start_claim_matching(*feeds, table, checkpoint, **settings, **pace(args)))
 
 
 @commands.add(
@@ -154,4 +157,5 @@ def score(spark: SparkSession, args: Namespace) -> None:
     checkpoint = lake.checkpoint("fraud_scores")
     bronze, table = lake.bronze.stream(checkpoint), lake.batch_table("fraud_scores", SCORE)
     model = PipelineModel.load(args.model)
-    await_all(start_scoring(bronze, model, table, checkpoint, **pace(args)))
+    settings = {"rules": lake.rules, "batch_rows": lake.batch_rows}
+    await_all(start_scoring(bronze, model, table, checkpoint, **settings, **pace(args)))

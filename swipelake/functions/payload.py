@@ -18,11 +18,40 @@ def is_finite(number: Column) -> Column:
 def parse_event(raw: Column) -> Column:
     """A struct of the event fields, plus `unparsed`, which holds `raw` if any of it did not fit.
 
-    A field of the wrong type is null while its neighbours survive. A null or blank payload
-    gives a null struct.
+    A field of the wrong type is null while its neighbours survive. A payload that is null, blank,
+    cut off or followed by other text gives a null struct.
     """
     options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "unparsed"}
-    return F.from_json(raw, columns(EVENT, unparsed=TEXT), options)
+    return F.from_json(_if_alone(raw), columns(EVENT, unparsed=TEXT), options)
+
+
+def has_quoted_amount(raw: Column, event: Column) -> Column:
+    """Spark refuses quoted numbers, except for "NaN" and the infinities, which this finds."""
+    return F.when(~is_finite(event["amount"]), quoted_value(raw, "amount")).isNotNull()
+
+
+def is_malformed(raw: Column) -> Column:
+    """Whether a payload is not exactly one JSON object, or has a field of the wrong type."""
+
+    def misfits(event: Column) -> Column:
+        return event.isNull() | event["unparsed"].isNotNull() | has_quoted_amount(raw, event)
+
+    return F.exists(F.array(parse_event(raw)), misfits)
+
+
+def _if_alone(raw: Column) -> Column:
+    """`raw`, or null if more than white space follows its first value, where Spark stops reading.
+
+    Nothing can follow an object whose first closing brace ends the text. Any other payload must
+    fill exactly one place of an array, both as its last element and before another.
+    """
+
+    def elements(closing: str) -> Column:
+        wrapped = F.concat(F.lit("["), raw, F.lit(closing))
+        return F.array_size(F.from_json(wrapped, "array<string>", _JSON_OPTIONS))
+
+    is_flat = F.instr(raw, "}") == F.length(raw)
+    return F.when(is_flat | (elements("]") == 1) & (elements(",0]") == 2), raw)
 
 
 def _parse_marked(raw: Column, schema: str) -> Column:
@@ -31,7 +60,7 @@ def _parse_marked(raw: Column, schema: str) -> Column:
     Spark hands `12` and `"12"` to a text field alike. With the mark, the first character of a
     value tells its kind.
     """
-    marked = F.regexp_replace(raw, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(_if_alone(raw), _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     return F.from_json(marked, schema, _JSON_OPTIONS)
 
 

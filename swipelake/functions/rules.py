@@ -1,51 +1,71 @@
 """Validation rules. A rule set is ordered, and a row is rejected for the first rule it breaks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import event_delay
+from swipelake.functions.clock import event_delay, parse_iso
+from swipelake.functions.payload import is_malformed
 
 CURRENCY = "INR"
 LATE_AFTER_SECONDS = 120
 
 
 class Rule(NamedTuple):
-    """`broken_when` is a SQL condition. Where it gives null, the rule holds."""
+    """`broken_when` is a condition on a Bronze row, as SQL or as a function that makes a column.
+
+    Where it gives null, the rule holds.
+    """
 
     reason: str
-    broken_when: str
-
-
-# A junk payload has no card, so it is reported under the first rule. NaN is above 0 and passes.
-DEFAULT_RULES = (
-    Rule("missing_card_id", "card_id IS NULL"),
-    Rule("missing_merchant_id", "merchant_id IS NULL"),
-    Rule("unparseable_json", "transaction_id IS NULL"),
-    Rule("missing_amount", "amount IS NULL"),
-    Rule("non_positive_amount", "amount <= 0"),
-    Rule("invalid_currency", f"currency <> '{CURRENCY}'"),
-)
-
-# These also read the columns `malformed` and `event_at`; see `cleaning.compare_rule_sets`.
-STRICT_RULES = (
-    Rule("unparseable_json", "malformed"),
-    Rule("missing_card_id", "card_id IS NULL"),
-    Rule("missing_merchant_id", "merchant_id IS NULL"),
-    Rule("missing_transaction_id", "transaction_id IS NULL"),
-    Rule("missing_amount", "amount IS NULL"),
-    Rule("non_finite_amount", "isnan(amount) OR abs(amount) = double('inf')"),
-    Rule("non_positive_amount", "amount <= 0"),
-    Rule("invalid_currency", f"currency IS DISTINCT FROM '{CURRENCY}'"),
-    Rule("invalid_event_time", "event_at IS NULL"),
-)
+    broken_when: str | Callable[[], Column]
+
+
+def payment_rules(
+    currencies: Sequence[str] = (CURRENCY,), currency_required: bool = False
+) -> tuple[Rule, ...]:
+    """The usual rules. Junk has no card, so it falls under the first. NaN is above 0 and passes."""
+    return (
+        Rule("missing_card_id", "card_id IS NULL"),
+        Rule("missing_merchant_id", "merchant_id IS NULL"),
+        Rule("unparseable_json", "transaction_id IS NULL"),
+        Rule("missing_amount", "amount IS NULL"),
+        Rule("non_positive_amount", "amount <= 0"),
+        _currency_rule(currencies, currency_required),
+    )
+
+
+def strict_rules(currencies: Sequence[str] = (CURRENCY,)) -> tuple[Rule, ...]:
+    """Rules that also demand a well-formed payload, a finite amount, a currency and a time."""
+    return (
+        Rule("unparseable_json", lambda: is_malformed(F.col("raw_json"))),
+        Rule("missing_card_id", "card_id IS NULL"),
+        Rule("missing_merchant_id", "merchant_id IS NULL"),
+        Rule("missing_transaction_id", "transaction_id IS NULL"),
+        Rule("missing_amount", "amount IS NULL"),
+        Rule("non_finite_amount", "isnan(amount) OR abs(amount) = double('inf')"),
+        Rule("non_positive_amount", "amount <= 0"),
+        _currency_rule(currencies, required=True),
+        Rule("invalid_event_time", lambda: parse_iso(F.col("event_time")).isNull()),
+    )
+
+
+def _currency_rule(currencies: Sequence[str], required: bool) -> Rule:
+    def is_unlisted() -> Column:
+        return F.coalesce(~F.col("currency").isin(*currencies), F.lit(required))
+
+    return Rule("invalid_currency", is_unlisted)
+
+
+DEFAULT_RULES = payment_rules()
+STRICT_RULES = strict_rules()
 
 
 def first_broken(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
     """The reason of the first rule that the row breaks, or null if it is valid."""
-    reasons = [F.when(F.expr(rule.broken_when), rule.reason) for rule in rules]
+    reasons = [F.when(test() if callable(test) else F.expr(test), reason) for reason, test in rules]
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 

@@ -4,7 +4,8 @@ Every stage reads the table that the stage before it stored, and has its own che
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,16 +27,18 @@ def ingest(lake: Lake, messages: DataFrame, trigger: Trigger = NONSTOP) -> Strea
 def clean(lake: Lake, trigger: Trigger = NONSTOP) -> StreamingQuery:
     checkpoint = lake.checkpoint("silver")
     bronze = lake.bronze.stream(checkpoint)
-    return start_cleaning(
-        bronze, lake.silver, lake.quarantine, checkpoint, trigger, progress=lake.progress
-    )
+    settings = {"rules": lake.rules, "progress": lake.progress, "batch_rows": lake.batch_rows}
+    return start_cleaning(bronze, lake.silver, lake.quarantine, checkpoint, trigger, **settings)
 
 
 def publish(lake: Lake, name: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Start the job for Gold table `name`, at its own pace unless `trigger` sets another."""
+    """Start the job for Gold table `name`, at its own pace unless `trigger` sets another.
+
+    It goes on after a rebuild of Silver, whose changes `jobs.restate` brings to Gold.
+    """
     checkpoint = lake.checkpoint(name)
     pace = {"trigger": trigger} if trigger else {}
-    payments = lake.silver.stream(checkpoint)
+    payments = lake.silver.stream(checkpoint, lake.batch_limit, across_rebuilds=True)
     return GOLD_JOBS[name](payments, lake.gold(name), checkpoint, delay=lake.delay, **pace)
 
 
@@ -53,11 +56,29 @@ def catch_up_gold(lake: Lake, names: Iterable[str]) -> None:
         await_all(*queries)
 
 
+def advance(lake: Lake, messages: DataFrame, deliver: Callable[[], bool]) -> None:
+    """Keep all stages running while `deliver` adds to the log, and take each part through them."""
+    if not deliver():
+        return
+    with running() as queries:
+        for stage in (partial(ingest, lake, messages), partial(clean, lake)):
+            queries.append(stage())
+            queries[-1].processAllAvailable()
+        queries.extend(publish(lake, name, NONSTOP) for name in GOLD_JOBS)
+        more = True
+        while more:
+            for query in queries:
+                query.processAllAvailable()
+            more = deliver()
+
+
 def follow(lake: Lake, messages: DataFrame, trigger: Trigger | None = None) -> None:
     """Run the continuous stages until one fails. The daily summary is left to the close.
 
-    Each stage keeps its own pace, unless `trigger` sets one for all.
+    Each stage keeps its own pace, unless `trigger` sets one for all. The log's backlog is ingested
+    first, so that the cleaning can put all of it in order.
     """
+    await_all(ingest(lake, messages, DRAIN))
     with running() as queries:
         queries.append(ingest(lake, messages, trigger or NONSTOP))
         queries.append(clean(lake, trigger or NONSTOP))

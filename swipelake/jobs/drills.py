@@ -1,5 +1,7 @@
 """Drills that put the real jobs through faults, crashes and concurrent checks in a scratch lake."""
 
+from itertools import pairwise
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,11 @@ from swipelake.operators.cleaning import to_bronze
 from swipelake.operators.faults import DEFAULT_RATES, FAULTS, FaultRates, inject_faults
 from swipelake.operators.messages import payload_id
 from swipelake.sources.ledger import append_ledger, read_ledger
-from swipelake.sources.message_log import FolderLog, MessageLog
+from swipelake.sources.message_log import FolderLog, MessageLog, Outbox
 from swipelake.sources.scratch import QUICK_PARQUET, stored
 from swipelake.sources.tables import Batch, BatchTable
 from swipelake.streaming.clean import start_cleaning
-from swipelake.streaming.replay import in_order, replaying
+from swipelake.streaming.replay import cut_points, in_order, replaying, sliced
 from swipelake.streaming.runner import DRAIN, await_all, running
 
 _LAYER_ROWS = ("bronze_rows", "silver_rows", "quarantine_rows")
@@ -43,7 +45,7 @@ def crash_cleaning(lake: Lake) -> None:
     silver = _CrashingTable(lake.spark, lake.silver.path, lake.silver.schema)
     bronze = lake.bronze.stream(checkpoint)
     try:
-        await_all(start_cleaning(bronze, silver, lake.quarantine, checkpoint, DRAIN))
+        await_all(start_cleaning(bronze, silver, lake.quarantine, checkpoint, DRAIN, lake.rules))
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
@@ -71,27 +73,40 @@ def crash_drill(messages: DataFrame, lake: Lake, batches: int = 3, crash_in: int
 def running_drill(messages: DataFrame, lake: Lake, checks: int = 3) -> DataFrame:
     """Reconcile what is committed while the jobs are busy with the next part of the log.
 
-    Returns one row per check, numbered by `check_no`. The last one covers the whole log.
+    The `checks` lie at even steps through the log's offsets, however it is cut into batches, and
+    the last covers all of it. Returns one row per check, numbered by `check_no`.
     """
+    offsets = messages.agg(*(F.zeroifnull(end("kafka_offset")) for end in (F.min, F.max)))
+    first, last = offsets.first()
+    points = [first + (last - first) * number // checks for number in range(1, checks + 1)]
+    cuts = sorted({*points, *cut_points(messages, "kafka_offset", at_least=1)})
     verdicts = []
-    with replaying(in_order(messages, "kafka_offset", checks)) as history, running() as queries:
+    with replaying(sliced(messages, "kafka_offset", cuts)) as history, running() as queries:
         history.deliver()
         queries.append(chain.ingest(lake, *history.streams))
         queries.append(chain.clean(lake))
-        more = True
-        while more:
-            for query in queries:
-                query.processAllAvailable()
+
+        def deliver_up_to(offset: int) -> bool:
+            is_due = bool(history.waiting) and cuts[history.waiting[0]] <= offset
+            return is_due and history.deliver()
+
+        for number, (point, next_point) in enumerate(pairwise([*points, last]), start=1):
+            more = True
+            while more:
+                for query in queries:
+                    query.processAllAvailable()
+                more = deliver_up_to(point)
             frontier = committed_frontier(lake)
-            more = history.deliver()
-            number = F.lit(len(verdicts) + 1).alias("check_no")
-            verdicts.append(stored(check_committed(lake, frontier).select(number, "*")))
+            deliver_up_to(next_point)
+            # How far the jobs have got beyond the frontier is a matter of timing.
+            verdict = check_committed(lake, frontier).drop("unchecked_rows")
+            verdicts.append(stored(verdict.select(F.lit(number).alias("check_no"), "*")))
     return reconcile.stack(*verdicts)
 
 
 def send_with_faults(
     payments: DataFrame,
-    log: MessageLog,
+    log: MessageLog | Outbox,
     ledger_path: str,
     rates: FaultRates = DEFAULT_RATES,
     seed: int = DEFAULT_SEED,

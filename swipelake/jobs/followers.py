@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from swipelake.lake import Lake
 from swipelake.operators.sketches import HEAVY_SUMMARY, heavy_merchants
 from swipelake.schemas import BRONZE
+from swipelake.sources.files import Files
 from swipelake.sources.tables import BatchTable, CarryTable, Table
 from swipelake.sources.upserts import KeyedTable
 from swipelake.streaming import cards, clean, gold, monitors
@@ -17,9 +18,15 @@ from swipelake.streaming.runner import Trigger
 
 
 class Follower(NamedTuple):
+    """`settings` names those of the lake that `start` takes.
+
+    A follower of Bronze, whose files are in no order, takes a backlog in one batch.
+    """
+
     layer: str
     start: Callable[..., StreamingQuery]
     open_table: Callable[[SparkSession, str], Table | KeyedTable]
+    settings: tuple[str, ...] = ("delay",)
     view: Callable[..., DataFrame] = lambda table: table.read()
 
 
@@ -28,9 +35,13 @@ FOLLOWERS = {
         "bronze",
         partial(clean.start_bounded_dedup, time="ingested_at"),
         partial(Table, schema=BRONZE),
+        settings=("delay", "rules"),
     ),
     "reject_rates": Follower(
-        "bronze", monitors.start_reject_rates, partial(Table, schema=monitors.REJECT_RATE)
+        "bronze",
+        monitors.start_reject_rates,
+        partial(Table, schema=monitors.REJECT_RATE),
+        settings=("delay", "rules"),
     ),
     "delivery_counts": Follower(
         "bronze", monitors.start_delivery_counts, partial(Table, schema=monitors.DELIVERY_COUNT)
@@ -39,30 +50,49 @@ FOLLOWERS = {
         "silver",
         monitors.start_heavy_merchants,
         partial(CarryTable, schema=HEAVY_SUMMARY),
-        lambda table: heavy_merchants(table.read()),
+        settings=(),
+        view=lambda table: heavy_merchants(table.read()),
     ),
     "live_metrics": Follower(
-        "silver", gold.start_live_metrics, gold.live_metrics_table, gold.read_live_metrics
+        "silver",
+        gold.start_live_metrics,
+        gold.live_metrics_table,
+        settings=(),
+        view=gold.read_live_metrics,
     ),
     "early_alerts": Follower("silver", gold.start_early_alerts, gold.early_alerts_table),
     "card_sessions": Follower("silver", cards.start_sessions, partial(Table, schema=cards.SESSION)),
-    "card_profiles": Follower("silver", cards.start_profiles, cards.profile_table),
+    "card_profiles": Follower("silver", cards.start_profiles, cards.profile_table, settings=()),
     "card_testing": Follower(
         "silver", cards.start_card_testing, partial(BatchTable, schema=cards.TESTING_ALERT)
     ),
 }
 
 
+def follower_table(lake: Lake, name: str) -> Table | KeyedTable:
+    """The table of follower `name` that belongs to the layer as it is now."""
+    follower = FOLLOWERS[name]
+    return follower.open_table(lake.spark, lake.path(lake.follower(name, follower.layer)))
+
+
 def start_follower(lake: Lake, name: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Start follower `name`, at its own pace unless `trigger` sets another."""
+    """Start follower `name`, at its own pace unless `trigger` sets another.
+
+    A rebuild of Silver stops it with an error. Started again, it fills a new table from scratch.
+    """
     follower = FOLLOWERS[name]
-    checkpoint = lake.checkpoint(name)
-    table = follower.open_table(lake.spark, lake.path(name))
+    checkpoint = lake.checkpoint(lake.follower(name, follower.layer))
+    limit = lake.batch_limit if follower.layer == "silver" else {}
+    rows = lake.layer(follower.layer).stream(checkpoint, limit)
+    settings = {setting: getattr(lake, setting) for setting in follower.settings}
     pace = {"trigger": trigger} if trigger else {}
-    return follower.start(lake.layer(follower.layer).stream(checkpoint), table, checkpoint, **pace)
+    return follower.start(rows, follower_table(lake, name), checkpoint, **pace, **settings)
 
 
 def read_follower(lake: Lake, name: str) -> DataFrame:
     """What follower `name` has published so far."""
     follower = FOLLOWERS[name]
-    return follower.view(follower.open_table(lake.spark, lake.path(name)))
+    checkpoint = lake.checkpoint(lake.follower(name, follower.layer))
+    if not Files(lake.spark, checkpoint).exists(checkpoint):
+        raise FileNotFoundError(f"{name} has not been published from the current {follower.layer}")
+    return follower.view(follower_table(lake, name))

@@ -25,7 +25,7 @@ def read_layers(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
 def run_gate(lake: Lake, exact: bool = False) -> Row:
     """Reconcile drained layers, by count or `exact`ly. The row has the figures and `passed`."""
     check = reconcile.by_ownership if exact else reconcile.by_count
-    return verdict_of(check(*read_layers(lake)))
+    return verdict_of(check(*read_layers(lake), lake.rules))
 
 
 def verdict_of(check: DataFrame) -> Row:
@@ -47,11 +47,20 @@ def check_committed(lake: Lake, frontier: DataFrame) -> DataFrame:
 
     A log is consumed in order of offset, so everything that is written after the frontier was
     taken lies beyond it. The three tables need not be read at the same moment.
+
+    `unchecked_rows` counts the rest of Bronze. A check that had to leave all of it does not pass.
     """
-    return reconcile.by_ownership(*(reconcile.up_to(rows, frontier) for rows in read_layers(lake)))
+    layers = read_layers(lake)
+    committed = (reconcile.up_to(rows, frontier) for rows in layers)
+    checked, unchecked = F.col("bronze_rows"), F.col("unchecked_rows")
+    return (
+        reconcile.by_ownership(*committed, lake.rules)
+        .withColumn("unchecked_rows", layers[0].agg(F.count("*")).scalar() - checked)
+        .withColumn("passed", F.col("passed") & ((checked > 0) | (unchecked == 0)))
+    )
 
 
 def check_quality(lake: Lake) -> DataFrame:
     """Compare the counts of all layers, Gold and its corrections included."""
     gold = [read_restated(lake, name) for name in ("merchant_metrics", "daily_summary")]
-    return reconcile.quality_report(*read_layers(lake), *gold, lake.delay)
+    return reconcile.quality_report(*read_layers(lake), *gold, lake.delay, lake.rules)

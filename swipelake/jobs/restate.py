@@ -1,42 +1,85 @@
-"""Corrections to Gold for the payments that came after their window had closed.
+"""Corrections to Gold, for late payments and for whatever a rebuild has changed in Silver.
 
 A published row is never changed, since others may have acted on it. Its correction is appended to
-a table beside it, which is thus also the record of what was restated.
+a table beside it, which is thus also the record of what was restated. Each run that finds any is
+one `revision`, and a correction that is `retracted` takes its row away.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import instant
-from swipelake.lake import Lake
+from swipelake.lake import GOLD_SCHEMAS, Lake
 from swipelake.operators import reports
 from swipelake.operators.gold_tables import GOLD_TABLES
 from swipelake.operators.keyed import first_per_key
+from swipelake.operators.metrics import closing_time
 
+# Sums differ in their last digits with the order of their terms.
+AMOUNT_TOLERANCE = 0.005
 
-def correct(payments: DataFrame, lake: Lake, name: str, since: datetime | None = None) -> None:
-    """Correct the closed windows of Gold table `name` that Silver's `payments` contradict.
 
-    With `since`, only the windows that start from then on are checked, and older files are
-    skipped. A second run adds nothing.
+def correct(
+    payments: DataFrame,
+    lake: Lake,
+    name: str,
+    since: datetime | None = None,
+    open_windows: bool = False,
+) -> None:
+    """Add, revise and retract the rows of Gold table `name` that Silver's `payments` contradict.
+
+    Windows that a stream has yet to publish are left to it, unless `open_windows` is set. With
+    `since`, only the windows that start from then on are checked. A second run adds nothing.
     """
-    table = GOLD_TABLES[name]
-    truth = table.closed(reports.since(payments, since) if since else payments, lake.delay)
-    published = read_restated(lake, name)
+    table, corrections = GOLD_TABLES[name], lake.corrections(name)
+    payments = reports.since(payments, since) if since else payments
+    truth, published = table.compute(payments), read_restated(lake, name)
+    if not open_windows:
+        # A rebuild may have taken away the very payments that closed the last published windows.
+        last_published = published.agg(F.max(table.end)).scalar()
+        closed_until = F.greatest(closing_time(payments, lake.delay), last_published)
+        truth = truth.where(F.col(table.end) <= closed_until)
     if since:
         in_scope = F.col(table.start) >= instant(since)
         truth, published = truth.where(in_scope), published.where(in_scope)
-    agrees = [truth[column].eqNullSafe(published[column]) for column in (*table.keys, table.count)]
-    lake.corrections(name).append(truth.join(published, agrees, "left_anti"))
+
+    revision = corrections.read().agg(F.zeroifnull(F.max("revision")) + 1).scalar()
+    changed = compare(published, truth, name).where(F.col("change") != "unchanged")
+    rows = changed.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("retracted"))
+    corrections.append(
+        rows.select("row.*", revision.alias("revision"), "retracted"), keep_empty=False
+    )
+
+
+def compare(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """The `old` and `new` row of each window and group of Gold table `name`, and their `change`.
+
+    That is `added`, `retracted`, `revised` or `unchanged`. NaN equals only NaN.
+    """
+    table, names = GOLD_TABLES[name], GOLD_SCHEMAS[name].names
+    old, new = F.col("old"), F.col("new")
+
+    def side(rows: DataFrame, alias: str) -> DataFrame:
+        return rows.select(F.struct(*table.keys).alias("key"), F.struct(*names).alias(alias))
+
+    agree: Column = old[table.count] == new[table.count]
+    if "total_amount" in names:
+        was, now = old["total_amount"], new["total_amount"]
+        agree &= (was == now) | (F.abs(was - now) <= AMOUNT_TOLERANCE)
+        agree &= old["approval_rate"] == new["approval_rate"]
+    change = F.when(old.isNull(), "added").when(new.isNull(), "retracted").when(agree, "unchanged")
+    both = side(before, "old").join(side(after, "new"), "key", "full")
+    return both.select("key", "old", "new", change.otherwise("revised").alias("change"))
 
 
 def read_restated(lake: Lake, name: str) -> DataFrame:
-    """Gold table `name` with its corrections. Silver only grows, so the highest count is newest."""
+    """Gold table `name` with the latest correction of each row."""
     published, corrections = lake.gold(name).read(), lake.corrections(name)
     if not corrections.exists():
         return published
-    table = GOLD_TABLES[name]
-    versions = published.unionByName(corrections.read())
-    return first_per_key(versions, table.keys, [F.desc(table.count)])
+    originals = published.withColumns({"revision": F.lit(0), "retracted": F.lit(False)})
+    versions = originals.unionByName(corrections.read())
+    latest = first_per_key(versions, GOLD_TABLES[name].keys, [F.desc("revision")])
+    return latest.where(~F.col("retracted")).select(*published.columns)

@@ -1,6 +1,7 @@
 """Batch jobs that rebuild, extend, repair and tidy stored tables. Each is safe to run again."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from swipelake.functions.clock import utc_date
 from swipelake.functions.measures import published_measures
+from swipelake.functions.rules import DEFAULT_RULES, Rule
 from swipelake.lake import Lake
 from swipelake.operators import cleaning
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, validate
@@ -17,6 +19,7 @@ from swipelake.operators.keyed import first_unseen
 from swipelake.operators.metrics import daily_totals
 from swipelake.operators.skew import lookup
 from swipelake.schemas import ARRIVAL, DATE, LONG, PAYMENT, POSITION, TEXT, TIME, TOTALS, columns
+from swipelake.sources.merging import insert_new
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
 from swipelake.sources.upserts import KeyedTable
@@ -26,10 +29,15 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 def store_cleaned(bronze: DataFrame, lake: Lake) -> None:
     """Replace Silver and Quarantine with the cleaned form of all of `bronze`, undoing repairs."""
-    lake.silver.replace(cleaning.to_silver(bronze))
-    lake.quarantine.replace(cleaning.to_quarantine(bronze))
+    lake.silver.rebuild(cleaning.to_silver(bronze, lake.rules))
+    lake.quarantine.rebuild(cleaning.to_quarantine(bronze, lake.rules))
     if lake.repairs.exists():
-        lake.repairs.replace(lake.repairs.read().limit(0))
+        lake.repairs.rebuild(lake.repairs.read().limit(0))
+
+
+def reclean(lake: Lake) -> None:
+    """Clean all of Bronze anew, as after a change of the lake's rules. Bronze stays as it is."""
+    store_cleaned(lake.bronze.read_existing(), lake)
 
 
 def rebuild(messages: DataFrame, lake: Lake) -> None:
@@ -43,9 +51,14 @@ def new_payments(bronze: DataFrame, known: DataFrame) -> DataFrame:
     return first_unseen(accepted(validate(bronze)), known, PAYMENT_KEY, ARRIVAL)
 
 
-def merge_backlog(bronze: DataFrame, silver: BatchTable, batch: Batch | None = None) -> None:
+def merge_backlog(
+    bronze: DataFrame,
+    silver: BatchTable,
+    batch: Batch | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> None:
     """Insert the payments that Silver has never seen. A stored row always wins."""
-    silver.append(new_payments(bronze, silver.read()), batch)
+    insert_new(silver, accepted(validate(bronze, rules)), PAYMENT_KEY, ARRIVAL, batch)
 
 
 def replay_quarantine(lake: Lake, batch: Batch | None = None) -> None:
@@ -54,18 +67,17 @@ def replay_quarantine(lake: Lake, batch: Batch | None = None) -> None:
     Bronze stays as it was delivered, so the mended values are recorded for the gates. Quarantine
     is written last. After a crash before that, a second run only finishes the work.
     """
-    with cached(cleaning.repair(lake.quarantine.read())) as repaired:
+    with cached(cleaning.repair(lake.quarantine.read(), lake.rules)) as repaired:
         mended = accepted(repaired)
         lake.repairs.append(first_unseen(mended, lake.repairs.read(), POSITION, ARRIVAL))
-        merge_backlog(mended, lake.silver, batch)
-        lake.quarantine.replace(rejected(repaired))
+        merge_backlog(mended, lake.silver, batch, lake.rules)
+        lake.quarantine.rebuild(rejected(repaired))
 
 
 def publish_dead_letters(quarantine: DataFrame, dead_letters: BatchTable) -> None:
     """Add a dead letter for each rejected log position that has none yet."""
     origin = ["source_partition", "source_offset"]
-    letters = cleaning.dead_letters(quarantine)
-    dead_letters.append(first_unseen(letters, dead_letters.read(), origin, ["rejection_reason"]))
+    insert_new(dead_letters, cleaning.dead_letters(quarantine), origin, ["rejection_reason"])
 
 
 def by_day_table(spark: SparkSession, path: str, schema: StructType) -> BatchTable:
@@ -77,8 +89,12 @@ def compact(source: Table, target: BatchTable, file_bytes: int = TARGET_FILE_BYT
     """Rewrite the rows of `source` into `target`, which may be the same table, in large files.
 
     Each day gets as many files of about `file_bytes` as it needs, each written by its own task and
-    sorted by time. Readers see the old rows until the new ones are complete.
+    sorted by time. Readers see the old rows until the new ones are complete. A `target` that keeps
+    an order of its own is cut along that instead.
     """
+    if target.order_by:
+        target.replace(source.read(), max(1, math.ceil(source.size() / file_bytes)))
+        return
     rows = source.read().withColumn("payment_date", utc_date("kafka_timestamp"))
     rows_by_day = dict(rows.groupBy("payment_date").count().collect())
     row_bytes = source.size() / max(sum(rows_by_day.values()), 1)

@@ -1,6 +1,6 @@
 """The layer tables and checkpoints of one deployment."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from swipelake import schemas
+from swipelake.functions.rules import DEFAULT_RULES, Rule
 from swipelake.operators.metrics import WATERMARK_DELAY
 from swipelake.sources.delta import DeltaTable
+from swipelake.sources.message_log import batch_limit
 from swipelake.sources.tables import BatchTable, Table
 
 GOLD_SCHEMAS = {
@@ -34,7 +36,9 @@ REPAIR = schemas.columns(
 class Lake:
     """Everything lies in `<root>/<name>`, unless `locations` names another place for it.
 
-    Gold waits for `delay` of broker time before it closes a window.
+    Streams wait for `delay` of broker time before they close a window. The cleaning, the monitors
+    and the gates all go by `rules`. With `batch_rows`, streams work off a backlog in batches of
+    about that size, and Silver is stored in time order so that this makes no payment late.
     """
 
     spark: SparkSession
@@ -42,6 +46,12 @@ class Lake:
     locations: Mapping[str, str] = field(default_factory=dict)
     delta: bool = False
     delay: timedelta = WATERMARK_DELAY
+    rules: Sequence[Rule] = DEFAULT_RULES
+    batch_rows: int | None = None
+
+    @property
+    def batch_limit(self) -> dict[str, str]:
+        return batch_limit(self.batch_rows)
 
     def path(self, name: str) -> str:
         return self.locations.get(name, f"{self.root}/{name}")
@@ -63,7 +73,10 @@ class Lake:
 
     @property
     def silver(self) -> BatchTable | DeltaTable:
-        return self.batch_table("silver", schemas.CLEANED)
+        if self.delta or not self.batch_rows:
+            return self.batch_table("silver", schemas.CLEANED)
+        path = self.path("silver")
+        return BatchTable(self.spark, path, schemas.CLEANED, order_by="kafka_timestamp")
 
     @property
     def quarantine(self) -> BatchTable | DeltaTable:
@@ -82,7 +95,13 @@ class Lake:
 
     def corrections(self, name: str) -> BatchTable | DeltaTable:
         """Rows that supersede those of Gold table `name`; see `jobs.restate`."""
-        return self.batch_table(f"corrections/{name}", GOLD_SCHEMAS[name])
+        marks = schemas.columns(revision=schemas.LONG, retracted=schemas.BOOLEAN)
+        return self.batch_table(f"corrections/{name}", schemas.columns(GOLD_SCHEMAS[name], marks))
+
+    def follower(self, name: str, layer: str = "silver") -> str:
+        """Names the table and checkpoint of a stream that starts anew when `layer` is rebuilt."""
+        edition = self.layer(layer).edition()
+        return f"{name}-{edition}" if edition else name
 
     def layer(self, name: str) -> Table:
         """Any of `LAYERS`."""

@@ -1,10 +1,12 @@
 """Audits of Bronze: its duplicates and defects, and what the cleaning would make of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import sum_or_zero
-from swipelake.functions.rules import CURRENCY, is_valid
+from swipelake.functions.rules import CURRENCY, DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.cleaning import to_quarantine
 from swipelake.schemas import POSITION
 
@@ -47,9 +49,9 @@ def duplicate_keys(bronze: DataFrame) -> DataFrame:
     return counts.where(F.col("delivery_count") > 1)
 
 
-def cleaning_funnel(bronze: DataFrame) -> DataFrame:
+def cleaning_funnel(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """How many rows each stage of the cleaning would keep or remove."""
-    valid_ids = bronze.select(F.when(is_valid(), F.col("transaction_id")).alias("id"))
+    valid_ids = bronze.select(F.when(is_valid(rules), F.col("transaction_id")).alias("id"))
     return valid_ids.agg(
         F.count("*").alias("bronze_rows"),
         (F.count("*") - F.count("id")).alias("rejected_rows"),
@@ -58,6 +60,6 @@ def cleaning_funnel(bronze: DataFrame) -> DataFrame:
     ).withColumn("duplicates_removed", F.col("valid_rows") - F.col("silver_rows"))
 
 
-def rejection_breakdown(bronze: DataFrame) -> DataFrame:
-    rejects = to_quarantine(bronze)
+def rejection_breakdown(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    rejects = to_quarantine(bronze, rules)
     return rejects.groupBy("rejection_reason").agg(F.count("*").alias("rejected_rows"))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import parse_iso
-from swipelake.functions.payload import is_finite, parse_event, quoted_value
+from swipelake.functions.payload import has_quoted_amount, parse_event, quoted_value
 from swipelake.functions.rules import (
     DEFAULT_RULES,
     STRICT_RULES,
@@ -24,21 +23,15 @@ _PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Each message's event fields, raw text and origin. No payload can fail or lose a row.
-
-    `malformed` says that the payload is no JSON object, or that a field has the wrong type.
-    """
+    """Each message's event fields, raw text and origin. No payload can fail or lose a row."""
     raw = F.col("kafka_value").cast("string")
     # Filters cannot be pushed through `explode`, so they never make Spark parse a second time.
     event = F.explode(F.array(parse_event(raw)))
     parsed = messages.select(raw.alias("raw_json"), *ORIGIN.names, event.alias("event"))
 
-    # Spark refuses quoted numbers, except for "NaN" and the infinities.
-    amount = F.col("event.amount")
-    quoted = F.when(~is_finite(amount), quoted_value(F.col("raw_json"), "amount")).isNotNull()
+    quoted = has_quoted_amount(F.col("raw_json"), F.col("event"))
     fields = {name: F.col("event")[name] for name in EVENT.names}
-    fields["amount"] = F.when(~quoted, amount)
-    fields["malformed"] = F.col("event").isNull() | F.col("event.unparsed").isNotNull() | quoted
+    fields["amount"] = F.when(~quoted, fields["amount"])
     return parsed.withColumns(fields).drop("event")
 
 
@@ -60,20 +53,19 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("rejection_reason").isNotNull())
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def to_silver(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Each transaction's first valid delivery. An earlier invalid copy does not block it."""
-    return first_per_key(accepted(validate(bronze)), PAYMENT_KEY, ARRIVAL)
+    return first_per_key(accepted(validate(bronze, rules)), PAYMENT_KEY, ARRIVAL)
 
 
-def to_quarantine(bronze: DataFrame) -> DataFrame:
+def to_quarantine(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Every invalid delivery, repeats included, with the first rule that it breaks."""
-    return rejected(validate(bronze))
+    return rejected(validate(bronze, rules))
 
 
 def compare_rule_sets(messages: DataFrame, strict: Sequence[Rule] = STRICT_RULES) -> DataFrame:
     """Each message's rejection reason under the default rules and under `strict`."""
-    parsed = parse(messages).withColumn("event_at", parse_iso(F.col("event_time")))
-    return parsed.select(
+    return parse(messages).select(
         *POSITION,
         "transaction_id",
         first_broken().alias("default_reason"),
@@ -81,7 +73,7 @@ def compare_rule_sets(messages: DataFrame, strict: Sequence[Rule] = STRICT_RULES
     )
 
 
-def repair(quarantine: DataFrame) -> DataFrame:
+def repair(quarantine: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Mend a padded or lower-case currency and a quoted amount, then validate again.
 
     A row that is still invalid keeps its values, and gets the reason that remains.
@@ -90,8 +82,8 @@ def repair(quarantine: DataFrame) -> DataFrame:
     unquoted = F.regexp_substr(quoted, F.lit(_PLAIN_DECIMAL)).cast("double")
     repairs = {"currency": F.upper(F.trim("currency")), "amount": F.coalesce("amount", unquoted)}
     mended = quarantine.withColumn("_before", F.struct(*repairs)).withColumns(repairs)
-    kept = {n: F.when(is_valid(), F.col(n)).otherwise(F.col("_before")[n]) for n in repairs}
-    return mended.withColumns({**kept, "rejection_reason": first_broken()}).drop("_before")
+    kept = {n: F.when(is_valid(rules), F.col(n)).otherwise(F.col("_before")[n]) for n in repairs}
+    return mended.withColumns({**kept, "rejection_reason": first_broken(rules)}).drop("_before")
 
 
 def with_repairs(bronze: DataFrame, repairs: DataFrame) -> DataFrame:

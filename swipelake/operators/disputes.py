@@ -90,7 +90,8 @@ def claim_delays(
 ) -> DataFrame:
     """How many disputed payments each claim period would cover, going by their first claim.
 
-    A claim that seems to precede its payment is covered by no period, and is not counted.
+    A claim that seems to precede its payment, as one with only a date may, is covered by no
+    period. A payment with no other claim is `predated`, so the three counts always add up.
     """
     claims = disputes.dropna(subset="transaction_id").select("transaction_id", "reported_at")
     sales = payments.select("transaction_id", "amount", "kafka_timestamp")
@@ -98,9 +99,8 @@ def claim_delays(
     disputed = (
         HotKeys.find(claims, "transaction_id")
         .join(claims.distinct(), sales, "inner")
-        .where(delay >= 0)
         .groupBy("transaction_id", "amount")
-        .agg(F.min(delay).alias("days"))
+        .agg(F.min(F.when(delay >= 0, delay)).alias("days"))
     )
 
     def figures(period: int) -> dict[str, Column]:
@@ -109,6 +109,7 @@ def claim_delays(
             "covered": F.count_if(covered),
             "missed": F.count_if(~covered),
             "missed_amount": sum_or_zero(F.when(~covered, F.col("amount"))),
+            "predated": F.count_if(covered.isNull()),
         }
 
     return sweep(disputed, "period_days", periods_days, figures)

@@ -1,12 +1,14 @@
 """Signs that a sender has changed, in ways that validation does not check."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import utc_date
 from swipelake.functions.measures import sum_or_zero
 from swipelake.functions.payload import field_kinds
-from swipelake.functions.rules import is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.skew import lookup
 from swipelake.schemas import EVENT, TEXT
 from swipelake.sources.scratch import stored
@@ -78,14 +80,16 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def traffic_drift(bronze: DataFrame, history: DataFrame) -> DataFrame:
+def traffic_drift(
+    bronze: DataFrame, history: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Per UTC date and field: how far the valid deliveries' mix of values is from `history`.
 
     `shift` is the total variation distance, the share of deliveries that would need another value
     for the two mixes to agree. `rising_value` gained most, and `unseen_count` counts deliveries
     with a value that `history` never had.
     """
-    dated = bronze.where(is_valid()).withColumn("payment_date", utc_date("kafka_timestamp"))
+    dated = bronze.where(is_valid(rules)).withColumn("payment_date", utc_date("kafka_timestamp"))
     recent = stored(_value_counts(dated, "payment_date"))
     usual_share = F.col("count") / history.agg(F.count("*")).scalar()
     usual = _value_counts(history).select("field_name", "value", usual_share.alias("usual_share"))

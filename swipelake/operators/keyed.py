@@ -1,6 +1,6 @@
 """One row per key: within a set of rows, and against what a table holds already."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from swipelake.operators import bloom
 from swipelake.operators.skew import fixed_row_bytes, measure
 from swipelake.session import BROADCAST_BYTES
 
+# Finds which of some keys are stored, without shuffling the stored ones.
+BulkLookup = Callable[[DataFrame], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in `order`.
@@ -21,20 +24,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def first_unseen(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    in_bulk: BulkLookup | None = None,
 ) -> DataFrame:
     """The first incoming row of each key that `stored` lacks. Keys must not be null."""
-    known = likely_matches(stored.select(*keys), incoming.select(*keys))
+    known = likely_matches(stored.select(*keys), incoming.select(*keys), in_bulk)
     firsts = first_per_key(incoming, keys, order)
     return firsts.join(known, list(keys), "left_anti").select(*incoming.columns)
 
 
-def likely_matches(known: DataFrame, wanted: DataFrame) -> DataFrame:
+def likely_matches(
+    known: DataFrame, wanted: DataFrame, in_bulk: BulkLookup | None = None
+) -> DataFrame:
     """Narrow `known` down as it is scanned, keeping at least every key that is `wanted`.
 
     A table's history dwarfs any one batch, so it is the side that must not be shuffled. A small
-    batch is broadcast to it, and one up to twenty times larger still fits as a Bloom filter. Only
-    a bulk load is left to meet all of history in a shuffle.
+    batch is broadcast to it, and one up to twenty times larger still fits as a Bloom filter. Any
+    larger one is looked up `in_bulk`; only without that does it meet all of history in a shuffle.
     """
     keys = wanted.columns
     limit = BROADCAST_BYTES.of(wanted.sparkSession)
@@ -46,4 +55,4 @@ def likely_matches(known: DataFrame, wanted: DataFrame) -> DataFrame:
     if block_count * fixed_row_bytes(bloom.FILTER) < limit:
         blocks = F.broadcast(bloom.build(wanted.distinct(), block_count))
         return bloom.probe(known, keys, blocks, block_count).where("maybe_held").select(*keys)
-    return known
+    return in_bulk(wanted) if in_bulk else known

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.clock import DAY, HOUR, interval, shifted
 from swipelake.functions.measures import payment_totals, published_measures
-from swipelake.functions.rules import is_late, is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, is_late, is_valid
 
 METRIC_WINDOW = timedelta(minutes=5)
 WATERMARK_DELAY = timedelta(minutes=10)
@@ -70,12 +70,12 @@ def merchant_deliveries(bronze: DataFrame, size: timedelta = METRIC_WINDOW) -> D
     return counts.select(*window_bounds(), "merchant_id", F.col("count").alias("delivery_count"))
 
 
-def hourly_reject_rates(bronze: DataFrame) -> DataFrame:
+def hourly_reject_rates(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per UTC hour: all deliveries, the invalid ones, and the valid ones that came late."""
     counts = bronze.groupBy(F.window("kafka_timestamp", interval(HOUR))).agg(
         F.count("*").alias("deliveries"),
-        F.count_if(~is_valid()).alias("rejected"),
-        F.count_if(is_valid() & is_late()).alias("late"),
+        F.count_if(~is_valid(rules)).alias("rejected"),
+        F.count_if(is_valid(rules) & is_late()).alias("late"),
     )
     return counts.select(
         F.col("window.start").alias("hour_start"),

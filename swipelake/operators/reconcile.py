@@ -1,6 +1,6 @@
 """Checks that the layers agree with each other and with the sender's fault ledger."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.clock import DAY, floored, shifted
 from swipelake.functions.measures import several_positions, sum_or_zero
-from swipelake.functions.rules import is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.cleaning import to_silver, validate
 from swipelake.operators.metrics import METRIC_WINDOW, WATERMARK_DELAY, closing_time
 from swipelake.operators.skew import lookup
-from swipelake.schemas import ARRIVAL, EVENT, POSITION
+from swipelake.schemas import ARRIVAL, EVENT, PAYMENT, POSITION
 
 COMPARED_FIELDS = [n for n in EVENT.names if n not in ("schema_version", "transaction_id")]
 
@@ -33,10 +33,10 @@ def _size(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def _bronze_ids(bronze: DataFrame) -> DataFrame:
+def _bronze_ids(bronze: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Bronze's rows and ids from one pass. All null ids count as one."""
     per_id = bronze.groupBy("transaction_id").agg(
-        F.count("*").alias("copies"), F.count_if(is_valid()).alias("valid")
+        F.count("*").alias("copies"), F.count_if(is_valid(rules)).alias("valid")
     )
     return per_id.agg(
         sum_or_zero("copies").alias("bronze_rows"),
@@ -73,14 +73,19 @@ def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*(totals(layer, rows) for layer, rows in layers.items()))
 
 
-def by_count(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+def by_count(
+    bronze: DataFrame,
+    silver: DataFrame,
+    quarantine: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
     """The gate: distinct Bronze ids minus Quarantine rows must equal Silver rows.
 
     It is cheap, but null ids, resent invalid ids and ids that are both valid and invalid fail it
     on correct layers, and errors that cancel pass it. `by_ownership` has neither weakness.
     """
     figures = _one_row(
-        _bronze_ids(bronze).select("bronze_rows", "distinct_ids"),
+        _bronze_ids(bronze, rules).select("bronze_rows", "distinct_ids"),
         _size(quarantine, "quarantined_rows"),
         _size(silver, "actual_silver"),
     )
@@ -96,13 +101,18 @@ def by_count(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> Dat
     )
 
 
-def by_ownership(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+def by_ownership(
+    bronze: DataFrame,
+    silver: DataFrame,
+    quarantine: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+) -> DataFrame:
     """The exact gate: each valid id is in Silver once, and each invalid row is in Quarantine.
 
     Valid rows are tallied by id and invalid ones by log position. `mismatches` counts the ids and
     positions whose tallies disagree, so errors cannot cancel.
     """
-    valid = is_valid()
+    valid = is_valid(rules)
     sent = bronze.select(
         F.when(valid, F.col("transaction_id")).alias("transaction_id"),
         *(F.when(~valid, F.col(name)).alias(name) for name in POSITION),
@@ -190,6 +200,26 @@ def by_key(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each payment of two states of Silver, as it is `after` or else as it was, with its `change`.
+
+    That is `added`, `removed`, `unchanged`, or `replaced` if another delivery now stands for it.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("transaction_id", F.struct(*PAYMENT.names).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    stays = F.struct(*(old[n] for n in POSITION)) == F.struct(*(new[n] for n in POSITION))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(stays, "unchanged")
+    return (
+        side(before, "old")
+        .join(side(after, "new"), "transaction_id", "full")
+        .select(F.coalesce(new, old).alias("payment"), change.otherwise("replaced").alias("change"))
+        .select("payment.*", "change")
+    )
+
+
 def quality_report(
     bronze: DataFrame,
     silver: DataFrame,
@@ -197,6 +227,7 @@ def quality_report(
     merchant_metrics: DataFrame,
     daily_summary: DataFrame,
     delay: timedelta = WATERMARK_DELAY,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Six checks across all layers, as `(check_name, expected, actual, passed)`.
 
@@ -208,7 +239,7 @@ def quality_report(
         for name, size in {"in_closed_windows": METRIC_WINDOW, "in_closed_days": DAY}.items()
     }
     figures = _one_row(
-        _bronze_ids(bronze),
+        _bronze_ids(bronze, rules),
         _size(bronze.select(*POSITION).distinct(), "positions"),
         _size(quarantine, "quarantine_rows"),
         timed.agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.clock import seconds_between, utc_date
 from swipelake.functions.measures import is_approved, several_positions, sum_or_zero
-from swipelake.functions.rules import first_broken, is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, first_broken, is_valid
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted
 from swipelake.operators.keyed import first_per_key
 from swipelake.operators.skew import HotKeys
@@ -39,10 +39,12 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
 
 
 def redelivery_delays(
-    bronze: DataFrame, horizons_minutes: Sequence[int] = (1, 10, 60, 1440)
+    bronze: DataFrame,
+    horizons_minutes: Sequence[int] = (1, 10, 60, 1440),
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """How many resends a stream would catch if it remembered each id for a given time."""
-    valid = bronze.where(is_valid()).select("transaction_id", *ARRIVAL)
+    valid = bronze.where(is_valid(rules)).select("transaction_id", *ARRIVAL)
     firsts = valid.groupBy("transaction_id").agg(
         F.min("kafka_timestamp").alias("first_at"), several_positions().alias("resent")
     )
@@ -66,7 +68,7 @@ def redelivery_delays(
     return sweep(per_id, "horizon_minutes", horizons_minutes, figures)
 
 
-def amendment_impact(bronze: DataFrame) -> DataFrame:
+def amendment_impact(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per UTC date: how sales would change if a payment's last valid delivery won, not its first.
 
     A payment is amended if the two differ in amount or in being approved, and it stays on the
@@ -74,7 +76,7 @@ def amendment_impact(bronze: DataFrame) -> DataFrame:
     """
     version = F.struct(*ARRIVAL, F.struct(is_approved().alias("approved"), "amount").alias("sale"))
     payments = (
-        bronze.where(is_valid())
+        bronze.where(is_valid(rules))
         .groupBy("transaction_id")
         .agg(
             utc_date(F.min("kafka_timestamp")).alias("payment_date"),
@@ -93,14 +95,16 @@ def amendment_impact(bronze: DataFrame) -> DataFrame:
     )
 
 
-def delivery_outcomes(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def delivery_outcomes(
+    bronze: DataFrame, silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """What becomes of each log position of `bronze` when it is merged into `silver`.
 
     The `outcome` is `rejected`, with a reason; `kept`; or `resend`. For the last two,
     `kept_partition` and `kept_offset` name the delivery that stands for the payment in Silver.
     The answer is the same before and after the merge.
     """
-    judged = bronze.select(*PAYMENT_KEY, *ARRIVAL, first_broken().alias("rejection_reason"))
+    judged = bronze.select(*PAYMENT_KEY, *ARRIVAL, first_broken(rules).alias("rejection_reason"))
     position = F.struct(*POSITION)
     firsts = first_per_key(accepted(judged), PAYMENT_KEY, ARRIVAL)
     keepers = firsts.join(

@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.clock import shifted, utc_date
 from swipelake.functions.measures import is_approved, is_declined, sum_or_zero
-from swipelake.operators.disputes import CLAIM_PERIOD, match_claims
 from swipelake.operators.ordered import minute_block, over_earlier
 from swipelake.operators.skew import HotKeys
 
 RETRY_PERIOD = timedelta(minutes=10)
 
 
-def settlement(
-    payments: DataFrame, disputes: DataFrame, period: timedelta = CLAIM_PERIOD
-) -> DataFrame:
+def settlement(payments: DataFrame, disputes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each merchant's statement per UTC date: sales, chargebacks and the balance so far.
 
-    A sale is an approved payment. It is charged back once, in full, on the date of the first
-    claim that is reported within `period` of it.
+    A sale is an approved payment. It is charged back once, in full, on the date that a claim on it
+    is first upheld. Claims and decisions may carry only a date or a wrong one, so their times never
+    rule a chargeback out; it is just not booked before its claim or its sale.
     """
     sales = payments.where(is_approved())
-    claims = disputes.dropna(subset="transaction_id")
-    charged_back = (
-        match_claims(sales, claims.distinct(), period, HotKeys.find(claims, "transaction_id"))
-        .groupBy("transaction_id", "merchant_id", "amount")
-        .agg(utc_date(F.min("reported_at")).alias("settlement_date"))
-        .select("merchant_id", "settlement_date", F.col("amount").alias("chargeback"))
+    upheld = outcomes.where(F.col("outcome") == "upheld").select("dispute_id", "decided_at")
+    decisions = (
+        disputes.select("dispute_id", "transaction_id", "reported_at")
+        .distinct()
+        .join(upheld.distinct(), "dispute_id")
+        .groupBy("transaction_id")
+        .agg(F.min(F.greatest("decided_at", "reported_at")).alias("upheld_at"))
+    )
+    charged_back = sales.join(decisions, "transaction_id").select(
+        "merchant_id",
+        utc_date(F.greatest("upheld_at", "kafka_timestamp")).alias("settlement_date"),
+        F.col("amount").alias("chargeback"),
     )
     entries = sales.select(
         "merchant_id", utc_date("kafka_timestamp").alias("settlement_date"), "amount"

@@ -115,17 +115,17 @@ GROUP BY ALL
 
 def merchant_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw up each merchant's daily statement of sales, chargebacks and running balance."""
-    payments = load(spark, data_dir, "silver_payments")
-    return revenue.settlement(payments, load(spark, data_dir, "disputes"))
+    tables = ("silver_payments", "disputes", "dispute_outcomes")
+    return revenue.settlement(*(load(spark, data_dir, name) for name in tables))
 
 
 MERCHANT_SETTLEMENT_SQL = f"""
 WITH sales AS (SELECT * FROM silver_payments WHERE status = 'APPROVED'), entries AS (
     SELECT merchant_id, kafka_timestamp AS booked_at, amount AS sale, NULL AS chargeback FROM sales
     UNION ALL
-    SELECT merchant_id, min(reported_at), NULL, amount
-    FROM sales JOIN disputes USING (transaction_id)
-    WHERE reported_at BETWEEN kafka_timestamp AND kafka_timestamp + to_hours(14 * 24)
+    SELECT merchant_id, min(greatest(decided_at, reported_at, kafka_timestamp)), NULL, amount
+    FROM sales JOIN disputes USING (transaction_id) JOIN dispute_outcomes USING (dispute_id)
+    WHERE outcome = 'upheld'
     GROUP BY transaction_id, merchant_id, amount
 )
 SELECT *, round(sum(sales_amount - chargeback_amount) OVER (

@@ -18,6 +18,7 @@ from swipelake.plans import (
     merchant_data,
     quality,
     reconciliation,
+    recovery,
     reporting,
     silver,
     traffic,
@@ -29,6 +30,7 @@ _MODULES = (
     silver,
     gold,
     reconciliation,
+    recovery,
     quality,
     duplicates,
     late_data,

@@ -210,13 +210,14 @@ def claim_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLAIM_DELAYS_SQL = f"""
 WITH disputed AS (
-    SELECT amount, min({sql.seconds_between("kafka_timestamp", "reported_at")}) / 86400 AS waited
-    FROM silver_payments JOIN disputes USING (transaction_id)
-    WHERE reported_at >= kafka_timestamp GROUP BY transaction_id, amount
+    SELECT amount, min({sql.seconds_between("kafka_timestamp", "reported_at")})
+        FILTER (reported_at >= kafka_timestamp) / 86400 AS waited
+    FROM silver_payments JOIN disputes USING (transaction_id) GROUP BY transaction_id, amount
 )
 SELECT period_days, count(*) FILTER (waited <= period_days) AS covered,
     count(*) FILTER (waited > period_days) AS missed,
-    coalesce(sum(amount) FILTER (waited > period_days), 0) AS missed_amount
+    coalesce(sum(amount) FILTER (waited > period_days), 0) AS missed_amount,
+    count(amount) - count(waited) AS predated
 FROM (SELECT unnest([1, 3, 7, 14, 30, 60]) AS period_days) LEFT JOIN disputed ON true
 GROUP BY ALL
 """
@@ -227,7 +228,8 @@ def dispute_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = Table(spark, new_folder(spark, "matches"), CLAIM_MATCH)
     payments = load(spark, data_dir, "silver_payments").select(*disputes.MATCHED_PAYMENT)
     claims = load(spark, data_dir, "disputes")
-    cuts = cut_points(payments, "kafka_timestamp", stateful=True)
+    times = payments.select("kafka_timestamp").union(claims.select("reported_at"))
+    cuts = cut_points(times, "kafka_timestamp", stateful=True)
     feeds = (sliced(payments, "kafka_timestamp", cuts), sliced(claims, "reported_at", cuts))
     flooded = HotKeys.find(claims.dropna(subset="transaction_id"), "transaction_id")
     with state_sized_for(payments):

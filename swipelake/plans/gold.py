@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.functions.clock import DAY, period_number
 from swipelake.jobs.upkeep import RunningSummary
 from swipelake.operators import cleaning, metrics, velocity
 from swipelake.plans import sql
@@ -12,7 +11,7 @@ from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Batch, Table
 from swipelake.streaming import gold
 from swipelake.streaming.monitors import DELIVERY_COUNT, start_delivery_counts
-from swipelake.streaming.replay import SLICE, in_order, replay, replay_in_runs, state_sized_for
+from swipelake.streaming.replay import by_period, in_order, replay, replay_in_runs, state_sized_for
 
 
 def merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +135,9 @@ GROUP BY ALL
 def late_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count deliveries in one run per day of ingestion, dropping rows whose window has closed."""
     table = Table(spark, new_folder(spark, "deliveries"), DELIVERY_COUNT)
-    days = load(spark, data_dir, "bronze_deliveries").select(
-        "merchant_id", "kafka_timestamp", period_number("ingested_at", DAY).alias(SLICE)
-    )
-    with state_sized_for(days):
+    bronze = load(spark, data_dir, "bronze_deliveries")
+    days = by_period(bronze.select("merchant_id", "kafka_timestamp", "ingested_at"), "ingested_at")
+    with state_sized_for(bronze):
         replay_in_runs(start_delivery_counts, days, table=table)
     return table.read()
 

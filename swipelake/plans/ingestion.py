@@ -10,15 +10,15 @@ from swipelake.sources.message_log import FolderLog
 from swipelake.sources.scratch import new_folder, temporary_folder
 from swipelake.sources.tables import Table
 from swipelake.streaming.ingest import DECODED, start_decoding, start_ingestion
-from swipelake.streaming.replay import in_order, replay
+from swipelake.streaming.replay import replay_in_place
 from swipelake.streaming.runner import DRAIN, await_all
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log from its earliest offset, with a restart on the way, and return Bronze."""
     bronze = Table(spark, new_folder(spark, "bronze"), BRONZE)
-    messages = load(spark, data_dir, "payment_messages")
-    replay(start_ingestion, in_order(messages, "kafka_offset"), table=bronze)
+    log = FolderLog(spark, table_path(data_dir, "payment_messages"))
+    replay_in_place(start_ingestion, log.table, table=bronze)
     return bronze.read()
 
 

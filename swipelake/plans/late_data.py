@@ -1,15 +1,19 @@
 """Queries about late payments: how late they are, what they cost Gold, and making up for it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipelake.jobs.restate import correct, read_restated
+from swipelake.functions.clock import DAY
+from swipelake.jobs.restate import compare, correct, read_restated
 from swipelake.lake import Lake
 from swipelake.operators import lateness
 from swipelake.plans import sql
 from swipelake.sources.datasets import load
 from swipelake.sources.scratch import new_folder
 from swipelake.streaming.gold import start_merchant_metrics
-from swipelake.streaming.replay import in_order, replay
+from swipelake.streaming.replay import by_period, replay, state_sized_for
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +68,35 @@ FROM {_ARRIVALS_SQL} GROUP BY window_end, merchant_id HAVING missed_count > 0
 """
 
 
-def merchant_metrics_restated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the merchant metrics in true arrival order, then correct them for late payments."""
-    lake = Lake(spark, new_folder(spark, "lake"))
+def merchant_metrics_restated(
+    spark: SparkSession, data_dir: str, run_period: timedelta = DAY
+) -> DataFrame:
+    """Publish the merchant metrics by day of arrival, then correct them and mark the corrections.
+
+    The stream takes one batch for each `run_period` of ingestion, which decides what comes late.
+    """
+    lake, name = Lake(spark, new_folder(spark, "lake")), "merchant_metrics"
     payments = load(spark, data_dir, "silver_payments").select(
         "merchant_id", "amount", "status", "kafka_timestamp", "ingested_at"
     )
-    arrivals = in_order(payments, "ingested_at", at_least=3, stateful=True)
-    replay(start_merchant_metrics, arrivals, table=lake.gold("merchant_metrics"))
-    correct(payments, lake, "merchant_metrics")
-    return read_restated(lake, "merchant_metrics")
+    with state_sized_for(payments):
+        arrivals = by_period(payments, "ingested_at", run_period)
+        replay(start_merchant_metrics, arrivals, table=lake.gold(name))
+    correct(payments, lake, name)
+    versions = compare(lake.gold(name).read(), read_restated(lake, name), name)
+    return versions.select("new.*", (F.col("change") != "unchanged").alias("corrected"))
 
 
-MERCHANT_METRICS_RESTATED_SQL = f"SELECT * FROM {sql.gold('merchant_metrics')}"
+MERCHANT_METRICS_RESTATED_SQL = f"""
+SELECT window_end - INTERVAL 5 MINUTE AS window_start, window_end, merchant_id, {sql.MEASURES},
+    coalesce(bool_or(window_end + INTERVAL 10 MINUTE <= seen_until), false) AS corrected
+FROM (
+    SELECT *, {sql.floored("kafka_timestamp", 300)} + INTERVAL 5 MINUTE AS window_end,
+        max(kafka_timestamp) OVER (
+            ORDER BY epoch_us(ingested_at) // 86400000000
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS seen_until
+    FROM silver_payments
+)
+WHERE window_end <= {sql.closing_time("silver_payments")} GROUP BY window_end, merchant_id
+"""

@@ -116,8 +116,7 @@ def log_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     with replaying(in_order(load(spark, data_dir, "payment_messages"), stateful=True)) as history:
         history.deliver()
         chain.catch_up(lake, *history.streams)
-        while history.deliver():
-            chain.catch_up(lake, *history.streams)
+        chain.advance(lake, *history.streams, history.deliver)
     run_gate(lake)
     return chain.totals(lake)
 

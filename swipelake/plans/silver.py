@@ -12,7 +12,7 @@ from swipelake.sources.datasets import load, table_path
 from swipelake.sources.scratch import new_folder
 from swipelake.sources.tables import Batch, BatchTable, Table
 from swipelake.streaming import clean
-from swipelake.streaming.replay import in_order, replay
+from swipelake.streaming.replay import in_order, replay, replay_in_place
 
 _CHARGE = ("transaction_id", "card_id", "merchant_id", "amount")
 _CLEANED_SQL = f"{sql.EVENT_FIELDS}, raw_json, {sql.ORIGIN}, ingested_at, rejection_reason, is_late"
@@ -32,8 +32,8 @@ SILVER_MERGE_STREAM_SQL = f"SELECT {_CLEANED_SQL} FROM {sql.silver()}"
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every invalid delivery to Quarantine, with the first rule that it breaks."""
     quarantine = Lake(spark, new_folder(spark, "lake")).quarantine
-    bronze = in_order(load(spark, data_dir, "bronze_deliveries"), "ingested_at")
-    replay(clean.start_quarantine, bronze, table=quarantine)
+    bronze = Table(spark, table_path(data_dir, "bronze_deliveries"), BRONZE)
+    replay_in_place(clean.start_quarantine, bronze, table=quarantine)
     return quarantine.read()
 
 
@@ -147,5 +147,5 @@ FROM {sql.quarantine()}
 def cleaned_lake(spark: SparkSession, bronze_path: str) -> Lake:
     """A scratch lake over an existing Bronze table, with Silver and Quarantine stored."""
     lake = Lake(spark, new_folder(spark, "lake"), {"bronze": bronze_path})
-    upkeep.store_cleaned(lake.bronze.read_existing(), lake)
+    upkeep.reclean(lake)
     return lake

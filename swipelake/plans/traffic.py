@@ -8,7 +8,7 @@ from swipelake.operators import faults, messages, synthetic
 from swipelake.schemas import EVENT
 from swipelake.sources.datasets import load
 from swipelake.sources.ledger import read_ledger
-from swipelake.sources.message_log import DEFAULT_PARTITIONS, FolderLog
+from swipelake.sources.message_log import DEFAULT_PARTITIONS, FolderLog, Outbox
 from swipelake.sources.scratch import new_folder
 
 
@@ -52,7 +52,7 @@ def inject_corruption(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payments as a faulty log with its ledger, and account for what was written."""
     folder = new_folder(spark, "faulty")
-    log = FolderLog(spark, f"{folder}/log")
+    log = Outbox(spark, f"{folder}/messages")
     drills.send_with_faults(load(spark, data_dir, "silver_payments"), log, f"{folder}/ledger")
     return drills.account_for_sent(log.read(), read_ledger(spark, f"{folder}/ledger"))
 

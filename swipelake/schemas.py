@@ -57,6 +57,7 @@ MERCHANT_UPDATE = columns(
 ENRICHED = columns(CLEANED, MERCHANT_ATTRIBUTES, merchant_known=BOOLEAN)
 
 DISPUTE = columns(dispute_id=LONG, transaction_id=TEXT, reported_at=TIME, reason=TEXT)
+DISPUTE_OUTCOME = columns(dispute_id=LONG, outcome=TEXT, decided_at=TIME)
 LEDGER_LINE = columns(logged_at=TEXT, event_type=TEXT, transaction_id=TEXT, detail=TEXT)
 DEAD_LETTER = columns(
     source_partition=INT,

@@ -12,6 +12,7 @@ TABLES = {
     "merchants": schemas.MERCHANT,
     "merchant_updates": schemas.MERCHANT_UPDATE,
     "disputes": schemas.DISPUTE,
+    "dispute_outcomes": schemas.DISPUTE_OUTCOME,
 }
 
 

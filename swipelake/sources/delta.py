@@ -1,16 +1,17 @@
 """Layers kept in Delta Lake, for clusters that have the connector on their class path."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from swipelake.sources.tables import Batch, Table
+from swipelake.sources.tables import BYTE_LIMIT, Batch, Table
 
 
 class DeltaTable(Table):
     """Stands in for both `Table` and `BatchTable`; Delta's own log makes writes atomic."""
 
     format = "delta"
+    order_by = None
 
     def exists(self) -> bool:
         return self.files.count(f"{self.path}/_delta_log/*.json") > 0
@@ -24,17 +25,40 @@ class DeltaTable(Table):
             return super().read()
         return self.spark.read.format(self.format).load(self.path).select(*self.schema.names)
 
-    def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    def stream(
+        self,
+        checkpoint: str,
+        options: Mapping[str, str] | None = None,
+        across_rebuilds: bool = False,
+    ) -> DataFrame:
+        """Every appended row. A commit's files are in no order, so no batch limit applies."""
         self._require()
-        reader = self.spark.readStream.format(self.format).option("skipChangeCommits", True)
-        return reader.options(**options or {}).load(self.path).select(*self.schema.names)
+        whole = {key: value for key, value in (options or {}).items() if key != BYTE_LIMIT}
+        reader = self.spark.readStream.format(self.format)
+        reader = reader.options(skipChangeCommits=across_rebuilds, **whole)
+        return reader.load(self.path).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, keep_empty: bool = True) -> None:
         """Add `rows`. Delta skips a `batch` whose number it has had from the same writer."""
         once = {"txnAppId": batch.writer, "txnVersion": batch.number} if batch else {}
-        self._writer(rows).mode("append").options(**once).save(self.path)
+        if keep_empty or not rows.isEmpty():
+            self._writer(rows).mode("append").options(**once).save(self.path)
+
+    def merge_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert those of `rows`, one per key, that match no stored row. A repeat adds nothing."""
+        self.create()
+        matches = " AND ".join(f"stored.{key} = new.{key}" for key in keys)
+        rows.sparkSession.sql(
+            f"MERGE INTO delta.`{self.path}` AS stored USING {{new}} AS new ON {matches}"
+            " WHEN NOT MATCHED THEN INSERT *",
+            new=rows.select(*self.schema.names),
+        )
 
     def replace(self, rows: DataFrame) -> None:
+        """Commit the same `rows` in other files. Streams take no notice of this."""
+        self._writer(rows).mode("overwrite").options(dataChange=False).save(self.path)
+
+    def rebuild(self, rows: DataFrame) -> None:
         """Commit `rows` as the new version. Delta keeps the files of the old one."""
         self._writer(rows).mode("overwrite").save(self.path)
 

@@ -1,5 +1,6 @@
 """The few folder operations that the jobs need, on whichever file system Spark reads from."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -21,6 +22,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` in full. Spark's catalog would take a relative one to lie in its warehouse."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes of all files under `path`."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -39,6 +44,12 @@ class Files:
     def make(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def date_in_order(self, pattern: str) -> None:
+        """Give the matching files rising times by name. A file stream takes the oldest first."""
+        found, now = self._glob(pattern), time.time_ns() // 10**6
+        for age, status in enumerate(reversed(found)):
+            self._fs.setTimes(status.getPath(), now - age, -1)
+
     def rename(self, source: str, target: str) -> None:
         """Move a folder to a path that must be free."""
         if self.exists(target):

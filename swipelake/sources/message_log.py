@@ -12,10 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.messages import assign_positions
-from swipelake.schemas import MESSAGE
-from swipelake.sources.tables import Table
+from swipelake.schemas import BINARY, MESSAGE, TIME, columns
+from swipelake.sources.scratch import QUICK_PARQUET
+from swipelake.sources.tables import BYTE_LIMIT, Table
 
 DEFAULT_PARTITIONS = 3
+# About what a message takes on disk, at any layer.
+_MESSAGE_BYTES = 150
+_OUTGOING = columns(kafka_key=BINARY, kafka_value=BINARY, kafka_timestamp=TIME)
+
+
+def batch_limit(messages: int | None) -> dict[str, str]:
+    """Options that hold a batch of a topic, or of files, to about so many `messages`."""
+    if not messages:
+        return {}
+    return {"maxOffsetsPerTrigger": str(messages), BYTE_LIMIT: str(messages * _MESSAGE_BYTES)}
 
 
 class FolderLog:
@@ -38,6 +49,21 @@ class FolderLog:
         positioned.write.mode("append").parquet(self.table.path)
 
 
+class Outbox:
+    """Keyed messages in files, for another system to load. Without offsets they need no shuffle."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, _OUTGOING)
+
+    def read(self) -> DataFrame:
+        return self.table.read_existing()
+
+    def publish(self, outgoing: DataFrame) -> None:
+        key, value = (F.col(name).cast("binary") for name in ("message_key", "payload"))
+        records = outgoing.select(key, value, "sent_at").toDF(*_OUTGOING.names)
+        records.write.options(**QUICK_PARQUET).mode("append").parquet(self.table.path)
+
+
 @dataclass(frozen=True)
 class KafkaLog:
     """A Kafka topic. It needs Spark's Kafka connector on the class path."""
@@ -72,7 +98,7 @@ class KafkaLog:
 
     def _load(self, reader, options: Mapping[str, str]) -> DataFrame:
         reader = reader.format("kafka").options(subscribe=self.topic, startingOffsets="earliest")
-        records = reader.options(**self._connection()).options(**options).load()
+        records = reader.options(**options).options(**self._connection()).load()
         return records.select(*(F.col(n.removeprefix("kafka_")).alias(n) for n in MESSAGE.names))
 
 

@@ -15,10 +15,13 @@ from swipelake.sources.files import Files
 # small row groups let every core share the files that a few tasks wrote.
 QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(8 * 2**20)}
 _QUICK_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_CONFINED_TO = "spark.swipelake.scratch"
 
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`. Only local mode may do without one."""
+    if confined := spark.conf.get(_CONFINED_TO, None):
+        return confined
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
@@ -44,6 +47,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
     return Files(spark, root).temporary(f"{root}/{purpose}-")
 
 
+@contextmanager
+def confined_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch data of the block in one new folder, which is removed when it ends."""
+    with temporary_folder(spark, "command") as folder, overriding(spark, {_CONFINED_TO: folder}):
+        yield
+
+
 def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 

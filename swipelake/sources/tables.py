@@ -6,6 +6,7 @@ rename that folder after the batch. This needs an atomic rename and one writer p
 object stores without one, use `sources.delta`.
 """
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -19,7 +20,12 @@ from pyspark.sql.types import StructType
 from swipelake.schemas import LONG, TEXT, columns
 from swipelake.sources.files import Files
 
+log = logging.getLogger(__name__)
+
+BYTE_LIMIT = "maxBytesPerTrigger"
 _REWRITE = "rewrite"
+_REBUILD = "rebuild"
+_ORDERED = "_ordered"
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,10 @@ class Table:
         self._require()
         return self.read()
 
+    def edition(self) -> int:
+        """A number that rises whenever a rebuild replaces rows that a stream may have read."""
+        return 0
+
     def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows and all that are added later, for the query that owns `checkpoint`."""
         self._require()
@@ -94,13 +104,22 @@ class BatchTable(Table):
 
     Rows lie in `generation=<n>/batch=<label>/`, and the highest generation is the table.
     Replacing it starts a new generation and leaves the old files to whoever still reads them.
+
+    With `order_by`, the files of each write are consecutive ranges of that column, and a stream
+    gets them in that order. It can then take a few at a time without making any row late.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        order_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.partition_by = partition_by
+        self.order_by = order_by
 
     def exists(self) -> bool:
         return self._generation() > 0
@@ -115,6 +134,18 @@ class BatchTable(Table):
         """How many writes make up the current generation."""
         return self.files.count(f"{self._folder(self._generation())}/batch=*")
 
+    def labels(self) -> list[str]:
+        """The writes that make up the current generation."""
+        names = self.files.names(f"{self._folder(self._generation())}/batch=*")
+        return [name.removeprefix("batch=") for name in names]
+
+    def side_folder(self, name: str) -> str:
+        """A place that readers skip, for what is derived from the current generation."""
+        return f"{self._folder(self._generation())}/_{name}"
+
+    def edition(self) -> int:
+        return self._rebuilds_after(1)
+
     def read(self) -> DataFrame:
         return self.read_labelled().select(*self.schema.names)
 
@@ -126,11 +157,17 @@ class BatchTable(Table):
             return _empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self._folder(generation))
 
-    def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    def stream(
+        self,
+        checkpoint: str,
+        options: Mapping[str, str] | None = None,
+        across_rebuilds: bool = False,
+    ) -> DataFrame:
         """The table as it was when the query first started, then every appended batch.
 
         Later rewrites are skipped, so compaction sends no row downstream twice. To that end the
-        first generation is noted in `checkpoint`.
+        first generation is noted in `checkpoint`. A later rebuild fails the query, which would miss
+        its changes, unless the query is corrected by other means and may go on `across_rebuilds`.
         """
         self._require()
         notes = Files(self.spark, checkpoint)
@@ -138,11 +175,22 @@ class BatchTable(Table):
         if not first:
             first = max(self._generation(), 1)
             notes.make(f"{checkpoint}/first-generation={first}")
+        generation, label = F.col("generation"), F.col("batch")
+        wanted = (generation == first) | (generation > first) & ~label.isin(_REWRITE, _REBUILD)
+        if not across_rebuilds:
+            complaint = f"{self.path} has been rebuilt, so the stream {checkpoint} must start anew"
+            if self._rebuilds_after(first):
+                raise RuntimeError(complaint)
+            rebuilt = (generation > first) & (label == _REBUILD)
+            wanted = F.when(rebuilt, F.raise_error(complaint)).otherwise(wanted)
+
+        options = dict(options or {})
+        if BYTE_LIMIT in options and not (self.order_by and self._is_in_order()):
+            log.warning("%s is not stored in order, so its backlog is taken at once", self.path)
+            del options[BYTE_LIMIT]
         schema = columns(self.schema, generation=LONG, batch=TEXT)
-        rows = self.spark.readStream.schema(schema).options(**options or {}).parquet(self.path)
-        generation = F.col("generation")
-        appended_later = (generation > first) & (F.col("batch") != _REWRITE)
-        return rows.where((generation == first) | appended_later).select(*self.schema.names)
+        rows = self.spark.readStream.schema(schema).options(**options).parquet(self.path)
+        return rows.where(wanted).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, keep_empty: bool = True) -> None:
         """Add `rows`, unless `batch` was added before, or is empty and not to be kept."""
@@ -156,22 +204,43 @@ class BatchTable(Table):
             generation = max(self._generation(), 1)
             self.files.rename(staging, f"{self._folder(generation)}/batch={batch.label}")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap the table's contents for `rows`, which may be read from the table itself."""
-        self._start_generation(rows, _REWRITE)
+    def replace(self, rows: DataFrame, files: int | None = None) -> None:
+        """Swap the table's contents for `rows`, which may be read from the table itself.
+
+        Streams take no notice of this. A table with an order is written in so many `files`.
+        """
+        self._start_generation(rows, _REWRITE, files)
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Like `replace`, for `rows` that differ from those that streams have read."""
+        self._start_generation(rows, _REBUILD)
 
-    def _start_generation(self, rows: DataFrame, label: str) -> int:
+    def _start_generation(self, rows: DataFrame, label: str, files: int | None = None) -> int:
         before = (self._generation(), self.batch_count())
         with self.files.temporary(f"{self.path}/_staging-") as staging:
-            self._write(rows, f"{staging}/batch={label}")
+            self._write(rows, f"{staging}/batch={label}", files)
             if (self._generation(), self.batch_count()) != before:
                 raise RuntimeError(f"{self.path} was written while it was being replaced")
             self.files.rename(staging, self._folder(before[0] + 1))
         return before[0] + 1
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.select(*self.schema.names).write.mode("append")
-        writer.parquet(folder, partitionBy=self.partition_by)
+    def _write(self, rows: DataFrame, folder: str, files: int | None = None) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.order_by:
+            ranges = (files, self.order_by) if files else (self.order_by,)
+            rows = rows.repartitionByRange(*ranges).sortWithinPartitions(self.order_by)
+        rows.write.mode("append").parquet(folder, partitionBy=self.partition_by)
+        if self.order_by:
+            self.files.date_in_order(f"{folder}/part-*")
+            self.files.make(f"{folder}/{_ORDERED}")
+
+    def _is_in_order(self) -> bool:
+        writes = f"{self._folder(self._generation())}/batch=*"
+        return self.files.count(writes) <= self.files.count(f"{writes}/{_ORDERED}")
+
+    def _rebuilds_after(self, generation: int) -> int:
+        later = range(generation + 1, self._generation() + 1)
+        return sum(self.files.exists(f"{self._folder(each)}/batch={_REBUILD}") for each in later)
 
     def _generation(self) -> int:
         return _number_in(self.files.last_name(f"{self.path}/generation=*"))

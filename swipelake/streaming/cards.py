@@ -64,10 +64,11 @@ def start_sessions(
     checkpoint: str,
     trigger: Trigger = NONSTOP,
     gap: timedelta = SESSION_GAP,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Append each card's sessions once they have ended. A pause longer than `gap` ends one."""
     sessions = (
-        watermarked(payments)
+        watermarked(payments, delay=delay)
         .groupBy("card_id", F.session_window("kafka_timestamp", interval(gap)))
         .agg(
             F.min("kafka_timestamp").alias("first_at"),
@@ -109,13 +110,18 @@ def recent_payments_table(spark: SparkSession, checkpoint: str) -> CarryTable:
 
 
 def start_card_testing(
-    payments: DataFrame, table: BatchTable, checkpoint: str, trigger: Trigger = NONSTOP
+    payments: DataFrame,
+    table: BatchTable,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Alert at once on an approval that follows three quick declines, even across batches.
 
     Per-key state would hand a hot card's whole batch to one task. Instead, the last three
     payments of each recently active card are carried over and put in front of the next batch.
-    A payment is assessed against those that have arrived by then.
+    A card is remembered for `delay` beyond the pattern's span. A late payment is assessed against
+    those three, so it raises no alert once its own card has paid again.
     """
     recent = recent_payments_table(payments.sparkSession, checkpoint)
     newest_first = Window.partitionBy("card_id").orderBy(*map(F.desc, PAYMENT_ORDER))
@@ -126,7 +132,7 @@ def start_card_testing(
                 recent.read(), allowMissingColumns=True
             )
             table.append(card_testing(known, workspace=workspace).where("is_new"), batch)
-            horizon = closing_time(known, TESTING_SPAN + WATERMARK_DELAY)
+            horizon = closing_time(known, TESTING_SPAN + delay)
             tails = (
                 known.where(F.col("kafka_timestamp") >= horizon)
                 .withColumn("age", F.row_number().over(newest_first))

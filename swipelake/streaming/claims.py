@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +10,7 @@ from swipelake.operators.disputes import CLAIM_PERIOD, match_claims
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
 from swipelake.operators.skew import HotKeys
 from swipelake.schemas import DOUBLE, LONG, TEXT, TIME, columns
-from swipelake.sources.tables import Table
+from swipelake.sources.tables import BatchTable, Table
 from swipelake.streaming.repeats import drop_repeats
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending
 
@@ -25,6 +26,17 @@ CLAIM_MATCH = columns(
 )
 
 
+def flooded_ids(disputes: DataFrame, checkpoint: str) -> HotKeys:
+    """The ids that `disputes` flooded when `checkpoint` was new. They are noted there for good."""
+    spark = disputes.sparkSession
+    noted = BatchTable(spark, f"{checkpoint}/flooded", columns(key_hash=LONG, ways=LONG))
+    if not noted.exists():
+        hot = HotKeys.find(disputes.dropna(subset="transaction_id"), "transaction_id").ways_by_hash
+        listed = [pa.array(values, pa.int64()) for values in (hot.keys(), hot.values())]
+        noted.replace(spark.createDataFrame(pa.table(listed, noted.schema.names)))
+    return HotKeys(["transaction_id"], dict(noted.read().collect()))
+
+
 def start_claim_matching(
     payments: DataFrame,
     disputes: DataFrame,

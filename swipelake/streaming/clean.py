@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, to_bronze, validate
-from swipelake.operators.keyed import first_unseen
 from swipelake.operators.merchants import enrich
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
 from swipelake.schemas import ARRIVAL
+from swipelake.sources.merging import insert_new
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
 from swipelake.streaming.repeats import drop_repeats
+from swipelake.streaming.replay import in_time_slices
 from swipelake.streaming.runner import NONSTOP, Trigger, start_appending, start_batches
 
 
@@ -28,19 +29,24 @@ def start_cleaning(
     rules: Sequence[Rule] = DEFAULT_RULES,
     merchants: Callable[[], DataFrame] | None = None,
     progress: BatchTable | None = None,
+    batch_rows: int | None = None,
 ) -> StreamingQuery:
     """Store each transaction's first valid delivery in Silver, and invalid ones in Quarantine.
 
     One query feeds both tables, so Bronze is read once and the job ends when either write fails.
     Each table takes a batch only once, so a restart between the writes repeats nothing. With
     `merchants`, which reads the list anew for each batch, Silver rows are enriched. With
-    `progress`, the offsets that both tables have committed are recorded for reconciliation.
+    `progress`, the offsets that both tables have committed are recorded for reconciliation. A
+    backlog of over `batch_rows` reaches Silver in several writes; see `in_time_slices`.
     """
 
-    def store(validated: DataFrame, batch: Batch) -> None:
-        with cached(validated):
-            new = first_unseen(accepted(validated), silver.read(), PAYMENT_KEY, ARRIVAL)
-            silver.append(new if merchants is None else enrich(new, merchants()), batch)
+    def prepare(new: DataFrame) -> DataFrame:
+        return new if merchants is None else enrich(new, merchants())
+
+    def store(arrived: DataFrame, batch: Batch) -> None:
+        with in_time_slices(arrived, batch, batch_rows) as (validated, slices):
+            for rows, write in slices:
+                insert_new(silver, accepted(rows), PAYMENT_KEY, ARRIVAL, write, prepare)
             _append_rejects(validated, quarantine, batch)
             if progress is not None:
                 last_offset = F.max("kafka_offset").alias("last_offset")
@@ -57,10 +63,14 @@ def start_enriched_cleaning(
     quarantine: BatchTable,
     checkpoint: str,
     trigger: Trigger = NONSTOP,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    batch_rows: int | None = None,
 ) -> StreamingQuery:
     """Parse, clean and enrich the log in one job, into a Silver of `schemas.ENRICHED`."""
     bronze = to_bronze(messages)
-    return start_cleaning(bronze, silver, quarantine, checkpoint, trigger, merchants=merchants)
+    return start_cleaning(
+        bronze, silver, quarantine, checkpoint, trigger, rules, merchants, batch_rows=batch_rows
+    )
 
 
 def start_quarantine(
@@ -90,14 +100,15 @@ def start_bounded_dedup(
     table: Table,
     checkpoint: str,
     trigger: Trigger = NONSTOP,
-    memory: timedelta = WATERMARK_DELAY,
+    delay: timedelta = WATERMARK_DELAY,
     time: str = "kafka_timestamp",
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Pass on valid deliveries whose id was not seen within `memory`.
+    """Pass on valid deliveries whose id was not seen within `delay`.
 
     Unlike `start_cleaning` this never reads its output, but a later resend gets through, and a
-    row that is over `memory` behind on column `time` is dropped. Where broker times arrive out
+    row that is over `delay` behind on column `time` is dropped. Where broker times arrive out
     of order, measure by `ingested_at`.
     """
-    valid = watermarked(bronze.where(is_valid()), time, memory)
+    valid = watermarked(bronze.where(is_valid(rules)), time, delay)
     return start_appending(drop_repeats(valid, *PAYMENT_KEY), table, checkpoint, trigger)

@@ -93,13 +93,15 @@ def start_early_alerts(
     table: KeyedTable,
     checkpoint: str,
     trigger: Trigger = NONSTOP,
+    delay: timedelta = WATERMARK_DELAY,
     rule: VelocityRule = DEFAULT_RULE,
 ) -> StreamingQuery:
     """The velocity alerts, each raised by the very batch that breaks `rule`.
 
-    That is ten to fifteen minutes before its window closes. Until then its count may still rise.
+    That is at least `delay` before its window closes. Until then its count may still rise.
     """
-    return start_upserting(velocity_alerts(watermarked(payments), rule), table, checkpoint, trigger)
+    alerts = velocity_alerts(watermarked(payments, delay=delay), rule)
+    return start_upserting(alerts, table, checkpoint, trigger)
 
 
 def live_metrics_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,9 +1,18 @@
 """Streams that watch the traffic: rejects, deliveries and hot merchants."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipelake.operators.metrics import hourly_reject_rates, merchant_deliveries, watermarked
+from swipelake.functions.rules import DEFAULT_RULES, Rule
+from swipelake.operators.metrics import (
+    WATERMARK_DELAY,
+    hourly_reject_rates,
+    merchant_deliveries,
+    watermarked,
+)
 from swipelake.operators.sketches import HEAVY_COUNTERS, fold_heavy
 from swipelake.schemas import DOUBLE, LONG, TEXT, TIME, WINDOW, columns
 from swipelake.sources.tables import Batch, CarryTable, Table
@@ -16,17 +25,28 @@ DELIVERY_COUNT = columns(WINDOW, merchant_id=TEXT, delivery_count=LONG)
 
 
 def start_reject_rates(
-    bronze: DataFrame, table: Table, checkpoint: str, trigger: Trigger = NONSTOP
+    bronze: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    delay: timedelta = WATERMARK_DELAY,
+    rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append the numbers of rejected and late deliveries for each hour, once it has closed."""
-    return start_appending(hourly_reject_rates(watermarked(bronze)), table, checkpoint, trigger)
+    rates = hourly_reject_rates(watermarked(bronze, delay=delay), rules)
+    return start_appending(rates, table, checkpoint, trigger)
 
 
 def start_delivery_counts(
-    bronze: DataFrame, table: Table, checkpoint: str, trigger: Trigger = NONSTOP
+    bronze: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: Trigger = NONSTOP,
+    delay: timedelta = WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Append deliveries per merchant and window. Rows for a published window are dropped."""
-    return start_appending(merchant_deliveries(watermarked(bronze)), table, checkpoint, trigger)
+    counts = merchant_deliveries(watermarked(bronze, delay=delay))
+    return start_appending(counts, table, checkpoint, trigger)
 
 
 def start_heavy_merchants(

@@ -8,11 +8,13 @@ A replay cuts the rows into ordered slices and lets them arrive one batch at a t
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipelake.functions.clock import DAY, period_number
 from swipelake.schemas import TIME
 from swipelake.session import (
     BATCH_ROWS_PER_CORE,
@@ -23,9 +25,10 @@ from swipelake.session import (
     planned_cores,
 )
 from swipelake.sources.files import Files
-from swipelake.sources.scratch import QUICK_PARQUET, scratch_root, temporary_folder
-from swipelake.sources.tables import Table
-from swipelake.streaming.runner import DRAIN, NONSTOP, await_all, running
+from swipelake.sources.message_log import batch_limit
+from swipelake.sources.scratch import QUICK_PARQUET, cached, scratch_root, temporary_folder
+from swipelake.sources.tables import Batch, Table
+from swipelake.streaming.runner import DRAIN, NONSTOP, await_all, every, running
 
 SLICE = "slice"
 
@@ -39,6 +42,8 @@ _LOCAL_CHECKPOINTS = {
 }
 # The heap holds this many slices of state with room to spare.
 _SLICES_IN_HEAP = 4
+# Each task writes a file for every slice that it sees. Beyond so many, a shuffle is cheaper.
+_FILES_PER_TASK = 4
 
 Start = Callable[..., StreamingQuery]
 
@@ -51,6 +56,10 @@ def cut_points(rows: DataFrame, by: str, at_least: int = 2, stateful: bool = Fal
     spark = rows.sparkSession
     per_core = (STATE_ROWS_PER_CORE if stateful else BATCH_ROWS_PER_CORE).of(spark)
     slices = max(at_least, math.ceil(rows.count() / per_core / planned_cores(spark)))
+    return _quantiles(rows, by, slices)
+
+
+def _quantiles(rows: DataFrame, by: str, slices: int) -> list[int]:
     shares = [number / slices for number in range(1, slices)]
     if not shares:
         return []
@@ -68,7 +77,18 @@ def sliced(rows: DataFrame, by: str, cuts: Sequence[int]) -> DataFrame:
         half = (low + high) // 2
         return F.when(value <= cuts[half], search(low, half)).otherwise(search(half + 1, high))
 
-    return rows.withColumn(SLICE, search(0, len(cuts)))
+    numbered = rows.withColumn(SLICE, search(0, len(cuts)))
+    return numbered if len(cuts) < _FILES_PER_TASK else _clustered(numbered)
+
+
+def by_period(rows: DataFrame, time: str, period: timedelta = DAY) -> DataFrame:
+    """`rows`, with a slice for each `period` of `time`. This is for results that the cuts shape."""
+    return _clustered(rows.withColumn(SLICE, period_number(time, period)))
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Bring each slice together, in as many tasks as its size calls for."""
+    return rows.hint("rebalance", SLICE)
 
 
 def in_order(
@@ -82,6 +102,30 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if rows.schema[name].dataType == TIME else F.col(name)
 
 
+@contextmanager
+def in_time_slices(
+    rows: DataFrame, batch: Batch, max_rows: int | None
+) -> Iterator[tuple[DataFrame, list[tuple[DataFrame, Batch]]]]:
+    """The `rows` of a stream's `batch`, computed once, and their slices, each named as a write.
+
+    A limit on the source would cut a backlog between files, which are in no order: a resend could
+    then win over its original, and payments would reach Gold late. So a backlog is taken whole, put
+    on disk and cut by broker time. A retry may cut it otherwise, so slices must be merged by key.
+    """
+    slices = math.ceil(rows.count() / max_rows) if max_rows else 1
+    if slices <= 1:
+        with cached(rows):
+            yield rows, [(rows, batch)]
+        return
+    cuts = _quantiles(rows, "kafka_timestamp", slices)
+    with temporary_folder(rows.sparkSession, "backlog") as folder:
+        writer = sliced(rows, "kafka_timestamp", cuts).write.options(**QUICK_PARQUET)
+        writer.parquet(folder, "append", SLICE)
+        staged = rows.sparkSession.read.parquet(folder)
+        parts = [staged.where(F.col(SLICE) == number) for number in range(len(cuts) + 1)]
+        yield staged.drop(SLICE), [(part.drop(SLICE), Batch()) for part in parts]
+
+
 class Replay:
     """Sliced `feeds` in a working `folder`, and a stream for each that sees delivered slices."""
 
@@ -178,3 +222,16 @@ def replay_in_runs(start: Start, *feeds: DataFrame, **arguments) -> None:
     with replaying(*feeds) as history:
         while history.deliver():
             history.drain(start, **arguments)
+
+
+def replay_in_place(start: Start, source: Table, **arguments) -> None:
+    """Like `replay`, for a job that order does not matter to. The files are read where they lie."""
+    spark = source.spark
+    limit = batch_limit(BATCH_ROWS_PER_CORE.of(spark) * planned_cores(spark))
+    with temporary_folder(spark, "checkpoint") as checkpoint, short_lived_streams(spark):
+        rows = source.stream(checkpoint, limit)
+        with running() as queries:
+            queries.append(start(rows, checkpoint=checkpoint, trigger=every(DAY), **arguments))
+            while queries[0].lastProgress is None:
+                queries[0].awaitTermination(0.02)
+        await_all(start(rows, checkpoint=checkpoint, trigger=DRAIN, **arguments))

@@ -1,16 +1,19 @@
 """Scoring payments for fraud as they arrive."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipelake.functions.rules import is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.models.fraud import MODEL_INPUTS, with_score
 from swipelake.operators.cleaning import PAYMENT_KEY
-from swipelake.operators.keyed import first_unseen
 from swipelake.schemas import ARRIVAL, DOUBLE, POSITION, TEXT, columns
-from swipelake.sources.scratch import cached
+from swipelake.sources.merging import insert_new
 from swipelake.sources.tables import Batch, BatchTable
+from swipelake.streaming.replay import in_time_slices
 from swipelake.streaming.runner import NONSTOP, Trigger, start_batches
 
 SCORE = columns(transaction_id=TEXT, card_id=TEXT, score=DOUBLE)
@@ -22,13 +25,16 @@ def start_scoring(
     table: BatchTable,
     checkpoint: str,
     trigger: Trigger = NONSTOP,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    batch_rows: int | None = None,
 ) -> StreamingQuery:
     """Score each transaction once, from its first valid delivery, with a `fraud.train`ed model."""
+    scored = partial(with_score, model=model)
 
     def score(valid: DataFrame, batch: Batch) -> None:
-        with cached(valid):
-            new = first_unseen(valid, table.read(), PAYMENT_KEY, ARRIVAL)
-            table.append(with_score(new, model), batch)
+        with in_time_slices(valid, batch, batch_rows) as (_, slices):
+            for rows, write in slices:
+                insert_new(table, rows, PAYMENT_KEY, ARRIVAL, write, scored)
 
-    valid = bronze.where(is_valid()).select(*PAYMENT_KEY, "card_id", *MODEL_INPUTS, *POSITION)
+    valid = bronze.where(is_valid(rules)).select(*PAYMENT_KEY, "card_id", *MODEL_INPUTS, *POSITION)
     return start_batches(valid, score, checkpoint, trigger)

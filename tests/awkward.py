@@ -41,6 +41,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "merchants": [{"merchant_id": m} | _attributes(rng) for m in sorted(set(MERCHANTS))[:6]],
         "merchant_updates": _with_repeats(rng, [_update(rng, number) for number in range(120)]),
         "disputes": _with_repeats(rng, [_dispute(rng, number, silver) for number in range(150)]),
+        "dispute_outcomes": _with_repeats(rng, [_outcome(rng, number) for number in range(9, 160)]),
     }
 
 
@@ -173,3 +174,11 @@ def _dispute(rng: random.Random, dispute_id: int, payments: list[dict]) -> dict:
         "reported_at": payment["kafka_timestamp"] + wait,
         "reason": rng.choice(["fraud", "Fraud", "other", "other", None]),
     }
+
+
+def _outcome(rng: random.Random, dispute_id: int) -> dict:
+    return {
+        "dispute_id": dispute_id,
+        "outcome": rng.choice(["upheld", "upheld", "Upheld", "refused", None]),
+        "decided_at": _time(rng) + timedelta(days=rng.choice([-30, 0, 20])),
+    }

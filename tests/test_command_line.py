@@ -18,6 +18,7 @@ from swipelake.lake import GOLD_SCHEMAS, Lake
 from swipelake.plans.catalog import QUERIES
 from swipelake.sources.datasets import load, table_path
 from swipelake.sources.message_log import FolderLog
+from swipelake.sources.scratch import scratch_root
 from swipelake.streaming.replay import short_lived_streams
 from swipelake.streaming.runner import every
 from tests.rows import deliveries, values
@@ -79,7 +80,8 @@ def test_an_analysis_asks_for_the_tables_that_it_needs(folder, sample_dir, capsy
     command = ("analyse", "settlement", "--lake", folder / "lake")
     with pytest.raises(SystemExit, match="--disputes"):
         run(*command)
-    assert run(*command, "--disputes", table_path(sample_dir, "disputes")) == 0
+    claims, outcomes = (table_path(sample_dir, name) for name in ("disputes", "dispute_outcomes"))
+    assert run(*command, "--disputes", claims, "--outcomes", outcomes) == 0
     assert "m_00" in capsys.readouterr().out
 
 
@@ -98,11 +100,19 @@ def test_injected_faults_are_found_in_the_stored_layers(spark, folder, tmp_path)
     assert missed["late"] < PAYMENTS * 0.01
 
 
-@pytest.mark.parametrize("name", FOLLOWERS)
+# The other two need pauses and runs of declines, which `test_lake_settings` gives them.
+@pytest.mark.parametrize("name", sorted(set(FOLLOWERS) - {"card_sessions", "card_testing"}))
 def test_followers_publish_from_the_lake(spark, folder, name):
     assert run("publish", name, "--once", "--lake", folder / "lake") == 0
-    published = read_follower(Lake(spark, str(folder / "lake")), name).count()
-    assert published > 0 or name in ("card_sessions", "card_testing")
+    assert not read_follower(Lake(spark, str(folder / "lake")), name).isEmpty()
+
+
+def test_a_command_leaves_no_scratch_data(spark, folder):
+    scratch = Path(scratch_root(spark))
+    before = set(scratch.iterdir())
+    for command in (["reconcile", "--running"], ["audit", "lateness"]):
+        assert run(*command, "--lake", folder / "lake") == 0
+    assert set(scratch.iterdir()) == before
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,7 @@ from swipelake.lake import Lake
 from swipelake.operators import reconcile
 from swipelake.operators.cleaning import to_bronze, to_quarantine, to_silver
 from swipelake.plans.reconciliation import reconcile_while_running
+from swipelake.session import BATCH_ROWS_PER_CORE, overriding
 from swipelake.sources.datasets import load
 from swipelake.streaming.replay import short_lived_streams
 from swipelake.streaming.runner import DRAIN, await_all
@@ -147,3 +148,11 @@ def test_checks_beside_running_jobs_pass_and_end_with_the_whole_log(spark, sampl
     assert all(check["passed"] for check in checks)
     assert 0 < covered[0] < covered[1] < covered[-1]
     assert covered[-1] == load(spark, sample_dir, "payment_messages").count()
+    with overriding(spark, {BATCH_ROWS_PER_CORE.key: "250"}):
+        assert records(reconcile_while_running(spark, sample_dir).orderBy("check_no")) == checks
+
+
+def test_a_running_check_that_covers_nothing_does_not_pass(lake):
+    deliver(lake, A, B)
+    verdict = check_committed(lake, committed_frontier(lake))
+    assert values(verdict, "bronze_rows", "unchecked_rows", "passed") == [(0, 2, False)]

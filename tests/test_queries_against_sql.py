@@ -25,6 +25,8 @@ WITH_EMPTY_INPUT = [
     "reconcile_counts",
     "quality_report",
     "log_to_gold",
+    "quarantine_stream",
+    "gold_rebuild_corrections",
     "fraud_rings",
     "fraud_risk_propagation",
 ]

@@ -1,6 +1,6 @@
 """Language-model scores with stupid backoff (Brants et al., 2007), computed as joins.
 
-No task and no driver ever holds the model. For each order in turn, the documents' n-grams are
+No one process ever holds the model. For each order in turn, the n-grams of the documents are
 exploded, partitioned by hash and joined to the same partition of the count table. The counts then
 go back to the documents, whose scores are summed.
 

@@ -3,11 +3,8 @@
 import json
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 
 def literal(value: Sequence, data_type: str) -> Column:
@@ -31,20 +28,3 @@ def rank_among(value: Column, ascending: Sequence, element_type: str) -> Column:
         return F.when(F.get(constants, rank + step - 1) <= value, rank + step).otherwise(rank)
 
     return F.aggregate(literal(steps, "array<int>"), F.lit(0), advance)
-
-
-def readable(text: Column | str) -> Column:
-    """`text` as Python can take it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
-def batched(function: Callable, returns: str) -> Callable[[Column], Column]:
-    """Apply `function` to a column in Arrow batches, unpacking one value at a time."""
-    data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
-
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in values], arrow_type)
-
-    apply.__name__ = function.__name__
-    return F.arrow_udf(apply, data_type)

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.columns import batched, readable
+from swipelake.llm.batches import batched, readable
 from swipelake.llm.frames import bounded_sample
 from swipelake.llm.markup import (
     FURNITURE,

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from swipelake.llm.columns import batched, let, readable
+from swipelake.llm.batches import batched, readable
+from swipelake.llm.columns import let
 
 FINGERPRINT_SIZE = 128
 

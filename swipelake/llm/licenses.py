@@ -76,7 +76,7 @@ class LicenseModel:
             own = F.element_at(weights, rank_among(gram, self.vocabulary, "string"))
             return F.zip_with(leads, own, lambda total, weight: total + weight)
 
-        def judge(leads: Column) -> Column:
+        def decide(leads: Column) -> Column:
             place = F.array_position(leads, F.array_max(leads)).cast("int")
             family = F.element_at(literal(self.families, "array<string>"), place)
             probability = 1 / (1 + F.exp(-(slope * F.array_max(leads) + offset)))
@@ -94,7 +94,7 @@ class LicenseModel:
 
             return F.when(probability >= MIN_PROBABILITY, let(_closest(own, grams), describe))
 
-        return F.aggregate(grams, literal(self.intercepts, "array<double>"), add, judge)
+        return F.aggregate(grams, literal(self.intercepts, "array<double>"), add, decide)
 
 
 def train_license_model(

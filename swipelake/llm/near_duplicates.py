@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.columns import batched
+from swipelake.llm.batches import batched
 from swipelake.llm.frames import broadcast_if_small, totals, unused_name, workspace
 from swipelake.llm.minhash import MinHash
 from swipelake.llm.stars import star_components

@@ -15,7 +15,7 @@ import ahocorasick
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipelake.llm.columns import batched, readable
+from swipelake.llm.batches import batched, readable
 
 # The kinds that their shape alone gives away. The others need a cue or a scheme.
 PLAIN_KINDS = ("email", "ip", "card", "phone")

@@ -29,7 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def standard_mixture(documents: DataFrame) -> Mixture:
-    """150% of the corpus in two epochs at most. By name, null last, sources weigh 5, 2, 1, 5..."""
+    """150% of the corpus, in two epochs at most.
+
+    In order of name, with null last, sources weigh 5, 2, 1, 5 and so on. Like any table of weights,
+    this has one entry per source, so a source should name a collection and not a single site.
+    """
     names = documents.select(F.col("source").cast("string")).distinct().collect()
     ordered = sorted((name for (name,) in names), key=lambda name: (name is None, name))
     weights = dict(zip(ordered, cycle((5, 2, 1))))

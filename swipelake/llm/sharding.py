@@ -1,7 +1,7 @@
 """Shards of near-equal bytes, by histogram sort (Kale and Krishnan, 1993).
 
-Each round counts the exact bytes below some candidate keys, the probes, and sets new probes where
-a boundary is still too far off. The rounds read only keys and sizes; the rows are exchanged once.
+Each pass counts the exact bytes below some candidate keys, the probes, and sets new probes where
+a boundary is still too far off. The passes read only keys and sizes; the rows are exchanged once.
 The histogram counts rows too, so a shard is sorted and numbered in many parts at the same time.
 """
 

@@ -11,7 +11,7 @@ def star_components(links: DataFrame, folder: str) -> DataFrame:
     """`(node, component)` for the undirected `links`, given as `(node, other)`.
 
     A component is named after its lowest node, which itself gets no row. No step gathers a node's
-    neighbours: their minimum is combined before the shuffle and joined back. Every round is
+    neighbours: their minimum is combined before the shuffle and joined back. Every pass is
     written to `folder`, which must outlive the result.
     """
     downhill = links.where(F.col("node") != F.col("other")).select(

@@ -14,7 +14,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.columns import batched, readable
+from swipelake.llm.batches import batched, readable
 from swipelake.llm.frames import bounded_sample, workspace
 from swipelake.session import planned_cores
 from swipelake.sources.scratch import stored

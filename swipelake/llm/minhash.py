@@ -68,14 +68,17 @@ class MinHash:
 
     def confirm(self, tile: list[dict]) -> list[tuple[int, int]]:
         """Just enough links, each checked on the full sets, to connect what belongs together."""
+        if not tile:
+            return []
         sets = [self.shingles(member["text"]) for member in tile]
+        sizes, bits = np.array([len(shingles) for shingles in sets]), _bit_sets(sets)
         components, links = _components(tile), []
         for seeker, partners in self._candidates(tile, components):
-            for partner in partners:
-                ends = int(components[seeker]), int(components[partner])
-                if ends[0] != ends[1] and self._are_linked(sets[seeker], sets[partner]):
-                    links.append(ends)
-                    components[components == max(ends)] = min(ends)
+            shared = np.array([(bits[seeker] & bits[i]).bit_count() for i in partners.tolist()])
+            union = sizes[seeker] + sizes[partners] - shared
+            reached = np.unique(components[partners[100 * shared >= self.percent * union]])
+            links += [(int(components[seeker]), other) for other in reached.tolist()]
+            components[np.isin(components, reached)] = components[seeker]
         return links
 
     def _candidates(
@@ -89,9 +92,19 @@ class MinHash:
             agreeing = (signatures[others] == signatures[seeker]).sum(axis=1, dtype=np.int32)
             yield seeker, others[agreeing >= self.min_agreeing]
 
-    def _are_linked(self, first: np.ndarray, second: np.ndarray) -> bool:
-        shared = np.intersect1d(first, second, assume_unique=True).size
-        return 100 * shared >= self.percent * (first.size + second.size - shared)
+
+def _bit_sets(sets: list[np.ndarray]) -> list[int]:
+    """Each set as an integer, with a bit for every shingle that two or more of them have."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    places = np.cumsum(holders > 1) * (holders > 1)
+    width = places.max(initial=0) + 1
+
+    def pack(own: np.ndarray) -> int:
+        flags = np.zeros(width, bool)
+        flags[places[np.searchsorted(shingles, own)]] = True
+        return int.from_bytes(np.packbits(flags[1:]).tobytes())
+
+    return [pack(own) for own in sets]
 
 
 def _components(tile: list[dict]) -> np.ndarray:

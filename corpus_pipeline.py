@@ -5,6 +5,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder that
 An empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from swipelake.llm.near_duplicates import drop_near_duplicates
 from swipelake.llm.queries import SHARDS, read_table, standard_mixture
 from swipelake.llm.sharding import assign_shards
 from swipelake.llm.toxicity import drop_toxic, train_toxicity
-from swipelake.sources.scratch import stored, temporary_folder
+from swipelake.session import build_session
+from swipelake.sources.scratch import confined_scratch, scratch_root, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +63,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir)
+    docs, lasting = read_table(spark, sf_dir), scratch_root(spark)
     *earlier, (_, last) = STAGES
-    with temporary_folder(spark, "corpus") as folder:
+    with confined_scratch(spark):
         for _, stage in earlier:
-            docs = stored(stage(spark, docs, sf_dir), folder)
-        return stored(last(spark, docs, sf_dir))
+            docs = stored(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), lasting)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a table of documents into training shards.")
+    parser.add_argument("data", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one folder for each shard")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with confined_scratch(spark):
+        shards = run(spark, args.data).sortWithinPartitions("shard", "slot")
+        shards.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

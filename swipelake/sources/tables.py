@@ -185,7 +185,7 @@ class BatchTable(Table):
             wanted = F.when(rebuilt, F.raise_error(complaint)).otherwise(wanted)
 
         options = dict(options or {})
-        if BYTE_LIMIT in options and not (self.order_by and self._is_in_order()):
+        if BYTE_LIMIT in options and not (self.order_by and self._is_in_order(first)):
             log.warning("%s is not stored in order, so its backlog is taken at once", self.path)
             del options[BYTE_LIMIT]
         schema = columns(self.schema, generation=LONG, batch=TEXT)
@@ -234,9 +234,9 @@ class BatchTable(Table):
             self.files.date_in_order(f"{folder}/part-*")
             self.files.make(f"{folder}/{_ORDERED}")
 
-    def _is_in_order(self) -> bool:
-        writes = f"{self._folder(self._generation())}/batch=*"
-        return self.files.count(writes) <= self.files.count(f"{writes}/{_ORDERED}")
+    def _is_in_order(self, since: int) -> bool:
+        writes = (f"{self._folder(each)}/batch=*" for each in range(since, self._generation() + 1))
+        return all(self.files.count(w) <= self.files.count(f"{w}/{_ORDERED}") for w in writes)
 
     def _rebuilds_after(self, generation: int) -> int:
         later = range(generation + 1, self._generation() + 1)

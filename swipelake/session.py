@@ -20,6 +20,14 @@ PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These can be set only before a session starts. They matter to streams, which plan each batch anew.
+AT_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The chain's plans have more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,7 @@ def build_session(app_name: str = "swipelake") -> SparkSession:
     """The active session, or a new one with `job_defaults` where the user gave no setting."""
     spark = SparkSession.getActiveSession()
     if spark is None:
-        builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False)
-        spark = builder.getOrCreate()
+        spark = SparkSession.builder.appName(app_name).config(map=AT_STARTUP).getOrCreate()
         submitted = SparkConf()
         for key, value in job_defaults(spark).items():
             if not submitted.contains(key):

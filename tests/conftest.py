@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from swipelake.lake import Lake
-from swipelake.session import BROADCAST_BYTES, HOT_KEY_ROWS, overriding
+from swipelake.session import AT_STARTUP, BROADCAST_BYTES, HOT_KEY_ROWS, overriding
 from swipelake.sources.datasets import load
 from tests import awkward
 
@@ -17,11 +17,10 @@ def spark(tmp_path_factory):
     """
     session = (
         SparkSession.builder.master("local[4,2]")
-        .config("spark.ui.enabled", False)
+        .config(map=AT_STARTUP)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
-        .config("spark.sql.codegen.cache.maxEntries", 2_000)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,17 +70,19 @@ def assign_shards(
     """Add `shard`, and `slot`, which numbers each shard's rows from 0 without gaps.
 
     Shards are consecutive ranges of the integer columns `order`: by default a hash of the text,
-    which shuffles the corpus, and then the id. A shard's `text_bytes` differ from the mean by at
-    most `tolerance` times the mean or by the largest row, whichever is more. Rows that share the
-    first column, such as equal texts, are parted only if they outweigh the largest row.
-
-    A null in `order` sorts first, and a null text takes one byte. Rows that tie on all of `order`,
-    as repeated rows do, get consecutive slots of one shard. With few rows, shards may stay empty.
+    which shuffles the corpus, then the id, and then the row's place in its file. A shard's
+    `text_bytes` differ from the mean by at most `tolerance` times the mean or by the largest row,
+    whichever is more. Rows that share the first column, such as equal texts, are parted only if
+    they outweigh the largest row.
+
+    A null in `order` sorts first, and a null text takes one byte. Rows that tie on all of `order`
+    get consecutive slots of one shard, as do repeated rows that are not read from Parquet files.
+    With few rows, shards may stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     spark = documents.sparkSession
-    order = order or (F.xxhash64("text"), F.col("doc_id"))
+    order = order or (F.xxhash64("text"), F.col("doc_id"), *_place_in_files(documents))
     sort_key = F.array(*(F.coalesce(column.cast("long"), F.lit(-(2**63))) for column in order))
     parts_each = math.ceil(int(spark.conf.get(SHUFFLE_WIDTH)) / shards)
     parts = shards * parts_each
@@ -143,6 +146,16 @@ def find_splitters(sizes: DataFrame, key_columns: int, slacks: Sequence[float])
         bins = _histogram(sizes, key_columns, sorted(probes))
 
 
+def _place_in_files(rows: DataFrame) -> list[Column]:
+    """What tells repeated `rows` apart alike on every reading, if they come straight from files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        fields = rows.select(origin).schema[0].dataType.names
+    except AnalysisException:
+        return []
+    return [F.xxhash64(origin["file_path"], origin["row_index"])] if "row_index" in fields else []
+
+
 def _histogram(sizes: DataFrame, key_columns: int, probes: list[tuple[int, ...]]) -> list[_Bin]:
     """The bins between `probes` that hold rows. Each task sends one row for each bin at most."""
     columns = [F.col("key")[index] for index in range(key_columns)]

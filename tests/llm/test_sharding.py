@@ -36,6 +36,14 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert all(abs(sum(size(r.text) for r in rows) - mean) <= largest for rows in shards.values())
 
 
+def test_one_row_that_a_file_repeats_throughout_is_spread_evenly(spark, tmp_path):
+    rows = corpora.as_table([(7, "the same row")] * 600).append_column("_metadata", [[1] * 600])
+    repeated = queries.read_table(spark, corpora.write_folder(tmp_path, documents=rows))
+    sharded = assign_shards(repeated, 6)
+    assert sharded.columns == [*repeated.columns, "shard", "slot"]
+    assert [len(rows) for rows in by_shard(sharded.collect()).values()] == [100] * 6
+
+
 def test_shards_are_ranges_of_a_lopsided_key(spark):
     ids = [None, -(2**62), *range(500), *range(10**15, 10**15 + 497), 2**63 - 1]
     rows = corpora.documents(spark, [(doc_id, "text") for doc_id in reversed(ids)])

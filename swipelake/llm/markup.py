@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as `has-sidebar` describes the layout, and not the element that carries it.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Eight digits are out of range already, and Python refuses to read thousands.
+_CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -85,7 +87,7 @@ class Page:
 
     def _read_text(self, run: str) -> None:
         if run and self._furniture_depth is None:
-            self._runs.append(unescape(run))
+            self._runs.append(unescape(_CODE_POINT.sub(r"&#\1", run)))
             self._linked += len(self._runs[-1].strip()) if self._depths["a"] else 0
 
     def _end_block(self) -> None:

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from swipelake.llm.backoff import (
     CHUNK_WORDS,
@@ -59,6 +60,18 @@ def test_scores_over_many_chunks_equal_plain_counting_without_the_document(spark
     assert all((row.perplexity is None) == (row.n_words == 0) for row in scores)
 
 
+def test_a_task_that_dies_halfway_changes_no_count(spark):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost for the test")
+
+    corpus = corpora.numbered(spark, [prose(i, 40, vocabulary=9) for i in range(20)])
+    with overriding(spark, {CHUNK_WORDS.key: "50"}):
+        retried = score_against_the_rest(corpus.mapInArrow(die_once, corpus.schema), order=2)
+    assert sorted(retried.collect()) == sorted(score_against_the_rest(corpus, order=2).collect())
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     counts = count_ngrams(corpora.numbered(spark, []), order=2)
     row = score_documents(corpora.numbered(spark, ["a b"]), counts).first()

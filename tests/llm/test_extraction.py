@@ -38,6 +38,7 @@ PAGES = [
     (f'<SCRIPT>a="<p>x</p>"</SCRIPT><!-- <p>x --><P title="a>b">{FIRST}<BR>{SECOND}', ARTICLE),
     (f"<article><header><h1>{ASIDE}</h1></header>{BODY}</article>", f"{ASIDE}\n{ARTICLE}"),
     (f"{BODY}<p> caf&eacute;\n&#x1F600; <b>bo</b>ld &lt;p&gt;", f"{ARTICLE}\ncafé 😀 bold <p>"),
+    (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
     (f"{BODY}<script>never closed", ARTICLE),
     (BODY * 3_000, "\n".join([ARTICLE] * 3_000)),
 ]

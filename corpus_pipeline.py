@@ -20,7 +20,10 @@ from swipelake.sources.scratch import confined_scratch, scratch_root, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects. Blank texts stay."""
+    """Drop what a classifier of the folder's labelled documents rejects.
+
+    Each row is scored on its own, and a null or blank text as one without any sign of toxicity.
+    """
     model = train_toxicity(read_table(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 

@@ -81,6 +81,10 @@ class Table:
         """A number that rises whenever a rebuild replaces rows that a stream may have read."""
         return 0
 
+    def read_rebuilt(self) -> DataFrame | None:
+        """The rows that a rebuild wrote, if the table starts with one and can tell them apart."""
+        return None
+
     def stream(self, checkpoint: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The current rows and all that are added later, for the query that owns `checkpoint`."""
         self._require()
@@ -146,6 +150,10 @@ class BatchTable(Table):
     def edition(self) -> int:
         return self._rebuilds_after(1)
 
+    def read_rebuilt(self) -> DataFrame | None:
+        folder = f"{self._folder(self._generation())}/batch={_REBUILD}"
+        return Table(self.spark, folder, self.schema).read() if self.files.exists(folder) else None
+
     def read(self) -> DataFrame:
         return self.read_labelled().select(*self.schema.names)
 

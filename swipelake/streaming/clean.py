@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.cleaning import PAYMENT_KEY, accepted, rejected, to_bronze, validate
+from swipelake.operators.keyed import likely_matches
 from swipelake.operators.merchants import enrich
 from swipelake.operators.metrics import WATERMARK_DELAY, watermarked
-from swipelake.schemas import ARRIVAL
+from swipelake.schemas import ARRIVAL, POSITION
 from swipelake.sources.merging import insert_new
 from swipelake.sources.scratch import cached
 from swipelake.sources.tables import Batch, BatchTable, Table
@@ -91,8 +92,13 @@ def start_quarantine(
 
 def _append_rejects(validated: DataFrame, quarantine: BatchTable, batch: Batch) -> None:
     rejects = rejected(validated)
-    if not rejects.isEmpty():
-        quarantine.append(rejects, batch)
+    if rejects.isEmpty():
+        return
+    # A rebuild may have got ahead of the stream.
+    if (rebuilt := quarantine.read_rebuilt()) is not None:
+        known = likely_matches(rebuilt.select(*POSITION), rejects.select(*POSITION))
+        rejects = rejects.join(known, list(POSITION), "left_anti")
+    quarantine.append(rejects, batch)
 
 
 def start_bounded_dedup(

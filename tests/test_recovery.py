@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from swipelake.functions.rules import payment_rules
 from swipelake.jobs import chain
 from swipelake.jobs.followers import read_follower, start_follower
+from swipelake.jobs.gate import run_gate
 from swipelake.jobs.restate import correct, read_restated
 from swipelake.jobs.upkeep import reclean, store_cleaned
 from swipelake.operators.gold_tables import GOLD_TABLES
@@ -70,6 +71,16 @@ def test_a_rebuild_stops_a_follower_which_then_starts_anew(spark, lake):
     assert values(read_follower(lake, name), "payment_count") == [4]
 
 
+def test_the_cleaning_does_not_quarantine_again_what_a_rebuild_has(spark, lake):
+    deliveries(spark, {}, {"amount": 0.0}).write.parquet(lake.bronze.path)
+    reclean(lake)
+    later = deliveries(spark, {"amount": 0.0, "kafka_offset": 2})
+    later.write.mode("append").parquet(lake.bronze.path)
+    await_all(chain.clean(lake, DRAIN))
+    assert values(lake.quarantine.read(), "kafka_offset") == [1, 2]
+    assert run_gate(lake, exact=True).passed
+
+
 def test_new_currencies_add_remove_and_replace_payments(spark, lake):
     sent = [("added", "USD"), ("removed", None), ("replaced", "USD"), ("replaced", "INR")]
     sent += [("unchanged", "INR"), ("unchanged", "USD"), ("never", "usd")]

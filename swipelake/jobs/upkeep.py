@@ -46,9 +46,11 @@ def rebuild(messages: DataFrame, lake: Lake) -> None:
         store_cleaned(bronze, lake)
 
 
-def new_payments(bronze: DataFrame, known: DataFrame) -> DataFrame:
+def new_payments(
+    bronze: DataFrame, known: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """The first valid delivery of each id that `known` lacks."""
-    return first_unseen(accepted(validate(bronze)), known, PAYMENT_KEY, ARRIVAL)
+    return first_unseen(accepted(validate(bronze, rules)), known, PAYMENT_KEY, ARRIVAL)
 
 
 def merge_backlog(
@@ -137,7 +139,8 @@ class RunningSummary:
 
     _KEY = columns(day_start=TIME, country=TEXT, channel=TEXT)
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
+        self.rules = rules
         figures = columns(self._KEY, TOTALS, added_count=LONG)
         self.days = KeyedTable(spark, f"{path}/days", figures, self._KEY.names)
         self.folded = BatchTable(spark, f"{path}/folded", PAYMENT)
@@ -153,7 +156,7 @@ class RunningSummary:
         Only the rows that gain payments are written. Retry a failed fold under the same `batch`.
         """
         known = silver.select(*PAYMENT_KEY).union(self.folded.read().select(*PAYMENT_KEY))
-        self.folded.append(new_payments(backlog, known), batch)
+        self.folded.append(new_payments(backlog, known, self.rules), batch)
         added = self.folded.read_labelled().where(F.col("batch") == batch.label)
         totals = daily_totals(added).withColumn("added_count", F.col("transaction_count"))
         self.days.accumulate(totals.drop("day_end"), batch)

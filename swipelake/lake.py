@@ -38,7 +38,7 @@ class Lake:
 
     Streams wait for `delay` of broker time before they close a window. The cleaning, the monitors
     and the gates all go by `rules`. With `batch_rows`, streams work off a backlog in batches of
-    about that size, and Silver is stored in time order so that this makes no payment late.
+    about that size, and each write to Silver is stored in time order so that it can be cut.
     """
 
     spark: SparkSession

@@ -1,29 +1,35 @@
 """Audits of Bronze: its duplicates and defects, and what the cleaning would make of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import sum_or_zero
-from swipelake.functions.rules import CURRENCY, DEFAULT_RULES, Rule, is_valid
+from swipelake.functions.rules import DEFAULT_RULES, Rule, is_valid
 from swipelake.operators.cleaning import to_quarantine
 from swipelake.schemas import POSITION
 
-# Unlike validation rules, these are independent: a row counts under each one that it meets.
-FINDINGS = {
-    "missing_card": "card_id IS NULL",
-    "negative_amount": "amount < 0",
-    "bad_currency": f"currency <> '{CURRENCY}'",
-    "unparsed": "transaction_id IS NULL",
-}
 
+def _findings(rules: Sequence[Rule]) -> dict[str, Column]:
+    """Unlike validation rules, these are independent: a row counts under each one that it meets."""
+    is_listed = is_valid([rule for rule in rules if rule.reason == "invalid_currency"])
+    return {
+        "missing_card": F.isnull("card_id"),
+        "negative_amount": F.col("amount") < 0,
+        "bad_currency": F.isnotnull("currency") & ~is_listed,
+        "unparsed": F.isnull("transaction_id"),
+    }
 
-def audit_totals(bronze: DataFrame) -> DataFrame:
+
+def audit_totals(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row that counts duplicates and each finding. All null ids count as one id."""
+    findings = _findings(rules)
     per_id = bronze.groupBy("transaction_id").agg(
         F.count("*").alias("copies"),
-        *(F.count_if(F.expr(condition)).alias(name) for name, condition in FINDINGS.items()),
+        *(F.count_if(condition).alias(name) for name, condition in findings.items()),
     )
     copies = F.col("copies")
     return per_id.agg(
@@ -31,14 +37,15 @@ def audit_totals(bronze: DataFrame) -> DataFrame:
         F.count("*").alias("distinct_ids"),
         F.count_if(copies > 1).alias("duplicated_ids"),
         sum_or_zero(copies - 1).alias("surplus_rows"),
-        *(sum_or_zero(name).alias(name) for name in FINDINGS),
+        *(sum_or_zero(name).alias(name) for name in findings),
     )
 
 
-def audit_findings(bronze: DataFrame) -> DataFrame:
+def audit_findings(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """One row per delivery and finding, with the raw text."""
-    suspect = bronze.where(" OR ".join(FINDINGS.values()))
-    found = F.array(*(F.when(F.expr(condition), name) for name, condition in FINDINGS.items()))
+    findings = _findings(rules)
+    suspect = bronze.where(reduce(or_, findings.values()))
+    found = F.array(*(F.when(condition, name) for name, condition in findings.items()))
     evidence = [*POSITION, "transaction_id", "amount", "currency", "raw_json"]
     return suspect.select(F.explode(found).alias("finding"), *evidence).dropna(subset="finding")
 

@@ -178,7 +178,9 @@ def up_to(rows: DataFrame, frontier: DataFrame) -> DataFrame:
     return bounded.where(F.col("kafka_offset") <= F.col("last_offset")).drop("last_offset")
 
 
-def by_key(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def by_key(
+    bronze: DataFrame, silver: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """Per id, whether cleaned Bronze and stored Silver both have it, and with the same content."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -191,7 +193,7 @@ def by_key(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .when(expected == actual, "equal")
         .otherwise("different")
     )
-    cleaned = side(to_silver(bronze), "expected")
+    cleaned = side(to_silver(bronze, rules), "expected")
     return cleaned.join(side(silver, "actual"), "transaction_id", "full").select(
         "transaction_id",
         verdict.alias("verdict"),
@@ -294,12 +296,12 @@ def fates(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFr
     )
 
 
-def expected_fates(bronze: DataFrame) -> DataFrame:
+def expected_fates(bronze: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The `fates` that cleaning `bronze` leads to, from one pass and without storing a layer."""
     valid = F.col("rejection_reason").isNull()
     silver_row = F.min(F.when(valid, F.struct(*ARRIVAL, "is_late")))
     return (
-        validate(bronze)
+        validate(bronze, rules)
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("bronze_rows"),

@@ -87,6 +87,13 @@ def test_the_gates_go_by_the_rules_that_cleaned_the_lake(spark, lake, run, setti
     assert (run("reconcile", "--exact"), run("reclean"), run("reconcile", "--exact")) == (1, 0, 0)
 
 
+def test_an_audit_accepts_the_currencies_of_the_lake(spark, lake, run, tmp_path):
+    sent = ({"currency": currency} for currency in ("INR", "USD", "XXX", None))
+    deliveries(spark, *sent).write.parquet(lake.bronze.path)
+    run("audit", "findings", "--currencies", "INR,USD", "--output", tmp_path / "findings")
+    assert values(spark.read.parquet(str(tmp_path / "findings")), "currency") == ["XXX"]
+
+
 @pytest.mark.parametrize("extra", [{}, {"device": {"note": "}", "level": NAN}}])
 def test_only_white_space_may_follow_the_object(spark, extra):
     # Payloads that are corrupted on purpose.

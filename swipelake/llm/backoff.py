@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.llm.batches import use_small_batches
 from swipelake.llm.frames import workspace
 from swipelake.llm.hashing import run_hashes, word_hashes
 from swipelake.session import Setting, planned_cores
@@ -27,7 +28,7 @@ from swipelake.sources.scratch import stored
 
 BACKOFF = 0.4
 # About how many words a chunk holds, and so many n-grams has a partition of a count table at most.
-CHUNK_WORDS = Setting("spark.swipelake.llm.chunkWords", 1_000_000)
+CHUNK_WORDS = Setting("spark.swipelake.llm.chunkWords", 400_000)
 
 _CHUNK = "doc_ids array<long>, words long, lines binary"
 _GRAMS = "partition long, chunk long, grams array<long>, counts array<int>"
@@ -110,6 +111,7 @@ def _orders(order: int) -> range:
 
 def _chunks(documents: DataFrame) -> DataFrame:
     """Neighbouring documents as one row each, a line of words per document. Store the result."""
+    use_small_batches(documents.sparkSession)
     size = CHUNK_WORDS.of(documents.sparkSession)
 
     def chunk(ids: list[int | None], lines: list[bytes], words: int) -> pa.RecordBatch:

@@ -3,11 +3,23 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to 8 MB, unless it has a limit of its own.
+
+    Whole texts fill Spark's default of 64 MB, which every task then holds several times over,
+    outside the heap and in Python. The setting stays, since results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def readable(text: Column | str) -> Column:
     """`text` as Python can take it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
@@ -16,6 +28,7 @@ def readable(text: Column | str) -> Column:
 
 def batched(function: Callable, returns: str) -> Callable[[Column], Column]:
     """Apply `function` to a column in Arrow batches, unpacking one value at a time."""
+    use_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

@@ -6,7 +6,8 @@ go back to the documents, whose scores are summed.
 
 A row for every n-gram would cost several times its eight bytes. So documents travel in chunks,
 and one row holds all the distinct n-grams that a chunk has for one partition. However frequent an
-n-gram is, each chunk sends it once.
+n-gram is, each chunk sends it once. Where even one row per chunk is too much for a task, the
+chunks are salted, and both the count and the join take two steps.
 """
 
 import math
@@ -19,6 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from swipelake.llm.batches import use_small_batches
 from swipelake.llm.frames import workspace
@@ -32,9 +34,8 @@ CHUNK_WORDS = Setting("spark.swipelake.llm.chunkWords", 400_000)
 
 _CHUNK = "doc_ids array<long>, words long, lines binary"
 _GRAMS = "partition long, chunk long, grams array<long>, counts array<int>"
-_TABLE = "partition long, grams array<long>, counts array<long>"
-_FOUND = "partition long, chunk long, counts array<long>"
 _SCORES = "doc_id long, n_words long, n_known long, n_matched long, log_score double"
+_WHOLE, _SALTED = ["partition"], ["partition", "salt"]
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3) -> NgramCounts:
     with workspace(corpus.sparkSession, "ngrams") as folder:
         chunks = stored(_chunks(corpus), folder)
         words, partitions = _extent(chunks)
-        tables = [stored(_counted(_exploded(chunks, n, partitions))) for n in _orders(order)]
+        tables = [stored(_Grams(chunks, n, partitions).counted()) for n in _orders(order)]
     return NgramCounts(tables, partitions, words)
 
 
@@ -78,7 +79,7 @@ def score_documents(
     with workspace(documents.sparkSession, "backoff") as folder:
         chunks = stored(_chunks(documents), folder)
         found = [
-            stored(_joined(_exploded(chunks, n, counts.partitions), table), folder)
+            stored(_Grams(chunks, n, counts.partitions).joined(table), folder)
             for n, table in enumerate(counts.tables, start=1)
         ]
         return stored(_summed(chunks, found, counts.words, backoff, leave_out=False))
@@ -97,9 +98,9 @@ def score_against_the_rest(
         words, partitions = _extent(chunks)
         found = []
         for n in _orders(order):
-            grams = _exploded(chunks, n, partitions)
+            grams = _Grams(chunks, n, partitions)
             # An n-gram that occurs once is in no other document, so the table can do without it.
-            found.append(stored(_joined(grams, _counted(grams, min_count=2)), folder))
+            found.append(stored(grams.joined(grams.counted(min_count=2)), folder))
         return stored(_summed(chunks, found, words, backoff, leave_out=True))
 
 
@@ -144,8 +145,38 @@ def _extent(chunks: DataFrame) -> tuple[int, int]:
     return words, max(planned_cores(spark), math.ceil(words / CHUNK_WORDS.of(spark)))
 
 
+class _Grams:
+    """The n-grams of `chunks`, shuffled once for both their count and their join.
+
+    A common word brings a row from every chunk to its partition. Each salt therefore stands for
+    about `CHUNK_WORDS` chunks, and only the salts' combined rows meet the whole partition.
+    """
+
+    def __init__(self, chunks: DataFrame, n: int, partitions: int):
+        salts = math.ceil(chunks.count() / CHUNK_WORDS.of(chunks.sparkSession))
+        rows = _exploded(chunks, n, partitions)
+        self._is_salted = salts > 1
+        if self._is_salted:
+            salt = F.pmod(F.xxhash64("chunk"), F.lit(salts))
+            self._rows = rows.withColumn("salt", salt).repartition(*_SALTED)
+            self._combined = _counted(self._rows, _SALTED)
+        else:
+            self._rows = self._combined = rows.repartition(*_WHOLE)
+
+    def counted(self, min_count: int = 1) -> DataFrame:
+        """The count table: the sum over all chunks for each n-gram."""
+        return _counted(self._combined, _WHOLE, min_count)
+
+    def joined(self, table: DataFrame) -> DataFrame:
+        """`(partition, chunk, counts)`: what `table` has for each n-gram that a chunk sent."""
+        if not self._is_salted:
+            return _joined(self._rows, table, _WHOLE, ["partition", "chunk"])
+        shares = _joined(self._combined, table, _WHOLE, [*_SALTED, "grams"])
+        return _joined(self._rows, shares, _SALTED, ["partition", "chunk"])
+
+
 def _exploded(chunks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """The distinct n-grams of each chunk with their counts, shuffled by range of hash."""
+    """The distinct n-grams of each chunk with their counts, a row for each range of the hash."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,24 +193,24 @@ def _exploded(chunks: DataFrame, n: int, partitions: int) -> DataFrame:
                     }
                 )
 
-    return chunks.select("chunk", "lines").mapInArrow(explode, _GRAMS).repartition("partition")
+    return chunks.select("chunk", "lines").mapInArrow(explode, _GRAMS)
 
 
-def _counted(grams: DataFrame, min_count: int = 1) -> DataFrame:
-    """The count table: the sum over all chunks for each n-gram."""
+def _counted(grams: DataFrame, by: list[str], min_count: int = 1) -> DataFrame:
+    """One row for each group: its ascending `grams`, and the sum of the `counts` of each."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         distinct, index = np.unique(_flat(rows["grams"]), return_inverse=True)
         counts = np.bincount(index, _flat(rows["counts"])).astype(np.int64)
         kept = counts >= min_count
         lists = {"grams": _cut(distinct[kept], [0]), "counts": _cut(counts[kept], [0])}
-        return pa.table({"partition": rows["partition"][:1], **lists})
+        return pa.table({key: rows[key][:1] for key in by} | lists)
 
-    return grams.groupBy("partition").applyInArrow(add_up, _TABLE)
+    return grams.groupBy(*by).applyInArrow(add_up, _with_lists(grams, by, "grams", "counts"))
 
 
-def _joined(grams: DataFrame, table: DataFrame) -> DataFrame:
-    """A left join, partition by partition: the table's count for each n-gram of each row, or 0."""
+def _joined(grams: DataFrame, table: DataFrame, by: list[str], keep: list[str]) -> DataFrame:
+    """A left join, group by group: the table's `counts` for the n-grams of each row, or 0."""
 
     def look_up(rows: pa.Table, known: pa.Table) -> pa.Table:
         wanted, keys = _flat(rows["grams"]), _flat(known["grams"])
@@ -188,10 +219,15 @@ def _joined(grams: DataFrame, table: DataFrame) -> DataFrame:
         counts = np.append(_flat(known["counts"]), 0)[places] * is_known
         lengths = rows["grams"].combine_chunks().value_lengths().to_numpy()
         found = _cut(counts, np.cumsum(lengths) - lengths)
-        return rows.select(["partition", "chunk"]).append_column("counts", found)
+        return rows.select(keep).append_column("counts", found)
+
+    together = grams.groupBy(*by).cogroup(table.groupBy(*by))
+    return together.applyInArrow(look_up, _with_lists(grams, keep, "counts"))
+
 
-    together = grams.groupBy("partition").cogroup(table.groupBy("partition"))
-    return together.applyInArrow(look_up, _FOUND)
+def _with_lists(rows: DataFrame, keep: list[str], *lists: str) -> StructType:
+    added = [StructField(name, ArrayType(LongType())) for name in lists]
+    return StructType([rows.schema[name] for name in keep] + added)
 
 
 def _summed(

@@ -60,6 +60,23 @@ def test_scores_over_many_chunks_equal_plain_counting_without_the_document(spark
     assert all((row.perplexity is None) == (row.n_words == 0) for row in scores)
 
 
+def test_a_word_in_every_chunk_is_salted_without_changing_a_score(spark):
+    texts = [f"the {prose(i, 6, vocabulary=12)} the" for i in range(40)]
+    unseen = [f"{text} unheard the" for text in texts[:20]]
+    corpus = corpora.numbered(spark, texts)
+    # Every text is a chunk of its own, so there are five times as many as one salt stands for.
+    with overriding(spark, {CHUNK_WORDS.key: "8"}):
+        own = score_against_the_rest(corpus, order=2).collect()
+        counts = count_ngrams(corpus, order=2)
+        foreign = score_documents(corpora.numbered(spark, unseen), counts).collect()
+    assert [row.log_score for row in sorted(own)] == pytest.approx(
+        [plain_log_score(text, texts[:i] + texts[i + 1 :], 2) for i, text in enumerate(texts)]
+    )
+    assert [row.log_score for row in sorted(foreign)] == pytest.approx(
+        [plain_log_score(text, texts, 2) for text in unseen]
+    )
+
+
 def test_a_task_that_dies_halfway_changes_no_count(spark):
     def die_once(batches):
         yield from batches

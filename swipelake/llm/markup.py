@@ -1,8 +1,12 @@
 """One pass over a web page that turns it into tags and blocks of words, however broken it is."""
 
+import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 WORD, LINKED_WORD, STRAY_WORD, FURNITURE = "#word", "#linked", "#stray", "#furniture"
@@ -59,6 +63,59 @@ class Token(NamedTuple):
     text: str = ""
 
 
+@dataclass(slots=True)
+class _Box:
+    """A layout element, by the places of its tokens. Siblings of one `kind` look alike."""
+
+    kind: tuple
+    depth: int
+    start: int
+    stop: float = math.inf
+
+    def among(self, places: list[int]) -> range:
+        return range(bisect_left(places, self.start), bisect_left(places, self.stop))
+
+
+class _Layout:
+    """The layout elements of a page, which show where an article ends that is not marked."""
+
+    def __init__(self):
+        self._open = [_Box((), depth=-1, start=-1)]
+        self._boxes: list[_Box] = []
+        self._kinds: dict[int, tuple] = {}
+        self._titles: list[int] = []
+
+    def enter(self, name: str, attributes: str, depth: int, place: int) -> None:
+        kind = (self._open[-1].start, name, dict(_ATTRIBUTE.findall(attributes)).get("class"))
+        self._open.append(_Box(kind, depth, place))
+        self._boxes.append(self._open[-1])
+
+    def leave(self, depth: int, place: int) -> None:
+        while self._open[-1].depth >= depth:
+            self._open.pop().stop = place
+
+    def add_block(self, place: int, is_title: bool) -> None:
+        self._kinds[place] = self._open[-1].kind
+        if is_title:
+            self._titles.append(place)
+
+    def around_title(self, words: dict[int, int]) -> list[int]:
+        """The blocks of the innermost element that has a title and a fair share of the `words`.
+
+        Its later siblings of the same kind continue it. Without a title, all blocks are returned.
+        """
+        places, before = list(words), list(accumulate(words.values(), initial=0))
+        for box in sorted(self._boxes, key=lambda box: -box.depth):
+            held = box.among(places)
+            # A title with a single paragraph may be only the head of the article.
+            fair = before[-1] / (4 if len(held) > 2 else 2)
+            is_titled = len(held) > 1 and box.among(self._titles)
+            if is_titled and before[held.stop] - before[held.start] > fair:
+                later = [place for place in places[held.stop :] if self._kinds[place] == box.kind]
+                return places[held.start : held.stop] + later
+        return places
+
+
 class Page:
     """The `tokens` of a page, and the places of the blocks that it has `marked` as its article.
 
@@ -73,6 +130,7 @@ class Page:
         self._runs: list[str] = []
         self._linked = 0
         self._landmarks: dict[str, list[list[int]]] = {name: [] for name in _LANDMARKS}
+        self._layout = _Layout()
         position = 0
         for markup in _MARKUP.finditer(html):
             self._read_text(html[position : markup.start()])
@@ -96,6 +154,7 @@ class Page:
             feature = LINKED_WORD if 3 * self._linked > 2 * len(text) else WORD
             # Scripts that are written without spaces get a word for every few characters.
             self.tokens.append(Token(feature, max(len(words), len(text) // 10), text))
+            self._layout.add_block(len(self.tokens) - 1, is_title=self._depths["h1"] > 0)
             for name in _LANDMARKS:
                 if self._depths[name]:
                     self._landmarks[name][-1].append(len(self.tokens) - 1)
@@ -118,6 +177,8 @@ class Page:
         if has_content:
             if name in _LANDMARKS and not self._depths[name]:
                 self._landmarks[name].append([])
+            if name in LAYOUT_BLOCKS:
+                self._layout.enter(name, attributes, len(self._open), len(self.tokens))
             self._open.append(name)
             self._depths[name] += 1
 
@@ -133,6 +194,7 @@ class Page:
         while closed != name:
             closed = self._open.pop()
             self._depths[closed] -= 1
+        self._layout.leave(len(self._open), len(self.tokens))
         if self._furniture_depth is not None and len(self._open) <= self._furniture_depth:
             self._furniture_depth = None
 
@@ -152,17 +214,16 @@ class Page:
     def _marked(self) -> list[int]:
         """The largest `<article>`, or else `<main>`, if it holds a fair share of the plain words.
 
-        The plain words outside it become stray words.
+        The plain words outside it become stray words. Where there is none, so do those outside the
+        element around the title.
         """
+        plain = {i: token.count for i, token in enumerate(self.tokens) if token.feature == WORD}
 
         def words(places) -> int:
-            return sum(self.tokens[i].count for i in places if self.tokens[i].feature == WORD)
-
-        plain = {i for i, token in enumerate(self.tokens) if token.feature == WORD}
-        for name in _LANDMARKS:
-            largest = max(self._landmarks[name], key=words, default=[])
-            if 4 * words(largest) > words(plain):
-                for place in plain.difference(largest):
-                    self.tokens[place] = self.tokens[place]._replace(feature=STRAY_WORD)
-                return largest
-        return []
+            return sum(plain.get(place, 0) for place in places)
+
+        largest = (max(self._landmarks[name], key=words, default=[]) for name in _LANDMARKS)
+        marked = next((places for places in largest if 4 * words(places) > words(plain)), [])
+        for place in plain.keys() - (marked or self._layout.around_title(plain)):
+            self.tokens[place] = self.tokens[place]._replace(feature=STRAY_WORD)
+        return marked

@@ -21,6 +21,9 @@ FIRST, SECOND, ASIDE = prose(1, 60), prose(2, 45), prose(3, 30)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"{FIRST}\n{SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 8 + "</ul>"
+TITLE = prose(4, 7)
+HEADING, TITLED = f"<h1>{TITLE}</h1>", f"{TITLE}\n{ARTICLE}"
+REPLIES = f"<div><p>{ASIDE}</p></div>" * 5
 
 # Made-up pages, each with its main text.
 PAGES = [
@@ -39,6 +42,15 @@ PAGES = [
     (f"<article><header><h1>{ASIDE}</h1></header>{BODY}</article>", f"{ASIDE}\n{ARTICLE}"),
     (f"{BODY}<p> caf&eacute;\n&#x1F600; <b>bo</b>ld &lt;p&gt;", f"{ARTICLE}\ncafé 😀 bold <p>"),
     (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
+    (f"<div>{ASIDE}</div><div>{HEADING}{BODY}</div><div>{REPLIES}</div>", TITLED),
+    (f"<div class=a>{HEADING}{BODY}</div><div class=b><p>{ASIDE}<p>{ASIDE}", TITLED),
+    (f"<div class=a><h1>A site</h1>{ASIDE}</div><div class=b>{HEADING}{BODY}", TITLED),
+    (f"<table><tr><td>{ASIDE}<td>{HEADING}{BODY}</td></tr><tr><td>{ASIDE}</table>", TITLED),
+    (f"<section>{HEADING}{BODY}</section><section>{BODY}</section>", f"{TITLED}\n{ARTICLE}"),
+    (
+        f"<div><div class=a>{HEADING}{FIRST}</div><div class=b>{BODY}</div></div><div>{REPLIES}",
+        f"{TITLE}\n{FIRST}\n{ARTICLE}",
+    ),
     (f"{BODY}<script>never closed", ARTICLE),
     (BODY * 3_000, "\n".join([ARTICLE] * 3_000)),
 ]
@@ -92,3 +104,9 @@ def test_broken_markup_is_read_in_linear_time(piece):
     started = time.process_time()
     Page(piece * 100_000)
     assert time.process_time() - started < 5
+
+
+def test_many_nested_titles_are_read_quickly():
+    started = time.process_time()
+    Page("<div><h1>A title</h1>" * 20_000)
+    assert time.process_time() - started < 5

@@ -35,6 +35,8 @@ CHUNK_WORDS = Setting("spark.swipelake.llm.chunkWords", 400_000)
 _CHUNK = "doc_ids array<long>, words long, lines binary"
 _GRAMS = "partition long, chunk long, grams array<long>, counts array<int>"
 _SCORES = "doc_id long, n_words long, n_known long, n_matched long, log_score double"
+# A stored row can hold a megabyte, and Spark would read 4,096 of them at once.
+_WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 _WHOLE, _SALTED = ["partition"], ["partition", "salt"]
 
 
@@ -56,7 +58,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3) -> NgramCounts:
 
     ASCII white space parts words, and A to Z are lowered. Every row counts, repeated or not.
     """
-    with workspace(corpus.sparkSession, "ngrams") as folder:
+    with workspace(corpus.sparkSession, "ngrams", _WIDE_ROWS) as folder:
         chunks = stored(_chunks(corpus), folder)
         words, partitions = _extent(chunks)
         tables = [stored(_Grams(chunks, n, partitions).counted()) for n in _orders(order)]
@@ -76,7 +78,7 @@ def score_documents(
     A null or blank text has a `log_score` of 0 and no perplexity. Null and repeated ids are passed
     on as they are, and other columns are not read.
     """
-    with workspace(documents.sparkSession, "backoff") as folder:
+    with workspace(documents.sparkSession, "backoff", _WIDE_ROWS) as folder:
         chunks = stored(_chunks(documents), folder)
         found = [
             stored(_Grams(chunks, n, counts.partitions).joined(table), folder)
@@ -93,7 +95,7 @@ def score_against_the_rest(
     With its own counts left in, no document would ever back off. Copies do vouch for each other,
     so remove duplicates first where that is not wanted.
     """
-    with workspace(corpus.sparkSession, "backoff") as folder:
+    with workspace(corpus.sparkSession, "backoff", _WIDE_ROWS) as folder:
         chunks = stored(_chunks(corpus), folder)
         words, partitions = _extent(chunks)
         found = []
@@ -247,7 +249,7 @@ def _summed(
             index = np.unique(words.grams(n), return_inverse=True)[1]
             counts = _flat(answers["counts"].take(by_hash[orders[by_hash] == n]))[index]
             if leave_out:
-                counts -= _multiplicity(index * len(words.lengths) + words.document[ends])
+                counts -= _own_counts(index, words.document[ends])
             hits, counts = ends[counts > 0], counts[counts > 0]
             scores[ends] += math.log(backoff)
             scores[hits] = np.log(counts / np.maximum(context[hits], counts))
@@ -289,9 +291,16 @@ class _Words:
         return run_hashes(self.hashes, n)[self.ends(n) - (n - 1)].view(np.int64)
 
 
-def _multiplicity(values: np.ndarray) -> np.ndarray:
-    _, index, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[index]
+def _own_counts(gram: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """How often the numbered n-gram at each place occurs in its document. Documents ascend."""
+    # Sorting numbers that carry their place is several times faster than `argsort`.
+    packed = np.sort((gram << 32) | np.arange(len(gram)))
+    places = packed & 0xFFFFFFFF
+    changes = np.diff(packed >> 32, prepend=-1) | np.diff(document[places], prepend=-1)
+    runs = np.diff(np.flatnonzero(changes), append=len(gram))
+    counts = np.empty_like(gram)
+    counts[places] = np.repeat(runs, runs)
+    return counts
 
 
 def _cut(values: np.ndarray, starts) -> pa.ListArray:

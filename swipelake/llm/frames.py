@@ -23,9 +23,12 @@ _RANKS = 2**62
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+def workspace(
+    spark: SparkSession, purpose: str, settings: Mapping[str, str] | None = None
+) -> Iterator[str]:
     """A shared folder for the steps of one operator. Joins in the block split their hot keys."""
-    with temporary_folder(spark, purpose) as folder, overriding(spark, _FRUGAL):
+    settings = _FRUGAL | dict(settings or {})
+    with temporary_folder(spark, purpose) as folder, overriding(spark, settings):
         yield folder
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.columns import let
-from swipelake.llm.frames import broadcast_if_small, unused_name, workspace
+from swipelake.llm.frames import broadcast_if_small, screened, unused_name, without_keys, workspace
+from swipelake.operators.skew import fits_broadcast
 from swipelake.sources.scratch import stored
 
 WINDOW_WORDS = 10
@@ -34,18 +35,22 @@ def mark_contamination(
     A null text has no words, in either table. An item without an id gives spans but is not listed.
     The answer depends on the text alone, so ids may be null or repeated and every row is returned.
     """
-    marked, found = _with_findings(documents, benchmark, window_words)
+    # Counted before the join, so that it need not carry a text that the caller does not select.
     n_words = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
+    counted = documents.withColumn("n_words", n_words)
+    marked, found = _with_findings(counted, benchmark, window_words)
     lists = {name: F.coalesce(F.col(found)[name], F.array()) for name in ("spans", "item_ids")}
-    return marked.withColumns({"n_words": n_words, **lists}).drop(found)
+    return marked.withColumns(lists).drop(found)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which no window occurs, null and empty texts too, with all their columns."""
-    marked, found = _with_findings(documents, benchmark, window_words)
-    return marked.where(F.col(found).isNull()).drop(found)
+    with workspace(documents.sparkSession, "decontamination") as folder:
+        windows = stored(_windows(benchmark, window_words), folder)
+        contaminated = stored(_hits(documents, windows).select("digest").distinct())
+    return without_keys(documents, _digest(), contaminated)
 
 
 def cut_contamination(
@@ -86,19 +91,20 @@ def _with_findings(
     documents: DataFrame, benchmark: DataFrame, window_words: int
 ) -> tuple[DataFrame, str]:
     """`documents` with a struct of `spans` and `item_ids`, null for a clean text, and its name."""
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
     with workspace(documents.sparkSession, "decontamination") as folder:
         windows = stored(_windows(benchmark, window_words), folder)
-        findings = stored(_findings(stored(_hits(documents, windows), folder), windows))
+        hits = stored(_hits(documents, windows).distinct(), folder)
+        findings = stored(_findings(hits, windows))
     digest, found = unused_name(documents, "digest"), unused_name(documents, "found")
     named = findings.select("digest", F.struct("spans", "item_ids")).toDF(digest, found)
-    joined = documents.join(broadcast_if_small(named), _digest() == F.col(digest), "left")
+    joined = documents.withColumn(digest, _digest()).join(broadcast_if_small(named), digest, "left")
     return joined.drop(digest), found
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """`(item_id, window)` for the distinct windows of each item."""
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
 
     def slide(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
@@ -110,10 +116,11 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """`(digest, start, window)` for every occurrence of a window in a distinct text.
+    """`(digest, start, window)` for every occurrence of a window in a row's text.
 
     A place in a text is hashed only for the lengths of the windows that open with its word. A hash
-    that is in the set is then verified word for word. A set too large to broadcast is shuffled.
+    that is in the set is then verified word for word. A set too large to broadcast is sent as a
+    Bloom filter, and only the passages that get through it are shuffled.
     """
     window = F.col("window")
     lengths = F.collect_set(F.size(window)).alias("lengths")
@@ -129,14 +136,17 @@ def _hits(documents: DataFrame, windows: DataFrame) -> DataFrame:
     )
     passage = F.slice("words", F.col("start") + 1, F.col("length"))
     passages = places.select("digest", "start", passage.alias("passage"))
+    if fits_broadcast(hashed):
+        hashed = F.broadcast(hashed)
+    else:
+        passages = screened(passages, F.xxhash64("passage"), windows.select(F.xxhash64(window)))
     # An equality would become part of the join key, and be built for every place.
     is_verified = F.array_contains(F.array("passage"), window)
     return (
         passages.withColumn("hash", F.xxhash64("passage"))
-        .join(broadcast_if_small(hashed), "hash")
+        .join(hashed, "hash")
         .where(is_verified)
         .select("digest", "start", "window")
-        .distinct()
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm.columns import literal
+from swipelake.operators import bloom
 from swipelake.operators.skew import fits_broadcast
 from swipelake.session import overriding
 from swipelake.sources.scratch import temporary_folder
@@ -20,6 +21,10 @@ _FRUGAL = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _RANKS = 2**62
+# A Bloom filter has so many blocks at most, which bounds its broadcast at about 46 MB.
+_FILTER_BLOCKS = 2**19
+# With so many keys it passes a third of all others. Beyond that, it is not worth building.
+_FILTER_KEYS = 2**26
 
 
 @contextmanager
@@ -61,6 +66,41 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def screened(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """The `rows` whose `key` is in the one column of `listed`, and some others, without a shuffle.
+
+    Put this before a join that cannot be broadcast, if few of the rows will find a partner.
+    """
+    probed = _probed(rows, key, listed)
+    return rows if probed is None else probed.where("maybe_held").select("row.*")
+
+
+def without_keys(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """The `rows` whose `key` is null or not in the one column of `listed`.
+
+    Where the list cannot be broadcast, only the rows that its Bloom filter suspects are shuffled.
+    """
+    name = unused_name(rows, "listed")
+    listed, is_listed = listed.toDF(name), key == F.col(name)
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), is_listed, "left_anti")
+    if (probed := _probed(rows, key, listed)) is None:
+        return rows.join(listed, is_listed, "left_anti")
+    suspects = probed.where("maybe_held").join(listed, F.col("key") == F.col(name), "left_anti")
+    return probed.where("not maybe_held").union(suspects).select("row.*")
+
+
+def _probed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame | None:
+    """`(row, key, maybe_held)` by a Bloom filter of `listed`, or None if that has too many keys."""
+    if (keys := listed.count()) > _FILTER_KEYS:
+        return None
+    blocks = min(bloom.blocks_for(keys), _FILTER_BLOCKS)
+    # Equal numbers of different types have different hashes.
+    key = key.cast(listed.schema[0].dataType).alias("key")
+    held = F.broadcast(bloom.build(listed.toDF("key"), blocks))
+    return bloom.probe(rows.select(F.struct("*").alias("row"), key), ["key"], held, blocks)
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows to fit a model on, chosen by their content alone."""
     rank = F.pmod(F.xxhash64(*rows.columns), F.lit(_RANKS))

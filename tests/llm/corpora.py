@@ -59,6 +59,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle on the way to `rows`."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    names, steps = set(), [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            names |= {column.name() for column in listed(step.output())}
+        is_adaptive = step.nodeName() == "AdaptiveSparkPlan"
+        steps += [step.initialPlan()] if is_adaptive else listed(step.children())
+    return names
+
+
 ODD_TEXTS = [
     None,
     "",

@@ -39,12 +39,18 @@ def test_spans_and_items_by_hand(spark, either_plan):
     assert corpora.keeps_clashing_columns(rows)
 
 
+def test_a_report_shuffles_no_text_even_if_nothing_can_be_broadcast(spark, cluster_plans):
+    report = mark_contamination(*tables(spark), window_words=3).select("doc_id", "n_words", "spans")
+    shuffled = corpora.shuffled_columns(report)
+    assert "n_words" in shuffled and "text" not in shuffled
+
+
 def test_cutting_leaves_the_rest_of_each_text(spark):
     texts = [row.text for row in cut_contamination(*tables(spark), window_words=3).collect()]
     assert sorted(texts, key=repr) == sorted((case[4] for case in CASES * 3), key=repr)
 
 
-def test_dropping_keeps_the_clean_rows_without_python(spark):
+def test_dropping_keeps_the_clean_rows_without_python(spark, either_plan):
     documents, benchmark = tables(spark)
     clean = drop_contaminated(documents, benchmark, window_words=3)
     assert clean.columns == documents.columns and "Python" not in corpora.physical_plan(clean)

@@ -18,9 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.llm.batches import batched
-from swipelake.llm.frames import broadcast_if_small, totals, unused_name, workspace
+from swipelake.llm.frames import (
+    broadcast_if_small,
+    screened,
+    totals,
+    unused_name,
+    without_keys,
+    workspace,
+)
 from swipelake.llm.minhash import MinHash
 from swipelake.llm.stars import star_components
+from swipelake.operators.skew import fits_broadcast
 from swipelake.session import Setting
 from swipelake.sources.scratch import stored
 
@@ -79,7 +87,7 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHash | None = None) ->
         .where(~F.col("kept") | (F.col("copies") > 1))
     )
     is_listed = F.col("doc_id") == F.col(listed)
-    single = documents.join(broadcast_if_small(affected.select(listed)), is_listed, "left_anti")
+    single = without_keys(documents, F.col("doc_id"), affected.select(listed))
     repeated = broadcast_if_small(affected.where("kept").select(listed))
     once = documents.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"])
     return single.union(once)
@@ -120,11 +128,16 @@ class _Search:
         verified = batched(self.scheme.verify, _MEMBERS)(F.col("members"))
         likely = _gathered(_tiled(signed)).select("tile", F.inline(verified))
         likely = stored(likely, self.folder)
-        wanted = broadcast_if_small(likely.select("node").distinct())
-        with_texts = likely.join(self.texts.join(wanted, "node", "left_semi"), "node")
+        with_texts = likely.join(self._texts_of(likely.select("node").distinct()), "node")
         confirmed = batched(self.scheme.confirm, _LINKS)(F.col("members"))
         return _gathered(with_texts, "text").select(F.inline(confirmed))
 
+    def _texts_of(self, wanted: DataFrame) -> DataFrame:
+        """The texts of the `wanted` nodes, and as few others as can be told without a shuffle."""
+        if fits_broadcast(wanted):
+            return self.texts.join(F.broadcast(wanted), "node", "left_semi")
+        return screened(self.texts, F.col("node"), wanted)
+
 
 def _alone(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("component", F.col("node"))

@@ -84,7 +84,7 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert agree.reshape(len(starts), scheme.bands, -1).all(axis=2).any(axis=1).all()
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, either_plan):
     text, other = prose(1, 200), prose(2, 200)
     stay = [(-4, text), (3, other), (5, None), (6, None), (7, ""), (None, text)]
     go = [(3, other), (8, text.upper()), (8, text.upper()), (9, edited(text, 0, 2))]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm.columns import let
-from swipelake.llm.frames import literal_table, unused_name, workspace
+from swipelake.llm.frames import broadcast_if_small, literal_table, unused_name, workspace
 from swipelake.llm.hashing import permute
 from swipelake.operators.ordered import over_earlier
 from swipelake.session import SHUFFLE_WIDTH
@@ -121,7 +121,7 @@ def mix_sources(
 
     aims = [{"stream": stream, "target": float(target)} for stream, target in targets.items()]
     aimed = streams.join(literal_table(spark, aims, "stream long, target double"), "stream", "left")
-    described = layout.join(stored(aimed.fillna(0.0, "target")), "stream")
+    described = layout.join(broadcast_if_small(stored(aimed.fillna(0.0, "target"))), "stream")
     return Mixture(documents, described, _pieces(layout, slots, block_words), seed)
 
 

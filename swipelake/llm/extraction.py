@@ -25,10 +25,12 @@ from swipelake.llm.markup import (
 from swipelake.session import planned_cores
 
 MAX_PAGES = 2_000
+# Enclosed tags share one weight, so that no advert or wrapper cuts off a short title or ending.
+ENCLOSED_TAG = "#enclosed"
 
 # How often each kind of token is taken to lie inside the main text before any page is seen, and
 # how many tokens that belief is worth. Tags of running text have the default.
-_PRIORS = {WORD: 0.95, LINKED_WORD: 0.1, STRAY_WORD: 0.02} | dict.fromkeys(
+_PRIORS = {WORD: 0.95, LINKED_WORD: 0.1, STRAY_WORD: 0.02, ENCLOSED_TAG: 0.99} | dict.fromkeys(
     [FURNITURE, *LAYOUT_BLOCKS], 0.25
 )
 _DEFAULT_PRIOR = 0.95
@@ -72,9 +74,12 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
     known = {feature: _weight(feature) for feature in _PRIORS} | dict(weights)
     default = _weight("")
 
+    def score(token: Token) -> float:
+        return token.count * known.get(ENCLOSED_TAG if token.enclosed else token.feature, default)
+
     def main_text(html: str) -> str:
         tokens = Page(html).tokens
-        best = best_stretch(token.count * known.get(token.feature, default) for token in tokens)
+        best = best_stretch(map(score, tokens))
         return "\n".join(token.text for token in tokens[best] if token.text)
 
     return pages.withColumn("text", batched(main_text, "string")(readable("html")))
@@ -111,8 +116,9 @@ def _tally(tokens: list[Token], blocks: list[int]) -> list[tuple[str, int, int]]
         stop += 1
     inside, seen = Counter(), Counter()
     for index, token in enumerate(tokens):
-        seen[token.feature] += token.count
-        inside[token.feature] += token.count * (start <= index < stop)
+        for feature in [token.feature, ENCLOSED_TAG] if token.enclosed else [token.feature]:
+            seen[feature] += token.count
+            inside[feature] += token.count * (start <= index < stop)
     return [(feature, inside[feature], count) for feature, count in seen.items()]
 
 

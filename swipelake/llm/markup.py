@@ -24,6 +24,8 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # The elements that the next of their kind closes.
 _SIBLINGS = frozenset("li dt dd td th tr option".split())
 _LANDMARKS = ("article", "main")
+# An article inside another is a comment on it, if it follows more words than a heading has.
+_COMMENTED_WORDS = 100
 
 # Furniture is what surrounds an article: these elements, and those whose class, id or role has one
 # of these words.
@@ -56,11 +58,15 @@ _CODE_POINT = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
-    """A tag, or a block of `text` whose `count` words are all of the kind `feature`."""
+    """A tag, or a block of `text` whose `count` words are all of the kind `feature`.
+
+    A tag is `enclosed` if the page's structure shows blocks of one article on both sides of it.
+    """
 
     feature: str
     count: int = 1
     text: str = ""
+    enclosed: bool = False
 
 
 @dataclass(slots=True)
@@ -102,7 +108,7 @@ class _Layout:
     def around_title(self, words: dict[int, int]) -> list[int]:
         """The blocks of the innermost element that has a title and a fair share of the `words`.
 
-        Its later siblings of the same kind continue it. Without a title, all blocks are returned.
+        Its later siblings of the same kind continue it. Without such an element, there are none.
         """
         places, before = list(words), list(accumulate(words.values(), initial=0))
         for box in sorted(self._boxes, key=lambda box: -box.depth):
@@ -113,7 +119,16 @@ class _Layout:
             if is_titled and before[held.stop] - before[held.start] > fair:
                 later = [place for place in places[held.stop :] if self._kinds[place] == box.kind]
                 return places[held.start : held.stop] + later
-        return places
+        return []
+
+    def title_and_body(self, words: dict[int, int]) -> list[int]:
+        """The blocks of the kind of element that has most `words`, and the title before them."""
+        shares = Counter()
+        for place, count in words.items():
+            shares[self._kinds[place]] += count
+        kind = max(shares, key=shares.get)
+        body = [place for place in words if self._kinds[place] == kind]
+        return [place for place in self._titles if place in words and place < body[0]][-1:] + body
 
 
 class Page:
@@ -130,6 +145,7 @@ class Page:
         self._runs: list[str] = []
         self._linked = 0
         self._landmarks: dict[str, list[list[int]]] = {name: [] for name in _LANDMARKS}
+        self._article_words = 0
         self._layout = _Layout()
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -154,6 +170,7 @@ class Page:
             feature = LINKED_WORD if 3 * self._linked > 2 * len(text) else WORD
             # Scripts that are written without spaces get a word for every few characters.
             self.tokens.append(Token(feature, max(len(words), len(text) // 10), text))
+            self._article_words += self.tokens[-1].count
             self._layout.add_block(len(self.tokens) - 1, is_title=self._depths["h1"] > 0)
             for name in _LANDMARKS:
                 if self._depths[name]:
@@ -177,6 +194,7 @@ class Page:
         if has_content:
             if name in _LANDMARKS and not self._depths[name]:
                 self._landmarks[name].append([])
+                self._article_words = 0
             if name in LAYOUT_BLOCKS:
                 self._layout.enter(name, attributes, len(self._open), len(self.tokens))
             self._open.append(name)
@@ -201,6 +219,8 @@ class Page:
     def _is_furniture(self, name: str, attributes: str) -> bool:
         if name in ("html", "body", "main"):
             return False
+        if name == "article" and self._depths[name] and self._article_words >= _COMMENTED_WORDS:
+            return True
         signs = {name} & _FURNITURE_ELEMENTS
         for key, value in _ATTRIBUTE.findall(attributes):
             if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
@@ -214,8 +234,8 @@ class Page:
     def _marked(self) -> list[int]:
         """The largest `<article>`, or else `<main>`, if it holds a fair share of the plain words.
 
-        The plain words outside it become stray words. Where there is none, so do those outside the
-        element around the title.
+        The plain words outside it become stray words, and the tags amid its own are enclosed. Where
+        there is none, the element around the title stands in.
         """
         plain = {i: token.count for i, token in enumerate(self.tokens) if token.feature == WORD}
 
@@ -224,6 +244,14 @@ class Page:
 
         largest = (max(self._landmarks[name], key=words, default=[]) for name in _LANDMARKS)
         marked = next((places for places in largest if 4 * words(places) > words(plain)), [])
-        for place in plain.keys() - (marked or self._layout.around_title(plain)):
-            self.tokens[place] = self.tokens[place]._replace(feature=STRAY_WORD)
+        blocks = marked or self._layout.around_title(plain)
+        if own := {place: plain[place] for place in blocks if place in plain}:
+            for place in plain.keys() - own.keys():
+                self.tokens[place] = self.tokens[place]._replace(feature=STRAY_WORD)
+            self._enclose(list(own) if marked else self._layout.title_and_body(own))
         return marked
+
+    def _enclose(self, blocks: list[int]) -> None:
+        for place in range(blocks[0], blocks[-1]):
+            if not self.tokens[place].text:
+                self.tokens[place] = Token(self.tokens[place].feature, enclosed=True)

@@ -24,6 +24,8 @@ LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 8 + "</ul>"
 TITLE = prose(4, 7)
 HEADING, TITLED = f"<h1>{TITLE}</h1>", f"{TITLE}\n{ARTICLE}"
 REPLIES = f"<div><p>{ASIDE}</p></div>" * 5
+ADVERT = f"<div class=ad>{ASIDE}</div>"
+INTERRUPTED, BRIEF = f"<h1>Hi</h1>{ADVERT}{BODY}{ADVERT}<p>Bye.</p>", f"Hi\n{ARTICLE}\nBye."
 
 # Made-up pages, each with its main text.
 PAGES = [
@@ -51,6 +53,12 @@ PAGES = [
         f"<div><div class=a>{HEADING}{FIRST}</div><div class=b>{BODY}</div></div><div>{REPLIES}",
         f"{TITLE}\n{FIRST}\n{ARTICLE}",
     ),
+    (f"<article>{INTERRUPTED}</article>", BRIEF),
+    (f"<body><div>A site</div>{INTERRUPTED}<div><div>Small print</div></div></body>", BRIEF),
+    (f"<main><h1>Hi</h1><div><div>{BODY}</div></div><table><tr><td>Bye.</table></main>", BRIEF),
+    (f"<div><h1>Hi</h1><div>{BODY}<hr>Bye.</div><div class=b><div>Filed here</div></div>", BRIEF),
+    (f"<article>{BODY}<section><article><p>{ASIDE}</article></section></article>", ARTICLE),
+    (f"<article>{HEADING}<article>{BODY}</article></article>", TITLED),
     (f"{BODY}<script>never closed", ARTICLE),
     (BODY * 3_000, "\n".join([ARTICLE] * 3_000)),
 ]

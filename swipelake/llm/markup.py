@@ -24,7 +24,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # The elements that the next of their kind closes.
 _SIBLINGS = frozenset("li dt dd td th tr option".split())
 _LANDMARKS = ("article", "main")
-# An article inside another is a comment on it, if it follows more words than a heading has.
+# An article inside another is a comment on it, if the outer one has had so many words of its own.
 _COMMENTED_WORDS = 100
 
 # Furniture is what surrounds an article: these elements, and those whose class, id or role has one
@@ -170,7 +170,8 @@ class Page:
             feature = LINKED_WORD if 3 * self._linked > 2 * len(text) else WORD
             # Scripts that are written without spaces get a word for every few characters.
             self.tokens.append(Token(feature, max(len(words), len(text) // 10), text))
-            self._article_words += self.tokens[-1].count
+            if self._depths["article"] == 1:
+                self._article_words += self.tokens[-1].count
             self._layout.add_block(len(self.tokens) - 1, is_title=self._depths["h1"] > 0)
             for name in _LANDMARKS:
                 if self._depths[name]:

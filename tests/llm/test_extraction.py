@@ -59,6 +59,7 @@ PAGES = [
     (f"<div><h1>Hi</h1><div>{BODY}<hr>Bye.</div><div class=b><div>Filed here</div></div>", BRIEF),
     (f"<article>{BODY}<section><article><p>{ASIDE}</article></section></article>", ARTICLE),
     (f"<article>{HEADING}<article>{BODY}</article></article>", TITLED),
+    ("<article>" + f"<article>{BODY}</article>" * 3, "\n".join([ARTICLE] * 3)),
     (f"{BODY}<script>never closed", ARTICLE),
     (BODY * 3_000, "\n".join([ARTICLE] * 3_000)),
 ]

@@ -20,6 +20,8 @@ _FRUGAL = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _RANKS = 2**62
 # A Bloom filter has so many blocks at most, which bounds its broadcast at about 46 MB.
 _FILTER_BLOCKS = 2**19
@@ -37,6 +39,16 @@ def workspace(
         yield folder
 
 
+def measured_broadcasts(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark broadcasts a side of its own accord only after measuring it.
+
+    Its estimates go by the size of compressed files and ignore the rows that an explode adds, so
+    they can be far too low. The session's threshold still holds for what a shuffle has measured.
+    """
+    threshold = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
+    return {_ESTIMATED_BROADCAST: "-1", _MEASURED_BROADCAST: threshold}
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that hides none of `rows`."""
     taken = {name.lower() for name in rows.columns}
@@ -63,7 +75,7 @@ def totals(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure one side of a join. If it is too large to broadcast, the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
 def screened(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
@@ -84,9 +96,10 @@ def without_keys(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     listed, is_listed = listed.toDF(name), key == F.col(name)
     if fits_broadcast(listed):
         return rows.join(F.broadcast(listed), is_listed, "left_anti")
+    shuffled = listed.hint("merge")
     if (probed := _probed(rows, key, listed)) is None:
-        return rows.join(listed, is_listed, "left_anti")
-    suspects = probed.where("maybe_held").join(listed, F.col("key") == F.col(name), "left_anti")
+        return rows.join(shuffled, is_listed, "left_anti")
+    suspects = probed.where("maybe_held").join(shuffled, F.col("key") == F.col(name), "left_anti")
     return probed.where("not maybe_held").union(suspects).select("row.*")
 
 

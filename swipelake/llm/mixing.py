@@ -221,7 +221,8 @@ def _pieces(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     block_start = F.col("block") * block_words
     first, stop = F.greatest(start, block_start), F.least(end, block_start + F.col("words"))
     extent = {"first_word": (first - start).cast("int"), "n_words": (stop - first).cast("int")}
-    filled = in_blocks.join(slots, ["stream", "block"]).where(first < stop)
+    # Spark takes the slots for as small as the numbers they were made of, and would broadcast them.
+    filled = in_blocks.join(slots.hint("merge"), ["stream", "block"]).where(first < stop)
     return filled.withColumns(extent).drop("stream", "words")
 
 

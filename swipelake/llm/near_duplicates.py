@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from swipelake.llm.batches import batched
 from swipelake.llm.frames import (
     broadcast_if_small,
+    measured_broadcasts,
     screened,
     totals,
     unused_name,
@@ -50,9 +51,9 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHash | None = None) -
     different texts under one id may tie their groups together. Other columns are not read.
     """
     scheme = scheme or MinHash()
-    doc_id = F.col("doc_id")
+    spark, doc_id = documents.sparkSession, F.col("doc_id")
     texts = documents.select(doc_id.cast("long").alias("node"), F.col("text").cast("binary"))
-    with workspace(documents.sparkSession, "near-duplicates") as folder:
+    with workspace(spark, "near-duplicates", measured_broadcasts(spark)) as folder:
         sketch = batched(scheme.sketch, _SKETCH)(F.col("text"))
         sketches = texts.select(F.col("node").alias("doc_id"), sketch.alias("sketch"))
         sketches = stored(sketches.select("doc_id", "sketch.*"), folder)

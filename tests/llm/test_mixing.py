@@ -94,6 +94,12 @@ def test_the_query_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     ]
 
 
+def test_slots_grow_with_the_corpus_and_are_not_broadcast(spark):
+    plan = corpora.physical_plan(mixed(corpora.documents(spark, ROWS)).pieces)
+    (join,) = (step for step in plan.splitlines() if "Join" in step and "block#" in step)
+    assert "Broadcast" not in join
+
+
 def test_an_excess_is_shared_again_until_no_limit_is_passed():
     weights, limits = {"a": 1, "b": 1, "c": 1, "d": 0}, {"a": 10, "b": 40, "c": 99, "d": 99}
     assert share_out(100, weights, limits) == {"a": 10, "b": 40, "c": 50, "d": 0}

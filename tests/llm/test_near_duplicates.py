@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from swipelake.llm import near_duplicates, stars
 from swipelake.llm.minhash import MinHash
 from swipelake.llm.near_duplicates import (
     TILE_SHINGLES,
@@ -11,7 +12,8 @@ from swipelake.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from swipelake.llm.stars import star_components
-from swipelake.session import overriding
+from swipelake.session import BROADCAST_BYTES, overriding
+from swipelake.sources.scratch import stored
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
 
@@ -96,6 +98,32 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, either_plan):
     assert corpora.keeps_clashing_columns(found)
 
 
+def test_no_step_of_the_search_is_broadcast_by_the_size_of_its_files(spark, monkeypatch):
+    steps = []
+
+    def noting_the_plan(rows, within=None):
+        steps.extend(corpora.physical_plan(rows).splitlines())
+        return stored(rows, within)
+
+    for module in (near_duplicates, stars):
+        monkeypatch.setattr(module, "stored", noting_the_plan)
+    texts = [*(edited(prose(1, 200), seed, 1) for seed in range(3)), prose(2, 200)]
+    groups = near_duplicate_groups(stored(corpora.numbered(spark, texts)))
+    assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 0, 3]
+    # Each pass measures the ids whose texts it wants, and may send those.
+    assert ["LeftSemi" in step for step in steps if "BroadcastHashJoin" in step] == [True, True]
+
+
+def test_ids_that_are_measured_too_large_are_not_broadcast_for_their_small_files(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50))]
+    with overriding(spark, {BROADCAST_BYTES.key: "0"}):
+        kept = drop_near_duplicates(stored(corpora.documents(spark, rows)))
+    steps = corpora.physical_plan(kept).splitlines()
+    # Only the blocks of the Bloom filter are sent.
+    assert all("[block#" in step for step in steps if "BroadcastHashJoin" in step)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_stars_find_the_lowest_node_of_chains_and_hubs(spark, tmp_path):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (7, 7), (900, 901)]
